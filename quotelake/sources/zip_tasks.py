@@ -1,0 +1,126 @@
+"""What a task does with ZIP bytes, which Spark cannot decompress on its own.
+
+Members are streamed in pieces, so a task holds an archive but never a whole member.
+"""
+
+import hashlib
+import io
+import lzma
+import struct
+import sys
+import uuid
+import zipfile
+import zlib
+from collections.abc import Iterable, Iterator
+from typing import IO
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
+
+# Sent along with the tasks, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+PIECE_BYTES = 1 << 20
+
+# What `zipfile` and its codecs raise on bad bytes. The bytes are already in memory, so none of
+# these can be a passing storage fault.
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
+
+
+def check_members(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Decompress every member to test its checksum. An unreadable archive gives one row."""
+    for row in _rows(batches):
+        origin = {"archive_name": row["file_name"]}
+        try:
+            archive = zipfile.ZipFile(io.BytesIO(row["file_bytes"]))
+        except _DAMAGE as error:
+            yield {**origin, "error_text": repr(error)}
+            continue
+        for entry_no, entry in enumerate(archive.infolist()):
+            if not entry.filename.endswith("/"):
+                member = {"entry_no": entry_no, "member_name": entry.filename}
+                yield {**origin, **member, **_check(archive, entry)}
+
+
+def read_blocks(batches: Iterable[pa.RecordBatch], encoding: str) -> Iterator[dict]:
+    """Cut the chosen members into blocks of whole lines."""
+    for _, chosen, member in _chosen_members(batches):
+        reader = io.TextIOWrapper(member, encoding)
+        line_no = 1
+        text = reader.read(PIECE_BYTES) + reader.readline()
+        while text:
+            following = reader.read(PIECE_BYTES) + reader.readline()
+            yield {
+                "source_file": chosen["text_name"],
+                "first_line_no": line_no,
+                "is_last_block": not following,
+                "text": text if text.endswith("\n") else text + "\n",
+            }
+            line_no += text.count("\n")
+            text = following
+
+
+def write_members(batches: Iterable[pa.RecordBatch], folder_uri: str) -> Iterator[dict]:
+    """Copy the chosen members to a folder. A file gets its name only once it is whole."""
+    files, folder = fs.FileSystem.from_uri(folder_uri)
+    files.create_dir(folder)
+    for archive_name, chosen, member in _chosen_members(batches):
+        draft = f"{folder}/.{uuid.uuid4().hex}.part"
+        digest, size = hashlib.sha256(), 0
+        with files.open_output_stream(draft) as target:
+            while piece := member.read(PIECE_BYTES):
+                target.write(piece)
+                digest.update(piece)
+                size += len(piece)
+        files.move(draft, f"{folder}/{chosen['text_name']}")
+        written = {"byte_count": size, "sha256": digest.hexdigest()}
+        yield {**chosen, "archive_name": archive_name, **written}
+
+
+def to_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Pack rows into Arrow batches of a few megabytes."""
+    pending, size = [], 0
+    for row in rows:
+        pending.append(row)
+        size += sum(map(sys.getsizeof, row.values()))
+        if size >= 4 * PIECE_BYTES:
+            yield pa.RecordBatch.from_pylist(pending, schema)
+            pending, size = [], 0
+    if pending:
+        yield pa.RecordBatch.from_pylist(pending, schema)
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        yield from batch.to_pylist()
+
+
+def _check(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> dict:
+    size = 0
+    try:
+        with archive.open(entry) as member:
+            while piece := member.read(PIECE_BYTES):
+                size += len(piece)
+    except _DAMAGE as error:
+        return {"error_text": repr(error)}
+    return {"byte_count": size}
+
+
+def _chosen_members(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, dict, IO[bytes]]]:
+    for row in _rows(batches):
+        with zipfile.ZipFile(io.BytesIO(row["file_bytes"])) as archive:
+            entries = archive.infolist()
+            for chosen in row["chosen"]:
+                with archive.open(entries[chosen["entry_no"]]) as member:
+                    yield row["file_name"], chosen, member
