@@ -16,7 +16,7 @@ def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_RETURNS_SQL = f"""
     SELECT *, lag(data_pregao) OVER ticker AS previous_date,
            close_price::DOUBLE / lag(close_price::DOUBLE) OVER ticker - 1 AS simple_return,
-           ln(1 + simple_return) AS log_return
+           ln(close_price::DOUBLE / lag(close_price::DOUBLE) OVER ticker) AS log_return
     FROM ({CLOSES}) WINDOW ticker AS (PARTITION BY codneg ORDER BY data_pregao)
 """
 

@@ -20,6 +20,7 @@ class StreamJob(ABC):
 
     name: ClassVar[str]
     output_mode: ClassVar[str] = "append"
+    rereads_batch: ClassVar[bool] = True
 
     def __init__(self, lake: Lake, output: Table):
         self.lake = lake
@@ -41,7 +42,7 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.lake.root}/checkpoints/{self.name}")
             .trigger(**trigger)
-            .foreachBatch(self._write_cached)
+            .foreachBatch(self._write_cached if self.rereads_batch else self.write_batch)
             .start()
         )
 

@@ -1,5 +1,10 @@
 """Comparing results as bags of rows, with a tolerance for floating-point columns only."""
 
+import contextlib
+import io
+import re
+from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -10,6 +15,20 @@ from pyspark.sql import DataFrame
 SQL_TABLES = ("quotes", "quote_updates", "quote_requests", "asset_searches")
 
 
+def bag(rows: DataFrame | Iterable[dict | tuple]) -> Counter:
+    """How often each row occurs, as a tuple of its values."""
+    if isinstance(rows, DataFrame):
+        rows = rows.toArrow().to_pylist()
+    return Counter(tuple(row.values() if isinstance(row, dict) else row) for row in rows)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, without the numbers that Spark appends to column names."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return re.sub(r"#\d+L?", "", printed.getvalue())
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as database:
@@ -17,7 +36,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
