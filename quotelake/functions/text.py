@@ -15,17 +15,21 @@ def contains_word(text: Column, term: Column) -> Column:
     return text.contains(term) & F.regexp_like(text, pattern)
 
 
-def word_spans(text: Column, max_runs: int) -> Column:
-    """Every distinct piece of `text` between two word boundaries at most `max_runs` runs apart.
+def inner_runs(text: Column) -> Column:
+    """The words of `text` and the gaps between them, in order. Each lies between two boundaries."""
+    return F.regexp_extract_all(text, F.lit(rf"{_WORD}++|(?<={_WORD}){_GAP}++(?={_WORD})"), 0)
 
-    A run is a word or the gap between two words.
+
+def run_spans(runs: Column, max_runs: int) -> Column:
+    """Every distinct text made of at most `max_runs` successive `inner_runs`.
+
+    A text that has any word has a boundary, and so also the empty span.
     """
-    run = rf"(?:{_WORD}++|{_GAP}++(?={_WORD}))"
-    spans = (
-        F.regexp_extract_all(text, F.lit(rf"{_BOUNDARY}(?=({run}{{{count}}})){run}"))
-        for count in range(max_runs + 1)
-    )
-    return F.array_distinct(F.concat(*spans))
+    spans = [F.array_repeat(F.lit(""), F.least(F.size(runs), F.lit(1))), runs]
+    for length in range(2, max_runs + 1):
+        following = F.slice(runs, length, F.size(runs))
+        spans.append(F.zip_with(spans[-1], following, lambda span, run: F.concat(span, run)))
+    return F.array_compact(F.array_distinct(F.concat(*spans)))
 
 
 def leading_runs(term: Column, count: int) -> Column:
@@ -43,19 +47,6 @@ def substrings(text: Column, max_length: int) -> Column:
     return F.array_union(F.array(F.lit("")), F.flatten(F.transform(windows, starts_of)))
 
 
-def deletion_variants(text: Column, deletions: int) -> Column:
-    """Every distinct text that is left after deleting up to `deletions` characters."""
-
-    def drop_at_most_one(variant: Column) -> Column:
-        positions = F.sequence(F.lit(1), F.length(variant) + 1)
-        return F.transform(positions, lambda at: F.overlay(variant, F.lit(""), at, 1))
-
-    variants = F.array(text)
-    for _ in range(deletions):
-        variants = F.array_distinct(F.flatten(F.transform(variants, drop_at_most_one)))
-    return variants
-
-
 def is_regex(pattern: Column) -> Column:
     """True if `pattern` compiles in the engine that Spark would run it with."""
     compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)

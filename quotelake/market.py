@@ -51,7 +51,9 @@ class Market:
         if not ordered:
             return answer
         # The other columns make the order repeatable and let the sort split a crowded key.
-        return answer.orderBy(ascending(*dict.fromkeys([*ANSWER_ORDER, *query.answer_columns])))
+        order = ascending(*dict.fromkeys([*ANSWER_ORDER, *query.answer_columns]))
+        # A sort reads its input twice. After a shuffle that is the answer, not the whole history.
+        return answer.hint("rebalance", *ANSWER_ORDER).orderBy(order)
 
     def export_quotes(self, folder: str, **arguments) -> DataFrame:
         """Write an answer to a new Parquet folder, in order and with a ``sort_rank``; read it."""

@@ -3,26 +3,30 @@
 A score counts robust standard deviations, so about 5 and more deserves a look.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.predicates import has_sound_close, present
 from quotelake.models.adjustment import SIGMA_PER_MAD
 from quotelake.operators.joins import join_null_safe
 from quotelake.operators.sessions import by_date
+from quotelake.schema import QUOTE_KEY
 
 # Option tickers come back every year, so the expiry is part of a series.
 SERIES = ("codneg", "tpmerc", "datven")
 
-# The score of a value that cannot be, such as a close of zero; no score is higher.
+# The score of a value that cannot be, such as a close of zero. No score is higher.
 MAX_SCORE = 100
 
 # What is assumed about the spread of a series, with the weight of this many sessions. It keeps
-# short or motionless series from making every change look extreme.
+# short or motionless series from making every change look extreme. Options move far more.
 _PRIOR_SESSIONS = 5
 _PRIOR_MOVE = "IF(datven IS NULL, 0.03D, 0.4D)"
 _PRIOR_TURNOVER_SPREAD = "1.2D"
 
+# No price should lie outside the day's range, so each 1% beyond it counts as one deviation.
+_RANGE_UNIT = 0.01
+
 _CAUSES = ("price", "range", "turnover")
 
 
@@ -37,59 +41,53 @@ def anomaly_scores(quotes: DataFrame) -> DataFrame:
         anomaly_score: The greatest of the three, or 0.
         main_cause: Which of them that is.
     """
-    logged = quotes.selectExpr(
+    traded = "(preabe, premed, preult)"
+    beyond_range = f"greatest(ln(greatest{traded}) - ln(premax), ln(premin) - ln(least{traded}))"
+    measured = quotes.selectExpr(
         "*",
         "IF(fatcot > 0, ln(double(preult) / fatcot), NULL) AS level",
+        "try_divide(0.01D, preult) AS rounding",
+        f"{beyond_range} AS beyond_range",
         "ln(voltot) AS turnover",
+        "voltot <= 0 OR quatot <= 0 OR totneg <= 0 AS is_untraded",
     )
-
-    def sigmas(distance: str, days: str) -> str:
-        # Rounding to a cent adds to the noise of very low prices.
-        return f"{distance} / sqrt(pow(move, 2) * {days} + pow(0.01D / preult, 2))"
-
-    to_neighbours = (
-        sigmas(f"abs(level - {side}.level)", f"abs(datediff(data_pregao, {side}.data_pregao))")
-        for side in ("before", "after")
-    )
-    beyond_range = """greatest(
-        ln(greatest(preabe, premed, preult)) - ln(premax),
-        ln(premin) - ln(least(preabe, premed, preult)),
-        0)"""
-    turnover = "abs(turnover - usual_turnover) / turnover_spread"
-    scores = {
-        "price": f"IF(preult <= 0, {MAX_SCORE}, least({', '.join(to_neighbours)}))",
-        "range": f"IF(preult > 0, {sigmas(beyond_range, '0.01D')}, NULL)",
-        "turnover": f"IF(least(voltot, quatot, totneg) <= 0, {MAX_SCORE}, {turnover})",
-    }
-    capped = (f"IF({sql} > {MAX_SCORE}, {MAX_SCORE}, {sql}) AS {c}_score" for c, sql in scores.items())
-    cause = " ".join(f"WHEN {name}_score THEN '{name}'" for name in _CAUSES)
+    shown = [*QUOTE_KEY, "codisi", "preult", "voltot"]
+    scores = [f"{cause}_score" for cause in _CAUSES]
+    main_cause = " ".join(f"WHEN {cause}_score THEN '{cause}'" for cause in _CAUSES)
     return (
-        join_null_safe(logged, _expectations(logged), [*SERIES, "data_pregao"], "left")
-        .withColumn("move", F.expr(f"coalesce(move, {_PRIOR_MOVE})"))
-        .selectExpr("data_pregao", "codneg", "tpmerc", "prazot", "codisi", "preult", "voltot", *capped)
-        .withColumn("anomaly_score", F.greatest(*(f"{c}_score" for c in _CAUSES), F.lit(0.0)))
-        .withColumn("main_cause", F.expr(f"CASE nullif(anomaly_score, 0) {cause} END"))
+        join_null_safe(measured, _expectations(measured), [*SERIES, "data_pregao"], "left")
+        .selectExpr(
+            *shown,
+            f"IF(preult <= 0, {MAX_SCORE}, least({_moves_from('before')}, {_moves_from('after')}))",
+            f"IF(beyond_range < 0, 0, beyond_range / {_RANGE_UNIT})",
+            f"IF(is_untraded, {MAX_SCORE}, abs(turnover - usual_turnover) / turnover_spread)",
+        )
+        .toDF(*shown, *scores)
+        .selectExpr(*shown, *(f"IF({s} > {MAX_SCORE}, {MAX_SCORE}, {s}) AS {s}" for s in scores))
+        .withColumn("anomaly_score", F.greatest(*scores, F.lit(0.0)))
+        .withColumn("main_cause", F.expr(f"CASE nullif(anomaly_score, 0) {main_cause} END"))
     )
 
 
-def _expectations(logged: DataFrame) -> DataFrame:
+def _moves_from(neighbour: str) -> str:
+    """SQL for the distance to a neighbouring close, in usual moves over as many days."""
+    days = f"abs(datediff(data_pregao, {neighbour}.data_pregao))"
+    return f"abs(level - {neighbour}.level) / sqrt(move * move * {days} + rounding * rounding)"
+
+
+def _expectations(measured: DataFrame) -> DataFrame:
     """Per series and session: the neighbouring closes and the series' usual moves and turnover.
 
     Quotes are reduced to days first, so every window is bounded by the calendar.
     """
-    whole = Window.partitionBy(*SERIES)
-    earlier = by_date(*SERIES).rowsBetween(Window.unboundedPreceding, -1)
-    point = F.expr("IF(level IS NULL, NULL, struct(level, data_pregao))")
+    point = "IF(level IS NULL, NULL, struct(level, data_pregao))"
     daily_move = "abs(level - before.level) / sqrt(datediff(data_pregao, before.data_pregao))"
-
-    def spread(deviation: str, prior: str) -> F.Column:
-        sessions = F.count(F.expr(deviation)).over(whole)
-        observed = F.coalesce(SIGMA_PER_MAD * F.median(F.expr(deviation)).over(whole), F.lit(0))
-        pooled = sessions * observed**2 + _PRIOR_SESSIONS * F.expr(prior) ** 2
-        return F.sqrt(pooled / (sessions + _PRIOR_SESSIONS))
-
+    spreads = {
+        "move": _spread(daily_move, _PRIOR_MOVE),
+        "turnover_spread": _spread("abs(turnover - usual_turnover)", _PRIOR_TURNOVER_SPREAD),
+    }
     return (
-        logged.where(present("codneg", "data_pregao"))
+        measured.where(present("codneg", "data_pregao"))
         .groupBy(*SERIES, "data_pregao")
         .agg(
             F.avg(F.when(has_sound_close(), F.col("level"))).alias("level"),
@@ -97,21 +95,19 @@ def _expectations(logged: DataFrame) -> DataFrame:
         )
         .select(
             "*",
-            F.last(point, ignorenulls=True).over(earlier).alias("before"),
-            F.expr("lead(IF(level IS NULL, NULL, struct(level, data_pregao))) IGNORE NULLS")
-            .over(by_date(*SERIES))
-            .alias("after"),
-            F.median("turnover").over(whole).alias("usual_turnover"),
-        )
-        .select(
-            *SERIES,
-            "data_pregao",
-            "before",
-            "after",
-            "usual_turnover",
-            spread(daily_move, _PRIOR_MOVE).alias("move"),
-            spread("abs(turnover - usual_turnover)", _PRIOR_TURNOVER_SPREAD).alias(
-                "turnover_spread"
-            ),
+            F.expr(f"lag({point}) IGNORE NULLS").over(by_date(*SERIES)).alias("before"),
+            F.expr(f"lead({point}) IGNORE NULLS").over(by_date(*SERIES)).alias("after"),
+            F.median("turnover").over(Window.partitionBy(*SERIES)).alias("usual_turnover"),
         )
+        .withColumns(spreads)
+        .drop("level", "turnover")
     )
+
+
+def _spread(deviation: str, prior: str) -> Column:
+    """A series' robust standard deviation, pooled with the prior."""
+    series = Window.partitionBy(*SERIES)
+    sessions = F.count(F.expr(deviation)).over(series)
+    observed = SIGMA_PER_MAD * F.zeroifnull(F.median(F.expr(deviation)).over(series))
+    pooled = sessions * observed**2 + _PRIOR_SESSIONS * F.expr(prior) ** 2
+    return F.sqrt(pooled / (sessions + _PRIOR_SESSIONS))

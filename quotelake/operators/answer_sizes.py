@@ -9,12 +9,7 @@ selective argument, and only where its dates cut through a series are single day
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.predicates import (
-    ASSET_CLASSES,
-    matches_specification,
-    names_that_hold,
-    within,
-)
+from quotelake.functions.predicates import ASSET_CLASSES, matches_specification, within
 from quotelake.functions.tickers import ROOT_LENGTH
 from quotelake.operators.joins import lookup_side
 from quotelake.operators.quote_query import SELECTORS
@@ -28,7 +23,7 @@ from quotelake.workspace import checkpoint, stage
 
 _ARGUMENTS = (*SELECTORS, "specification", "start_date", "end_date", "expiry_min", "expiry_max")
 _CHECKED_AFTER_JOIN = [name for name in _ARGUMENTS if name not in ("tickers", "entity")]
-_SERIES_KEY = ("codneg", "codisi", "codbdi", "tpmerc", "especi", "datven")
+_SERIES_COLUMNS = ("codneg", "codisi", "codbdi", "tpmerc", "especi", "datven")
 
 # The keys under which a call looks for series, and all those under which a series can be found.
 _CALL_KEYS = f"""
@@ -40,11 +35,17 @@ _CALL_KEYS = f"""
          ELSE array('class ' || asset_class)
     END
 """
-_SERIES_KEYS = f"""
-    array('ticker ' || codneg, 'isin ' || codisi, 'bdi ' || codbdi, 'market ' || tpmerc)
-    || transform(sequence(1, {ROOT_LENGTH}), n -> 'root ' || left(codneg, n))
-    || transform(classes, value -> 'class ' || value)
-"""
+_SERIES_KEYS = (
+    "'ticker ' || codneg",
+    "'isin ' || codisi",
+    *(
+        f"IF(length(codneg) >= {length}, 'root ' || left(codneg, {length}), NULL)"
+        for length in range(1, ROOT_LENGTH + 1)
+    ),
+    "'bdi ' || codbdi",
+    "'market ' || tpmerc",
+    *(f"IF({condition}, 'class {name}', NULL)" for name, condition in ASSET_CLASSES.items()),
+)
 
 
 def answer_sizes(requests: DataFrame, quotes: DataFrame, master: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def answer_sizes(requests: DataFrame, quotes: DataFrame, master: DataFrame) -> D
     series = stage(_yearly_series(quotes))
 
     selected = (
-        series.withColumn("key", _each_key(_SERIES_KEYS))
+        series.selectExpr("*", f"explode(array({', '.join(_SERIES_KEYS)})) AS key")
         .join(lookup_side(_probes(calls, master)), "key")
         .where(_meets_other_arguments())
         .select("call_id", "series_id", "start_date", "end_date")
@@ -87,9 +88,12 @@ def answer_sizes(requests: DataFrame, quotes: DataFrame, master: DataFrame) -> D
 def _yearly_series(quotes: DataFrame) -> DataFrame:
     """Each series with its totals and with ``days``, a list of at most 366 daily totals."""
     return (
-        quotes.groupBy(*_SERIES_KEY, "data_pregao")
+        quotes.groupBy(*_SERIES_COLUMNS, "data_pregao")
         .agg(F.count("*").alias("n"), F.sum("voltot").alias("value"))
-        .groupBy(*_SERIES_KEY, F.year("data_pregao").alias("year"))
+        .withColumn("year", F.year("data_pregao"))
+        # Lists do not shrink when combined, so they are built only once, after the shuffle.
+        .repartition(*_SERIES_COLUMNS, "year")
+        .groupBy(*_SERIES_COLUMNS, "year")
         .agg(
             F.min("data_pregao").alias("first_date"),
             F.max("data_pregao").alias("last_date"),
@@ -97,7 +101,6 @@ def _yearly_series(quotes: DataFrame) -> DataFrame:
             F.sum("value").cast(VALUE_TOTAL).alias("total"),
             F.collect_list(F.struct("data_pregao", "n", "value")).alias("days"),
         )
-        .withColumn("classes", names_that_hold(ASSET_CLASSES))
         .withColumn("series_id", F.monotonically_increasing_id())
     )
 
@@ -117,25 +120,22 @@ def _probes(calls: DataFrame, master: DataFrame) -> DataFrame:
         calls.where(~selects_by_entity_tickers() & ~selects_by_root)
         .unionByName(by_entity_tickers.select(calls.columns))
         .unionByName(by_entity_root.select(calls.columns))
-        .select("call_id", *_CHECKED_AFTER_JOIN, _each_key(_CALL_KEYS).alias("key"))
+        .selectExpr("call_id", *_CHECKED_AFTER_JOIN, f"explode(array_distinct({_CALL_KEYS})) key")
     )
 
 
-def _each_key(keys: str) -> Column:
-    return F.explode(F.array_distinct(F.expr(keys)))
-
-
 def _in_dates(date: str) -> Column:
     return within(date, "start_date", "end_date")
 
 
 def _meets_other_arguments() -> Column:
+    classes = " ".join(f"WHEN '{name}' THEN {sql}" for name, sql in ASSET_CLASSES.items())
     tests = {
         "isins": "array_contains(isins, codisi)",
         "ticker_root": "startswith(codneg, ticker_root)",
         "bdi": "array_contains(bdi, codbdi)",
         "market": "array_contains(market, tpmerc)",
-        "asset_class": "array_contains(classes, asset_class)",
+        "asset_class": f"CASE asset_class {classes} END",
         "start_date": "last_date >= start_date",
         "end_date": "first_date <= end_date",
     }

@@ -12,8 +12,8 @@ def follow_to_end(steps: DataFrame) -> DataFrame:
     Returns ``node, target, hops`` for each node that has a step. Every pass doubles the distance
     that a path covers, by going on along the path of its current target.
     """
-    paths = stage(steps.selectExpr("node", "target", "1 AS hops", "true AS is_open"))
-    while not paths.where("is_open").isEmpty():
+    paths = steps.selectExpr("node", "target", "1 AS hops", "true AS is_open")
+    while True:
         onward = paths.toDF("target", "further", "more_hops", "still_open")
         extended = (
             paths.where("is_open")
@@ -26,7 +26,8 @@ def follow_to_end(steps: DataFrame) -> DataFrame:
             )
         )
         paths = stage(paths.where("NOT is_open").unionByName(extended))
-    return paths.drop("is_open")
+        if paths.where("is_open").isEmpty():
+            return paths.drop("is_open")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

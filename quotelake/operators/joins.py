@@ -9,18 +9,24 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
 from quotelake.workspace import checkpoint
 
+# Spark compares its broadcast threshold with the size of compressed files. Rows in memory may be
+# this many times larger, which by default allows 40 MB.
+_MEMORY_PER_FILE_BYTE = 4
+
 
 def lookup_side(rows: DataFrame) -> DataFrame:
     """Compute and measure the smaller side of a join, and mark it with the strategy that fits.
 
-    It is broadcast only if it is within ``spark.sql.autoBroadcastJoinThreshold``. Catalyst's own
-    estimate is of little use after an aggregation or an explode. A larger side gets a sort-merge
-    join; as it comes fresh from a checkpoint, adaptive execution is free to split hot keys.
+    It is broadcast only within the limit that ``spark.sql.autoBroadcastJoinThreshold`` sets;
+    Catalyst's own estimate is of little use after an aggregation or an explode. A larger side gets
+    a sort-merge join, in which adaptive execution is free to split hot keys because the side comes
+    fresh from a checkpoint.
     """
     stored = checkpoint(rows)
     row_bytes = " + ".join(_field_bytes(field) for field in stored.schema)
     size = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return stored.hint("broadcast" if size <= _broadcast_limit(rows.sparkSession) else "merge")
+    limit = _MEMORY_PER_FILE_BYTE * _broadcast_threshold(rows.sparkSession)
+    return stored.hint("broadcast" if size <= limit else "merge")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -63,7 +69,7 @@ def _field_bytes(field: StructField) -> str:
     return "8L"
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def _broadcast_threshold(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

@@ -81,6 +81,16 @@ def current_tickers(master: DataFrame, marker: str | None = None) -> DataFrame:
     return with_position(tickers, ["ultimo_ticker"], "list_position")
 
 
+def ticker_entries(master: DataFrame) -> DataFrame:
+    """``codisi, codneg`` for every entry of the ticker histories."""
+    return master.select("codisi", F.explode("ticker_list").alias("codneg"))
+
+
+def company_tickers(master: DataFrame) -> DataFrame:
+    """The `ticker_entries` of valid shape, which are those that a lookup by company uses."""
+    return ticker_entries(master).where(has_valid_shape(F.col("codneg")))
+
+
 def ticker_directory(quotes: DataFrame) -> DataFrame:
     """The entries of all ticker histories, with what a lookup by company makes of each."""
     identities = checkpoint(_identities(quotes))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from quotelake.codes import BULLETIN_CODES, MARKET_TYPES
 from quotelake.errors import InvalidQueryError
 from quotelake.functions.predicates import ASSET_CLASSES, in_class, matches_specification
-from quotelake.functions.tickers import has_equity_shape, has_valid_shape, ticker_root
+from quotelake.functions.tickers import has_equity_shape, ticker_root
 from quotelake.operators.joins import lookup_side
+from quotelake.operators.master import company_tickers
 from quotelake.operators.search import matches_term
 from quotelake.schema import QUOTE_COLUMNS
 from quotelake.sources.table import BY_SESSION_MONTH
@@ -123,12 +124,6 @@ def select_quotes(quotes: DataFrame, master: DataFrame, query: QuoteQuery) -> Da
     return quotes.select(query.answer_columns)
 
 
-def company_tickers(master: DataFrame) -> DataFrame:
-    """``codisi, codneg`` for every ticker of valid shape in the master's histories."""
-    entries = master.select("codisi", F.explode("ticker_list").alias("codneg"))
-    return entries.where(has_valid_shape(F.col("codneg")))
-
-
 def _on_entity_root(master: DataFrame, query: QuoteQuery) -> Column:
     matches = master.where(matches_term(query.entity))
     match_count, root = matches.agg(F.count("*"), ticker_root(F.min("ultimo_ticker"))).first()

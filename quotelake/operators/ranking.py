@@ -32,9 +32,9 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
 
 def sort_with_rank(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Sort by the keys, nulls last, and add 1 plus the number of rows strictly before each row."""
-    # The salt lets the sort spread rows of equal keys over several slices.
-    salt = [F.xxhash64(*rows.columns), F.monotonically_increasing_id()]
-    placed = with_position(rows, [*ascending(*keys), *salt], "_position")
+    # These two let the sort spread the rows of one key, even exact copies, over several slices.
+    salts = {"_content": F.xxhash64(*rows.columns), "_copy": F.monotonically_increasing_id()}
+    placed = with_position(rows.withColumns(salts), [*ascending(*keys), *salts], "_position")
     ties = (
         placed.groupBy(*keys)
         .agg(F.min("_position").alias("_first"), F.count("*").alias("_size"))

@@ -12,7 +12,8 @@ from quotelake.functions.predicates import ASSET_CLASSES, within
 from quotelake.functions.text import is_regex
 from quotelake.functions.tickers import has_equity_shape, ticker_root, wanted_tickers
 from quotelake.operators.joins import join_as_of, lookup_side
-from quotelake.operators.quote_query import DEFAULT_COLUMNS, KEY_COLUMNS, SELECTORS, company_tickers
+from quotelake.operators.master import company_tickers
+from quotelake.operators.quote_query import DEFAULT_COLUMNS, KEY_COLUMNS, SELECTORS
 from quotelake.operators.search import join_terms
 from quotelake.operators.sessions import daily_closes, price_ratio
 from quotelake.schema import QUOTE_COLUMNS

@@ -10,13 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.ordering import nulls_last_key
-from quotelake.functions.text import (
-    contains_word,
-    deletion_variants,
-    leading_runs,
-    substrings,
-    word_spans,
-)
+from quotelake.functions.text import contains_word, inner_runs, leading_runs, run_spans, substrings
 from quotelake.operators.joins import lookup_side
 from quotelake.operators.master import LATEST_COLUMNS, MASTER_ORDER
 
@@ -51,18 +45,16 @@ def join_terms(terms: DataFrame, master: DataFrame) -> DataFrame:
         term,
         _by_field(leading_runs(term, _KEY_RUNS), F.left(term, F.lit(_KEY_CHARACTERS)), term),
     )
-    pieces = master.select(
-        "codisi",
-        _by_field(
-            word_spans(F.col("tickers_historicos"), _KEY_RUNS),
-            substrings(F.col("nomes_historicos"), _KEY_CHARACTERS),
-            F.array("codisi"),
-        ),
-    ).select("codisi", "field", F.explode("key").alias("key"))
+    name_pieces = substrings(F.col("nomes_historicos"), _KEY_CHARACTERS)
+    pieces = (
+        master.withColumn("runs", inner_runs(F.col("tickers_historicos")))
+        .select("*", _by_field(run_spans(F.col("runs"), _KEY_RUNS), name_pieces, F.array("codisi")))
+        .select("codisi", "field", F.explode("key").alias("key"))
+    )
 
     # Per field: true if the whole term was found, false if only its key was, else null.
     found = (
-        pieces.join(lookup_side(probes), ["field", "key"])
+        pieces.join(lookup_side(probes), ["key", "field"])
         .groupBy("term_upper", "codisi")
         .agg(
             *(
@@ -134,15 +126,10 @@ def suggest_names(
     terms = searched_terms(searches).select("term_upper")
     failed = terms.subtract(join_terms(terms, master).select("term_upper").distinct())
     names = master.select(F.explode("name_list").alias("nomres")).distinct()
-
-    def with_variants(texts: DataFrame, text: str) -> DataFrame:
-        key = F.left(F.col(text), F.lit(_KEY_CHARACTERS + max_distance))
-        return texts.select(text, F.explode(deletion_variants(key, max_distance)).alias("variant"))
-
     nearest_first = Window.partitionBy("term_upper").orderBy("edit_distance", "nomres")
     return (
-        with_variants(failed, "term_upper")
-        .join(with_variants(names, "nomres").hint("merge"), "variant")
+        _deletion_variants(failed, "term_upper", max_distance)
+        .join(_deletion_variants(names, "nomres", max_distance).hint("merge"), "variant")
         .select("term_upper", "nomres")
         .distinct()
         .withColumn("edit_distance", F.levenshtein("term_upper", "nomres"))
@@ -153,6 +140,18 @@ def suggest_names(
     )
 
 
+def _deletion_variants(texts: DataFrame, text: str, deletions: int) -> DataFrame:
+    """Each text with the hash of every ``variant`` that lacks up to so many characters."""
+    key = f"left({text}, {_KEY_CHARACTERS + deletions})"
+    variants = texts.selectExpr(text, f"{key} AS variant", "1 AS at")
+    for _ in range(deletions):
+        # Deletions go from left to right, and one past the end deletes nothing.
+        variants = variants.selectExpr(
+            text, "variant", "explode(sequence(at, length(variant) + 1)) AS at"
+        ).selectExpr(text, "overlay(variant PLACING '' FROM at FOR 1) AS variant", "at")
+    return variants.selectExpr(text, "xxhash64(variant) AS variant")
+
+
 def _in_tickers(term: Column) -> Column:
     return contains_word(F.col("tickers_historicos"), term)
 
@@ -163,5 +162,5 @@ def _in_names(term: Column) -> Column:
 
 def _by_field(ticker: Column, name: Column, isin: Column) -> Column:
     """Three rows of ``field, key``."""
-    rows = (F.lit("ticker"), ticker, F.lit("name"), name, F.lit("isin"), isin)
-    return F.stack(F.lit(3), *rows).alias("field", "key")
+    keys = F.create_map(F.lit("ticker"), ticker, F.lit("name"), name, F.lit("isin"), isin)
+    return F.explode(keys).alias("field", "key")

@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -90,13 +91,11 @@ class Folder(Inbox):
     arrival_conditions: tuple[Column, ...] = ()
 
     def listing(self) -> DataFrame:
-        with_content = self._binary_files(self.spark.read).select("file_name", "modified_at")
-        return with_content.unionByName(self._empty_files(), allowMissingColumns=True)
+        return self._with_empty_files(self._binary_files(self.spark.read)).drop("file_bytes")
 
     def archives(self) -> DataFrame:
-        files = self._binary_files(self.spark.read.option("pathGlobFilter", "*.[zZ][iI][pP]"))
-        empty = self._empty_files().where(has_extension("file_name", "zip"))
-        return files.drop("modified_at").unionByName(empty.withColumn("file_bytes", F.lit(b"")))
+        reader = self.spark.read.option("pathGlobFilter", "*.[zZ][iI][pP]")
+        return self._with_empty_files(self._binary_files(reader)).drop("modified_at")
 
     def scan_texts(self) -> TextScan:
         try:
@@ -120,8 +119,7 @@ class Folder(Inbox):
         # A recursive lookup stops Spark from taking subfolders for partitions. Their files are
         # then pruned by depth, before they are opened.
         rows = reader.option("recursiveFileLookup", "true").load(escape_glob(self.path))
-        depth = len(re.findall("/+", SparkPath(self.spark, self.path).qualified() + "/"))
-        rows = rows.where(f"regexp_count(_metadata.file_path, '/+') = {depth}").select(
+        rows = rows.where(self._is_directly_inside("_metadata.file_path")).select(
             "*",
             "_metadata",
             _name_in_uri("_metadata.file_name").alias("file_name"),
@@ -135,15 +133,23 @@ class Folder(Inbox):
         files = self._load(reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA))
         return files.selectExpr("file_name", "modified_at", "content AS file_bytes")
 
-    def _empty_files(self) -> DataFrame:
-        """The names of the zero-byte files, which Spark lists but gives no row for."""
-        listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    def _with_empty_files(self, files: DataFrame) -> DataFrame:
+        """Add the zero-byte files, which Spark lists but gives no row for. They have no time."""
+        if self.arrival_conditions:
+            return files
+        listed = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
+        empty = (
+            self.spark.createDataFrame(listed)
+            .where(self._is_directly_inside("uri"))
+            .select(_name_in_uri("uri").alias("file_name"))
+            .subtract(files.select("file_name"))
+            .withColumn("file_bytes", F.lit(b""))
+        )
+        return files.unionByName(empty, allowMissingColumns=True)
+
+    def _is_directly_inside(self, uri: str) -> Column:
         depth = len(re.findall("/+", SparkPath(self.spark, self.path).qualified() + "/"))
-        uris = [] if self.arrival_conditions else listed.load(escape_glob(self.path)).inputFiles()
-        names = self.spark.createDataFrame([(uri,) for uri in uris], "uri string")
-        names = names.where(f"regexp_count(uri, '/+') = {depth}")
-        with_content = self._binary_files(self.spark.read).select("file_name")
-        return names.select(_name_in_uri("uri").alias("file_name")).subtract(with_content)
+        return F.expr(f"regexp_count({uri}, '/+') = {depth}")
 
     def _text_reader(self) -> DataFrameReader:
         return self.spark.read.format("text").option("pathGlobFilter", "*.[tT][xX][tT]")

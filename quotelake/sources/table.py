@@ -108,11 +108,15 @@ class Table:
     ) -> list[int]:
         """Store ``combine(stored, incoming)`` in the partitions that `incoming` touches.
 
-        Returns those partitions. A rerun after a stop may merge the same rows again, which
-        `combine` must tolerate.
+        Returns those partitions. If none of them exists yet, `incoming` is stored as it is. A rerun
+        after a stop may merge the same rows again, which `combine` must tolerate.
         """
+        self.recover()
         touched = self.partitions_of(incoming)
-        self.rewrite(lambda stored: combine(stored.selectExpr(*self.columns), incoming), touched)
+        if set(touched).isdisjoint(self.partitions()):
+            self.replace_partitions(incoming)
+        else:
+            self.rewrite(lambda rows: combine(rows.selectExpr(*self.columns), incoming), touched)
         return touched
 
     def rewrite(

@@ -8,7 +8,6 @@ from quotelake.functions.predicates import present
 from quotelake.lake import Lake
 from quotelake.operators.master import build_master, merge_masters
 from quotelake.streaming.base import StreamJob
-from quotelake.workspace import stage
 
 
 class MasterRefresh(StreamJob):
@@ -36,7 +35,9 @@ class NewTickerAlerts(StreamJob):
     def __init__(self, lake: Lake, history: DataFrame):
         alerts = "codisi string, codneg string, alert_kind string, first_received timestamp"
         super().__init__(lake, lake.table("ticker_alerts", alerts))
-        self.known = stage(_spot_listings(history).select("codisi", "codneg").distinct())
+        known = lake.table("state/known_listings", "codisi string, codneg string")
+        known.replace(_spot_listings(history).select(known.columns).distinct())
+        self.known = known.read()
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return _spot_listings(stream).select("codisi", "codneg", "received_at")

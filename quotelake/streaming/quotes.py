@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.predicates import has_key
 from quotelake.lake import Lake
-from quotelake.operators.versions import RECEIPT_ORDER, greatest_row, winning_updates
+from quotelake.operators.versions import RECEIPT_ORDER, apply_updates, greatest_row, winning_updates
 from quotelake.schema import PRICE, UPDATE_SCHEMA, VALUE, VALUE_TOTAL
 from quotelake.sources.table import BY_BATCH, BY_SESSION_MONTH
 from quotelake.streaming.base import StreamJob
@@ -25,7 +25,7 @@ class QuoteUpsert(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.put(batch_id, batch.where(~has_key()))
-        self.output.merge(batch.where(has_key()), _keep_winners)
+        self.output.merge(winning_updates(batch), apply_updates)
 
 
 class SessionTotals(StreamJob):
@@ -49,7 +49,7 @@ class SessionTotals(StreamJob):
         return stream.where(has_key()).select(self.contributions.columns)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        months = self.contributions.merge(batch, _keep_winners)
+        months = self.contributions.merge(winning_updates(batch), apply_updates)
         self.output.replace_partitions(
             self.contributions.read_partitions(months)
             .groupBy("data_pregao", "tpmerc")
@@ -82,9 +82,5 @@ class LatestQuotes(StreamJob):
         self.output.rewrite(lambda board: _latest_per_ticker(board.unionByName(batch)))
 
 
-def _keep_winners(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    return winning_updates(stored.unionByName(updates))
-
-
 def _latest_per_ticker(updates: DataFrame) -> DataFrame:
     return greatest_row(updates, ["codneg", "tpmerc"], ["data_pregao", *RECEIPT_ORDER])

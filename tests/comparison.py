@@ -22,10 +22,10 @@ def bag(rows: DataFrame | Iterable[dict | tuple]) -> Counter:
     return Counter(tuple(row.values() if isinstance(row, dict) else row) for row in rows)
 
 
-def plan_of(result: DataFrame) -> str:
+def plan_of(result: DataFrame, mode: str = "formatted") -> str:
     """The physical plan, without the numbers that Spark appends to column names."""
     with contextlib.redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
+        result.explain(mode)
     return re.sub(r"#\d+L?", "", printed.getvalue())
 
 

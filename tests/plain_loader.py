@@ -41,14 +41,16 @@ def delivered(data_dir: str, table: str, extension: str = "") -> dict[str, bytes
     return {name: content for name, content in files.items() if name.lower().endswith(extension)}
 
 
+def text_name(member: Member) -> str:
+    name = member.member_name.split("/")[-1]
+    return name if name.lower().endswith(".txt") else f"{name}.TXT"
+
+
 def extracted(data_dir: str) -> dict[str, Member]:
     archives = delivered(data_dir, "raw_archives", ".zip")
     members = [member for item in archives.items() for member in members_of(*item) or []]
-    winners = {}
-    for member in sorted(member for member in members if member.content is not None):
-        name = member.member_name.split("/")[-1]
-        winners[name if name.lower().endswith(".txt") else f"{name}.TXT"] = member
-    return winners
+    intact = sorted(member for member in members if member.content is not None)
+    return {text_name(member): member for member in intact}
 
 
 def archived_files(data_dir: str) -> dict[str, bytes]:

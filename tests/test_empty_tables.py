@@ -7,7 +7,7 @@ from quotelake.plans import dimensions, streams
 from tests.catalog import ready_made_queries
 
 NEED_A_FILE = {"rebuild_dataset", "ingest_text_files", "consolidate_deliveries"}
-FIXED_ROWS = {"build_code_tables": 53, "market_segment_totals": 1}
+FIXED_ROWS = {"build_code_tables": 53, "market_segment_totals": 1, "result_counts": 1}
 
 
 @pytest.mark.parametrize("query", ready_made_queries(), ids=lambda query: query.__name__)

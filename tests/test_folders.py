@@ -1,6 +1,7 @@
 """Loading from real folders. The files are made up, and some are corrupted on purpose."""
 
 import os
+import re
 import zipfile
 from datetime import date
 from pathlib import Path
@@ -69,14 +70,16 @@ QUOTES = st.fixed_dictionaries({f.name: st.none() | field_values(f) for f in REC
 @given(st.lists(QUOTES, min_size=1, max_size=20))
 def test_parsing_undoes_rendering(spark, quotes):
     texts = file_table(spark, {"a.txt": text_file(map(record, quotes))})
-    parsed = parse_records(texts.scan_texts().lines, keep=())
+    parsed = parse_records(texts.scan_texts().lines).drop("source_file")
     assert bag(parsed) == bag(frame(spark, quotes, QUOTE_SCHEMA))
 
 
-def test_text_files_are_parsed_without_python(spark):
-    texts = file_table(spark, {"a.txt": ticker_file("AAAA3")})
-    plan = plan_of(parse_records(texts.scan_texts().lines))
-    assert "Python" not in plan and "Arrow" not in plan
+def test_text_files_are_parsed_by_java_methods_short_enough_to_be_compiled(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    records = parse_records(file_table(spark, {"a.txt": ticker_file("AAAA3")}).scan_texts().lines)
+    method_sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(records, "codegen"))
+    assert not re.search("Python|Arrow", plan_of(records))
+    assert max(map(int, method_sizes)) < 8000
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])

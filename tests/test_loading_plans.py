@@ -5,7 +5,9 @@ import re
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
 
-from quotelake.plans import loading, streams
+import pytest
+
+from quotelake.plans import load_steps, loading, streams
 from quotelake.schema import RECORD_LAYOUT
 from tests import plain_loader as plain
 from tests.builders import dicts, read_rows
@@ -126,3 +128,52 @@ def test_stream_archive_ingest(spark, data_dir):
         (*key, len(rows), len(set(values(rows, "codneg"))), total_value(rows))
         for key, rows in groups.items()
     )
+
+
+def test_member_steps(spark, messy_dir):
+    archives = plain.delivered(messy_dir, "raw_archives", ".zip")
+    opened = {name: plain.members_of(name, content) for name, content in archives.items()}
+    members = [member for found in opened.values() for member in found or []]
+    unreadable = [(name, None) for name, found in opened.items() if found is None]
+    damaged = [member[:2] for member in members if member.content is None]
+    assert unreadable and damaged
+    skipped = load_steps.bad_input_skip(spark, messy_dir).drop("error_text")
+    assert bag(skipped) == bag(unreadable + damaged)
+    assert bag(load_steps.member_name_normalize(spark, messy_dir)) == bag(
+        (*member[:2], plain.text_name(member)) for member in members
+    )
+
+
+@pytest.mark.parametrize(
+    ("step", "files"),
+    [
+        (load_steps.zip_archive_scan, plain.archived_files),
+        (load_steps.text_lines_scan, plain.loose_files),
+    ],
+)
+def test_line_steps(spark, messy_dir, step, files):
+    by_file = {name: plain.lines_of(content) for name, content in files(messy_dir).items()}
+    assert bag(step(spark, messy_dir)) == bag(
+        (name, line_no, line_no == len(lines), line)
+        for name, lines in by_file.items()
+        for line_no, line in enumerate(lines, 1)
+    )
+
+
+def test_field_steps(spark, messy_dir):
+    files = plain.loose_files(messy_dir)
+    assert bag(load_steps.header_trailer_strip(spark, messy_dir)) == bag(plain.record_lines(files))
+    assert bag(load_steps.fixed_width_parse(spark, messy_dir)) == bag(
+        (name, line_no, *(plain.field_text(line, field) for field in RECORD_LAYOUT))
+        for name, line_no, line in plain.record_lines(files)
+    )
+    widths = {
+        load_steps.clean_strings: 5,
+        load_steps.parse_dates: 2,
+        load_steps.scale_prices: 9,
+        load_steps.coerce_integers: 10,
+    }
+    for step, width in widths.items():
+        typed = step(spark, messy_dir)
+        assert len(typed.columns) == 1 + width
+        assert bag(typed) == bag(map(row.get, typed.columns) for row in plain.records(files))
