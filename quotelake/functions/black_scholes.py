@@ -1,6 +1,6 @@
 """Implied volatility under Black-Scholes, as a column function.
 
-Spark has neither a normal distribution nor a loop, so the root is found in NumPy, a batch at a time.
+Spark has neither a normal distribution nor a loop, so NumPy finds the roots, a batch at a time.
 """
 
 import sys

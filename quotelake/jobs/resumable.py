@@ -11,10 +11,12 @@ from quotelake.operators.ranking import with_position
 from quotelake.operators.records import parse_records
 from quotelake.schema import RECORD_SCHEMA
 from quotelake.sources.inbox import Inbox
-from quotelake.sources.table import BY_BATCH
+from quotelake.sources.table import BY_BATCH, Partitioning
 
 log = logging.getLogger(__name__)
 
+_BY_RUN = Partitioning("load_run", "load_run")
+
 
 class ResumableLoad:
     """Loads text files in numbered batches and keeps a ledger of the files that are in.
@@ -28,21 +30,23 @@ class ResumableLoad:
         self.files_per_batch = files_per_batch
         self.quotes = lake.table("loaded_quotes", RECORD_SCHEMA, BY_BATCH, sort_by=QUOTE_FILE_ORDER)
         self.ledger = lake.table("loaded_files", "source_file string, load_run int", BY_BATCH)
+        self.runs = lake.table("load_runs", "pending_files bigint", _BY_RUN)
 
     def run(self, texts: Inbox) -> int:
-        """Load the files that the ledger lacks, in order of arrival. Returns their number."""
+        """Load the files that the ledger lacks, in order of arrival. Returns their number.
+
+        A zero-byte file in a folder has no time of arrival, and waits until it has content.
+        """
         batches = self._finished_batches()
-        ledger = self.ledger.read_partitions(batches)
         pending = (
             texts.text_files()
             .where("modified_at IS NOT NULL")
             .withColumnRenamed("file_name", "source_file")
-            .join(ledger, "source_file", "left_anti")
+            .join(self.ledger.read_partitions(batches), "source_file", "left_anti")
         )
         pending_count = pending.count()
-        if not pending_count:
-            return 0
-        load_run = ledger.selectExpr("coalesce(max(load_run), 0) + 1").first()[0]
+        load_run = len(self.runs.partitions()) + 1
+        self.runs.put(load_run, self.runs.spark.sql(f"SELECT {pending_count}L AS pending_files"))
         for batch_id, files in enumerate(self._in_batches(pending, pending_count), len(batches)):
             self._load_batch(texts, files, batch_id, load_run)
         return pending_count
@@ -53,8 +57,10 @@ class ResumableLoad:
 
     def report(self) -> DataFrame:
         """Each loaded file with the run that loaded it, its records and their traded value."""
-        totals = self.records().groupBy("source_file").agg(
-            F.count("*").alias("record_count"), F.sum("voltot").alias("total_voltot")
+        totals = (
+            self.records()
+            .groupBy("source_file")
+            .agg(F.count("*").alias("record_count"), F.sum("voltot").alias("total_voltot"))
         )
         ledger = self.ledger.read_partitions(self._finished_batches()).drop("batch_id")
         return ledger.join(totals, "source_file", "left").fillna(0, ["record_count"])
@@ -64,7 +70,7 @@ class ResumableLoad:
 
     def _in_batches(self, files: DataFrame, count: int) -> list[DataFrame]:
         if count <= self.files_per_batch:
-            return [files]
+            return [files] if count else []
         queue = with_position(files, ["modified_at", "source_file"], "place")
         return [
             queue.where(F.col("place").between(start + 1, start + self.files_per_batch))
@@ -74,8 +80,9 @@ class ResumableLoad:
     def _load_batch(self, texts: Inbox, files: DataFrame, batch_id: int, load_run: int) -> None:
         files = lookup_side(files)
         arrival = F.unix_micros("modified_at")
-        first, last = files.agg(F.min(arrival), F.max(arrival)).first()
-        lines, unreadable = texts.arrived(arrival.between(first, last)).scan_texts()
+        span = files.agg(F.min(arrival), F.max(arrival)).first()
+        first, last = (F.timestamp_micros(F.lit(micros)) for micros in span)
+        lines, unreadable = texts.arrived(F.col("modified_at").between(first, last)).scan_texts()
         self.quotes.put(batch_id, parse_records(lines.join(files, "source_file", "left_semi")))
         # An unreadable file stays out of the ledger, so the next run tries it again.
         loaded = files.where(~F.col("source_file").isin(unreadable))

@@ -17,10 +17,10 @@ from quotelake.operators.versions import greatest_row
 SPLIT_RATIOS = (2, 3, 4, 5, 6, 8, 10, 15, 20, 25, 30, 40, 50, 100, 200, 500, 1000)
 
 # A gap is a split if it is at least this large and this many standard deviations of the
-# instrument's moves over as many days.
+# instrument's moves over as many days. A few quiet sessions say little, hence the floor.
 MIN_SPLIT_GAP = math.log(1.6)
 MIN_SPLIT_SIGMAS = 3
-DEFAULT_DAILY_SIGMA = 0.02
+MIN_DAILY_SIGMA = 0.02
 
 # After a longer pause in trading, the drift of the price hides a dividend.
 MAX_DIVIDEND_GAP_DAYS = 7
@@ -82,7 +82,8 @@ def _unit_prices(quotes: DataFrame) -> DataFrame:
     return (
         greatest_row(candidates, key, ["voltot"])
         .withColumn("units", units)
-        .selectExpr("*", "double(preult) / units AS unit_close", "double(open) / units AS unit_open")
+        .withColumn("unit_open", F.expr("double(open) / units"))
+        .withColumn("unit_close", F.expr("double(preult) / units"))
     )
 
 
@@ -112,7 +113,7 @@ def _with_events(prices: DataFrame) -> DataFrame:
             F.log(F.col("unit_open") / F.lag("unit_close").over(instrument)).alias("gap"),
             F.datediff("data_pregao", F.lag("data_pregao").over(instrument)).alias("days"),
         )
-        .withColumn("sigma", F.coalesce(sigma, F.lit(DEFAULT_DAILY_SIGMA)))
+        .withColumn("sigma", F.greatest(sigma, F.lit(MIN_DAILY_SIGMA)))
         .withColumn("event_kind", F.expr(kind))
         .withColumn("event_ratio", ratio)
     )

@@ -32,7 +32,7 @@ _SERIES_PER_PRODUCT = 256
 
 @dataclass(frozen=True)
 class Banding:
-    """How many planes make a bucket, how many bands there are, and how near fingerprints must be."""
+    """The planes per bucket, the number of bands, and how near fingerprints must be."""
 
     bits: int
     bands: int
@@ -87,7 +87,8 @@ def _candidates(entries: DataFrame, banding: Banding, tile_size: int) -> DataFra
     tiled = (
         entries.join(lookup_side(crowded), "bucket", "left")
         .fillna(1, ["tiles"])
-        .selectExpr("*", "pmod(hash(codneg), tiles) AS own", "explode(sequence(0, tiles - 1)) AS other")
+        .withColumn("own", F.expr("pmod(hash(codneg), tiles)"))
+        .withColumn("other", F.expr("explode(sequence(0, tiles - 1))"))
     )
     left = tiled.selectExpr("bucket", "own AS x", "other AS y", "codneg codneg_a", "fingerprint a")
     right = tiled.selectExpr("bucket", "other AS x", "own AS y", "codneg codneg_b", "fingerprint b")

@@ -30,7 +30,8 @@ def liquidity_tiers(quotes: DataFrame, tier_count: int = 5, seed: int = 0) -> Da
     model = KMeans(k=tier_count, seed=seed, maxIter=100, tol=5e-3).fit(
         points.select(array_to_vector("point").alias("features"))
     )
-    centers, clusters = _fill_tiers(points, [c.tolist() for c in model.clusterCenters()], tier_count)
+    learned = [center.tolist() for center in model.clusterCenters()]
+    centers, clusters = _fill_tiers(points, learned, tier_count)
     by_value = [row.cluster for row in sorted(clusters, key=lambda row: (row.value, row.cluster))]
     tier = F.array_position(F.lit(by_value), _nearest(centers)["cluster"])
     return points.select("codneg", *FEATURES, tier.cast("int").alias("tier"))

@@ -18,10 +18,11 @@ _KLL_SIZE = 4096
 
 def monthly_ticker_sketches(quotes: DataFrame) -> DataFrame:
     """A HyperLogLog sketch of the tickers of each market and month."""
-    # Sketches pass over empty text, but not over its hash.
     return (
         quotes.where(has_key())
-        .selectExpr("tpmerc", "trunc(data_pregao, 'month') AS trade_month", "xxhash64(codneg) AS id")
+        .withColumn("trade_month", F.trunc("data_pregao", "month"))
+        # Sketches pass over empty text, but not over its hash.
+        .select("tpmerc", "trade_month", F.xxhash64("codneg").alias("id"))
         .distinct()
         .groupBy("tpmerc", "trade_month")
         .agg(F.hll_sketch_agg("id", _HLL_BITS).alias("sketch"))

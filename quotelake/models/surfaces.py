@@ -33,11 +33,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SLOPES = ("skew", "curvature", "term_slope", "skew_slope")
 ANCHOR_DAYS = 30
 
-# The penalty on the level and on each slope. Slopes that few quotes support stay near zero.
-_RIDGE = (0.0, 1e-3, 1e-4, 1e-3, 1e-4)
+# How large the level and each slope plausibly are. A slope that the quotes do not show clearly
+# above their noise stays near zero.
+_PRIOR_SPREADS = (math.inf, 0.2, 1.0, 0.2, 0.5)
 
-# The relative error of a volatility that no fit is expected to get below.
-_MODEL_ERROR = 0.02
+# The noise is estimated for each surface, from this guess with the weight of this many quotes.
+_PRIOR_NOISE = 0.06
+_PRIOR_QUOTES = 2
+_NOISE_PASSES = 5
+
+# A quote counts half if rounding its price moves its volatility by this fraction.
+_HALF_WEIGHT_ERROR = 0.02
 
 
 def fit_surfaces(quotes: DataFrame, rate: float = INTEREST_RATE) -> DataFrame:
@@ -90,19 +96,28 @@ def _weight() -> Column:
     """Near 1, and less where rounding the price to a cent leaves the volatility uncertain."""
     spread = "(implied_vol * sqrt(years))"
     density = f"exp(-pow({spread} / 2 - x1 / {spread}, 2) / 2) / sqrt(2 * pi())"
-    sensitivity = f"pow({_MODEL_ERROR}D * double(spot_price) * {density} * {spread}, 2)"
+    sensitivity = f"pow({_HALF_WEIGHT_ERROR}D * double(spot_price) * {density} * {spread}, 2)"
     return F.expr(f"greatest({sensitivity} / ({sensitivity} + {PRICE_MARGIN**2}D), 1e-6)")
 
 
 def _solve(moments: pa.Array) -> pa.Array:
     """Solve a batch of normal equations; each result lists the coefficients, then the error."""
-    size = len(_RIDGE) + 1
+    count, unknowns = len(moments), len(_PRIOR_SPREADS)
+    size = unknowns + 1
     rows, columns = np.triu_indices(size)
-    sums = np.zeros((len(moments), size, size))
-    upper = moments.flatten().to_numpy().reshape(len(moments), len(rows))
+    sums = np.zeros((count, size, size))
+    upper = moments.flatten().to_numpy().reshape(count, len(rows))
     sums[:, rows, columns] = sums[:, columns, rows] = upper
-    coefficients = np.linalg.solve(sums[:, :-1, :-1] + np.diag(_RIDGE), sums[:, :-1, -1:])[..., 0]
-    residual = np.column_stack([coefficients, -np.ones(len(moments))])
-    mean_square = np.einsum("ni,nij,nj->n", residual, sums, residual) / sums[:, 0, 0]
-    fits = np.column_stack([coefficients, np.sqrt(np.maximum(mean_square, 0))])
+    weight = sums[:, 0, 0]
+    evidence = np.maximum(weight - unknowns, 0) + _PRIOR_QUOTES
+
+    noise = np.full(count, _PRIOR_NOISE**2)
+    for _ in range(_NOISE_PASSES):
+        penalty = noise[:, None, None] * np.diag(np.power(_PRIOR_SPREADS, -2))
+        coefficients = np.linalg.solve(sums[:, :-1, :-1] + penalty, sums[:, :-1, -1:])[..., 0]
+        residual = np.column_stack([coefficients, -np.ones(count)])
+        squared_error = np.maximum(np.einsum("ni,nij,nj->n", residual, sums, residual), 0)
+        noise = (squared_error + _PRIOR_QUOTES * _PRIOR_NOISE**2) / evidence
+
+    fits = np.column_stack([coefficients, np.sqrt(squared_error / weight)])
     return pa.FixedSizeListArray.from_arrays(fits.ravel(), size).cast(pa.list_(pa.float64()))

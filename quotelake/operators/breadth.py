@@ -30,7 +30,8 @@ def market_index(quotes: DataFrame) -> DataFrame:
 
 def ticker_betas(quotes: DataFrame, min_ratios: int = 20) -> DataFrame:
     """The slope and correlation of each ticker's price ratios on the market's median ratio."""
-    moves = checkpoint(session_moves(quotes).select("codneg", "data_pregao", "price_ratio").dropna())
+    ratios = session_moves(quotes).select("codneg", "data_pregao", "price_ratio")
+    moves = checkpoint(ratios.dropna())
     return (
         moves.join(_market_ratios(moves), "data_pregao")
         .groupBy("codneg")

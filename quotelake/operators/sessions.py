@@ -62,6 +62,7 @@ def trading_gaps(quotes: DataFrame, min_sessions: int = 5) -> DataFrame:
     """Successive spot dates of a ticker with at least `min_sessions` sessions between them."""
     spot = spot_quotes(quotes)
     ticker = by_date("codneg")
+    between = F.lead("session_no").over(ticker) - F.col("session_no") - 1
     return (
         spot.select("codneg", "data_pregao")
         .distinct()
@@ -70,7 +71,7 @@ def trading_gaps(quotes: DataFrame, min_sessions: int = 5) -> DataFrame:
             "codneg",
             F.col("data_pregao").alias("last_before"),
             F.lead("data_pregao").over(ticker).alias("first_after"),
-            (F.lead("session_no").over(ticker) - F.expr("session_no + 1L")).alias("missed_sessions"),
+            between.cast("bigint").alias("missed_sessions"),
         )
         .where(F.col("missed_sessions") >= min_sessions)
     )

@@ -37,7 +37,7 @@ ASSET_IDENTITY_PERIODS_SQL = """
         WHERE tpmerc = 10 AND codisi IS NOT NULL AND data_pregao IS NOT NULL GROUP BY ALL
     ), runs AS (
         SELECT *, rank() OVER (PARTITION BY codisi, field_name ORDER BY data_pregao)
-                - rank() OVER (PARTITION BY codisi, field_name, field_value ORDER BY data_pregao) run
+            - rank() OVER (PARTITION BY codisi, field_name, field_value ORDER BY data_pregao) AS run
         FROM daily
     )
     SELECT codisi, field_name, field_value, min(data_pregao) valid_from, max(data_pregao) last_seen,

@@ -35,7 +35,8 @@ MONTHLY_BARS_SQL = f"""
     FROM (FROM quotes WHERE tpmerc = 10 AND {HAS_KEY} AND {SOUND_CLOSE}
           QUALIFY 1 = row_number() OVER (
               PARTITION BY codneg, data_pregao
-              ORDER BY preult DESC, voltot DESC, quatot DESC, preabe DESC, premax DESC, premin DESC))
+              ORDER BY preult DESC, voltot DESC, quatot DESC, preabe DESC, premax DESC, premin DESC
+          ))
     GROUP BY ALL
 """
 

@@ -94,7 +94,8 @@ def filter_specification(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FILTER_SPECIFICATION_SQL = f"""
-    SELECT {_KEYS}, especi FROM quotes WHERE tpmerc = 10 AND regexp_matches(especi, '(?i)^unt|N[12]')
+    SELECT {_KEYS}, especi FROM quotes
+    WHERE tpmerc = 10 AND regexp_matches(especi, '(?i)^unt|N[12]')
 """
 
 

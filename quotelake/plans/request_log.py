@@ -123,7 +123,8 @@ BATCH_REQUEST_COUNTS_SQL = f"""
                          WHEN 'bdr' THEN especi ILIKE '%DR%'
                          ELSE true END
           AND CASE WHEN coalesce(entity, '') = '' THEN true
-                   WHEN class != 'options' THEN tickers IS NOT NULL OR list_contains(symbols, codneg)
+                   WHEN class != 'options'
+                       THEN tickers IS NOT NULL OR list_contains(symbols, codneg)
                    WHEN root IS NOT NULL THEN is_known
                    ELSE list_contains(symbols, codneg[:4]) END
     )

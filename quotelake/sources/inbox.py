@@ -16,6 +16,7 @@ from quotelake.operators.joins import lookup_side
 from quotelake.schema import RECORD_ENCODING
 from quotelake.sources.blocks import block_lines, file_blocks
 from quotelake.sources.paths import SparkPath, escape_glob
+from quotelake.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -184,28 +185,25 @@ def _name_in_uri(uri: str) -> Column:
 
 
 def _numbered_lines(splits: DataFrame) -> DataFrame:
-    """Number the lines of files that are read in splits, without shuffling the lines.
+    """Number the lines of files that are read in splits, without gathering any file in one task.
 
-    A first pass counts the lines of each split. Row ids are consecutive within a split, so the
-    second pass gets a line's number by adding an offset to its id.
+    Row ids are consecutive within a split, so a line's number is its id plus an offset per split.
+    The checkpoint fixes the ids, which would change if Spark split the files anew.
     """
+    lines = checkpoint(splits)
     per_file = "PARTITION BY source_file"
     offsets = (
-        splits.groupBy("source_file", "split_start")
-        .agg(F.min("row_id").alias("first_id"), F.count("*").alias("size"))
+        lines.groupBy("source_file", "split_start")
+        .agg(F.max("row_id").alias("last_id"), F.count("*").alias("size"))
         .selectExpr(
-            "*",
-            f"sum(size) OVER ({per_file} ORDER BY split_start) - size AS lines_before",
+            "source_file",
+            "split_start",
+            f"sum(size) OVER ({per_file} ORDER BY split_start) - last_id AS shift",
             f"sum(size) OVER ({per_file}) AS line_count",
         )
     )
-    line_no = """
-        IF(row_id - first_id BETWEEN 0 AND size - 1,
-           lines_before + row_id - first_id + 1,
-           raise_error(source_file || ' changed or was split anew while it was read; run again'))
-    """
     return (
-        splits.join(lookup_side(offsets), ["source_file", "split_start"], "left")
-        .withColumn("line_no", F.expr(line_no))
+        lines.join(lookup_side(offsets), ["source_file", "split_start"])
+        .withColumn("line_no", F.expr("row_id + shift"))
         .selectExpr("source_file", "line_no", "line_no = line_count AS is_last", "line")
     )

@@ -62,14 +62,23 @@ class Table:
         return SparkPath(self.spark, f"{self._partition_path(partition)}/{_COMPLETE}").exists()
 
     def read(self) -> DataFrame:
-        """All rows, followed by the partition columns. Fails if the table is missing."""
+        """All rows, followed by the partition columns. Fails if the table is missing.
+
+        After a `rewrite` that stopped halfway, the rows that it was moving come from its journal.
+        """
+        if journal := next(iter(self._unsettled_journals()), None):
+            others = set(self.partitions()) - set(self._partitions_in(journal))
+            return self._scan(journal.location).unionByName(self.read_partitions(others))
         if not self.exists():
             raise MissingTableError(self.name, self.path)
         return self._scan(self.path)
 
     def read_or_empty(self) -> DataFrame:
         """Like `read`, but a table that was never written has no rows."""
-        return self._scan(self.path) if self.exists() else self._no_rows()
+        try:
+            return self.read()
+        except MissingTableError:
+            return self._no_rows()
 
     def read_partitions(self, partitions: Collection[int]) -> DataFrame:
         """The rows of those partitions that exist, without listing the files of any other."""

@@ -81,8 +81,8 @@ class ArrivalMonitor(StreamJob):
         self.days_until_late = days_until_late
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        delay = f"datediff({_utc_date('received_at')}, data_pregao)"
-        return stream.selectExpr(f"{_UTC_HOUR} AS hour_start", "update_id", f"{delay} AS delay_days")
+        delay = f"datediff({_utc_date('received_at')}, data_pregao) AS delay_days"
+        return stream.selectExpr(f"{_UTC_HOUR} AS hour_start", "update_id", delay)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         counted = batch.groupBy(batch.columns).agg(F.count("*").alias("deliveries"))

@@ -1,4 +1,4 @@
-"""Reference data that follows the update feed."""
+"""The security master and ticker alerts, kept current from the update feed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

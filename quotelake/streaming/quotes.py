@@ -42,7 +42,7 @@ class SessionTotals(StreamJob):
             "data_pregao date, codneg string, tpmerc int, prazot int, received_at timestamp, "
             f"update_id bigint, totneg int, voltot {VALUE}"
         )
-        super().__init__(lake, lake.table("session_totals", totals, BY_SESSION_MONTH))
+        super().__init__(lake, lake.table("session_totals", totals))
         self.contributions = lake.quote_table("state/session_contributions", contributions)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ class SessionTotals(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         months = self.contributions.merge(winning_updates(batch), apply_updates)
-        self.output.replace_partitions(
+        revised = (
             self.contributions.read_partitions(months)
             .groupBy("data_pregao", "tpmerc")
             .agg(
@@ -59,6 +59,8 @@ class SessionTotals(StreamJob):
                 F.sum("voltot").alias("total_voltot"),
             )
         )
+        is_revised = F.expr(BY_SESSION_MONTH.sql).isin(months)
+        self.output.rewrite(lambda totals: totals.where(~is_revised).unionByName(revised))
 
 
 class LatestQuotes(StreamJob):

@@ -5,9 +5,9 @@ The files are deliberately corrupted.
 
 import random
 import warnings
-import zipfile
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from zipfile import ZIP_DEFLATED, ZIP_STORED
 
 import pyarrow.parquet as pq
 
@@ -143,7 +143,8 @@ def _text(rng: random.Random, quotes: list[dict]) -> bytes:
             line = line[:at] + rng.choice(" \t\xa0\x85\x00\x1c\x7f+-.,e²É9") + line[at + 1 :]
         lines.append(rng.choice([line] * 6 + [line[: rng.randrange(245)], line * 2, "", " \t\xa0"]))
     content = text_file(lines, rng.choice(["\n", "\r\n", "\r"]))
-    return rng.choice([content] * 3 + [content.rstrip(), content + b"\n", content[9:], content[:-22]])
+    badly_framed = [content.rstrip(), content + b"\n", content[9:], content[:-22]]
+    return rng.choice([content] * 3 + badly_framed)
 
 
 def _texts(rng: random.Random, quotes: list[dict]) -> dict[str, bytes]:
@@ -161,7 +162,7 @@ def _archives(rng: random.Random, quotes: list[dict]) -> dict[str, bytes]:
         ]
         with warnings.catch_warnings(action="ignore"):
             members = ((name, _text(rng, quotes)) for name in names + names[:1] * (number % 2))
-            content = archive(*members, method=rng.choice([zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED]))
+            content = archive(*members, method=rng.choice([ZIP_STORED, ZIP_DEFLATED]))
         at = rng.randrange(len(content))
         flipped = content[:at] + bytes([content[at] ^ 0xFF]) + content[at + 1 :]
         name = f"batch{number}.{rng.choice(['zip', 'ZIP', 'Zip', 'zip', 'zip.tmp'])}"

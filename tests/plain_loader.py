@@ -1,4 +1,4 @@
-"""Loading done the obvious way, one file and one field at a time, to compare Spark's results with."""
+"""Loading done the obvious way, one file and one field at a time, to compare Spark with."""
 
 import contextlib
 import io

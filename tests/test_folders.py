@@ -117,7 +117,9 @@ def test_rebuild_takes_one_intact_copy_of_each_name(spark, lake, folder):
         ("two", ticker_file("LOST3")), ("three", ticker_file("CCCC3")), method=zipfile.ZIP_STORED
     )
     archives = {
-        "a.ZIP": archive(("d/", b""), ("d/one", ticker_file("OLD3")), ("two", ticker_file("BBBB3"))),
+        "a.ZIP": archive(
+            ("d/", b""), ("d/one", ticker_file("OLD3")), ("two", ticker_file("BBBB3"))
+        ),
         "b.zip": archive(("one.TXT", ticker_file("AAAA3"))),
         "c é+%20.zip": stored.replace(b"LOST3", b"LOST4"),
         "junk.zip": b"not an archive",
@@ -133,7 +135,8 @@ def test_rebuild_takes_one_intact_copy_of_each_name(spark, lake, folder):
     load.rebuild(lake, folder("raw [1]", archives), folder("texts", texts))
 
     market = Market.open(spark, lake.root)
-    assert sorted(row.codneg for row in market.quotes.collect()) == "AAAA3 AAAA3 BBBB3 CCCC3".split()
+    tickers = sorted(row.codneg for row in market.quotes.collect())
+    assert tickers == ["AAAA3", "AAAA3", "BBBB3", "CCCC3"]
     assert market.master.count() == 3
     assert bag(lake.skipped_files.read().drop("error_text")) == bag(
         [("c é+%20.zip", "two"), ("junk.zip", None), ("void.zip", None)]
@@ -203,6 +206,12 @@ def test_a_load_that_stops_inside_a_batch_resumes_exactly(lake, folder, monkeypa
     )
 
 
+def test_a_run_that_finds_no_file_still_counts(lake, folder):
+    ResumableLoad(lake).run(folder("texts", {}))
+    ResumableLoad(lake).run(folder("texts", {"a.txt": ticker_file()}))
+    assert bag(ResumableLoad(lake).report()) == bag([("a.txt", 2, 0, None)])
+
+
 def test_command_line(spark, lake, folder, tmp_path, capsys):
     assert main(["quotes", lake.root, "--tickers", "aaaa3"]) == 1
     assert "table 'quotes' is missing" in capsys.readouterr().err

@@ -4,7 +4,6 @@ from collections import Counter, defaultdict
 from datetime import date
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,7 +40,7 @@ def random_walk(length, seed=0):
 
 def test_ticker_estimates_are_close(spark, data_dir):
     exact = f"""
-        SELECT tpmerc, grain, CASE WHEN grain != 'all' THEN date_trunc(grain, data_pregao)::DATE END,
+        SELECT tpmerc, grain, IF(grain = 'all', NULL, date_trunc(grain, data_pregao)::DATE),
                count(DISTINCT codneg)
         FROM quotes, (VALUES ('month'), ('year'), ('all')) g(grain) WHERE {HAS_KEY} GROUP BY ALL
     """
@@ -178,7 +177,8 @@ def test_bulletin_codes_beat_the_most_frequent_code_of_the_market(spark, sample_
 
 
 def test_bulletin_codes_fall_back_to_coarser_features(spark):
-    training = [spot("AAAA3", 0, 1, especi="ON")] * 2 + [spot("FUND11", 0, 1, especi="CI", codbdi=12)]
+    share = spot("AAAA3", 0, 1, especi="ON")
+    training = [share, share, spot("FUND11", 0, 1, especi="CI", codbdi=12)]
     later = [
         spot("FUND11", 9, 1, codbdi=99),
         spot("NEWF11", 9, 1, especi="CI  ED", codbdi=99),

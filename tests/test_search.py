@@ -39,7 +39,8 @@ def test_every_piece_of_odd_histories(spark):
     terms = {text[i:j] for text in texts for j in range(len(text) + 1) for i in range(j + 1)}
     terms |= {"BARE", "?", "A-B-D", "A NAME OF MORE THAN LESS"}
 
-    found = join_terms(frame(spark, [{"term_upper": t} for t in terms], "term_upper string"), master)
+    log = frame(spark, [{"term_upper": term} for term in terms], "term_upper string")
+    found = join_terms(log, master)
     assert bag(found.select("term_upper", "codisi", "by_ticker", "by_name", "by_isin")) == bag(
         (term, row["codisi"], *ways)
         for term in terms

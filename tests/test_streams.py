@@ -30,7 +30,7 @@ def bumpy_run(spark, messy_dir, tmp_path):
         random.Random(0).shuffle(rows)
         (tmp_path / "feed").mkdir()
         for part in range(3):
-            pq.write_table(arrow_table(rows[part::3], schema), tmp_path / "feed" / f"{part}.parquet")
+            pq.write_table(arrow_table(rows[part::3], schema), tmp_path / f"feed/{part}.parquet")
         reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
         stream = reader.parquet(str(tmp_path / "feed"))
 

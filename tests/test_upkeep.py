@@ -56,12 +56,14 @@ def test_an_upsert_leaves_other_months_alone_and_no_journal_behind(stored):
     assert not list(Path(f"{stored.quotes.path}.journal").iterdir())
 
 
-def test_a_rerun_restores_the_rows_of_a_half_overwritten_partition(stored, monkeypatch):
+def test_a_rerun_restores_the_rows_of_a_half_overwritten_partition(spark, stored, monkeypatch):
     correction = update(1, 0, spot("AAAA3", 0, 9))
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         stop_while_overwriting(patch, stored)
         upsert(stored, correction)
+    assert closes(stored) == [3, 4, 9]
     upsert(stored, correction)
+    assert spark.read.parquet(stored.quotes.path).count() == 3
     assert closes(stored) == [3, 4, 9]
 
     upsert(stored, update(2, 1, spot("BBBB3", 0, 7)))
