@@ -5,8 +5,11 @@ from quotelake.lake import Lake
 from quotelake.market import Market
 from quotelake.session import get_session
 from quotelake.sources.inbox import FileTable, Folder
+from quotelake.sources.partitioning import BY_DAY, BY_MONTH
 
 __all__ = [
+    "BY_DAY",
+    "BY_MONTH",
     "FileTable",
     "Folder",
     "InvalidQueryError",

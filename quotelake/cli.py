@@ -42,7 +42,11 @@ def _rebuild(lake: Lake, options: argparse.Namespace) -> None:
 
 
 def _append(lake: Lake, options: argparse.Namespace) -> DataFrame:
-    return load.append_new(lake, *_inboxes(lake, options))
+    return publish.refresh_master(lake, load.append_new(lake, *_inboxes(lake, options)))
+
+
+def _dimensions(lake: Lake, _: argparse.Namespace) -> None:
+    publish.write_dimensions(lake)
 
 
 def _extract(lake: Lake, options: argparse.Namespace) -> DataFrame:
@@ -99,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for sub in (
         add("rebuild", _rebuild, "replace all tables by what the delivered files hold"),
-        add("append", _append, "add the delivered records that are not stored yet"),
+        add("append", _append, "add new delivered records to the quotes and the security master"),
     ):
         sub.add_argument("--archives", help="a folder of ZIP archives")
         sub.add_argument("--texts", help="a folder of loose text files")
@@ -111,6 +115,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = add("upsert", _upsert, "apply updates to the quotes and the security master")
     sub.add_argument("updates", help="a Parquet table of updates")
 
+    add("dimensions", _dimensions, "rebuild the code tables and the master from the stored quotes")
     add("check", _check, "count and quarantine the quotes that break a quality rule")
 
     sub = add("quotes", _quotes, "query quotes")

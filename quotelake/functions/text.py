@@ -1,4 +1,4 @@
-"""Text matching, and the keys that turn such matches into equi-joins."""
+"""Matching words and patterns in text. Letters, digits and the underscore make up words."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,31 +20,14 @@ def inner_runs(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"{_WORD}++|(?<={_WORD}){_GAP}++(?={_WORD})"), 0)
 
 
-def run_spans(runs: Column, max_runs: int) -> Column:
-    """Every distinct text made of at most `max_runs` successive `inner_runs`.
-
-    A text that has any word has a boundary, and so also the empty span.
-    """
-    spans = [F.array_repeat(F.lit(""), F.least(F.size(runs), F.lit(1))), runs]
-    for length in range(2, max_runs + 1):
-        following = F.slice(runs, length, F.size(runs))
-        spans.append(F.zip_with(spans[-1], following, lambda span, run: F.concat(span, run)))
-    return F.array_compact(F.array_distinct(F.concat(*spans)))
-
-
 def leading_runs(term: Column, count: int) -> Column:
     """The first `count` words and gaps of `term`."""
     return F.regexp_extract(term, rf"^(?:{_WORD}++|{_GAP}++){{0,{count}}}", 0)
 
 
-def substrings(text: Column, max_length: int) -> Column:
-    """Every distinct substring of `text` up to a length, the empty one included."""
-    windows = F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{1,{max_length}}}))."))
-
-    def starts_of(window: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.length(window)), lambda n: F.left(window, n))
-
-    return F.array_union(F.array(F.lit("")), F.flatten(F.transform(windows, starts_of)))
+def characters(text: Column) -> Column:
+    """The code points of `text`; none for the empty text."""
+    return F.regexp_extract_all(text, F.lit("(?s)."), 0)
 
 
 def is_regex(pattern: Column) -> Column:

@@ -11,12 +11,10 @@ from quotelake.operators.ranking import with_position
 from quotelake.operators.records import parse_records
 from quotelake.schema import RECORD_SCHEMA
 from quotelake.sources.inbox import Inbox
-from quotelake.sources.table import BY_BATCH, Partitioning
+from quotelake.sources.partitioning import BY_BATCH, Partitioning
 
 log = logging.getLogger(__name__)
 
-_BY_RUN = Partitioning("load_run", "load_run")
-
 
 class ResumableLoad:
     """Loads text files in numbered batches and keeps a ledger of the files that are in.
@@ -30,7 +28,7 @@ class ResumableLoad:
         self.files_per_batch = files_per_batch
         self.quotes = lake.table("loaded_quotes", RECORD_SCHEMA, BY_BATCH, sort_by=QUOTE_FILE_ORDER)
         self.ledger = lake.table("loaded_files", "source_file string, load_run int", BY_BATCH)
-        self.runs = lake.table("load_runs", "pending_files bigint", _BY_RUN)
+        self.runs = lake.table("load_runs", "pending_files bigint", Partitioning("load_run"))
 
     def run(self, texts: Inbox) -> int:
         """Load the files that the ledger lacks, in order of arrival. Returns their number.

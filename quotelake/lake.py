@@ -5,7 +5,9 @@ from pyspark.sql import SparkSession
 from quotelake.codes import BULLETIN_CODES, MARKET_TYPES
 from quotelake.schema import MASTER_SCHEMA, QUOTE_SCHEMA, UPDATE_SCHEMA
 from quotelake.sources.delivery import SKIPPED_SCHEMA
-from quotelake.sources.table import BY_SESSION_MONTH, Partitioning, Table
+from quotelake.sources.partitioning import BY_MONTH, QUOTE_PARTITIONINGS, Partitioning
+from quotelake.sources.paths import SparkPath
+from quotelake.sources.table import Table
 from quotelake.workspace import new_folder
 
 # Sorted files let Parquet's statistics skip the pages of other tickers.
@@ -13,15 +15,19 @@ QUOTE_FILE_ORDER = ("codneg", "data_pregao")
 
 
 class Lake:
-    """Names the tables of a data set. Creating one reads and writes nothing.
+    """Names the tables of a data set. Creating one writes nothing.
 
     Queries need four tables: `quotes`, `master`, `bulletin_codes` and `market_types`. Jobs add
     their reports and quarantine tables beside them. One job may write to a lake at a time.
+
+    A correction rewrites the partition of its quote. Where a month is too much for that, pass
+    `BY_DAY`. It applies to new quote tables; stored ones keep the partitioning that they have.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, partitioning: Partitioning = BY_MONTH):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.partitioning = partitioning
         self.quotes = self.quote_table("quotes", QUOTE_SCHEMA)
         # The same files, read with the update that each row came from: null for loaded rows.
         self.versioned_quotes = self.quote_table("quotes", UPDATE_SCHEMA)
@@ -41,5 +47,7 @@ class Lake:
         return Table(self.spark, f"{self.root}/{name}", schema, partition_by, sort_by)
 
     def quote_table(self, name: str, schema: str) -> Table:
-        """A table laid out like the quotes: by month, and by ticker and date within a file."""
-        return self.table(name, schema, BY_SESSION_MONTH, sort_by=QUOTE_FILE_ORDER)
+        """A table laid out like the quotes: by date, and by ticker and date within a file."""
+        folder = SparkPath(self.spark, f"{self.root}/{name}")
+        stored = (p for p in QUOTE_PARTITIONINGS if folder.has_child_starting(f"{p.column}="))
+        return self.table(name, schema, next(stored, self.partitioning), sort_by=QUOTE_FILE_ORDER)

@@ -30,12 +30,16 @@ def violating_quotes(quotes: DataFrame) -> DataFrame:
     return flagged.withColumn("rule_names", names_that_hold(VIOLATIONS))
 
 
-def violations_by_year(quotes: DataFrame) -> DataFrame:
-    """For every year and rule, the number of quotes and of violations."""
-    counts = (F.expr(f"count_if({sql}) AS {name}") for name, sql in VIOLATIONS.items())
+def violations_by_year(quotes: DataFrame, violating: DataFrame) -> DataFrame:
+    """For every year and rule, the number of quotes and of their `violating_quotes`."""
+    rows = quotes.select("data_pregao").unionByName(
+        violating.select("data_pregao", F.explode("rule_names").alias("broken")),
+        allowMissingColumns=True,
+    )
+    counts = (F.expr(f"count_if(broken = '{name}') AS {name}") for name in VIOLATIONS)
     return (
-        quotes.groupBy(F.year("data_pregao").alias("trade_year"))
-        .agg(F.count("*").alias("quote_count"), *counts)
+        rows.groupBy(F.year("data_pregao").alias("trade_year"))
+        .agg(F.expr("count_if(broken IS NULL) AS quote_count"), *counts)
         .unpivot(["trade_year", "quote_count"], list(VIOLATIONS), "rule_name", "violation_count")
         .select("trade_year", "rule_name", "quote_count", "violation_count")
     )

@@ -16,7 +16,7 @@ from quotelake.operators.joins import lookup_side
 from quotelake.operators.master import company_tickers
 from quotelake.operators.search import matches_term
 from quotelake.schema import QUOTE_COLUMNS
-from quotelake.sources.table import BY_SESSION_MONTH
+from quotelake.sources.partitioning import QUOTE_PARTITIONINGS
 
 # The columns of every answer, and those added unless the caller names others.
 KEY_COLUMNS = ("data_pregao", "codneg", "codisi")
@@ -110,11 +110,7 @@ class QuoteQuery:
 
 def select_quotes(quotes: DataFrame, master: DataFrame, query: QuoteQuery) -> DataFrame:
     """The answer to a query, in no order. An entity is looked up in the master right away."""
-    if BY_SESSION_MONTH.column in quotes.columns:
-        months = (day and day.year * 100 + day.month for day in (query.start_date, query.end_date))
-        for bound in _between(BY_SESSION_MONTH.column, *months):
-            quotes = quotes.where(bound)
-    for condition in query.conditions():
+    for condition in (*query.conditions(), *_partition_bounds(quotes, query)):
         quotes = quotes.where(condition)
 
     if query.entity and query.asset_class == "options":
@@ -124,6 +120,14 @@ def select_quotes(quotes: DataFrame, master: DataFrame, query: QuoteQuery) -> Da
     return quotes.select(query.answer_columns)
 
 
+def _partition_bounds(quotes: DataFrame, query: QuoteQuery) -> Iterator[Column]:
+    """The dates once more as bounds on the partition column, which Spark cannot infer."""
+    for partitioning in QUOTE_PARTITIONINGS:
+        if partitioning.column in quotes.columns:
+            bounds = (day and partitioning.of(day) for day in (query.start_date, query.end_date))
+            yield from _between(partitioning.column, *bounds)
+
+
 def _on_entity_root(master: DataFrame, query: QuoteQuery) -> Column:
     matches = master.where(matches_term(query.entity))
     match_count, root = matches.agg(F.count("*"), ticker_root(F.min("ultimo_ticker"))).first()

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.ordering import nulls_last_key
-from quotelake.functions.text import contains_word, inner_runs, leading_runs, run_spans, substrings
+from quotelake.functions.text import characters, contains_word, inner_runs, leading_runs
 from quotelake.operators.joins import lookup_side
 from quotelake.operators.master import LATEST_COLUMNS, MASTER_ORDER
 
@@ -19,6 +19,9 @@ from quotelake.operators.master import LATEST_COLUMNS, MASTER_ORDER
 _KEY_RUNS = 3
 _KEY_CHARACTERS = 12
 
+# A long history is unfolded by several tasks, each of which takes this many runs or characters.
+_CHUNK_UNITS = 2048
+
 
 def matches_term(term: str) -> Column:
     """True for the master rows that one term matches."""
@@ -41,20 +44,13 @@ def join_terms(terms: DataFrame, master: DataFrame) -> DataFrame:
     is read twice and should be a stored one.
     """
     term = F.col("term_upper")
-    probes = terms.select(
-        term,
-        _by_field(leading_runs(term, _KEY_RUNS), F.left(term, F.lit(_KEY_CHARACTERS)), term),
-    )
-    name_pieces = substrings(F.col("nomes_historicos"), _KEY_CHARACTERS)
-    pieces = (
-        master.withColumn("runs", inner_runs(F.col("tickers_historicos")))
-        .select("*", _by_field(run_spans(F.col("runs"), _KEY_RUNS), name_pieces, F.array("codisi")))
-        .select("codisi", "field", F.explode("key").alias("key"))
-    )
+    keys = _by_field(leading_runs(term, _KEY_RUNS), F.left(term, F.lit(_KEY_CHARACTERS)), term)
+    probes = terms.select(term, keys.alias("field", "key"))
 
     # Per field: true if the whole term was found, false if only its key was, else null.
     found = (
-        pieces.join(lookup_side(probes), ["key", "field"])
+        _pieces(master)
+        .join(lookup_side(probes), ["key", "field"])
         .groupBy("term_upper", "codisi")
         .agg(
             *(
@@ -140,6 +136,29 @@ def suggest_names(
     )
 
 
+def _pieces(master: DataFrame) -> DataFrame:
+    """``codisi, field, key`` for every short row of successive units.
+
+    The units of a ticker history are its words and the gaps between them, so that each piece has a
+    word boundary at both ends. Those of a name history are its characters. Both also have an empty
+    piece, unlike the ISIN, which is a single unit.
+    """
+    runs, letters = inner_runs(F.col("tickers_historicos")), characters(F.col("nomes_historicos"))
+    width = f"IF(field = 'ticker', {_KEY_RUNS}, {_KEY_CHARACTERS})"
+    count = "greatest(size(units), 1)"
+    lengths = f"sequence(int(at > 1 OR field = 'isin'), least({width}, size(units) - at + 1))"
+    return (
+        master.select("codisi", _by_field(runs, letters, F.array("codisi")).alias("field", "units"))
+        .where("field != 'ticker' OR size(units) > 0")
+        .selectExpr("*", f"explode(sequence(1, {count}, {_CHUNK_UNITS})) AS chunk")
+        .withColumn("units", F.expr(f"slice(units, chunk, {_CHUNK_UNITS} + {width} - 1)"))
+        .hint("rebalance", "codisi", "chunk")
+        .selectExpr("*", f"explode(sequence(1, least({count}, {_CHUNK_UNITS}))) AS at")
+        .selectExpr("*", f"explode({lengths}) AS n")
+        .selectExpr("codisi", "field", "concat_ws('', slice(units, at, n)) AS key")
+    )
+
+
 def _deletion_variants(texts: DataFrame, text: str, deletions: int) -> DataFrame:
     """Each text with the hash of every ``variant`` that lacks up to so many characters."""
     key = f"left({text}, {_KEY_CHARACTERS + deletions})"
@@ -161,6 +180,6 @@ def _in_names(term: Column) -> Column:
 
 
 def _by_field(ticker: Column, name: Column, isin: Column) -> Column:
-    """Three rows of ``field, key``."""
+    """Three rows, each with the name of a searched field and its value."""
     keys = F.create_map(F.lit("ticker"), ticker, F.lit("name"), name, F.lit("isin"), isin)
-    return F.explode(keys).alias("field", "key")
+    return F.explode(keys)

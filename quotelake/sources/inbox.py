@@ -28,6 +28,11 @@ def has_extension(name: str, extension: str) -> Column:
     return F.col(name).rlike(rf"(?i)\.{extension}\z")
 
 
+def file_stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader for which no file is too late. By default Spark skips those a week behind."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 class TextScan(NamedTuple):
     """The lines of the readable text files, and the names of the files that could not be read."""
 
@@ -113,7 +118,7 @@ class Folder(Inbox):
 
     def stream(self, **options: str) -> DataFrame:
         """The files as a stream of ``file_name, modified_at, file_bytes``."""
-        return self._binary_files(self.spark.readStream.options(**options))
+        return self._binary_files(file_stream_reader(self.spark).options(**options))
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         """Scan the folder and add ``file_name`` and ``modified_at``."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.errors import MissingTableError
 from quotelake.schema import FILE_SCHEMA, QUOTE_SCHEMA, REQUEST_SCHEMA, SEARCH_SCHEMA, UPDATE_SCHEMA
-from quotelake.sources.inbox import FileTable
+from quotelake.sources.inbox import FileTable, file_stream_reader
 from quotelake.sources.paths import escape_glob
 from quotelake.sources.table import Table
 
@@ -59,5 +59,5 @@ class Inputs:
             raise MissingTableError(table.name, table.path)
         # A file stream takes a folder or a pattern, and this pattern also matches a single file.
         pattern = escape_glob(table.path).removesuffix("parquet") + "{parquet}"
-        reader = self.spark.readStream.schema(table.schema)
+        reader = file_stream_reader(self.spark).schema(table.schema)
         return reader.option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH).parquet(pattern)

@@ -30,6 +30,10 @@ class SparkPath:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def has_child_starting(self, start: str) -> bool:
+        pattern = SparkPath(self._spark, escape_glob(f"{self.location}/{start}") + "*")
+        return bool(self._files.globStatus(pattern._path))
+
     def touch(self) -> None:
         self._files.create(self._path).close()
 

@@ -4,34 +4,19 @@ import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake.errors import MissingTableError
+from quotelake.sources.partitioning import Partitioning
 from quotelake.sources.paths import SparkPath, escape_glob
 
 _COMPLETE = "_SUCCESS"
 _SETTLED = "_SETTLED"
 
 
-class Partitioning(NamedTuple):
-    """An integer partition column and the SQL that computes it from a row."""
-
-    column: str
-    sql: str
-
-
-def by_month(column: str, date_sql: str) -> Partitioning:
-    """Partitions named yyyyMM after a date. Rows without one go to partition 0."""
-    return Partitioning(column, f"coalesce(year({date_sql}) * 100 + month({date_sql}), 0)")
-
-
-BY_SESSION_MONTH = by_month("session_month", "data_pregao")
-BY_BATCH = Partitioning("batch_id", "batch_id")
-
-
 @dataclass(frozen=True)
 class Table:
     """A folder of Snappy Parquet files that any Parquet reader can open."""
@@ -106,27 +91,19 @@ class Table:
         )
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(self._clustered(rows)).mode("append").parquet(self.path)
+        """Add rows. After a stop some may be stored, so a rerun must first see which."""
+        # Under the default algorithm this job would also publish the files that a killed job had
+        # finished but not yet moved into place, and so double their rows.
+        algorithm = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+        self._writer(self._clustered(rows)).options(**algorithm).mode("append").parquet(self.path)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The values of the first partition column that occur in `rows`."""
         return [row[0] for row in rows.selectExpr(self.partition_by[0].sql).distinct().collect()]
 
-    def merge(
-        self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> list[int]:
-        """Store ``combine(stored, incoming)`` in the partitions that `incoming` touches.
-
-        Returns those partitions. If none of them exists yet, `incoming` is stored as it is. A rerun
-        after a stop may merge the same rows again, which `combine` must tolerate.
-        """
-        self.recover()
-        touched = self.partitions_of(incoming)
-        if set(touched).isdisjoint(self.partitions()):
-            self.replace_partitions(incoming)
-        else:
-            self.rewrite(lambda rows: combine(rows.selectExpr(*self.columns), incoming), touched)
-        return touched
+    def falls_in(self, partitions: Collection[int]) -> Column:
+        """True for the rows that belong to one of the partitions."""
+        return F.expr(self.partition_by[0].sql).isin(list(partitions))
 
     def rewrite(
         self, change: Callable[[DataFrame], DataFrame], partitions: Collection[int] | None = None
@@ -137,15 +114,12 @@ class Table:
         go to a journal beside the table, from which `recover` can finish after a stop.
         """
         self.recover()
-        if self.partition_by:
-            at_stake = [p for p in self.partitions() if partitions is None or p in partitions]
-            stored = self.read_partitions(at_stake) if at_stake else None
-        else:
-            at_stake, stored = [], self.read() if self.exists() else None
-        if stored is None:
-            self.replace_partitions(change(self._no_rows()))
+        if not self.exists():
+            self.replace(change(self._no_rows()))
             return
 
+        stored = self.read() if partitions is None else self.read_partitions(partitions)
+        at_stake = [p for p in self.partitions() if partitions is None or p in partitions]
         journal = self._journals / uuid.uuid4().hex
         self._overwrite(self._clustered(change(stored)), journal.location, "static")
         self._apply(journal)
@@ -199,7 +173,7 @@ class Table:
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together; adaptive execution splits the large ones."""
-        derived = (f"{sql} AS {column}" for column, sql in self.partition_by)
+        derived = (f"{part.sql} AS {part.column}" for part in self.partition_by)
         rows = rows.selectExpr(*self.columns, *derived)
         return rows.hint("rebalance", *self._partition_columns) if self.partition_by else rows
 

@@ -10,7 +10,7 @@ from quotelake.schema import RECORD_SCHEMA
 from quotelake.sources.archives import MEMBER_SCHEMA, member_lines, winning_members
 from quotelake.sources.delivery import checked_members, skipped_members
 from quotelake.sources.inbox import FileTable
-from quotelake.sources.table import BY_BATCH
+from quotelake.sources.partitioning import BY_BATCH
 from quotelake.streaming.base import StreamJob
 
 

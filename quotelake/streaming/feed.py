@@ -12,7 +12,7 @@ from quotelake.functions.tickers import wanted_tickers
 from quotelake.lake import Lake
 from quotelake.operators.joins import lookup_side
 from quotelake.schema import PRICE, VALUE
-from quotelake.sources.table import BY_BATCH, by_month
+from quotelake.sources.partitioning import BY_BATCH, DatePartitioning
 from quotelake.streaming.base import StreamJob
 
 # A popular ticker's updates are spread over this many join keys.
@@ -25,8 +25,8 @@ def _utc_date(timestamp: str) -> str:
 
 
 _UTC_HOUR = "timestamp_seconds(floor(unix_seconds(received_at) / 3600) * 3600)"
-_BY_RECEIPT_MONTH = by_month("receipt_month", _utc_date("received_at"))
-_BY_HOUR_MONTH = by_month("receipt_month", _utc_date("hour_start"))
+_BY_RECEIPT_MONTH = DatePartitioning("receipt_month", _utc_date("received_at"))
+_BY_HOUR_MONTH = DatePartitioning("receipt_month", _utc_date("hour_start"))
 
 
 class WatchlistDelivery(StreamJob):

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.predicates import has_key
+from quotelake.jobs.maintain import merge_updates
 from quotelake.lake import Lake
-from quotelake.operators.versions import RECEIPT_ORDER, apply_updates, greatest_row, winning_updates
+from quotelake.operators.versions import RECEIPT_ORDER, greatest_row
 from quotelake.schema import PRICE, UPDATE_SCHEMA, VALUE, VALUE_TOTAL
-from quotelake.sources.table import BY_BATCH, BY_SESSION_MONTH
+from quotelake.sources.partitioning import BY_BATCH
 from quotelake.streaming.base import StreamJob
 
 
@@ -25,7 +26,7 @@ class QuoteUpsert(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.put(batch_id, batch.where(~has_key()))
-        self.output.merge(winning_updates(batch), apply_updates)
+        merge_updates(self.output, batch)
 
 
 class SessionTotals(StreamJob):
@@ -49,9 +50,9 @@ class SessionTotals(StreamJob):
         return stream.where(has_key()).select(self.contributions.columns)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        months = self.contributions.merge(winning_updates(batch), apply_updates)
+        touched = merge_updates(self.contributions, batch)
         revised = (
-            self.contributions.read_partitions(months)
+            self.contributions.read_partitions(touched)
             .groupBy("data_pregao", "tpmerc")
             .agg(
                 F.count("*").alias("quote_count"),
@@ -59,7 +60,7 @@ class SessionTotals(StreamJob):
                 F.sum("voltot").alias("total_voltot"),
             )
         )
-        is_revised = F.expr(BY_SESSION_MONTH.sql).isin(months)
+        is_revised = self.contributions.falls_in(touched)
         self.output.rewrite(lambda totals: totals.where(~is_revised).unionByName(revised))
 
 

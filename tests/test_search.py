@@ -3,6 +3,8 @@
 import re
 from functools import cache
 
+import pytest
+
 from quotelake.operators.master import build_master
 from quotelake.operators.search import join_terms
 from quotelake.plans import assets
@@ -26,7 +28,9 @@ def within_edits(a, b, edits):
     return edits > 0 and any(within_edits(*rest, edits - 1) for rest in rests)
 
 
-def test_every_piece_of_odd_histories(spark):
+@pytest.mark.parametrize("chunk_units", [2, 2048])
+def test_every_piece_of_odd_histories(spark, monkeypatch, chunk_units):
+    monkeypatch.setattr("quotelake.operators.search._CHUNK_UNITS", chunk_units)
     tickers = ["ÇÃO3", "A_B", "A-B-C-D", "A.", ".B", "X\\E1", "A  B", "B²"]
     names = ["AÇO 🙂 S/A", "A NAME OF MORE THAN TWELVE", "A NAME OF MORE OR LESS", "L1\nL2"]
     quotes = [

@@ -1,6 +1,8 @@
 """Streaming jobs reach the batch result whatever the order, the batching and the stops."""
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -72,6 +74,14 @@ def test_jobs_on_the_feed_alone(lake, messy_dir, bumpy_run, job, sql):
     assert_matches_sql(bumpy_run(lambda: job(lake)), sql, messy_dir)
 
 
+def test_an_input_table_may_be_a_folder(spark, messy_dir, tmp_path, monkeypatch):
+    updates = Inputs(spark, messy_dir).updates()
+    updates.repartition(2).write.parquet(str(tmp_path / "quote_updates.parquet"))
+    monkeypatch.setattr("quotelake.sources.inputs.BYTES_PER_MICRO_BATCH", 1)
+    board = streams.stream_latest_quotes(spark, str(tmp_path))
+    assert_matches_sql(board, streams.STREAM_LATEST_QUOTES_SQL, messy_dir)
+
+
 def test_master_refresh(spark, lake, messy_dir, bumpy_run):
     write_master(lake, Inputs(spark, messy_dir).quotes())
     result = bumpy_run(lambda: MasterRefresh(lake)).select(*MASTER_COLUMNS)
@@ -101,13 +111,14 @@ def test_a_reissued_file_replaces_its_rows_and_an_older_issue_does_not(spark, la
     inbox = Path(tmp_path, "raw")
     inbox.mkdir()
 
-    def deliver(name, content):
+    def deliver(name, content, days_old=0):
         (inbox / name).write_bytes(content)
+        os.utime(inbox / name, (time.time() - days_old * 86_400,) * 2)
         records = ArchiveIngest(lake).catch_up(Folder(spark, str(inbox)).stream())
         return sorted(row.codneg for row in records.collect())
 
     assert deliver("b.zip", archive(("day", ticker_file("B1", "B2")))) == ["B1", "B2"]
     (inbox / "junk.zip").write_bytes(b"junk")
-    assert deliver("c.zip", archive(("day", ticker_file("C1")))) == ["C1"]
+    assert deliver("c.zip", archive(("day", ticker_file("C1"))), days_old=60) == ["C1"]
     assert deliver("a.zip", archive(("day", ticker_file("A1")))) == ["C1"]
     assert [row.file_name for row in ArchiveIngest(lake).skipped().collect()] == ["junk.zip"]

@@ -4,15 +4,15 @@ from pathlib import Path
 
 import pytest
 
+from quotelake import BY_DAY, Lake, Market
 from quotelake.jobs import maintain
-from quotelake.jobs.publish import refresh_master, write_master
+from quotelake.jobs.publish import publish, refresh_master, write_master
 from quotelake.jobs.serve import size_requests
-from quotelake.market import Market
 from quotelake.operators.master import build_master
 from quotelake.schema import REQUEST_SCHEMA, UPDATE_SCHEMA
 from quotelake.sources.table import Table
 from tests.builders import frame, quote, spot, update
-from tests.comparison import bag
+from tests.comparison import bag, plan_of
 
 HISTORY = [spot("AAAA3", 0, 1), spot("AAAA3", 0, 2), spot("BBBB3", 0, 3), spot("AAAA3", 40, 4)]
 
@@ -56,6 +56,37 @@ def test_an_upsert_leaves_other_months_alone_and_no_journal_behind(stored):
     assert not list(Path(f"{stored.quotes.path}.journal").iterdir())
 
 
+def test_new_quotes_are_appended_and_known_updates_write_nothing(stored):
+    def files():
+        return set(Path(stored.quotes.path).rglob("*.parquet"))
+
+    loaded, late = files(), update(1, 0, spot("CCCC3", 0, 9))
+    upsert(stored, late)
+    appended = files()
+    upsert(stored, late)
+    assert loaded < appended == files()
+    assert closes(stored) == [1, 2, 3, 4, 9]
+
+
+def test_an_append_does_not_adopt_the_drafts_of_a_killed_one(spark, stored):
+    rows = frame(spark, [spot("CCCC3", 0, 9)])
+    rows.write.parquet(f"{stored.quotes.path}/_temporary/0/task_killed/session_month=202201")
+    stored.quotes.append(rows)
+    assert closes(stored) == [1, 2, 3, 4, 9]
+
+
+def test_a_lake_keeps_its_daily_partitions(spark, lake):
+    publish(Lake(spark, lake.root, BY_DAY), frame(spark, [*HISTORY, quote(preult=5)]))
+    reopened = Lake(spark, lake.root)
+    upsert(reopened, update(1, 0, spot("AAAA3", 0, 9)), update(2, 0, spot("AAAA3", 1, 8)))
+    assert reopened.quotes.partitions() == [0, 20220101, 20220102, 20220210]
+    assert closes(reopened) == [3, 4, 5, 8, 9]
+
+    answer = Market.open(spark, lake.root).get_quotes(tickers="AAAA3", start_date="2022-01-02")
+    assert "(session_day >= 20220102)" in plan_of(answer)
+    assert [row.preult for row in answer.collect()] == [8, 4]
+
+
 def test_a_rerun_restores_the_rows_of_a_half_overwritten_partition(spark, stored, monkeypatch):
     correction = update(1, 0, spot("AAAA3", 0, 9))
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
