@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.codes import BULLETIN_CODES, MARKET_TYPES
@@ -110,6 +111,8 @@ class QuoteQuery:
 
 def select_quotes(quotes: DataFrame, master: DataFrame, query: QuoteQuery) -> DataFrame:
     """The answer to a query, in no order. An entity is looked up in the master right away."""
+    for pattern in query.specification or ():
+        _check_pattern(quotes.sparkSession, pattern)
     for condition in (*query.conditions(), *_partition_bounds(quotes, query)):
         quotes = quotes.where(condition)
 
@@ -120,6 +123,14 @@ def select_quotes(quotes: DataFrame, master: DataFrame, query: QuoteQuery) -> Da
     return quotes.select(query.answer_columns)
 
 
+def _check_pattern(spark: SparkSession, pattern: str) -> None:
+    """Compile the pattern as Spark will, so that a bad one fails here and not in every task."""
+    try:
+        spark._jvm.java.util.regex.Pattern.compile(pattern)
+    except IllegalArgumentException:
+        raise InvalidQueryError(f"{pattern!r} is not a regular expression") from None
+
+
 def _partition_bounds(quotes: DataFrame, query: QuoteQuery) -> Iterator[Column]:
     """The dates once more as bounds on the partition column, which Spark cannot infer."""
     for partitioning in QUOTE_PARTITIONINGS:

@@ -1,22 +1,22 @@
-"""What several ready-made queries share: opening the market, and pieces of their SQL."""
+"""Pieces of DuckDB SQL that the statements of several queries share."""
 
-from pyspark.sql import SparkSession
-
-from quotelake.jobs.publish import write_master
-from quotelake.lake import Lake
-from quotelake.market import Market
-from quotelake.sources.inputs import Inputs
-
-
-def open_market(spark: SparkSession, data_dir: str) -> Market:
-    """The stored quote history. Raises `MissingTableError` if there is none."""
-    return Market(Inputs(spark, data_dir).quotes())
+HAS_KEY = "data_pregao IS NOT NULL AND codneg IS NOT NULL AND tpmerc IS NOT NULL"
+SOUND_CLOSE = "0 < premin AND premin <= preult AND preult <= premax"
+VALID_SHAPE = "regexp_full_match(codneg, '[A-Z]{4}[0-9]{1,2}')"
+EQUITY_ENDING = "regexp_matches(codneg, '(3|4|5|6|11)$')"
 
+CLOSES = f"""
+    SELECT codneg, data_pregao, max(preult) AS close_price
+    FROM quotes WHERE tpmerc = 10 AND {HAS_KEY} AND {SOUND_CLOSE} GROUP BY ALL
+"""
 
-def market_with_stored_master(spark: SparkSession, data_dir: str) -> Market:
-    """The history with a freshly written master, for queries that search it repeatedly."""
-    quotes = Inputs(spark, data_dir).quotes()
-    return Market(quotes, write_master(Lake.fresh(spark), quotes))
+RATIOS = f"""
+    WITH closes AS (SELECT *, dense_rank() OVER (ORDER BY data_pregao) session_no FROM ({CLOSES}))
+    SELECT today.*, before.close_price AS previous_close,
+           (today.close_price * 100)::DOUBLE / (before.close_price * 100)::DOUBLE AS ratio
+    FROM closes today LEFT JOIN closes before
+      ON before.codneg = today.codneg AND before.session_no = today.session_no - 1
+"""
 
 
 def master_of(quotes: str) -> str:
@@ -54,22 +54,3 @@ def winners_of(updates: str) -> str:
             PARTITION BY data_pregao, codneg, tpmerc, prazot
             ORDER BY received_at DESC, update_id DESC) = 1
     """
-
-
-HAS_KEY = "data_pregao IS NOT NULL AND codneg IS NOT NULL AND tpmerc IS NOT NULL"
-SOUND_CLOSE = "0 < premin AND premin <= preult AND preult <= premax"
-VALID_SHAPE = "regexp_full_match(codneg, '[A-Z]{4}[0-9]{1,2}')"
-EQUITY_ENDING = "regexp_matches(codneg, '(3|4|5|6|11)$')"
-
-CLOSES = f"""
-    SELECT codneg, data_pregao, max(preult) AS close_price
-    FROM quotes WHERE tpmerc = 10 AND {HAS_KEY} AND {SOUND_CLOSE} GROUP BY ALL
-"""
-
-RATIOS = f"""
-    WITH closes AS (SELECT *, dense_rank() OVER (ORDER BY data_pregao) session_no FROM ({CLOSES}))
-    SELECT today.*, before.close_price AS previous_close,
-           (today.close_price * 100)::DOUBLE / (before.close_price * 100)::DOUBLE AS ratio
-    FROM closes today LEFT JOIN closes before
-      ON before.codneg = today.codneg AND before.session_no = today.session_no - 1
-"""

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.operators.search import answer_searches, resolve_searches, suggest_names
-from quotelake.plans.common import market_with_stored_master, matches_of
+from quotelake.plans._markets import market_with_stored_master
+from quotelake.plans._sql import matches_of
 from quotelake.sources.inputs import Inputs
 
 

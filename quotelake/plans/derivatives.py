@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.models.surfaces import fit_surfaces
 from quotelake.operators import options
-from quotelake.plans.common import HAS_KEY, SOUND_CLOSE
+from quotelake.plans._sql import HAS_KEY, SOUND_CLOSE
 from quotelake.sources.inputs import Inputs
 
 

@@ -8,7 +8,8 @@ from quotelake.lake import Lake
 from quotelake.market import Market
 from quotelake.operators import master
 from quotelake.operators.summaries import code_usage, coverage_by_year
-from quotelake.plans.common import EQUITY_ENDING, VALID_SHAPE, master_of, open_market
+from quotelake.plans._markets import open_market
+from quotelake.plans._sql import EQUITY_ENDING, VALID_SHAPE, master_of
 from quotelake.sources.inputs import Inputs
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.operators import identity, sessions
-from quotelake.plans.common import HAS_KEY
+from quotelake.plans._sql import HAS_KEY
 from quotelake.sources.inputs import Inputs
 
 _SPOT = f"FROM quotes WHERE tpmerc = 10 AND {HAS_KEY} AND codisi IS NOT NULL"

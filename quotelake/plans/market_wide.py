@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.codes import BULLETIN_CODES, MARKET_TYPES
 from quotelake.operators import breadth, summaries
-from quotelake.plans.common import RATIOS
+from quotelake.plans._sql import RATIOS
 from quotelake.sources.inputs import Inputs
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.models import adjustment
 from quotelake.operators import prices, sessions
-from quotelake.plans.common import CLOSES, HAS_KEY, SOUND_CLOSE
+from quotelake.plans._sql import CLOSES, HAS_KEY, SOUND_CLOSE
 from quotelake.sources.inputs import Inputs
 
 

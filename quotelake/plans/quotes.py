@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from quotelake.functions.ordering import ascending
 from quotelake.operators.quote_query import ANSWER_ORDER
 from quotelake.operators.summaries import preview, tickers_by_class
-from quotelake.plans.common import EQUITY_ENDING, VALID_SHAPE, matches_of, open_market
+from quotelake.plans._markets import open_market
+from quotelake.plans._sql import EQUITY_ENDING, VALID_SHAPE, matches_of
 from quotelake.workspace import new_folder
 
 _RECEIPTS_IN_MAY = {

@@ -6,13 +6,8 @@ from quotelake.codes import BULLETIN_CODES, MARKET_TYPES
 from quotelake.jobs.serve import size_requests
 from quotelake.lake import Lake
 from quotelake.operators import requests
-from quotelake.plans.common import (
-    CLOSES,
-    EQUITY_ENDING,
-    VALID_SHAPE,
-    market_with_stored_master,
-    matches_of,
-)
+from quotelake.plans._markets import market_with_stored_master
+from quotelake.plans._sql import CLOSES, EQUITY_ENDING, VALID_SHAPE, matches_of
 from quotelake.schema import QUOTE_COLUMNS
 from quotelake.sources.inputs import Inputs
 

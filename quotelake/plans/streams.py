@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotelake.jobs.publish import write_master
 from quotelake.lake import Lake
-from quotelake.plans.common import HAS_KEY, master_of, winners_of
+from quotelake.plans._sql import HAS_KEY, master_of, winners_of
 from quotelake.schema import MASTER_COLUMNS
 from quotelake.sources.inputs import Inputs
 from quotelake.streaming.archives import ArchiveIngest

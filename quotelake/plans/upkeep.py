@@ -6,7 +6,7 @@ from quotelake.codes import BULLETIN_CODES, MARKET_TYPES
 from quotelake.jobs import maintain
 from quotelake.lake import Lake
 from quotelake.operators.versions import restatements
-from quotelake.plans.common import HAS_KEY, winners_of
+from quotelake.plans._sql import HAS_KEY, winners_of
 from quotelake.schema import QUOTE_COLUMNS
 from quotelake.sources.inputs import Inputs
 

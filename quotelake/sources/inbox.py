@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from quotelake.errors import NoInputError
 from quotelake.operators.joins import lookup_side
 from quotelake.schema import RECORD_ENCODING
 from quotelake.sources.blocks import block_lines, file_blocks
@@ -96,6 +97,10 @@ class Folder(Inbox):
     path: str
     arrival_conditions: tuple[Column, ...] = ()
 
+    def __post_init__(self) -> None:
+        if not SparkPath(self.spark, self.path).exists():
+            raise NoInputError(f"the folder {self.path} does not exist")
+
     def listing(self) -> DataFrame:
         return self._with_empty_files(self._binary_files(self.spark.read)).drop("file_bytes")
 

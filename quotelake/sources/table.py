@@ -13,9 +13,15 @@ from quotelake.errors import MissingTableError
 from quotelake.sources.partitioning import Partitioning
 from quotelake.sources.paths import SparkPath, escape_glob
 
+# Marker files: a folder was written to its end; a journal needs no more attention.
 _COMPLETE = "_SUCCESS"
 _SETTLED = "_SETTLED"
 
+_WRITE_OPTIONS = {
+    "compression": "snappy",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -86,9 +92,8 @@ class Table:
     def put(self, partition: int, rows: DataFrame) -> None:
         """Make `rows` the content of one partition. Doing so twice doubles nothing."""
         sorted_rows = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
-        sorted_rows.selectExpr(*self.columns).write.parquet(
-            self._partition_path(partition), mode="overwrite", compression="snappy"
-        )
+        writer = sorted_rows.selectExpr(*self.columns).write.options(**_WRITE_OPTIONS)
+        writer.mode("overwrite").parquet(self._partition_path(partition))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. After a stop some may be stored, so a rerun must first see which."""
@@ -180,7 +185,7 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self._partition_columns, *self.sort_by)
-        return rows.write.partitionBy(self._partition_columns).option("compression", "snappy")
+        return rows.write.partitionBy(self._partition_columns).options(**_WRITE_OPTIONS)
 
     def _overwrite(self, rows: DataFrame, path: str, scope: str) -> None:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", scope).parquet(path)

@@ -9,7 +9,7 @@ from quotelake import plans
 
 
 def ready_made_queries() -> list[Callable]:
-    names = (found.name for found in pkgutil.iter_modules(plans.__path__) if found.name != "common")
+    names = (found.name for found in pkgutil.iter_modules(plans.__path__) if found.name[0] != "_")
     modules = (importlib.import_module(f"{plans.__name__}.{name}") for name in names)
     return [
         function

@@ -156,6 +156,8 @@ def test_without_readable_input_the_old_table_stays(spark, lake, folder):
     lake.quotes.replace(frame(spark, [spot("KEPT3", 0, 1)]))
     with pytest.raises(NoInputError):
         load.rebuild(lake, folder("raw", {"junk.zip": b"junk"}), folder("texts", {}))
+    with pytest.raises(NoInputError):
+        load.rebuild(lake, Folder(spark, f"{lake.root}/nowhere"))
     assert [row.codneg for row in lake.quotes.read().collect()] == ["KEPT3"]
 
 

@@ -124,6 +124,7 @@ def test_answer_columns(market, arguments, extra):
         dict(bdi="LOTE PADRAO"),
         dict(market=["VISTA", None]),
         dict(tickers="X", columns=["price"]),
+        dict(tickers="X", specification=["ON", "(PN"]),
         dict(tickers="X", start_date="yesterday"),
     ],
     ids=str,

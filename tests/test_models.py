@@ -16,8 +16,8 @@ from quotelake.models.forecast import forecast_errors, forecast_traded_value
 from quotelake.models.liquidity import FEATURES, liquidity_tiers
 from quotelake.models.return_series import ReturnSeries, return_series
 from quotelake.models.sketches import monthly_ticker_sketches, ticker_estimates, value_quantiles
-from quotelake.plans import estimates
-from quotelake.plans.common import HAS_KEY, RATIOS
+from quotelake.plans import derivatives, estimates, price_series
+from quotelake.plans._sql import HAS_KEY, RATIOS
 from quotelake.sources.inputs import Inputs
 from tests.builders import day, dicts, frame, quote, read_rows, spot
 from tests.comparison import bag, run_sql
@@ -234,3 +234,19 @@ def test_planted_bad_prints_score_highest(spark):
         day(90): "turnover",
         day(150): "range",
     }
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        price_series.adjusted_closes,
+        derivatives.volatility_surfaces,
+        estimates.quote_anomaly_scores,
+        estimates.traded_value_forecast,
+        estimates.return_factors,
+    ],
+)
+def test_models_stay_finite_on_messy_quotes(spark, messy_dir, query):
+    rows = query(spark, messy_dir).collect()
+    numbers = [value for row in rows for value in row if isinstance(value, float)]
+    assert numbers and np.isfinite(numbers).all()

@@ -14,8 +14,10 @@ from quotelake.functions.black_scholes import normal_cdf
 from quotelake.functions.ordering import exact_fraction_key
 from quotelake.models.surfaces import SLOPES, fit_surfaces, surface_volatility
 from quotelake.operators.breadth import ticker_betas, top_movers
+from quotelake.operators.options import implied_volatilities, years_to_expiry
 from quotelake.operators.prices import max_drawdowns, rolling_indicators
 from quotelake.plans import derivatives
+from quotelake.sources.inputs import Inputs
 from tests.builders import day, dicts, frame, quote, spot
 
 # Successive prices whose two ratios are equal as doubles, but not as fractions.
@@ -94,6 +96,22 @@ def test_implied_volatilities_give_back_the_option_prices(spark, data_dir):
     assert solved
 
 
+def test_surfaces_predict_held_out_options_at_least_as_well_as_a_flat_one(spark, sample_dir):
+    quotes, key = Inputs(spark, sample_dir).quotes(), ["codisi", "data_pregao"]
+    is_held_out = F.expr("tpmerc != 10 AND pmod(hash(codneg, data_pregao), 5) = 0")
+    solved = implied_volatilities(quotes).where("implied_vol IS NOT NULL").drop("spot_price")
+    flat = solved.where(~is_held_out).groupBy(key).agg(F.avg("implied_vol").alias("flat"))
+    fitted_error, flat_error = (
+        solved.where(is_held_out)
+        .join(fit_surfaces(quotes.where(~is_held_out)), key)
+        .join(flat, key)
+        .withColumn("fitted", surface_volatility(F.col("preexe"), years_to_expiry()))
+        .selectExpr(*(f"median(abs(ln({name} / implied_vol)))" for name in ("fitted", "flat")))
+        .first()
+    )
+    assert fitted_error <= min(flat_error, 0.1)
+
+
 def test_a_planted_surface_is_recovered(spark):
     def planted(strike, years):
         k, t = math.log(strike / 1000) - 0.1 * years, math.sqrt(years) - math.sqrt(30 / 365)
