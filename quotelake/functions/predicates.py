@@ -34,9 +34,9 @@ def in_class(asset_class: str) -> Column:
 
 
 def names_that_hold(conditions: Mapping[str, str]) -> Column:
-    """An array with the names of the SQL conditions that are true for the row."""
-    cases = ", ".join(f"IF({sql}, array('{name}'), array())" for name, sql in conditions.items())
-    return F.expr(f"concat({cases})")
+    """An array with the name of each SQL condition that is true for the row, else with null."""
+    cases = ", ".join(f"IF({sql}, '{name}', NULL)" for name, sql in conditions.items())
+    return F.expr(f"array({cases})")
 
 
 def matches_specification(pattern: Column) -> Column:

@@ -5,26 +5,27 @@ from pyspark.sql import functions as F
 
 from quotelake.workspace import stage
 
+# More joins per pass mean fewer tables written in between.
+_JOINS_PER_PASS = 3
+
 
 def follow_to_end(steps: DataFrame) -> DataFrame:
     """Follow ``node, target`` steps, one per node and free of cycles, as far as they lead.
 
-    Returns ``node, target, hops`` for each node that has a step. Every pass doubles the distance
-    that a path covers, by going on along the path of its current target.
+    Returns ``node, target, hops`` for each node that has a step. A path goes on along the whole
+    path of its current target, so every pass multiplies the distance covered.
     """
     paths = steps.selectExpr("node", "target", "1 AS hops", "true AS is_open")
     while True:
         onward = paths.toDF("target", "further", "more_hops", "still_open")
-        extended = (
-            paths.where("is_open")
-            .join(onward, "target", "left")
-            .selectExpr(
+        extended = paths.where("is_open")
+        for _ in range(_JOINS_PER_PASS):
+            extended = extended.join(onward, "target", "left").selectExpr(
                 "node",
                 "coalesce(further, target) AS target",
                 "hops + coalesce(more_hops, 0) AS hops",
                 "coalesce(still_open, false) AS is_open",
             )
-        )
         paths = stage(paths.where("NOT is_open").unionByName(extended))
         if paths.where("is_open").isEmpty():
             return paths.drop("is_open")

@@ -27,7 +27,7 @@ VIOLATIONS = {
 def violating_quotes(quotes: DataFrame) -> DataFrame:
     """The quotes that break any rule, with the ``rule_names``."""
     flagged = quotes.where(" OR ".join(f"({sql})" for sql in VIOLATIONS.values()))
-    return flagged.withColumn("rule_names", names_that_hold(VIOLATIONS))
+    return flagged.withColumn("rule_names", F.array_compact(names_that_hold(VIOLATIONS)))
 
 
 def violations_by_year(quotes: DataFrame, violating: DataFrame) -> DataFrame:
