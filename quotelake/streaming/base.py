@@ -16,7 +16,13 @@ from quotelake.sources.table import Table
 
 
 class StreamJob(ABC):
-    """Keeps the table `output` of a lake current. A job started again resumes where it stopped."""
+    """Keeps the table `output` of a lake current. A job started again resumes where it stopped.
+
+    Attributes:
+        name: The folder of the job's progress, under ``checkpoints`` in the lake.
+        output_mode: Spark's output mode for the result of `transform`.
+        rereads_batch: Whether `write_batch` reads its batch more than once, and wants it cached.
+    """
 
     name: ClassVar[str]
     output_mode: ClassVar[str] = "append"
