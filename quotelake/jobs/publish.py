@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from quotelake.codes import BULLETIN_CODES, MARKET_TYPES
 from quotelake.lake import Lake
-from quotelake.operators.master import build_master, master_changes, merge_masters
+from quotelake.operators.master import build_master, master_changes
 from quotelake.workspace import checkpoint
 
 
@@ -33,8 +33,7 @@ def write_master(lake: Lake, quotes: DataFrame) -> DataFrame:
 
 def refresh_master(lake: Lake, new_quotes: DataFrame) -> DataFrame:
     """Merge more quotes into the stored master, and return the entries added or changed."""
-    lake.master.recover()
     additions = checkpoint(build_master(new_quotes))
     changes = checkpoint(master_changes(lake.master.read(), additions))
-    lake.master.rewrite(lambda stored: merge_masters(stored, additions))
+    lake.master.add(additions)
     return changes

@@ -3,8 +3,10 @@
 from pyspark.sql import SparkSession
 
 from quotelake.codes import BULLETIN_CODES, MARKET_TYPES
+from quotelake.operators.master import MASTER_ORDER, merge_masters
 from quotelake.schema import MASTER_SCHEMA, QUOTE_SCHEMA, UPDATE_SCHEMA
 from quotelake.sources.delivery import SKIPPED_SCHEMA
+from quotelake.sources.live_table import LiveTable
 from quotelake.sources.partitioning import BY_MONTH, QUOTE_PARTITIONINGS, Partitioning
 from quotelake.sources.paths import SparkPath
 from quotelake.sources.table import Table
@@ -31,7 +33,8 @@ class Lake:
         self.quotes = self.quote_table("quotes", QUOTE_SCHEMA)
         # The same files, read with the update that each row came from: null for loaded rows.
         self.versioned_quotes = self.quote_table("quotes", UPDATE_SCHEMA)
-        self.master = self.table("security_master", MASTER_SCHEMA, sort_by=("ultimo_ticker",))
+        master = self.table("security_master", MASTER_SCHEMA, sort_by=MASTER_ORDER)
+        self.master = LiveTable(master, merge_masters)
         self.bulletin_codes = self.table("bulletin_codes", BULLETIN_CODES.schema)
         self.market_types = self.table("market_types", MARKET_TYPES.schema)
         self.skipped_files = self.table("reports/skipped_files", SKIPPED_SCHEMA)

@@ -31,9 +31,12 @@ def build_master(quotes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def merge_masters(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The master of the quotes behind both. Merging a master in twice changes nothing."""
-    return _fold(first.unionByName(second))
+def merge_masters(masters: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One master from the rows of several: that of all their quotes. Repeats change nothing."""
+    tickers, names = (
+        F.array_distinct(F.flatten(F.collect_list(name))) for name in ("ticker_list", "name_list")
+    )
+    return _assemble(masters, by, tickers, names)
 
 
 def in_listing_order(master: DataFrame) -> DataFrame:
@@ -46,7 +49,7 @@ def master_changes(old: DataFrame, additions: DataFrame) -> DataFrame:
     affected = old.join(additions, "codisi", "left_semi")
     before = affected.select("codisi", F.struct(*MASTER_COLUMNS).alias("before"))
     return (
-        merge_masters(affected, additions)
+        merge_masters(affected.unionByName(additions))
         .join(before, "codisi", "left")
         .where(~F.col("before").eqNullSafe(F.struct(*MASTER_COLUMNS)))
         .selectExpr(
@@ -70,7 +73,7 @@ def year_end_masters(quotes: DataFrame) -> DataFrame:
         .withColumn("snapshot_year", F.explode("years"))
         .where("snapshot_year >= year")
     )
-    return _fold(carried, by=["snapshot_year"]).select("snapshot_year", *MASTER_COLUMNS)
+    return merge_masters(carried, by=["snapshot_year"]).select("snapshot_year", *MASTER_COLUMNS)
 
 
 def current_tickers(master: DataFrame, marker: str | None = None) -> DataFrame:
@@ -127,13 +130,6 @@ def _latest() -> Column:
     return F.min_by(F.struct(*LATEST_COLUMNS, "latest_date"), precedence)
 
 
-def _fold(masters: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    tickers, names = (
-        F.array_distinct(F.flatten(F.collect_list(name))) for name in ("ticker_list", "name_list")
-    )
-    return _assemble(masters, by, tickers, names)
-
-
 def _assemble(rows: DataFrame, by: Sequence[str], tickers: Column, names: Column) -> DataFrame:
     return (
         rows.groupBy(*by, "codisi")

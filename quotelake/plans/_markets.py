@@ -1,4 +1,4 @@
-"""Opening the quote history of a folder of input tables."""
+"""Opening the market in a folder of input tables, or in a published lake."""
 
 from pyspark.sql import SparkSession
 
@@ -9,11 +9,15 @@ from quotelake.sources.inputs import Inputs
 
 
 def open_market(spark: SparkSession, data_dir: str) -> Market:
-    """The stored quote history. Raises `MissingTableError` if there is none."""
-    return Market(Inputs(spark, data_dir).quotes())
+    """The stored quote history. Raises `MissingTableError` if a table is missing."""
+    inputs = Inputs(spark, data_dir)
+    return Market(inputs.quotes()) if inputs.has_quotes() else Market.open(spark, data_dir)
 
 
 def market_with_stored_master(spark: SparkSession, data_dir: str) -> Market:
-    """The history with a freshly written master, for queries that search it repeatedly."""
-    quotes = Inputs(spark, data_dir).quotes()
+    """Like `open_market`, for searches: a history that comes without a master has one written."""
+    inputs = Inputs(spark, data_dir)
+    if not inputs.has_quotes():
+        return Market.open(spark, data_dir)
+    quotes = inputs.quotes()
     return Market(quotes, write_master(Lake.fresh(spark), quotes))

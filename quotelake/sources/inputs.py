@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.errors import MissingTableError
 from quotelake.schema import FILE_SCHEMA, QUOTE_SCHEMA, REQUEST_SCHEMA, SEARCH_SCHEMA, UPDATE_SCHEMA
-from quotelake.sources.inbox import FileTable, file_stream_reader
-from quotelake.sources.paths import escape_glob
+from quotelake.sources.inbox import FileTable, Folder, Inbox, file_stream_reader
+from quotelake.sources.paths import SparkPath, escape_glob
 from quotelake.sources.table import Table
 
 # A backlog is worked off in micro-batches of this size, so a stop repeats little work.
@@ -16,11 +16,17 @@ BYTES_PER_MICRO_BATCH = 64 * 1024**3
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder in which each table is a Parquet file, or a folder of them, ``<name>.parquet``."""
+    """A folder in which each table is a Parquet file, or a folder of them, ``<name>.parquet``.
+
+    Delivered files may instead lie in the subfolders ``raw_archives`` and ``raw_texts``.
+    """
 
     spark: SparkSession
     folder: str
 
+    def has_quotes(self) -> bool:
+        return self._table("quotes", QUOTE_SCHEMA).exists()
+
     def quotes(self) -> DataFrame:
         """The stored quote history."""
         return self._table("quotes", QUOTE_SCHEMA).read()
@@ -37,20 +43,31 @@ class Inputs:
         """Logged calls of the asset search."""
         return self._table("asset_searches", SEARCH_SCHEMA).read()
 
-    def archives(self) -> FileTable:
+    def archives(self) -> Inbox:
         """Delivered ZIP archives."""
-        return FileTable(self._table("raw_archives", FILE_SCHEMA).read())
+        return self._inbox("raw_archives")
 
-    def texts(self) -> FileTable:
+    def texts(self) -> Inbox:
         """Delivered loose text files."""
-        return FileTable(self._table("raw_texts", FILE_SCHEMA).read())
+        return self._inbox("raw_texts")
 
     def update_stream(self) -> DataFrame:
         return self._stream(self._table("quote_updates", UPDATE_SCHEMA))
 
     def archive_stream(self) -> DataFrame:
+        if folder := self._loose_folder("raw_archives"):
+            return folder.stream(maxBytesPerTrigger=str(BYTES_PER_MICRO_BATCH))
         return self._stream(self._table("raw_archives", FILE_SCHEMA))
 
+    def _inbox(self, name: str) -> Inbox:
+        return self._loose_folder(name) or FileTable(self._table(name, FILE_SCHEMA).read())
+
+    def _loose_folder(self, name: str) -> Folder | None:
+        path = f"{self.folder}/{name}"
+        if self._table(name, FILE_SCHEMA).exists() or not SparkPath(self.spark, path).exists():
+            return None
+        return Folder(self.spark, path)
+
     def _table(self, name: str, schema: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}.parquet", schema)
 

@@ -1,0 +1,85 @@
+"""A table that takes frequent small changes at a cost that follows their size, not its own."""
+
+from collections.abc import Callable, Collection
+
+from pyspark.sql import DataFrame
+
+from quotelake.sources.table import Table
+
+# A table of up to this size takes each change at once.
+REWRITE_AT_ONCE_BYTES = 1024**3
+
+# A larger one is rewritten when its waiting changes reach this fraction of its size.
+WAITING_FRACTION = 0.1
+
+
+class LiveTable:
+    """A table and, beside it in ``<path>.changes``, the changes that it has not taken in yet.
+
+    `fold` reduces any rows of the table's schema to one per key. It must give the same result
+    whatever their order, however often a row is repeated, and if some were folded before. That
+    makes it safe to repeat any step here after a stop.
+    """
+
+    def __init__(self, base: Table, fold: Callable[[DataFrame], DataFrame]):
+        self.base = base
+        self.changes = Table(base.spark, f"{base.path}.changes", base.schema)
+        self._fold = fold
+        self._base_bytes: int | None = None
+
+    @property
+    def columns(self) -> list[str]:
+        return self.base.columns
+
+    def read(self) -> DataFrame:
+        """The current rows. Fails if the table is missing."""
+        return self._with_changes(self.base.read())
+
+    def read_or_empty(self) -> DataFrame:
+        return self._with_changes(self.base.read_or_empty())
+
+    def read_partitions(self, partitions: Collection[int]) -> DataFrame:
+        """The current rows of some partitions."""
+        rows = self._with_changes(self.base.read_partitions(partitions))
+        return rows.where(self.base.falls_in(partitions))
+
+    def add(self, rows: DataFrame) -> None:
+        """Fold more rows into the table."""
+        self.base.recover()
+        if self._base_bytes is None:
+            self._base_bytes = self.base.size()
+        if self._base_bytes <= REWRITE_AT_ONCE_BYTES:
+            self._take_in(rows)
+            return
+        self.changes.append(rows)
+        if self.changes.size() >= WAITING_FRACTION * self._base_bytes:
+            self.compact()
+
+    def compact(self) -> None:
+        """Take in all waiting changes, so that plain Parquet readers see them too."""
+        if self._has_changes():
+            self._take_in(self.changes.read())
+            self.changes.clear()
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content, and drop any waiting changes."""
+        self.base.replace(rows)
+        self._base_bytes = None
+        if self._has_changes():
+            self.changes.clear()
+
+    def _has_changes(self) -> bool:
+        return self.changes.exists() and not self.changes.read().isEmpty()
+
+    def _take_in(self, rows: DataFrame) -> None:
+        touched = self.base.partitions_of(rows) if self.base.partitions() else None
+        self.base.rewrite(lambda stored: self._folded(stored, rows), touched)
+        self._base_bytes = None
+
+    def _with_changes(self, stored: DataFrame) -> DataFrame:
+        if not self._has_changes():
+            return stored.selectExpr(*self.columns)
+        return self._folded(stored, self.changes.read())
+
+    def _folded(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return self._fold(stored.selectExpr(*self.columns).union(rows.selectExpr(*self.columns)))

@@ -24,6 +24,10 @@ class SparkPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of a file, or of all files under a folder; 0 if it does not exist."""
+        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def children(self) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists():

@@ -44,6 +44,10 @@ class Table:
     def exists(self) -> bool:
         return self._folder.exists()
 
+    def size(self) -> int:
+        """The bytes of all files."""
+        return self._folder.size()
+
     def partitions(self) -> list[int]:
         """The stored values of the first partition column."""
         return self._partitions_in(self._folder)
@@ -85,6 +89,9 @@ class Table:
             (journal / _SETTLED).touch()
         self._overwrite(self._clustered(rows), self.path, "static")
 
+    def clear(self) -> None:
+        self.replace(self._no_rows())
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in, and keep the others."""
         self._overwrite(self._clustered(rows), self.path, "dynamic")

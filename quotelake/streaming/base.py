@@ -3,6 +3,7 @@
 No job has a watermark, since a correction may concern any session and must never be dropped. State
 that is bounded by the number of instruments lives in Spark's state store. State that grows with the
 feed lives in partitioned tables, of which a micro-batch reads only the part that it touches.
+Results that change go to a `LiveTable`, so that a small micro-batch never rewrites a large table.
 """
 
 from abc import ABC, abstractmethod
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.lake import Lake
+from quotelake.sources.live_table import LiveTable
 from quotelake.sources.table import Table
 
 
@@ -28,7 +30,7 @@ class StreamJob(ABC):
     output_mode: ClassVar[str] = "append"
     rereads_batch: ClassVar[bool] = True
 
-    def __init__(self, lake: Lake, output: Table):
+    def __init__(self, lake: Lake, output: Table | LiveTable):
         self.lake = lake
         self.output = output
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from quotelake.codes import SPOT
 from quotelake.functions.predicates import present
 from quotelake.lake import Lake
-from quotelake.operators.master import build_master, merge_masters
+from quotelake.operators.master import build_master
+from quotelake.sources.live_table import LiveTable
 from quotelake.streaming.base import StreamJob
 
 
@@ -23,7 +24,7 @@ class MasterRefresh(StreamJob):
         return stream.select("codisi", "data_pregao", "codneg", "nomres", "especi")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.output.rewrite(lambda stored: merge_masters(stored, build_master(batch)))
+        self.output.add(build_master(batch))
 
 
 class NewTickerAlerts(StreamJob):
@@ -34,7 +35,7 @@ class NewTickerAlerts(StreamJob):
 
     def __init__(self, lake: Lake, history: DataFrame):
         alerts = "codisi string, codneg string, alert_kind string, first_received timestamp"
-        super().__init__(lake, lake.table("ticker_alerts", alerts))
+        super().__init__(lake, LiveTable(lake.table("ticker_alerts", alerts), _first_alerts))
         known = lake.table("state/known_listings", "codisi string, codneg string")
         known.replace(_spot_listings(history).select(known.columns).distinct())
         self.known = known.read()
@@ -56,19 +57,19 @@ class NewTickerAlerts(StreamJob):
             .join(self._known("codneg"), "codneg", "left")
             .selectExpr("codisi", "codneg", f"{kind} AS alert_kind", "first_received")
         )
-        # An alert keeps its row; a late update can only move it to an earlier time.
-        self.output.rewrite(
-            lambda stored: stored.unionByName(raised)
-            .groupBy("codisi", "codneg")
-            .agg(
-                F.min_by("alert_kind", "first_received").alias("alert_kind"),
-                F.min("first_received").alias("first_received"),
-            )
-        )
+        self.output.add(raised)
 
     def _known(self, column: str) -> DataFrame:
         return self.known.selectExpr(column, f"true AS known_{column}").distinct()
 
 
+def _first_alerts(alerts: DataFrame) -> DataFrame:
+    """One alert per pair; a late update can only move it to an earlier time."""
+    return alerts.groupBy("codisi", "codneg").agg(
+        F.min_by("alert_kind", "first_received").alias("alert_kind"),
+        F.min("first_received").alias("first_received"),
+    )
+
+
 def _spot_listings(quotes: DataFrame) -> DataFrame:
     return quotes.where(f"tpmerc = {SPOT}").where(present("codisi", "codneg"))

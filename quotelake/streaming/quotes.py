@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.predicates import has_key
-from quotelake.jobs.maintain import merge_updates
 from quotelake.lake import Lake
-from quotelake.operators.versions import RECEIPT_ORDER, greatest_row
+from quotelake.operators.joins import lookup_side
+from quotelake.operators.versions import RECEIPT_ORDER, greatest_row, winning_updates
 from quotelake.schema import PRICE, UPDATE_SCHEMA, VALUE, VALUE_TOTAL
+from quotelake.sources.live_table import LiveTable
 from quotelake.sources.partitioning import BY_BATCH
 from quotelake.streaming.base import StreamJob
 
@@ -21,12 +22,13 @@ class QuoteUpsert(StreamJob):
     name = "quote_upsert"
 
     def __init__(self, lake: Lake):
-        super().__init__(lake, lake.quote_table("feed_quotes", UPDATE_SCHEMA))
+        quotes = lake.quote_table("feed_quotes", UPDATE_SCHEMA)
+        super().__init__(lake, LiveTable(quotes, winning_updates))
         self.quarantine = lake.table("quarantine/keyless_feed", UPDATE_SCHEMA, BY_BATCH)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.put(batch_id, batch.where(~has_key()))
-        merge_updates(self.output, batch)
+        self.output.add(batch.where(has_key()))
 
 
 class SessionTotals(StreamJob):
@@ -44,15 +46,19 @@ class SessionTotals(StreamJob):
             f"update_id bigint, totneg int, voltot {VALUE}"
         )
         super().__init__(lake, lake.table("session_totals", totals))
-        self.contributions = lake.quote_table("state/session_contributions", contributions)
+        winners = lake.quote_table("state/session_contributions", contributions)
+        self.contributions = LiveTable(winners, winning_updates)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(has_key()).select(self.contributions.columns)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        touched = merge_updates(self.contributions, batch)
+        self.contributions.add(batch)
+        touched = self.contributions.base.partitions_of(batch)
+        sessions = lookup_side(batch.select("data_pregao", "tpmerc").distinct())
         revised = (
             self.contributions.read_partitions(touched)
+            .join(sessions, sessions.columns, "left_semi")
             .groupBy("data_pregao", "tpmerc")
             .agg(
                 F.count("*").alias("quote_count"),
@@ -60,8 +66,10 @@ class SessionTotals(StreamJob):
                 F.sum("voltot").alias("total_voltot"),
             )
         )
-        is_revised = self.contributions.falls_in(touched)
-        self.output.rewrite(lambda totals: totals.where(~is_revised).unionByName(revised))
+        # The totals have one row per session and market, so rewriting them all is cheap.
+        self.output.rewrite(
+            lambda totals: totals.join(sessions, sessions.columns, "left_anti").unionByName(revised)
+        )
 
 
 class LatestQuotes(StreamJob):
@@ -76,13 +84,14 @@ class LatestQuotes(StreamJob):
             f"codneg string, tpmerc int, data_pregao date, preult {PRICE}, preofc {PRICE}, "
             f"preofv {PRICE}, update_id bigint, received_at timestamp"
         )
-        super().__init__(lake, lake.table("latest_quotes", board, sort_by=("codneg", "tpmerc")))
+        table = lake.table("latest_quotes", board, sort_by=("codneg", "tpmerc"))
+        super().__init__(lake, LiveTable(table, _latest_per_ticker))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return _latest_per_ticker(stream.where(has_key()).select(self.output.columns))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.output.rewrite(lambda board: _latest_per_ticker(board.unionByName(batch)))
+        self.output.add(batch)
 
 
 def _latest_per_ticker(updates: DataFrame) -> DataFrame:

@@ -130,6 +130,18 @@ def test_stream_archive_ingest(spark, data_dir):
     )
 
 
+@pytest.mark.parametrize(
+    "query",
+    [loading.consolidate_deliveries, loading.text_file_audit, streams.stream_archive_ingest],
+)
+def test_real_folders_give_what_tables_of_files_do(spark, messy_dir, tmp_path, query):
+    for table in ("raw_archives", "raw_texts"):
+        (tmp_path / table).mkdir()
+        for name, content in plain.delivered(messy_dir, table).items():
+            (tmp_path / table / name).write_bytes(content)
+    assert bag(query(spark, str(tmp_path))) == bag(query(spark, messy_dir))
+
+
 def test_member_steps(spark, messy_dir):
     archives = plain.delivered(messy_dir, "raw_archives", ".zip")
     opened = {name: plain.members_of(name, content) for name, content in archives.items()}

@@ -7,9 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from quotelake import InvalidQueryError, Lake, Market, MissingTableError
-from quotelake.jobs.publish import publish, write_code_tables, write_master
+from quotelake.jobs.publish import publish, write_code_tables, write_dimensions, write_master
 from quotelake.operators import quote_query
 from quotelake.operators.master import in_listing_order
+from quotelake.plans.assets import find_assets
+from quotelake.plans.quotes import portfolio_quotes
 from tests.builders import frame, quote
 from tests.comparison import bag, plan_of
 
@@ -212,3 +214,13 @@ def test_opening_names_the_missing_table(spark, lake):
         Market.open(spark, lake.root)
     write_code_tables(lake)
     assert Market.open(spark, lake.root).quotes.count() == 1
+
+
+def test_ready_made_queries_also_open_a_lake(spark, lake):
+    lake.quotes.replace(frame(spark, [quote(codneg="ZORV3", data_pregao="2023-01-02"), *QUOTES]))
+    for query in (portfolio_quotes, find_assets):
+        with pytest.raises(MissingTableError, match="'security_master'"):
+            query(spark, lake.root)
+    write_dimensions(lake)
+    assert portfolio_quotes(spark, lake.root).count() == 1
+    assert find_assets(spark, lake.root).count() == 2

@@ -13,6 +13,7 @@ from quotelake import Folder
 from quotelake.jobs.publish import write_master
 from quotelake.plans import streams
 from quotelake.schema import FILE_SCHEMA, MASTER_COLUMNS, UPDATE_SCHEMA
+from quotelake.sources import live_table
 from quotelake.sources.inputs import Inputs
 from quotelake.streaming.archives import ArchiveIngest
 from quotelake.streaming.feed import ArrivalMonitor, WatchlistDelivery
@@ -24,8 +25,13 @@ from tests.comparison import assert_matches_sql, bag
 
 
 @pytest.fixture
-def bumpy_run(spark, messy_dir, tmp_path):
-    """Feed a table shuffled, in three batches, and fail once after the second has been written."""
+def bumpy_run(spark, messy_dir, tmp_path, monkeypatch):
+    """Feed a table shuffled, in three batches, and fail once after the second has been written.
+
+    Tables behave as large ones do: changes wait until they are twice the size of the table.
+    """
+    monkeypatch.setattr(live_table, "REWRITE_AT_ONCE_BYTES", 0)
+    monkeypatch.setattr(live_table, "WAITING_FRACTION", 2)
 
     def run(make_job, table="quote_updates", schema=UPDATE_SCHEMA):
         rows = read_rows(messy_dir, table)

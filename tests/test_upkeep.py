@@ -10,6 +10,7 @@ from quotelake.jobs.publish import publish, refresh_master, write_master
 from quotelake.jobs.serve import size_requests
 from quotelake.operators.master import build_master
 from quotelake.schema import REQUEST_SCHEMA, UPDATE_SCHEMA
+from quotelake.sources import live_table
 from quotelake.sources.table import Table
 from tests.builders import frame, quote, spot, update
 from tests.comparison import bag, plan_of
@@ -123,6 +124,26 @@ def test_refreshing_the_master_equals_rebuilding_it_and_is_idempotent(spark, lak
     assert sorted(lake.master.read().collect()) == sorted(rebuilt.collect())
 
 
+def test_changes_to_a_large_master_wait_but_are_seen_at_once(spark, lake, monkeypatch):
+    def tickers(master):
+        return sorted(row.tickers_historicos for row in master.collect())
+
+    monkeypatch.setattr(live_table, "REWRITE_AT_ONCE_BYTES", 0)
+    monkeypatch.setattr(live_table, "WAITING_FRACTION", 100)
+    publish(lake, frame(spark, HISTORY))
+    renamed = frame(spark, [spot("NEWA3", 99, 1, codisi="ISINAAAA3")])
+    assert [refresh_master(lake, renamed).count() for _ in range(2)] == [1, 0]
+    assert tickers(lake.master.base.read()) == ["AAAA3", "BBBB3"]
+    assert tickers(Market.open(spark, lake.root).master) == ["AAAA3 | NEWA3", "BBBB3"]
+
+    lake.master.compact()
+    assert tickers(lake.master.base.read()) == ["AAAA3 | NEWA3", "BBBB3"]
+    assert lake.master.changes.read().isEmpty()
+
+    refresh_master(lake, renamed)
+    assert tickers(write_master(lake, frame(spark, HISTORY))) == ["AAAA3", "BBBB3"]
+
+
 def test_deduplication_accounts_for_every_row(spark, lake):
     kept = maintain.deduplicate(lake, frame(spark, [*HISTORY, HISTORY[0], quote(), quote()]))
     counts = kept.select("preult", "copy_count", "version_count")
