@@ -23,12 +23,10 @@ class StreamJob(ABC):
     Attributes:
         name: The folder of the job's progress, under ``checkpoints`` in the lake.
         output_mode: Spark's output mode for the result of `transform`.
-        rereads_batch: Whether `write_batch` reads its batch more than once, and wants it cached.
     """
 
     name: ClassVar[str]
     output_mode: ClassVar[str] = "append"
-    rereads_batch: ClassVar[bool] = True
 
     def __init__(self, lake: Lake, output: Table | LiveTable):
         self.lake = lake
@@ -50,7 +48,7 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.lake.root}/checkpoints/{self.name}")
             .trigger(**trigger)
-            .foreachBatch(self._write_cached if self.rereads_batch else self.write_batch)
+            .foreachBatch(self.write_batch)
             .start()
         )
 
@@ -62,10 +60,3 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The output as it is now; empty before the first micro-batch."""
         return self.output.read_or_empty().selectExpr(*self.output.columns)
-
-    def _write_cached(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            self.write_batch(batch, batch_id)
-        finally:
-            batch.unpersist()

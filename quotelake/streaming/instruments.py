@@ -15,7 +15,6 @@ class MasterRefresh(StreamJob):
     """Merges every update into the lake's security master, as one more quote."""
 
     name = "master_refresh"
-    rereads_batch = False
 
     def __init__(self, lake: Lake):
         super().__init__(lake, lake.master)
@@ -31,7 +30,6 @@ class NewTickerAlerts(StreamJob):
     """One alert for each pair of ISIN and spot ticker in the feed that a history lacks."""
 
     name = "new_ticker_alerts"
-    rereads_batch = False
 
     def __init__(self, lake: Lake, history: DataFrame):
         alerts = "codisi string, codneg string, alert_kind string, first_received timestamp"

@@ -77,7 +77,6 @@ class LatestQuotes(StreamJob):
 
     name = "latest_quotes"
     output_mode = "update"
-    rereads_batch = False
 
     def __init__(self, lake: Lake):
         board = (
