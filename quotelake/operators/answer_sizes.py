@@ -19,13 +19,16 @@ from quotelake.operators.requests import (
     with_entity_tickers,
 )
 from quotelake.schema import VALUE_TOTAL
-from quotelake.workspace import checkpoint, stage
+from quotelake.workspace import checkpoint
 
 _ARGUMENTS = (*SELECTORS, "specification", "start_date", "end_date", "expiry_min", "expiry_max")
 _CHECKED_AFTER_JOIN = [name for name in _ARGUMENTS if name not in ("tickers", "entity")]
 _SERIES_COLUMNS = ("codneg", "codisi", "codbdi", "tpmerc", "especi", "datven")
 
-# The keys under which a call looks for series, and all those under which a series can be found.
+# The struct identifies a series, nulls included. Its hash goes first only because it sorts fast.
+_SERIES_ID = ["series_hash", "series"]
+
+# The keys under which a call looks for series.
 _CALL_KEYS = f"""
     CASE WHEN tickers IS NOT NULL THEN transform(tickers, value -> 'ticker ' || value)
          WHEN isins IS NOT NULL THEN transform(isins, value -> 'isin ' || value)
@@ -35,12 +38,18 @@ _CALL_KEYS = f"""
          ELSE array('class ' || asset_class)
     END
 """
-_SERIES_KEYS = (
+_NAMES_INSTRUMENTS = f"coalesce(tickers, isins) IS NOT NULL OR length(ticker_root) >= {ROOT_LENGTH}"
+
+# The keys under which a series is found by calls that name instruments, and by market-wide calls.
+_INSTRUMENT_KEYS = (
     "'ticker ' || codneg",
     "'isin ' || codisi",
+    f"'root ' || left(codneg, {ROOT_LENGTH})",
+)
+_MARKET_WIDE_KEYS = (
     *(
         f"IF(length(codneg) >= {length}, 'root ' || left(codneg, {length}), NULL)"
-        for length in range(1, ROOT_LENGTH + 1)
+        for length in range(1, ROOT_LENGTH)
     ),
     "'bdi ' || codbdi",
     "'market ' || tpmerc",
@@ -56,20 +65,21 @@ def answer_sizes(requests: DataFrame, quotes: DataFrame, master: DataFrame) -> D
     requests = requests.withColumn("signature", F.to_json(F.struct(*_ARGUMENTS)))
     distinct = requests.select("signature", *_ARGUMENTS).distinct()
     calls = checkpoint(distinct.withColumn("call_id", F.monotonically_increasing_id()))
-    series = stage(_yearly_series(quotes))
-
-    selected = (
-        series.selectExpr("*", f"explode(array({', '.join(_SERIES_KEYS)})) AS key")
-        .join(lookup_side(_probes(calls, master)), "key")
-        .where(_meets_other_arguments())
-        .select("call_id", "series_id", "start_date", "end_date")
+    selected = checkpoint(_selected_series(quotes, checkpoint(_probes(calls, master))))
+
+    cut = selected.where("NOT is_covered").select("call_id", *_SERIES_ID, "start_date", "end_date")
+    days = (
+        _with_series(quotes)
+        .groupBy(*_SERIES_ID, "data_pregao")
+        .agg(*_totals())
+        .join(lookup_side(cut), _SERIES_ID)
+        .where(_in_dates("data_pregao"))
     )
-    is_covered = _in_dates("first_date") & _in_dates("last_date")
-    whole = F.expr("array(struct(first_date AS data_pregao, quote_count AS n, total AS value))")
+    parts = ("call_id", "series.codneg", "n", "value")
     sizes = (
-        selected.join(series, "series_id")
-        .select("*", F.inline(F.when(is_covered, whole).otherwise(F.col("days"))))
-        .where(_in_dates("data_pregao"))
+        selected.where("is_covered")
+        .select(*parts)
+        .union(days.select(*parts))
         .groupBy("call_id")
         .agg(
             F.sum("n").alias("quote_count"),
@@ -85,23 +95,31 @@ def answer_sizes(requests: DataFrame, quotes: DataFrame, master: DataFrame) -> D
     )
 
 
-def _yearly_series(quotes: DataFrame) -> DataFrame:
-    """Each series with its totals and with ``days``, a list of at most 366 daily totals."""
+def _with_series(quotes: DataFrame) -> DataFrame:
+    series = F.struct(*_SERIES_COLUMNS, F.year("data_pregao").alias("year"))
+    return quotes.withColumns({"series_hash": F.xxhash64(series), "series": series})
+
+
+def _totals() -> list[Column]:
+    return [F.count("*").alias("n"), F.sum("voltot").alias("value")]
+
+
+def _selected_series(quotes: DataFrame, probes: DataFrame) -> DataFrame:
+    """Each call with its series, their totals, and whether its dates cover the whole series."""
+    span = (F.min("data_pregao").alias("first_date"), F.max("data_pregao").alias("last_date"))
+    series = _with_series(quotes).groupBy(_SERIES_ID).agg(*span, *_totals()).select("*", "series.*")
+
+    def found_by(keys: tuple[str, ...], calls: DataFrame) -> DataFrame:
+        keyed = series.selectExpr("*", f"explode(array({', '.join(keys)})) AS key")
+        return keyed.join(lookup_side(calls), "key")
+
+    # Market-wide keys are hot, but their calls are few. Joined apart, they seldom need a shuffle.
     return (
-        quotes.groupBy(*_SERIES_COLUMNS, "data_pregao")
-        .agg(F.count("*").alias("n"), F.sum("voltot").alias("value"))
-        .withColumn("year", F.year("data_pregao"))
-        # Lists do not shrink when combined, so they are built only once, after the shuffle.
-        .repartition(*_SERIES_COLUMNS, "year")
-        .groupBy(*_SERIES_COLUMNS, "year")
-        .agg(
-            F.min("data_pregao").alias("first_date"),
-            F.max("data_pregao").alias("last_date"),
-            F.sum("n").alias("quote_count"),
-            F.sum("value").cast(VALUE_TOTAL).alias("total"),
-            F.collect_list(F.struct("data_pregao", "n", "value")).alias("days"),
-        )
-        .withColumn("series_id", F.monotonically_increasing_id())
+        found_by(_INSTRUMENT_KEYS, probes.where("names_instruments"))
+        .union(found_by(_MARKET_WIDE_KEYS, probes.where("names_instruments IS NOT TRUE")))
+        .where(_meets_other_arguments())
+        .withColumn("is_covered", _in_dates("first_date") & _in_dates("last_date"))
+        .select("call_id", *_SERIES_ID, "start_date", "end_date", "n", "value", "is_covered")
     )
 
 
@@ -120,7 +138,12 @@ def _probes(calls: DataFrame, master: DataFrame) -> DataFrame:
         calls.where(~selects_by_entity_tickers() & ~selects_by_root)
         .unionByName(by_entity_tickers.select(calls.columns))
         .unionByName(by_entity_root.select(calls.columns))
-        .selectExpr("call_id", *_CHECKED_AFTER_JOIN, f"explode(array_distinct({_CALL_KEYS})) key")
+        .selectExpr(
+            "call_id",
+            *_CHECKED_AFTER_JOIN,
+            f"{_NAMES_INSTRUMENTS} AS names_instruments",
+            f"explode(array_distinct({_CALL_KEYS})) AS key",
+        )
     )
 
 

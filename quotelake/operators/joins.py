@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from quotelake.workspace import checkpoint
 
@@ -23,7 +23,7 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     fresh from a checkpoint.
     """
     stored = checkpoint(rows)
-    row_bytes = " + ".join(_field_bytes(field) for field in stored.schema)
+    row_bytes = " + ".join(_bytes_of(field.name, field.dataType) for field in stored.schema)
     size = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
     limit = _MEMORY_PER_FILE_BYTE * _broadcast_threshold(rows.sparkSession)
     return stored.hint("broadcast" if size <= limit else "merge")
@@ -59,13 +59,14 @@ def join_as_of(rows: DataFrame, series: DataFrame, key: str, date: str) -> DataF
     return rows.join(lookup_side(answers), [key, date], "left")
 
 
-def _field_bytes(field: StructField) -> str:
-    """SQL for about how many bytes a field takes in memory."""
-    if isinstance(field.dataType, StringType | BinaryType):
-        return f"16L + coalesce(octet_length({field.name}), 0)"
-    if isinstance(field.dataType, ArrayType):
-        content = f"octet_length(CAST({field.name} AS string)) + 16L * size({field.name})"
-        return f"24L + coalesce({content}, 0)"
+def _bytes_of(value: str, data_type: DataType) -> str:
+    """SQL for about how many bytes a value takes in memory."""
+    if isinstance(data_type, StringType | BinaryType):
+        return f"16L + coalesce(octet_length({value}), 0)"
+    if isinstance(data_type, ArrayType):
+        return f"24L + coalesce(octet_length(CAST({value} AS string)) + 16L * size({value}), 0)"
+    if isinstance(data_type, StructType):
+        return " + ".join(_bytes_of(f"{value}.{field.name}", field.dataType) for field in data_type)
     return "8L"
 
 
