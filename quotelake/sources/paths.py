@@ -39,12 +39,23 @@ class SparkPath:
         return bool(self._files.globStatus(pattern._path))
 
     def touch(self) -> None:
-        self._files.create(self._path).close()
+        self.write(b"")
+
+    def write(self, content: bytes) -> None:
+        stream = self._files.create(self._path)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
 
     def remove(self) -> None:
         """Remove a file or folder. Only for what the caller has itself just written."""
         self._files.delete(self._path, True)
 
+    def remove_at_exit(self) -> None:
+        """Like `remove`, when the application ends."""
+        self._files.deleteOnExit(self._path)
+
 
 def escape_glob(location: str) -> str:
     """The location as a pattern that matches only itself; Spark's readers take patterns."""

@@ -4,16 +4,26 @@ Every executor can reach that folder, so what is kept there outlives the loss of
 """
 
 import atexit
+import contextlib
 import functools
+import io
 import shutil
 import tempfile
 import uuid
+import zipfile
+from collections.abc import Callable, Iterator
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.sources.paths import escape_glob
+from quotelake.sources.paths import SparkPath, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Stage = Callable[[DataFrame], DataFrame]
+
+_applications_with_package: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,11 +52,52 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, through a Parquet table, whose true size the optimizer then knows.
 
-    Loops need this: a checkpoint keeps the estimated size, which every self-join squares.
+    Loops need this: a checkpoint keeps the estimated size, which every self-join squares. The
+    table is removed when the application ends.
     """
     folder = new_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
+    stored = _store(rows, folder)
+    SparkPath(rows.sparkSession, folder).remove_at_exit()
+    return stored
+
+
+@contextlib.contextmanager
+def scratch(spark: SparkSession) -> Iterator[Stage]:
+    """A function like `stage`, whose tables are removed as soon as the block ends."""
+    folder = new_folder(spark, "scratch")
+    try:
+        yield lambda rows: _store(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        SparkPath(spark, folder).remove()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in tasks, so that executors need no installed copy."""
+    package, application = Path(__file__).parent, spark.sparkContext.applicationId
+    # A package that is no folder came in an archive, which Spark has already sent on.
+    if application in _applications_with_package or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        for source in package.rglob("*.py"):
+            archive.write(source, source.relative_to(package.parent))
+    copy = SparkPath(spark, f"{new_folder(spark, package.name)}.zip")
+    copy.write(content.getvalue())
+    copy.remove_at_exit()
+    spark.sparkContext.addPyFile(copy.qualified())
+    _applications_with_package.add(application)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    """Write the rows, and free the shuffle files behind them, which nothing will read again."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_RELEASE_SHUFFLES_SETTING)
+    spark.conf.set(_RELEASE_SHUFFLES_SETTING, "true")
+    try:
+        rows.write.parquet(folder)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES_SETTING, before)
+    return spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
 @functools.cache
