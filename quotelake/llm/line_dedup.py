@@ -28,7 +28,7 @@ from quotelake.llm.support.arrays import (
 from quotelake.llm.support.frames import attach, join_spread, keyed_texts, text_of, unused_name
 from quotelake.llm.support.sieve import Hashes, sift, sifted_positions
 from quotelake.llm.support.tasks import Columns, map_chunks, with_computed
-from quotelake.llm.support.tokens import BARE_WORDS, Tokens
+from quotelake.llm.support.tokens import BARE_WORDS, Tokens, hash_tokens
 from quotelake.operators.graph import connected_components
 from quotelake.workspace import Stage, scratch, stage
 
@@ -87,7 +87,7 @@ class LineDedup:
         pairs = np.sort(words.rows << 32 | words.codes)
         pairs = pairs[run_offsets(pairs)[:-1]]
         sizes = np.bincount(pairs >> 32, minlength=len(words.sizes))
-        codes, hashes, parts = pairs & 0xFFFFFFFF, words.distinct_hashes, []
+        codes, hashes, parts = pairs & 0xFFFFFFFF, hash_tokens(words.encoded.dictionary), []
         for _ in range(self.blocks // 2):
             hashes = mix(hashes + GOLDEN_GAMMA)
             parts.append(majority_bits(hashes[codes], sizes))

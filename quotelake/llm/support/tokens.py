@@ -24,6 +24,8 @@ WHITE_SPACE = " \t\n\v\f\r"
 # Kernels need some tens of bytes for each byte of text, so they get it in chunks of this size.
 CHUNK_BYTES = 1 << 20
 
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 def byte_classes(separators: str, marks: str = "") -> bytes:
     """How to split: a token is a run of `marks`, or a run of anything else but `separators`."""
@@ -52,6 +54,20 @@ def cut_bytes(data: bytes, edges: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
 
 
+def hash_tokens(tokens: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each token. Nearly all are short enough to be read as two numbers."""
+    data, offsets = raw_bytes(tokens)
+    starts, sizes = offsets[:-1], np.diff(offsets)
+    at_byte = np.ndarray(len(data) + 9, "<u8", data + bytes(16), strides=(1,))
+    hashes = mix(at_byte[starts] & _LOW_BYTES.take(sizes, mode="clip")) + sizes.view(np.uint64)
+    longer = np.flatnonzero(sizes > 8)
+    rest = at_byte[starts[longer] + 8] & _LOW_BYTES.take(sizes[longer] - 8, mode="clip")
+    hashes[longer] = mix(hashes[longer] ^ rest)
+    longest = longer[sizes[longer] > 16]
+    hashes[longest] = list(map(xxhash.xxh3_64_intdigest, tokens.take(longest).to_pylist()))
+    return hashes
+
+
 def chunks(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:
     """Slices of whole rows, each with about `CHUNK_BYTES` of text plus at most one longer text."""
     ends = np.cumsum(pc.binary_length(batch[text]).fill_null(0).to_numpy(), dtype=np.int64)
@@ -108,15 +124,9 @@ class Tokens:
         """Small numbers that are equal exactly where the tokens of this chunk are."""
         return self.encoded.indices.to_numpy().astype(np.int64)
 
-    @cached_property
-    def distinct_hashes(self) -> np.ndarray:
-        """For each of the `codes`, a 64-bit hash of its token that is the same in every chunk."""
-        distinct = self.encoded.dictionary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-
     @cached_property
     def hashes(self) -> np.ndarray:
-        return self.distinct_hashes[self.codes]
+        return hash_tokens(self.values)
 
     def window_counts(self, width: int) -> np.ndarray:
         """How many runs of `width` consecutive tokens each text has."""
