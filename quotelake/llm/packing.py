@@ -46,7 +46,7 @@ def cut_pieces(
         pieces = cut_bytes(ids.tobytes(), edges * ID_TYPE.itemsize)
         return chunk["doc_id"].take(rows), starts, lengths, sizes[rows], pieces
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_of()).alias("text"))
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
     return map_chunks(texts, cut, schema)
 

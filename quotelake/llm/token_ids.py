@@ -2,7 +2,6 @@
 
 import itertools
 import json
-from collections.abc import Iterable
 from functools import cached_property
 from pathlib import Path
 
@@ -18,7 +17,8 @@ ID_TYPE = np.dtype("<u4")
 # Some white space outside ASCII starts with these bytes in UTF-8.
 _WHITE_SPACE_LEADS = {0xC2, 0xE1, 0xE2, 0xE3}
 
-_MAX_REMEMBERED_WORDS = 1_000_000
+_WORDS_PER_RUN = 100
+_MAX_REMEMBERED_WORDS = 600_000
 _MAX_REMEMBERED_BYTES = 32
 
 
@@ -38,37 +38,57 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and their offsets. Null is empty."""
         data, text_offsets = raw_bytes(texts)
-        codes = np.frombuffer(data, np.uint8)
-        spaces = np.flatnonzero(codes[:-1] == ord(" "))
-        is_edge = np.zeros(len(data) + 1, bool)
-        is_edge[spaces] = self._opens_word[codes[spaces + 1]]
+        is_edge = self._cuts(data)
         is_edge[text_offsets] = True
         edges = np.flatnonzero(is_edge)
 
         words = cut_bytes(data, edges).dictionary_encode()
-        packed = self._look_up(words.dictionary.to_numpy(zero_copy_only=False))
+        packed = self._look_up(words.dictionary)
         ids, word_offsets = raw_bytes(pa.array(packed, pa.large_binary()).take(words.indices))
         offsets = word_offsets[np.searchsorted(edges, text_offsets)] // ID_TYPE.itemsize
         return np.frombuffer(ids, ID_TYPE), offsets
 
-    def _look_up(self, words: np.ndarray) -> list[bytes]:
-        if len(self._known) > _MAX_REMEMBERED_WORDS:
-            self._known.clear()
+    def _look_up(self, distinct: pa.Array) -> list[bytes]:
+        """Frequent words come early, so once the memory is full it is left as it is."""
+        words = distinct.to_numpy(zero_copy_only=False)
         packed = list(map(self._known.get, words))
-        missing = [number for number, ids in enumerate(packed) if ids is None]
-        for number, word, ids in zip(missing, words[missing], self._tokenize(words[missing])):
+        missing = np.array([number for number, ids in enumerate(packed) if ids is None], np.int64)
+        has_room = len(self._known) < _MAX_REMEMBERED_WORDS
+        for number, ids in zip(missing.tolist(), self._tokenize(distinct.take(missing))):
             packed[number] = ids
-            if len(word) <= _MAX_REMEMBERED_BYTES:
-                self._known[word] = ids
+            if has_room and len(words[number]) <= _MAX_REMEMBERED_BYTES:
+                self._known[words[number]] = ids
         return packed
 
-    def _tokenize(self, words: Iterable[bytes]) -> np.ndarray:
-        texts = [word.decode(errors="replace") for word in words]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        edges = offsets_of(np.fromiter(map(len, ids), np.int64)) * ID_TYPE.itemsize
-        flat = np.fromiter(itertools.chain.from_iterable(ids), ID_TYPE)
-        return cut_bytes(flat.tobytes(), edges).to_numpy(zero_copy_only=False)
+    def _tokenize(self, words: pa.Array) -> np.ndarray:
+        """The packed ids of each word. Words are sent in runs, as each call has its own cost."""
+        data, offsets = raw_bytes(words)
+        must_open_run = ~self._cuts(data)[offsets] | (np.diff(offsets, append=0) < 2)
+        must_open_run[::_WORDS_PER_RUN] = True
+        runs = cut_bytes(data, offsets[must_open_run]).cast(pa.large_string()).to_pylist()
+        encodings = self._tokenizer.encode_batch_fast(runs, add_special_tokens=False)
+        ids = np.fromiter(itertools.chain.from_iterable(run.ids for run in encodings), ID_TYPE)
+        if len(runs) == len(words):
+            edges = offsets_of(np.fromiter(map(len, encodings), np.int64))
+        else:
+            edges = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return cut_bytes(ids.tobytes(), edges * ID_TYPE.itemsize).to_numpy(zero_copy_only=False)
+
+    def _cuts(self, data: bytes) -> np.ndarray:
+        """For each offset, whether text may be cut or joined there without changing its ids."""
+        codes = np.frombuffer(data, np.uint8)
+        spaces = np.flatnonzero(codes[:-1] == ord(" "))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[spaces] = self._opens_word[codes[spaces + 1]]
+        return is_cut
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """How much text each id of a byte-level vocabulary stands for: a byte per character."""
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        for number, added in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[number] = len(added.content.encode())
+        return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
