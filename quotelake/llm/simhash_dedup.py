@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.support.arrays import majority_bits, ranges
+from quotelake.llm.support.components import linked_groups
 from quotelake.llm.support.frames import attach, document_key, join_spread, text_of
 from quotelake.llm.support.tasks import with_computed
 from quotelake.llm.support.tokens import Tokens, raw_bytes
-from quotelake.operators.graph import connected_components
 from quotelake.workspace import Stage, scratch, stage
 
 _HASH_SEED = 42
@@ -145,12 +145,12 @@ class SimHashDedup:
         with scratch(docs.sparkSession) as store:
             first = F.min(F.struct("rank", "digest", "doc_id")).alias("first")
             distinct = store(prints.groupBy("fingerprint").agg(first))
-            linked = connected_components(self.links(distinct, store))
+            linked = linked_groups(self.links(distinct, store), store)
             members = distinct.join(linked.toDF("fingerprint", "root"), "fingerprint", "left")
             members = members.withColumn("root", F.coalesce("root", "fingerprint"))
             firsts = members.groupBy("root").agg(F.min("first").alias("first"))
-            labels = join_spread(members.drop("first"), firsts, "root", F.col("fingerprint"), "inner")
-            labels = stage(labels.drop("root"))
+            members = members.drop("first")
+            labels = stage(join_spread(members, firsts, "root", F.col("fingerprint"), "inner"))
         return join_spread(prints, labels, "fingerprint", F.col("rank"), "inner")
 
 
