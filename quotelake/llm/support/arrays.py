@@ -77,11 +77,17 @@ def majority_bits(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     sizes = sizes[filled]
     pieces = -(-sizes // _BYTE_CAPACITY)
     piece_starts = np.repeat(offsets_of(sizes)[:-1], pieces) + ranges(0, pieces) * _BYTE_CAPACITY
-    first_pieces = offsets_of(pieces)[:-1]
+    lanes = np.empty_like(hashes)
+    counts = np.empty((len(piece_starts), 8, 8), np.uint8)
     for shift in range(8):
-        sums = np.add.reduceat((hashes >> shift) & _LOW_BIT_OF_EACH_BYTE, piece_starts)
-        counts = np.add.reduceat(sums.view(np.uint8).reshape(-1, 8), first_pieces, dtype=np.int64)
-        fingerprints[filled] |= (counts > sizes[:, None] // 2).view(np.uint64).ravel() << shift
+        np.bitwise_and(np.right_shift(hashes, shift, lanes), _LOW_BIT_OF_EACH_BYTE, lanes)
+        counts[:, :, shift] = np.add.reduceat(lanes, piece_starts).view(np.uint8).reshape(-1, 8)
+    counts, first_pieces = counts.reshape(-1, 64), offsets_of(pieces)[:-1]
+    is_set = counts[first_pieces] > (sizes // 2).astype(np.uint8)[:, None]
+    for long in np.flatnonzero(pieces > 1):
+        own = counts[first_pieces[long] : first_pieces[long] + pieces[long]]
+        is_set[long] = own.sum(axis=0, dtype=np.int64) > sizes[long] // 2
+    fingerprints[filled] = np.packbits(is_set, bitorder="little").view(np.uint64)
     return fingerprints
 
 
