@@ -15,29 +15,26 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.support.arrays import (
-    GOLDEN_GAMMA,
-    as_lists,
-    majority_bits,
-    mix,
-    run_offsets,
-)
+from quotelake.llm.edit_distance import is_within
+from quotelake.llm.support.arrays import GOLDEN_GAMMA, as_lists, majority_bits, mix, run_offsets
+from quotelake.llm.support.components import linked_groups
 from quotelake.llm.support.frames import attach, join_spread, keyed_texts, text_of, unused_name
 from quotelake.llm.support.sieve import Hashes, sift, sifted_positions
 from quotelake.llm.support.tasks import Columns, map_chunks, with_computed
 from quotelake.llm.support.tokens import BARE_WORDS, Tokens, hash_tokens
-from quotelake.operators.graph import connected_components
 from quotelake.workspace import Stage, scratch, stage
 
 _BLOCK_BITS = 32
 # Unrelated lines differ in about half of their bits, and none that differ in more than this share
 # are compared by their texts.
 _MAX_DIFFERING_SHARE = 0.25
-# Edit distances up to these are tried first, because the cost grows with the distance allowed.
-_QUICK_DISTANCES = (16, 256)
+# The lines of a block are joined to its leader under up to 64 keys: the bits of one number.
+_SALTS = 64
+# The hash settles ties, so that a task that is run again chooses the same leader.
+_POPULARITY = "shiftleft(least(copies, 65535), 47) + shiftrightunsigned(xxhash64(id), 17)"
 
 
 @dataclass(frozen=True)
@@ -169,7 +166,7 @@ class LineDedup:
         members = store(self._members(lines))
         alone = members.withColumn("group", F.col("id"))
         led = self._links(alone.where("id = leader"), alone, lines)
-        groups = connected_components(led).toDF("id", "group")
+        groups = linked_groups(led, store)
 
         followers = store(
             members.where("size > 2 AND id != leader")
@@ -183,10 +180,8 @@ class LineDedup:
             .agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
         )
         outsiders = join_spread(followers, largest, "block", F.col("id"), "inner")
-        more = store(self._links(outsiders.where("group != largest"), followers, lines))
-        if more.isEmpty():
-            return groups
-        return connected_components(more.union(groups)).toDF("id", "group")
+        more = self._links(outsiders.where("group != largest"), followers, lines)
+        return linked_groups(more.union(groups), store)
 
     def _members(self, lines: DataFrame) -> DataFrame:
         """A row for each line and each block that it shares, with that block's size and leader."""
@@ -196,13 +191,19 @@ class LineDedup:
             for block in range(self.blocks)
         )
         entries = lines.selectExpr("id", "copies", f"explode(array({', '.join(keys)})) AS block")
-        entries = entries.where("block IS NOT NULL")
+        entries = entries.dropna().withColumn("salt", F.expr(f"int(pmod(xxhash64(id), {_SALTS}))"))
         shared = (
             entries.groupBy("block")
-            .agg(F.count("*").alias("size"), F.max(F.struct("copies", "id"))["id"].alias("leader"))
+            .agg(
+                F.count("*").alias("size"),
+                F.max_by("id", F.expr(_POPULARITY)).alias("leader"),
+                F.expr("bit_or(shiftleft(1L, salt)) AS salts"),
+            )
             .where("size > 1")
+            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+            .where("getbit(salts, salt) = 1")
         )
-        members = join_spread(entries.drop("copies"), shared, "block", F.col("id"), "inner")
+        members = entries.join(shared, ["block", "salt"]).select("block", "size", "leader", "id")
         return members.join(lines.select("id", "fingerprint"), "id")
 
     def _links(self, seekers: DataFrame, members: DataFrame, lines: DataFrame) -> DataFrame:
@@ -224,20 +225,16 @@ class LineDedup:
             .selectExpr("x.id AS a", "y.id AS b")
             .distinct()
         )
-        return (
-            pairs.join(lines.selectExpr("id AS b", "text AS second"), "b")
-            .join(lines.selectExpr("id AS a", "text AS first"), "a")
-            .where(self._is_similar(F.col("first"), F.col("second")))
-            .select("a", "b")
-        )
-
-    def _is_similar(self, first: Column, second: Column) -> Column:
-        longer = F.greatest(F.length(first), F.length(second))
-        allowed = F.floor(longer * (1 - self.min_similarity) + 1e-9).cast("int")
-        is_similar = F.lit(False)
-        for limit in [*(F.least(allowed, F.lit(quick)) for quick in _QUICK_DISTANCES), allowed]:
-            is_similar |= F.call_function("levenshtein", first, second, limit) >= 0
-        return is_similar
+        texts = pairs.join(lines.selectExpr("id AS b", "text AS other"), "b")
+        texts = texts.join(lines.selectExpr("id AS a", "text"), "a")
+        inputs = {name: F.col(name) for name in ("text", "other")}
+        judged = with_computed(texts, self._verify, "is_similar boolean", **inputs)
+        return judged.where("is_similar").select("a", "b")
+
+    def _verify(self, chunk: pa.RecordBatch) -> Columns:
+        pairs = zip(chunk["text"].to_pylist(), chunk["other"].to_pylist())
+        share = 1 - self.min_similarity
+        return [[is_within(a, b, int(max(len(a), len(b)) * share + 1e-9)) for a, b in pairs]]
 
 
 def normalise(lines: pa.Array) -> Tokens:
