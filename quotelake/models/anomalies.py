@@ -15,8 +15,8 @@ from quotelake.schema import QUOTE_KEY
 # Option tickers come back every year, so the expiry is part of a series.
 SERIES = ("codneg", "tpmerc", "datven")
 
-# The score of a value that cannot be, such as a close of zero. No score is higher.
-MAX_SCORE = 100
+# The score of a value that cannot be, such as a close of zero. Measured scores have no limit.
+IMPOSSIBLE = 100
 
 # What is assumed about the spread of a series, with the weight of this many sessions. It keeps
 # short or motionless series from making every change look extreme. Options move far more.
@@ -51,6 +51,7 @@ def anomaly_scores(quotes: DataFrame) -> DataFrame:
         "ln(voltot) AS turnover",
         "voltot <= 0 OR quatot <= 0 OR totneg <= 0 AS is_untraded",
     )
+    from_neighbours = f"least({_moves_from('before')}, {_moves_from('after')})"
     shown = [*QUOTE_KEY, "codisi", "preult", "voltot"]
     scores = [f"{cause}_score" for cause in _CAUSES]
     main_cause = " ".join(f"WHEN {cause}_score THEN '{cause}'" for cause in _CAUSES)
@@ -58,12 +59,11 @@ def anomaly_scores(quotes: DataFrame) -> DataFrame:
         join_null_safe(measured, _expectations(measured), [*SERIES, "data_pregao"], "left")
         .selectExpr(
             *shown,
-            f"IF(preult <= 0, {MAX_SCORE}, least({_moves_from('before')}, {_moves_from('after')}))",
+            f"IF(preult <= 0, {IMPOSSIBLE}, {from_neighbours})",
             f"IF(beyond_range < 0, 0, beyond_range / {_RANGE_UNIT})",
-            f"IF(is_untraded, {MAX_SCORE}, abs(turnover - usual_turnover) / turnover_spread)",
+            f"IF(is_untraded, {IMPOSSIBLE}, abs(turnover - usual_turnover) / turnover_spread)",
         )
         .toDF(*shown, *scores)
-        .selectExpr(*shown, *(f"IF({s} > {MAX_SCORE}, {MAX_SCORE}, {s}) AS {s}" for s in scores))
         .withColumn("anomaly_score", F.greatest(*scores, F.lit(0.0)))
         .withColumn("main_cause", F.expr(f"CASE nullif(anomaly_score, 0) {main_cause} END"))
     )

@@ -23,7 +23,6 @@ def monthly_ticker_sketches(quotes: DataFrame) -> DataFrame:
         .withColumn("trade_month", F.trunc("data_pregao", "month"))
         # Sketches pass over empty text, but not over its hash.
         .select("tpmerc", "trade_month", F.xxhash64("codneg").alias("id"))
-        .distinct()
         .groupBy("tpmerc", "trade_month")
         .agg(F.hll_sketch_agg("id", _HLL_BITS).alias("sketch"))
     )
