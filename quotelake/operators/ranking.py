@@ -4,14 +4,17 @@ A window would sort each group in one task. Here a range sort cuts the rows into
 slice is summed on its own, and only the slice totals meet in one place.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.ordering import ascending
-from quotelake.operators.joins import join_null_safe, lookup_side
-from quotelake.workspace import checkpoint
+from quotelake.operators.joins import join_null_safe
+from quotelake.workspace import checkpoint, ship_package
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -35,16 +38,19 @@ def sort_with_rank(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame
     # These two let the sort spread the rows of one key, even exact copies, over several slices.
     salts = {"_content": F.xxhash64(*rows.columns), "_copy": F.monotonically_increasing_id()}
     placed = with_position(rows.withColumns(salts), [*ascending(*keys), *salts], "_position")
-    ties = (
-        placed.groupBy(*keys)
-        .agg(F.min("_position").alias("_first"), F.count("*").alias("_size"))
-        .where("_size > 1")
+    # Only the key that opens a slice can have begun in an earlier one. There is one per partition.
+    first_key = F.min_by(F.struct(*keys), "_position").alias("key")
+    openers = placed.groupBy(F.spark_partition_id()).agg(first_key).select("key.*")
+    starts = (
+        join_null_safe(placed, F.broadcast(openers), keys, "left_semi")
+        .groupBy(*keys)
+        .agg(F.min("_position").alias("_first"))
     )
-    return (
-        join_null_safe(placed, lookup_side(ties), keys, "left")
-        .orderBy("_position")
-        .select(*rows.columns, F.coalesce("_first", "_position").alias(name))
+    marked = join_null_safe(placed, F.broadcast(starts), keys, "left").select(
+        *rows.columns, F.coalesce("_first", "_position").alias(name)
     )
+    ship_package(rows.sparkSession)
+    return marked.mapInArrow(partial(_share_ranks, keys=keys, rank=name), marked.schema)
 
 
 def with_running_totals(
@@ -52,7 +58,7 @@ def with_running_totals(
 ) -> DataFrame:
     """Add ``running_<amount>`` and ``overall_<amount>`` within each period.
 
-    `period` is a date column without nulls, and `order` must leave no ties within a period.
+    `period` has no nulls and few values, as dates do. `order` must leave no ties within one.
     """
     sliced = checkpoint(_sliced(rows, [period, *order]))
     whole = f"PARTITION BY {period}"
@@ -80,17 +86,36 @@ def with_running_totals(
     )
 
 
-def exact_median(rows: DataFrame, period: str, value: str) -> DataFrame:
-    """The ``median`` of a non-null value in each period: the mean of the middle one or two."""
+def exact_median(rows: DataFrame, period: str, value: str, count_as: str = "") -> DataFrame:
+    """The ``median`` of a non-null value in each period: the mean of the middle one or two.
+
+    With `count_as`, the number of values comes in a column of that name.
+    """
+    count = [F.max("overall_n").alias(count_as)] if count_as else []
     counted = rows.groupBy(period, value).agg(F.count("*").alias("n"))
     return (
         with_running_totals(counted, period, [value], ["n"])
         .where("2 * running_n >= overall_n AND 2 * (running_n - n) <= overall_n")
         .groupBy(period)
-        .agg(F.avg(value).alias("median"))
+        .agg(F.avg(value).alias("median"), *count)
     )
 
 
 def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """The sorted rows with their slice. The cuts come from a sample, so checkpoint before reuse."""
     return rows.orderBy(*order).withColumn("_slice", F.spark_partition_id())
+
+
+def _share_ranks(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], rank: str
+) -> Iterator[pa.RecordBatch]:
+    """Give each row of a sorted slice the rank of the first with its keys, without a shuffle."""
+    previous = []
+    for batch in batches:
+        rows = pa.concat_batches([*previous, batch])
+        codes = [rows[key].dictionary_encode(null_encoding="encode").indices for key in keys]
+        opens_tie = np.diff(np.array(codes), prepend=-1).any(axis=0)
+        ranks = rows[rank].take(np.maximum.accumulate(np.arange(len(rows)) * opens_tie))
+        rows = rows.set_column(rows.schema.get_field_index(rank), rows.field(rank), ranks)
+        yield rows[len(previous) :]
+        previous = [rows[-1:]]
