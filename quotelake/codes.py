@@ -1,7 +1,7 @@
 """The exchange's two code lists, and the lookups between codes and descriptions."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +11,7 @@ from quotelake.errors import InvalidQueryError
 
 SPOT = 10
 ODD_LOT = 20
+FORWARD = 30
 CALL = 70
 PUT = 80
 
@@ -46,15 +47,22 @@ class CodeTable:
     def to_frame(self, spark: SparkSession) -> DataFrame:
         return spark.sql(f"SELECT * FROM {self.relation}")
 
-    def resolve(self, value: int | str) -> int:
+    def resolve(self, value: int | str, codes: Mapping[str, int] | None = None) -> int:
         """The code that a description, in any case, or a number stands for."""
-        text = str(value).upper()
-        if text in self.codes:
-            return self.codes[text]
+        text, codes = str(value).upper(), self.codes if codes is None else codes
+        if text in codes:
+            return codes[text]
         if re.fullmatch(_CODE_NUMBER, text):
             return int(text)
         raise InvalidQueryError(f"{value!r} is neither a description nor a number of {self.column}")
 
+    def resolve_in(self, stored: DataFrame, values: Sequence[int | str]) -> list[int]:
+        """Like `resolve` for each value, by the descriptions in a stored table of this list."""
+        description = F.col(self.description_column)
+        wanted = stored.where(description.isin([str(value).upper() for value in values])).dropna()
+        codes = dict(sorted(wanted.select(description, self.column).collect()))
+        return [self.resolve(value, codes) for value in values]
+
     def resolve_column(self, text: Column) -> Column:
         """Like `resolve`, for a column. Text that stands for no code gives null."""
         entries = ", ".join(f"'{description}', {code}" for description, code in self.codes.items())

@@ -1,7 +1,8 @@
 """Close series without the jumps that splits, dividends and quotation factors cause.
 
-Quotes do not say what was distributed, only that something was: ``dismes`` rises. The size of each
-event is therefore estimated from the gap between the previous close and the next open.
+The issuers' notices say what was distributed. Without them, quotes only show that something was:
+``dismes`` rises. An event is then read from the gap between the previous close and the next open,
+and only where that gap stands out from the instrument's own overnight moves.
 """
 
 import math
@@ -9,62 +10,108 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.predicates import has_sound_close
+from quotelake.functions.predicates import has_sound_close, present
 from quotelake.operators.sessions import by_date, spot_quotes
 from quotelake.operators.versions import greatest_row
 
-# The ratios in which shares are usually split or grouped.
-SPLIT_RATIOS = (2, 3, 4, 5, 6, 8, 10, 15, 20, 25, 30, 40, 50, 100, 200, 500, 1000)
-
-# A gap is a split if it is at least this large and this many standard deviations of the
-# instrument's moves over as many days. A few quiet sessions say little, hence the floor.
-MIN_SPLIT_GAP = math.log(1.6)
-MIN_SPLIT_SIGMAS = 3
-MIN_DAILY_SIGMA = 0.02
-
-# After a longer pause in trading, the drift of the price hides a dividend.
-MAX_DIVIDEND_GAP_DAYS = 7
+# A gap is an event from this many standard deviations on, in either direction.
+MIN_EVENT_SIGMAS = 5
+# A few quiet sessions say little, so an instrument's own spread is pooled with this daily move, at
+# the weight of one session.
+PRIOR_DAILY_SIGMA = 0.05
+# Smaller events are dividends.
+MIN_SPLIT_GAP = math.log(1.2)
+# A split has the simplest ratio that lies within this many standard deviations of its gap.
+RATIO_SIGMAS = 3
+SPLIT_DENOMINATORS = (1, 2, 3, 4, 5)
 
 # The standard deviation of a normal distribution over its median absolute deviation.
 SIGMA_PER_MAD = 1.4826
 
+_DAY = ["codisi", "data_pregao"]
+
 
-def adjusted_closes(quotes: DataFrame) -> DataFrame:
+def adjusted_closes(quotes: DataFrame, notices: DataFrame | None = None) -> DataFrame:
     """One spot close per ISIN and session, restated in the units of its last session.
 
+    With `notices`, which have the columns of `quotelake.schema.ACTION_SCHEMA`, the events are
+    exactly those announced. Otherwise they are estimated from the quotes.
+
     Columns:
         close_price: The close as quoted.
         unit_close: The close of one share, whatever number of them it was quoted for.
         event_kind: 'split', 'reverse_split', 'dividend' or null.
-        event_ratio: What the session's event did to the price; 1 without one.
+        event_ratio: What the events since the previous session did to the price; 1 without any.
         adjustment_factor: The product of the event ratios of all later sessions.
         adjusted_close: ``unit_close * adjustment_factor``.
     """
-    newest_first = Window.partitionBy("codisi").orderBy(F.desc("data_pregao"))
-    later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    prices = _unit_prices(quotes)
+    events = _estimated_events(prices) if notices is None else _announced_events(prices, notices)
+    return _adjust(events).selectExpr(
+        *_DAY,
+        "codneg",
+        "preult AS close_price",
+        "unit_close",
+        "event_kind",
+        "event_ratio",
+        "adjustment_factor",
+        "adjusted_close",
+    )
+
+
+def reconcile(quotes: DataFrame, notices: DataFrame) -> DataFrame:
+    """Compare each change of an ISIN's distribution number with the ex-dates announced for it.
+
+    One row per pair of successive sessions with either: 'matched' if the counts agree,
+    'unannounced' if the number rose further, else 'unconfirmed'. ``adjusted_ratio`` is the price
+    move that is left after adjustment, which is large where a split was missed or invented.
+    """
+    instrument = by_date("codisi")
+    numbers = _usable(quotes).groupBy(_DAY).agg(F.max("dismes").cast("bigint").alias("number"))
+
+    def change(column: str) -> Column:
+        return F.col(column) - F.lag(column).over(instrument)
+
+    status = """
+        CASE WHEN dismes_change = ex_date_count THEN 'matched'
+             WHEN dismes_change > ex_date_count THEN 'unannounced' ELSE 'unconfirmed' END AS status
+    """
     return (
-        _with_events(_unit_prices(quotes))
-        .withColumn("adjustment_factor", F.coalesce(F.product("event_ratio").over(later), F.lit(1)))
-        .selectExpr(
-            "codisi",
-            "data_pregao",
-            "codneg",
-            "preult AS close_price",
-            "unit_close",
-            "event_kind",
-            "event_ratio",
-            "adjustment_factor",
-            "unit_close * adjustment_factor AS adjusted_close",
+        _adjust(_announced_events(_unit_prices(quotes), notices))
+        .withColumn("ex_dates", F.sum("ex_dates").over(instrument))
+        .join(numbers.dropna(), _DAY)
+        .select(
+            *_DAY,
+            F.lag("data_pregao").over(instrument).alias("previous_date"),
+            change("number").alias("dismes_change"),
+            change("ex_dates").alias("ex_date_count"),
+            F.try_divide("adjusted_close", F.lag("adjusted_close").over(instrument)).alias("ratio"),
         )
+        .where("dismes_change != 0 OR ex_date_count != 0")
+        .selectExpr("* EXCEPT (ratio)", status, "ratio AS adjusted_ratio")
     )
 
 
+def standing_notices(notices: DataFrame) -> DataFrame:
+    """The latest notice of each ISIN, ex-date and kind, unless it withdraws or makes no sense."""
+    key = ("codisi", "ex_date", "kind")
+    latest = greatest_row(notices.where(present(*key)).drop("announced_at"), key, ["action_id"])
+    return latest.selectExpr(
+        "codisi",
+        "ex_date",
+        "IF(kind = 'split' AND ratio > 0, double(ratio), NULL) AS ratio",
+        "IF(kind IN ('dividend', 'interest') AND cash_amount > 0, double(cash_amount), NULL) cash",
+    ).where("coalesce(ratio, cash) IS NOT NULL")
+
+
+def _usable(quotes: DataFrame) -> DataFrame:
+    return spot_quotes(quotes, "codisi").where(has_sound_close())
+
+
 def _unit_prices(quotes: DataFrame) -> DataFrame:
     """Each day's most traded quote, per share. A bad quotation factor is taken from a neighbour."""
-    key = ("codisi", "data_pregao")
-    sound = spot_quotes(quotes, "codisi").where(has_sound_close())
-    candidates = sound.selectExpr(
-        *key,
+    candidates = _usable(quotes).selectExpr(
+        *_DAY,
         "voltot",
         "preult",
         "IF(preabe BETWEEN premin AND premax, preabe, preult) AS open",
@@ -80,32 +127,68 @@ def _unit_prices(quotes: DataFrame) -> DataFrame:
         F.lit(1),
     )
     return (
-        greatest_row(candidates, key, ["voltot"])
+        greatest_row(candidates, _DAY, ["voltot"])
         .withColumn("units", units)
         .withColumn("unit_open", F.expr("double(open) / units"))
         .withColumn("unit_close", F.expr("double(preult) / units"))
     )
 
 
-def _with_events(prices: DataFrame) -> DataFrame:
-    instrument = by_date("codisi")
+def _adjust(events: DataFrame) -> DataFrame:
+    newest_first = Window.partitionBy("codisi").orderBy(F.desc("data_pregao"))
+    later = F.product("event_ratio").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+    factored = events.withColumn("adjustment_factor", F.coalesce(later, F.lit(1)))
+    return factored.withColumn("adjusted_close", F.expr("unit_close * adjustment_factor"))
+
+
+def _announced_events(prices: DataFrame, notices: DataFrame) -> DataFrame:
+    """Give each session the notices whose ex-date lies after the previous session, up to its own.
+
+    Cash lowers the price by its share of the last close. An amount that the close does not cover
+    must be a mistake, and changes nothing.
+    """
+    dated = standing_notices(notices).withColumn("data_pregao", F.col("ex_date"))
+    instrument = Window.partitionBy("codisi")
+    forwards = instrument.orderBy("data_pregao", F.asc_nulls_last("ex_date"))
+    backwards = instrument.orderBy(F.desc("data_pregao"), F.desc_nulls_first("ex_date"))
+    session = F.when(F.isnull("ex_date"), F.col("data_pregao"))
+    kind = """
+        CASE WHEN sum(ln(ratio)) > 0 THEN 'split' WHEN sum(ln(ratio)) < 0 THEN 'reverse_split'
+             WHEN count(cash) > 0 THEN 'dividend' END AS event_kind
+    """
+    effect = F.expr("coalesce(1 / ratio, IF(cash < last_close, 1 - cash / last_close, 1))")
+    return (
+        prices.unionByName(dated, allowMissingColumns=True)
+        .withColumn("last_close", F.last("unit_close", ignorenulls=True).over(forwards))
+        .withColumn("data_pregao", F.last(session, ignorenulls=True).over(backwards))
+        .where(present("last_close", "data_pregao"))
+        .groupBy(_DAY)
+        .agg(
+            *(F.max(name).alias(name) for name in ("codneg", "preult", "unit_close")),
+            F.expr(kind),
+            F.product(effect).alias("event_ratio"),
+            F.count_distinct("ex_date").alias("ex_dates"),
+        )
+    )
+
+
+def _estimated_events(prices: DataFrame) -> DataFrame:
+    instrument, whole = by_date("codisi"), Window.partitionBy("codisi")
     earlier = instrument.rowsBetween(Window.unboundedPreceding, -1)
     ordinary_move = F.expr("IF(distributed, NULL, abs(gap) / sqrt(days))")
-    sigma = SIGMA_PER_MAD * F.median(ordinary_move).over(Window.partitionBy("codisi"))
+    sessions = F.count(ordinary_move).over(whole)
+    observed = SIGMA_PER_MAD * F.zeroifnull(F.median(ordinary_move).over(whole))
+    daily_variance = (sessions * observed**2 + PRIOR_DAILY_SIGMA**2) / (sessions + 1)
     kind = f"""
-        CASE WHEN distributed IS NOT TRUE THEN NULL
-             WHEN abs(gap) < greatest({MIN_SPLIT_GAP}D, {MIN_SPLIT_SIGMAS} * sigma * sqrt(days))
-                 THEN 'dividend'
-             WHEN gap < 0 THEN 'split'
-             ELSE 'reverse_split' END
+        CASE WHEN distributed IS NOT TRUE OR abs(gap) < {MIN_EVENT_SIGMAS} * sigma THEN NULL
+             WHEN gap >= {MIN_SPLIT_GAP}D THEN 'reverse_split'
+             WHEN gap <= -{MIN_SPLIT_GAP}D THEN 'split'
+             WHEN gap < 0 THEN 'dividend' END
+    """
+    ratio = f"""
+        CASE WHEN event_kind IS NULL THEN 1 WHEN event_kind = 'dividend' THEN exp(gap)
+             ELSE power({_simplest_ratio()}, signum(gap)) END
     """
-    is_visible_dividend = f"event_kind = 'dividend' AND days <= {MAX_DIVIDEND_GAP_DAYS} AND gap < 0"
-    ratio = (
-        F.when(F.expr("event_kind = 'split'"), 1 / _nearest_split_ratio())
-        .when(F.expr("event_kind = 'reverse_split'"), _nearest_split_ratio())
-        .when(F.expr(is_visible_dividend), F.exp("gap"))
-        .otherwise(1.0)
-    )
     return (
         prices.select(
             "*",
@@ -113,12 +196,14 @@ def _with_events(prices: DataFrame) -> DataFrame:
             F.log(F.col("unit_open") / F.lag("unit_close").over(instrument)).alias("gap"),
             F.datediff("data_pregao", F.lag("data_pregao").over(instrument)).alias("days"),
         )
-        .withColumn("sigma", F.greatest(sigma, F.lit(MIN_DAILY_SIGMA)))
+        .withColumn("sigma", F.sqrt(daily_variance * F.col("days") + (0.01 / F.col("open")) ** 2))
         .withColumn("event_kind", F.expr(kind))
-        .withColumn("event_ratio", ratio)
+        .withColumn("event_ratio", F.expr(ratio))
     )
 
 
-def _nearest_split_ratio() -> Column:
-    by_distance = f"transform(array{SPLIT_RATIOS}, n -> struct(abs(abs(gap) - ln(n)), n AS ratio))"
-    return F.expr(f"array_min({by_distance}).ratio")
+def _simplest_ratio() -> str:
+    """SQL for the fraction with the least denominator that explains the gap, or else the gap."""
+    fractions = (f"round(exp(abs(gap)) * {below}) / {below}" for below in SPLIT_DENOMINATORS)
+    fits = (f"IF(abs(ln({f}) - abs(gap)) <= {RATIO_SIGMAS} * sigma, {f}, NULL)" for f in fractions)
+    return f"coalesce({', '.join(fits)}, exp(abs(gap)))"

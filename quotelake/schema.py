@@ -57,6 +57,10 @@ QUOTE_SCHEMA = ", ".join(f"{field.name} {field.sql_type}" for field in RECORD_LA
 RECORD_SCHEMA = f"source_file string, {QUOTE_SCHEMA}"
 UPDATE_SCHEMA = f"update_id bigint, received_at timestamp, {QUOTE_SCHEMA}"
 FILE_SCHEMA = "file_name string, modified_at timestamp, file_bytes binary"
+ACTION_SCHEMA = (
+    "action_id bigint, announced_at timestamp, codisi string, ex_date date, kind string, "
+    "ratio decimal(18,6), cash_amount decimal(18,6)"
+)
 SEARCH_SCHEMA = "search_id bigint, searched_at timestamp, term string"
 REQUEST_SCHEMA = (
     "request_id bigint, requested_at timestamp, tickers array<string>, entity string, "
