@@ -28,7 +28,7 @@ def edit_distance(first: str, second: str) -> int:
 
 
 def _anchored_distance(first: str, second: str) -> int:
-    """An upper bound: match a stretch that both texts have, and treat what is on each side alike."""
+    """An upper bound: match a stretch that both texts have, and go on with either side of it."""
     if first == second:
         return 0
     room, drift = len(first) - _ANCHOR_LENGTH, abs(len(first) - len(second)) + _ANCHOR_LENGTH

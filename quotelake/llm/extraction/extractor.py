@@ -18,7 +18,7 @@ from quotelake.llm.support.frames import text_of
 from quotelake.llm.support.tasks import Columns, with_computed
 
 BLOCK_SEPARATOR = "\n\n"
-_EXAMPLE_PAGES = 1500
+_EXAMPLE_PAGES = 2500
 
 
 @dataclass(frozen=True)

@@ -24,7 +24,8 @@ def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
 
 class _Nodes:
     def __init__(self, forest: Forest):
-        self.parents, self.ends, self.cues = map(np.array, (forest.parents, forest.ends, forest.cues))
+        self.parents, self.ends = np.array(forest.parents), np.array(forest.ends)
+        self.cues = np.array(forest.cues)
         self.numbers = np.arange(len(self.ends))
         self.page_roots = np.array(forest.roots)
         self.page_sizes = self.ends[self.page_roots] - self.page_roots
@@ -82,7 +83,8 @@ class _Nodes:
             _ratio(self.chars, self.chars[self.parents]),
         ]
         for other in (preceding, following):
-            described = self.run_length[other], self.link_share[other], self.cues[other] == self.cues
+            is_alike = self.cues[other] == self.cues
+            described = self.run_length[other], self.link_share[other], is_alike
             features += [np.where(other == self.numbers, -1, values) for values in described]
         return features
 

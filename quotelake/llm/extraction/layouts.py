@@ -37,7 +37,9 @@ class _Page:
             return self.main_text(self.paragraph_words)
         if self.chance(0.08):
             return self.maybe(0.4, self.title) + self.body()
-        top = self.some((0.4, self.notice), (0.7, self.header), (0.7, self.menu), (0.4, self.advert))
+        top = self.some(
+            (0.4, self.notice), (0.7, self.header), (0.7, self.menu), (0.4, self.advert)
+        )
         middle = self.maybe(0.93, self.article)
         middle += self.some((0.3, self.related), (0.5, self.comments), (0.2, self.form))
         if self.chance(0.5):

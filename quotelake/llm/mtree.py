@@ -20,7 +20,7 @@ _SLACK = 1e-9
 
 
 class Page(NamedTuple):
-    """A node. `targets` are the ids of a leaf's vectors, or the numbers of an inner page's children."""
+    """A node. `targets` are the ids of a leaf's vectors, or else the numbers of child pages."""
 
     is_leaf: bool
     targets: np.ndarray

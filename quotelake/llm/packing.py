@@ -69,9 +69,8 @@ def bucket_pieces(pieces: DataFrame, batch_tokens: int = 1 << 16, seed: int = 0)
     their bucket has several. The numbers do not depend on how the input is partitioned.
     """
     content = F.struct("*")
-    drawn = stage(
-        pieces.select(content.alias("piece"), "length", F.xxhash64(content, F.lit(seed)).alias("draw"))
-    )
+    draw = F.xxhash64(content, F.lit(seed))
+    drawn = stage(pieces.select(content.alias("piece"), "length", draw.alias("draw")))
     # There is one bucket per power of two.
     longer = "OVER (ORDER BY length DESC)"
     buckets = (

@@ -68,6 +68,30 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
+REPEATED_PASSAGES_SQL = r"""
+    WITH texts AS (
+        SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+        FROM documents),
+    places AS (
+        SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+    windows AS (
+        SELECT *, list(word) OVER (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS run
+        FROM places),
+    repeats AS (
+        SELECT *, len(run) = 13 AND min(doc_id) OVER (PARTITION BY run) < doc_id AS starts_repeat
+        FROM windows),
+    verdicts AS (
+        SELECT *, bool_or(starts_repeat) OVER (
+            PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS is_removed
+        FROM repeats)
+    SELECT doc_id, count(word) AS n_words, count(*) FILTER (is_removed) AS n_removed,
+           sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), ''))
+               AS kept_sha256
+    FROM documents LEFT JOIN verdicts USING (doc_id) GROUP BY doc_id
+"""
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of the corpus's own size takes from each document."""
     docs = read_table(spark, data_dir, "documents")
@@ -81,6 +105,18 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return VectorIndex.build(vectors, scale=1024).search(vectors.where("vec_id % 100 = 0"), k=10)
 
 
+NEAREST_VECTORS_SQL = """
+    WITH usable AS (
+        SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+        WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding))
+    SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT
+               AS rank, vec_id, score
+    FROM (SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT score
+          FROM usable q JOIN usable c ON q.vec_id != c.vec_id WHERE q.vec_id % 100 = 0)
+    QUALIFY rank <= 10
+"""
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages"))
