@@ -42,7 +42,13 @@ def _rebuild(lake: Lake, options: argparse.Namespace) -> None:
 
 
 def _append(lake: Lake, options: argparse.Namespace) -> DataFrame:
-    return publish.refresh_master(lake, load.append_new(lake, *_inboxes(lake, options)))
+    return load.append_new(lake, *_inboxes(lake, options))
+
+
+def _update(lake: Lake, options: argparse.Namespace) -> None:
+    has_files = options.archives or options.texts or not options.updates
+    updates = options.updates and Table(lake.spark, options.updates, UPDATE_SCHEMA).read()
+    load.update(lake, *(_inboxes(lake, options) if has_files else ()), updates=updates)
 
 
 def _dimensions(lake: Lake, _: argparse.Namespace) -> None:
@@ -101,7 +107,10 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=command)
         return sub
 
+    update = add("update", _update, "add new records, apply updates, and rebuild the master")
+    update.add_argument("--updates", help="a Parquet table of updates")
     for sub in (
+        update,
         add("rebuild", _rebuild, "replace all tables by what the delivered files hold"),
         add("append", _append, "add new delivered records to the quotes and the security master"),
     ):

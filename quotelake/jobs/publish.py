@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 
 from quotelake.codes import BULLETIN_CODES, MARKET_TYPES
 from quotelake.lake import Lake
-from quotelake.operators.master import build_master, master_changes
+from quotelake.operators.master import build_master, master_changes, merge_masters
 from quotelake.workspace import checkpoint
 
+UNLISTED_PREFIX = "CÓDIGO "
+
 
 def publish(lake: Lake, quotes: DataFrame) -> None:
     """Replace the lake's quotes, and the dimensions with them."""
@@ -25,6 +27,22 @@ def write_code_tables(lake: Lake) -> None:
     lake.market_types.replace(MARKET_TYPES.to_frame(lake.spark).coalesce(1))
 
 
+def register_unlisted_codes(lake: Lake) -> DataFrame:
+    """Give each code that the quotes use and its stored table lacks an entry, such as 'CÓDIGO 13'.
+
+    Returns the new entries as ``code_table, code, description``.
+    """
+    used = checkpoint(lake.quotes.read().select("codbdi", "tpmerc").distinct())
+    additions = []
+    for table in (lake.bulletin_codes, lake.market_types):
+        code = table.columns[0]
+        unlisted = used.select(code).dropna().subtract(table.read().select(code))
+        entries = checkpoint(unlisted.selectExpr(code, f"'{UNLISTED_PREFIX}' || {code}"))
+        table.append(entries.toDF(*table.columns))
+        additions.append(entries.selectExpr(f"'{code}'", "*"))
+    return DataFrame.union(*additions).toDF("code_table", "code", "description")
+
+
 def write_master(lake: Lake, quotes: DataFrame) -> DataFrame:
     """Replace the master by that of `quotes`, and return it as stored."""
     lake.master.replace(build_master(quotes))
@@ -35,5 +53,5 @@ def refresh_master(lake: Lake, new_quotes: DataFrame) -> DataFrame:
     """Merge more quotes into the stored master, and return the entries added or changed."""
     additions = checkpoint(build_master(new_quotes))
     changes = checkpoint(master_changes(lake.master.read(), additions))
-    lake.master.add(additions)
+    lake.master.merge(additions, merge_masters)
     return changes

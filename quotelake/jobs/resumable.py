@@ -5,40 +5,35 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.lake import QUOTE_FILE_ORDER, Lake
-from quotelake.operators.joins import lookup_side
+from quotelake.jobs.file_records import FileRecords
+from quotelake.lake import Lake
 from quotelake.operators.ranking import with_position
 from quotelake.operators.records import parse_records
-from quotelake.schema import RECORD_SCHEMA
 from quotelake.sources.inbox import Inbox
 from quotelake.sources.partitioning import BY_BATCH, Partitioning
+from quotelake.workspace import stage
 
 log = logging.getLogger(__name__)
 
 
 class ResumableLoad:
-    """Loads text files in numbered batches and keeps a ledger of the files that are in.
+    """Loads text files into the lake's quotes in batches, with a ledger of the files that are in.
 
-    A batch writes its records to a partition of its own and then its ledger entries, and counts
-    only once those are complete. After a stop, the next run gives its first batch the number of
-    the unfinished one and so overwrites whatever that left behind.
+    A batch writes its records and then its ledger entries, and counts only once those are complete.
+    After a stop, its files are loaded again and take the place of whatever they left behind.
     """
 
     def __init__(self, lake: Lake, files_per_batch: int = 100_000):
         self.files_per_batch = files_per_batch
-        self.quotes = lake.table("loaded_quotes", RECORD_SCHEMA, BY_BATCH, sort_by=QUOTE_FILE_ORDER)
+        self.quotes = FileRecords(lake)
         self.ledger = lake.table("loaded_files", "source_file string, load_run int", BY_BATCH)
         self.runs = lake.table("load_runs", "pending_files bigint", Partitioning("load_run"))
 
     def run(self, texts: Inbox) -> int:
-        """Load the files that the ledger lacks, in order of arrival. Returns their number.
-
-        A zero-byte file in a folder has no time of arrival, and waits until it has content.
-        """
+        """Load the files that the ledger lacks, in order of arrival. Returns their number."""
         batches = self._finished_batches()
         pending = (
             texts.text_files()
-            .where("modified_at IS NOT NULL")
             .withColumnRenamed("file_name", "source_file")
             .join(self.ledger.read_partitions(batches), "source_file", "left_anti")
         )
@@ -51,17 +46,19 @@ class ResumableLoad:
 
     def records(self) -> DataFrame:
         """The records of all files in the ledger, with their ``source_file``."""
-        return self.quotes.read_partitions(self._finished_batches()).drop("batch_id")
+        return self.quotes.read().join(self._loaded_files(), "source_file", "left_semi")
 
     def report(self) -> DataFrame:
         """Each loaded file with the run that loaded it, its records and their traded value."""
         totals = (
-            self.records()
+            self.quotes.read()
             .groupBy("source_file")
             .agg(F.count("*").alias("record_count"), F.sum("voltot").alias("total_voltot"))
         )
-        ledger = self.ledger.read_partitions(self._finished_batches()).drop("batch_id")
-        return ledger.join(totals, "source_file", "left").fillna(0, ["record_count"])
+        return self._loaded_files().join(totals, "source_file", "left").fillna(0, ["record_count"])
+
+    def _loaded_files(self) -> DataFrame:
+        return self.ledger.read_partitions(self._finished_batches()).drop("batch_id")
 
     def _finished_batches(self) -> list[int]:
         return [batch for batch in self.ledger.partitions() if self.ledger.is_complete(batch)]
@@ -76,13 +73,17 @@ class ResumableLoad:
         ]
 
     def _load_batch(self, texts: Inbox, files: DataFrame, batch_id: int, load_run: int) -> None:
-        files = lookup_side(files)
+        files = stage(files)
         arrival = F.unix_micros("modified_at")
         span = files.agg(F.min(arrival), F.max(arrival)).first()
         first, last = (F.timestamp_micros(F.lit(micros)) for micros in span)
-        lines, unreadable = texts.arrived(F.col("modified_at").between(first, last)).scan_texts()
-        self.quotes.put(batch_id, parse_records(lines.join(files, "source_file", "left_semi")))
+        # The times let a table of files skip most of its content.
+        batch = texts.arrived(F.col("modified_at").between(first, last)).narrowed(
+            lambda rows: rows.join(files, F.expr("file_name = source_file"), "left_semi")
+        )
+        lines, unreadable = batch.scan_texts()
+        self.quotes.put(files, parse_records(lines))
         # An unreadable file stays out of the ledger, so the next run tries it again.
-        loaded = files.where(~F.col("source_file").isin(unreadable))
+        loaded = files.join(unreadable, F.expr("file_name = source_file"), "left_anti")
         self.ledger.put(batch_id, loaded.withColumn("load_run", F.lit(load_run)))
         log.info("run %d finished batch %d", load_run, batch_id)

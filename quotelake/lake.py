@@ -3,11 +3,10 @@
 from pyspark.sql import SparkSession
 
 from quotelake.codes import BULLETIN_CODES, MARKET_TYPES
-from quotelake.operators.master import MASTER_ORDER, merge_masters
+from quotelake.operators.master import MASTER_ORDER
 from quotelake.schema import MASTER_SCHEMA, QUOTE_SCHEMA, UPDATE_SCHEMA
 from quotelake.sources.delivery import SKIPPED_SCHEMA
-from quotelake.sources.live_table import LiveTable
-from quotelake.sources.partitioning import BY_MONTH, QUOTE_PARTITIONINGS, Partitioning
+from quotelake.sources.partitioning import BY_MONTH, QUOTE_PARTITIONINGS, Buckets, Partitioning
 from quotelake.sources.paths import SparkPath
 from quotelake.sources.table import Table
 from quotelake.workspace import new_folder
@@ -20,37 +19,57 @@ class Lake:
     """Names the tables of a data set. Creating one writes nothing.
 
     Queries need four tables: `quotes`, `master`, `bulletin_codes` and `market_types`. Jobs add
-    their reports and quarantine tables beside them. One job may write to a lake at a time.
+    their reports and quarantine tables beside them. One job may write to a lake at a time. Without
+    a `root`, the lake is a new folder in the cluster's shared folder.
 
-    A correction rewrites the partition of its quote. Where a month is too much for that, pass
-    `BY_DAY`. It applies to new quote tables; stored ones keep the partitioning that they have.
+    A change rewrites the partitions that it touches. Where a month of quotes is too much for that,
+    pass `BY_DAY`; for very many instruments, pass more `buckets`. Both apply to new tables, and
+    stored ones keep the partitioning that they have.
     """
 
-    def __init__(self, spark: SparkSession, root: str, partitioning: Partitioning = BY_MONTH):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        partitioning: Partitioning = BY_MONTH,
+        buckets: int = 8,
+    ):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = (root or new_folder(spark, "lake")).rstrip("/")
         self.partitioning = partitioning
+        self.buckets = buckets
         self.quotes = self.quote_table("quotes", QUOTE_SCHEMA)
-        # The same files, read with the update that each row came from: null for loaded rows.
-        self.versioned_quotes = self.quote_table("quotes", UPDATE_SCHEMA)
-        master = self.table("security_master", MASTER_SCHEMA, sort_by=MASTER_ORDER)
-        self.master = LiveTable(master, merge_masters)
+        # The same files, read with the update or file that each row came from, if that is known.
+        self.traced_quotes = self.quote_table("quotes", f"{UPDATE_SCHEMA}, source_file string")
+        self.master = self.keyed_table("security_master", MASTER_SCHEMA, "codisi", MASTER_ORDER)
         self.bulletin_codes = self.table("bulletin_codes", BULLETIN_CODES.schema)
         self.market_types = self.table("market_types", MARKET_TYPES.schema)
         self.skipped_files = self.table("reports/skipped_files", SKIPPED_SCHEMA)
 
-    @classmethod
-    def fresh(cls, spark: SparkSession) -> "Lake":
-        """An empty lake in the cluster's shared folder."""
-        return cls(spark, new_folder(spark, "lake"))
+    def is_published(self) -> bool:
+        """True once the last of the four tables has been written."""
+        return self.market_types.exists()
 
     def table(
-        self, name: str, schema: str, *partition_by: Partitioning, sort_by: tuple[str, ...] = ()
+        self,
+        name: str,
+        schema: str,
+        partitioning: Partitioning | None = None,
+        sort_by: tuple[str, ...] = (),
     ) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", schema, partition_by, sort_by)
+        return Table(self.spark, f"{self.root}/{name}", schema, partitioning, sort_by)
 
     def quote_table(self, name: str, schema: str) -> Table:
         """A table laid out like the quotes: by date, and by ticker and date within a file."""
-        folder = SparkPath(self.spark, f"{self.root}/{name}")
-        stored = (p for p in QUOTE_PARTITIONINGS if folder.has_child_starting(f"{p.column}="))
-        return self.table(name, schema, next(stored, self.partitioning), sort_by=QUOTE_FILE_ORDER)
+        column = self._stored_partition_column(name)
+        stored = (p for p in QUOTE_PARTITIONINGS if p.column == column)
+        return self.table(name, schema, next(stored, self.partitioning), QUOTE_FILE_ORDER)
+
+    def keyed_table(self, name: str, schema: str, key: str, sort_by: tuple[str, ...]) -> Table:
+        """A table with a few rows per instrument, in hash buckets of the column `key`."""
+        stored = Buckets.named(self._stored_partition_column(name), key)
+        return self.table(name, schema, stored or Buckets.of(key, self.buckets), sort_by)
+
+    def _stored_partition_column(self, name: str) -> str:
+        partition = SparkPath(self.spark, f"{self.root}/{name}").first_match("*=*")
+        return (partition or "").partition("=")[0]

@@ -5,10 +5,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotelake.codes import BULLETIN_CODES, MARKET_TYPES
 from quotelake.functions.ordering import ascending
 from quotelake.lake import Lake
 from quotelake.operators.master import MASTER_ORDER, SHARE_MARKER, build_master, current_tickers
-from quotelake.operators.quote_query import ANSWER_ORDER, QuoteQuery, select_quotes
+from quotelake.operators.quote_query import ANSWER_ORDER, QuoteQuery, as_list, select_quotes
 from quotelake.operators.ranking import sort_with_rank
 from quotelake.operators.search import first_matches, search
 from quotelake.schema import MASTER_COLUMNS
@@ -22,20 +23,26 @@ class Market:
     """A quote history with its security master. Every answer is a DataFrame.
 
     Use `Market.open` for a stored data set. Given only quotes, the master is derived from them
-    whenever a query needs it.
+    whenever a query needs it, and descriptions are those of the exchange's own code lists.
     """
 
-    def __init__(self, quotes: DataFrame, master: DataFrame | None = None):
+    def __init__(
+        self,
+        quotes: DataFrame,
+        master: DataFrame | None = None,
+        bulletin_codes: DataFrame | None = None,
+        market_types: DataFrame | None = None,
+    ):
         self.quotes = quotes
         self._stored_master = master
+        self._stored_codes = {"bdi": bulletin_codes, "market": market_types}
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "Market":
         """Open a data set. Raises `MissingTableError` if one of its four tables is missing."""
         lake = Lake(spark, root)
         tables = (lake.quotes, lake.master, lake.bulletin_codes, lake.market_types)
-        quotes, master, *_ = (table.read() for table in tables)
-        return cls(quotes, master)
+        return cls(*(table.read() for table in tables))
 
     @cached_property
     def master(self) -> DataFrame:
@@ -46,6 +53,9 @@ class Market:
 
         Rows come by ticker and session, nulls last; ``ordered=False`` saves that sort.
         """
+        for name, codes in (("bdi", BULLETIN_CODES), ("market", MARKET_TYPES)):
+            if (stored := self._stored_codes[name]) is not None and arguments.get(name) is not None:
+                arguments[name] = codes.resolve_in(stored, as_list(arguments[name]))
         query = QuoteQuery(**arguments)
         answer = select_quotes(self.quotes, self.master if query.entity else None, query)
         if not ordered:

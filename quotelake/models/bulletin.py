@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.predicates import has_key
 from quotelake.functions.tickers import ROOT_LENGTH
-from quotelake.operators.joins import lookup_side
+from quotelake.operators.joins import detached
 from quotelake.workspace import checkpoint
 
 _FEATURE_SETS = (
@@ -34,7 +34,7 @@ def predict_bulletin_codes(quotes: DataFrame, test_from: date) -> DataFrame:
     for level, features in enumerate(_FEATURE_SETS):
         guesses.append(f"guess_{level}")
         table = _most_frequent(counts, features).toDF(*features, guesses[-1])
-        rows = rows.join(lookup_side(table), list(features), "left")
+        rows = rows.join(detached(table), list(features), "left")
     prediction = F.coalesce(*guesses, _most_frequent(counts, ()).scalar())
     return rows.select(*columns, prediction.alias("predicted_codbdi"))
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.models.return_series import ReturnSeries
-from quotelake.operators.joins import lookup_side
+from quotelake.operators.joins import detached
 from quotelake.workspace import checkpoint
 
 # Sent along with the tasks, so executors need no copy of the package.
@@ -85,7 +85,7 @@ def _candidates(entries: DataFrame, banding: Banding, tile_size: int) -> DataFra
     )
     # A crowded bucket becomes a grid. Each ticker fills one row of it and one column.
     tiled = (
-        entries.join(lookup_side(crowded), "bucket", "left")
+        entries.join(detached(crowded), "bucket", "left")
         .fillna(1, ["tiles"])
         .withColumn("own", F.expr("pmod(hash(codneg), tiles)"))
         .withColumn("other", F.expr("explode(sequence(0, tiles - 1))"))

@@ -1,9 +1,9 @@
 """The size of the answer to each of many quote queries, without producing the answers.
 
-Comparing every request with every quote is out of the question, so both sides shrink first.
-Requests with equal arguments become one *call*. Quotes that no argument but the dates can tell
-apart become one *series* per year. Each call then finds its series in an equi-join on its most
-selective argument, and only where its dates cut through a series are single days looked at.
+Requests that differ only in their dates share one *filter*. Each filter finds its quotes in an
+equi-join on its most selective argument, and the tasks that find them reduce them at once: to
+totals per day, and to one bit per ticker and day. Every date range is then answered from a summary
+whose size depends on the calendar alone.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,25 +11,30 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.predicates import ASSET_CLASSES, matches_specification, within
 from quotelake.functions.tickers import ROOT_LENGTH
-from quotelake.operators.joins import lookup_side
+from quotelake.operators.joins import detached
 from quotelake.operators.quote_query import SELECTORS
 from quotelake.operators.requests import (
+    date_slot,
+    range_slots,
     resolve_entities,
     selects_by_entity_tickers,
     with_entity_tickers,
 )
 from quotelake.schema import VALUE_TOTAL
-from quotelake.workspace import checkpoint
+from quotelake.workspace import checkpoint, stage
 
-_ARGUMENTS = (*SELECTORS, "specification", "start_date", "end_date", "expiry_min", "expiry_max")
-_CHECKED_AFTER_JOIN = [name for name in _ARGUMENTS if name not in ("tickers", "entity")]
-_SERIES_COLUMNS = ("codneg", "codisi", "codbdi", "tpmerc", "especi", "datven")
+_FILTER_ARGUMENTS = (*SELECTORS, "specification", "expiry_min", "expiry_max")
+_CALL = ["filter_id", "first_day", "last_day"]
 
-# The struct identifies a series, nulls included. Its hash goes first only because it sorts fast.
-_SERIES_ID = ["series_hash", "series"]
+# Days are counted from 1970. A quote without a date has a day before all others, which only a range
+# without bounds reaches.
+_NO_DAY, _LAST_DAY = -(2**32), 2**32
+_DAYS_PER_WORD = 64
+# The summary of a filter that many ranges share is spread over this many join keys.
+_SUMMARY_SALTS = 8
 
-# The keys under which a call looks for series.
-_CALL_KEYS = f"""
+# The keys under which a filter looks for quotes.
+_FILTER_KEYS = f"""
     CASE WHEN tickers IS NOT NULL THEN transform(tickers, value -> 'ticker ' || value)
          WHEN isins IS NOT NULL THEN transform(isins, value -> 'isin ' || value)
          WHEN ticker_root IS NOT NULL THEN array('root ' || left(ticker_root, {ROOT_LENGTH}))
@@ -40,7 +45,7 @@ _CALL_KEYS = f"""
 """
 _NAMES_INSTRUMENTS = f"coalesce(tickers, isins) IS NOT NULL OR length(ticker_root) >= {ROOT_LENGTH}"
 
-# The keys under which a series is found by calls that name instruments, and by market-wide calls.
+# The keys under which a quote is found by filters that name instruments, and by market-wide ones.
 _INSTRUMENT_KEYS = (
     "'ticker ' || codneg",
     "'isin ' || codisi",
@@ -62,93 +67,114 @@ def answer_sizes(requests: DataFrame, quotes: DataFrame, master: DataFrame) -> D
 
     `requests` are rows that `quotelake.operators.requests.validated` found 'ok'.
     """
-    requests = requests.withColumn("signature", F.to_json(F.struct(*_ARGUMENTS)))
-    distinct = requests.select("signature", *_ARGUMENTS).distinct()
-    calls = checkpoint(distinct.withColumn("call_id", F.monotonically_increasing_id()))
-    selected = checkpoint(_selected_series(quotes, checkpoint(_probes(calls, master))))
-
-    cut = selected.where("NOT is_covered").select("call_id", *_SERIES_ID, "start_date", "end_date")
-    days = (
-        _with_series(quotes)
-        .groupBy(*_SERIES_ID, "data_pregao")
-        .agg(*_totals())
-        .join(lookup_side(cut), _SERIES_ID)
-        .where(_in_dates("data_pregao"))
+    requests = requests.selectExpr(
+        "*",
+        f"unhex(left(sha2(to_json(struct({', '.join(_FILTER_ARGUMENTS)})), 256), 32)) AS filter_id",
+        f"coalesce(unix_date(start_date), {_NO_DAY} + int(end_date IS NOT NULL)) AS first_day",
+        f"coalesce(unix_date(end_date), {_LAST_DAY}) AS last_day",
     )
-    parts = ("call_id", "series.codneg", "n", "value")
+    summaries = _summaries(_matches(quotes, _probes(checkpoint(_filters(requests)), master)))
+    salts = F.explode(F.sequence(F.lit(0), F.lit(_SUMMARY_SALTS - 1)))
+    # A ticker counts on its first day within the range: the one whose previous day lies before it.
+    is_first = "previous_day IS NULL OR previous_day < first_day"
     sizes = (
-        selected.where("is_covered")
-        .select(*parts)
-        .union(days.select(*parts))
-        .groupBy("call_id")
+        summaries.withColumn("salt", F.expr(f"pmod(hash(day), {_SUMMARY_SALTS})"))
+        .join(requests.select(_CALL).distinct().withColumn("salt", salts), ["filter_id", "salt"])
+        .where("day IS NULL OR day BETWEEN first_day AND last_day")
+        .groupBy(_CALL)
         .agg(
             F.sum("n").alias("quote_count"),
-            F.count_distinct("codneg").alias("ticker_count"),
+            F.expr(f"sum(IF({is_first}, tickers, 0)) AS ticker_count"),
             F.sum("value").cast(VALUE_TOTAL).alias("total_voltot"),
         )
-        .join(calls.select("call_id", "signature"), "call_id")
     )
     return (
-        requests.join(lookup_side(sizes), "signature", "left")
+        requests.join(detached(sizes), _CALL, "left")
         .select("request_id", "quote_count", "ticker_count", "total_voltot")
         .fillna(0, ["quote_count", "ticker_count"])
     )
 
 
-def _with_series(quotes: DataFrame) -> DataFrame:
-    series = F.struct(*_SERIES_COLUMNS, F.year("data_pregao").alias("year"))
-    return quotes.withColumns({"series_hash": F.xxhash64(series), "series": series})
+def _filters(requests: DataFrame) -> DataFrame:
+    """Each filter with dates that enclose all its ranges, and whether it has several."""
+    return requests.groupBy("filter_id", *_FILTER_ARGUMENTS).agg(
+        F.expr("IF(every(start_date IS NOT NULL), min(start_date), NULL) AS start_date"),
+        F.expr("IF(every(end_date IS NOT NULL), max(end_date), NULL) AS end_date"),
+        F.expr("min(first_day) < max(first_day) OR min(last_day) < max(last_day) AS needs_days"),
+    )
 
 
-def _totals() -> list[Column]:
-    return [F.count("*").alias("n"), F.sum("voltot").alias("value")]
+def _probes(filters: DataFrame, master: DataFrame) -> DataFrame:
+    """One row per filter, join ``key`` and date ``slot``, with the entity resolved."""
+    tickers, roots = resolve_entities(filters, master)
+    by_tickers = with_entity_tickers(filters, tickers).withColumn("tickers", F.array("codneg"))
+    selects_by_root = F.expr("entity IS NOT NULL AND asset_class <=> 'options'")
+    by_root = (
+        filters.where(selects_by_root)
+        .join(roots, "entity")
+        .withColumn("ticker_root", F.coalesce("ticker_root", "entity_root"))
+        .where("ticker_root IS NOT NULL")
+    )
+    return (
+        filters.where(~selects_by_entity_tickers() & ~selects_by_root)
+        .unionByName(by_tickers.select(filters.columns))
+        .unionByName(by_root.select(filters.columns))
+        .withColumn("names_instruments", F.expr(f"({_NAMES_INSTRUMENTS}) IS TRUE"))
+        .withColumn("key", F.expr(f"explode(array_distinct({_FILTER_KEYS}))"))
+        .drop("tickers", "entity")
+        .withColumn("slot", F.explode(range_slots()))
+    )
 
 
-def _selected_series(quotes: DataFrame, probes: DataFrame) -> DataFrame:
-    """Each call with its series, their totals, and whether its dates cover the whole series."""
-    span = (F.min("data_pregao").alias("first_date"), F.max("data_pregao").alias("last_date"))
-    series = _with_series(quotes).groupBy(_SERIES_ID).agg(*span, *_totals()).select("*", "series.*")
+def _matches(quotes: DataFrame, probes: DataFrame) -> DataFrame:
+    """Each quote with the filters that it meets. The date slot spreads a busy key over tasks."""
 
-    def found_by(keys: tuple[str, ...], calls: DataFrame) -> DataFrame:
-        keyed = series.selectExpr("*", f"explode(array({', '.join(keys)})) AS key")
-        return keyed.join(lookup_side(calls), "key")
+    def keyed(keys: tuple[str, ...]) -> DataFrame:
+        key = F.expr(f"explode(array({', '.join(keys)}))")
+        return quotes.withColumn("slot", date_slot()).withColumn("key", key)
 
-    # Market-wide keys are hot, but their calls are few. Joined apart, they seldom need a shuffle.
+    # Market-wide filters are few, so on their own they seldom make the quotes shuffle. If the
+    # others do, only quotes that some filter names take part.
+    probes = stage(probes)
+    wide, narrow = stage(probes.where("NOT names_instruments")), probes.where("names_instruments")
+    named = stage(narrow.select(F.xxhash64("key").alias("named")).distinct())
+    wanted = keyed(_INSTRUMENT_KEYS).join(named, F.expr("xxhash64(key) = named"), "left_semi")
     return (
-        found_by(_INSTRUMENT_KEYS, probes.where("names_instruments"))
-        .union(found_by(_MARKET_WIDE_KEYS, probes.where("names_instruments IS NOT TRUE")))
+        wanted.join(narrow, ["key", "slot"])
+        .union(keyed(_MARKET_WIDE_KEYS).join(wide, ["key", "slot"]))
         .where(_meets_other_arguments())
-        .withColumn("is_covered", _in_dates("first_date") & _in_dates("last_date"))
-        .select("call_id", *_SERIES_ID, "start_date", "end_date", "n", "value", "is_covered")
     )
 
 
-def _probes(calls: DataFrame, master: DataFrame) -> DataFrame:
-    """One row per call and join ``key``, with the entity resolved."""
-    tickers, roots = resolve_entities(calls, master)
-    by_entity_tickers = with_entity_tickers(calls, tickers).withColumn("tickers", F.array("codneg"))
-    selects_by_root = F.expr("entity IS NOT NULL AND asset_class <=> 'options'")
-    by_entity_root = (
-        calls.where(selects_by_root)
-        .join(roots, "entity")
-        .withColumn("ticker_root", F.coalesce("ticker_root", "entity_root"))
-        .where("ticker_root IS NOT NULL")
-    )
+def _summaries(matches: DataFrame) -> DataFrame:
+    """Per filter and ``day``: its quotes, their value, and its tickers by their ``previous_day``.
+
+    A filter with a single range needs no days, and has null for them.
+    """
+    word, bit = f"day - pmod(day, {_DAYS_PER_WORD})", f"int(pmod(day, {_DAYS_PER_WORD}))"
+    # Each match adds a bit to a word of its ticker, and its amounts to a day without a ticker.
+    facts = f"""
+        stack(2, codneg, {word}, shiftleft(1L, coalesce({bit}, 0)), 0, NULL,
+                 NULL, day, 1L, 1, voltot) AS (codneg, day, bits, n, value)
+    """
+    day = F.when(F.col("needs_days"), F.coalesce(F.unix_date("data_pregao"), F.lit(_NO_DAY)))
     return (
-        calls.where(~selects_by_entity_tickers() & ~selects_by_root)
-        .unionByName(by_entity_tickers.select(calls.columns))
-        .unionByName(by_entity_root.select(calls.columns))
-        .selectExpr(
-            "call_id",
-            *_CHECKED_AFTER_JOIN,
-            f"{_NAMES_INSTRUMENTS} AS names_instruments",
-            f"explode(array_distinct({_CALL_KEYS})) AS key",
-        )
+        matches.withColumn("day", day)
+        .selectExpr("filter_id", facts)
+        .groupBy("filter_id", "codneg", "day")
+        .agg(F.bit_or("bits").alias("bits"), *_totals())
+        .repartition("filter_id", "codneg")
+        .withColumn("bit", F.expr(f"explode(sequence(0, IF(bits = 1, 0, {_DAYS_PER_WORD - 1})))"))
+        .where("IF(codneg IS NULL, bit = 0, getbit(bits, bit) = 1)")
+        .withColumn("day", F.expr("day + bit"))
+        .selectExpr("*", "lag(day) OVER (PARTITION BY filter_id, codneg ORDER BY day) previous_day")
+        .groupBy("filter_id", "day", "previous_day")
+        .agg(F.count("codneg").alias("tickers"), *_totals())
     )
 
 
-def _in_dates(date: str) -> Column:
-    return within(date, "start_date", "end_date")
+def _totals() -> list[Column]:
+    return [F.sum("n").alias("n"), F.sum("value").alias("value")]
 
 
 def _meets_other_arguments() -> Column:
@@ -159,11 +185,10 @@ def _meets_other_arguments() -> Column:
         "bdi": "array_contains(bdi, codbdi)",
         "market": "array_contains(market, tpmerc)",
         "asset_class": f"CASE asset_class {classes} END",
-        "start_date": "last_date >= start_date",
-        "end_date": "first_date <= end_date",
     }
     return (
-        F.expr(" AND ".join(f"({name} IS NULL OR {sql})" for name, sql in tests.items()))
+        within("data_pregao", "start_date", "end_date")
         & within("datven", "expiry_min", "expiry_max")
+        & F.expr(" AND ".join(f"({name} IS NULL OR {sql})" for name, sql in tests.items()))
         & (F.isnull("specification") | F.exists("specification", matches_specification))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotelake.codes import SPOT
 from quotelake.functions.predicates import present
 from quotelake.operators.graph import connected_components, follow_to_end
-from quotelake.operators.joins import lookup_side
+from quotelake.operators.joins import detached
 from quotelake.workspace import stage
 
 
@@ -93,7 +93,7 @@ def lineages(quotes: DataFrame) -> DataFrame:
     pairs = _spot_pairs(quotes)
     # Linking each ISIN to one anchor per ticker connects as much as linking them all pairwise.
     anchors = pairs.groupBy("codneg").agg(F.min("codisi").alias("anchor"))
-    links = pairs.join(lookup_side(anchors), "codneg")
+    links = pairs.join(detached(anchors), "codneg")
     components = connected_components(links.selectExpr("codisi AS a", "anchor AS b"))
     members = stage(
         links.groupBy("codisi")
@@ -104,7 +104,7 @@ def lineages(quotes: DataFrame) -> DataFrame:
     sizes = members.groupBy("lineage_id").agg(
         F.count("*").alias("isin_count"), F.sum("anchored_tickers").alias("ticker_count")
     )
-    return members.join(lookup_side(sizes), "lineage_id").select(
+    return members.join(detached(sizes), "lineage_id").select(
         "codisi", "lineage_id", "isin_count", "ticker_count"
     )
 
@@ -118,7 +118,7 @@ def ticker_successors(quotes: DataFrame) -> DataFrame:
         return pairs.groupBy(per).agg(F.expr(latest))
 
     last_tickers = last("codneg", per="codisi").toDF("codisi", "target")
-    tickers = stage(last("codisi", per="codneg").join(lookup_side(last_tickers), "codisi"))
+    tickers = stage(last("codisi", per="codneg").join(detached(last_tickers), "codisi"))
     moves = follow_to_end(tickers.where("target != codneg").withColumnRenamed("codneg", "node"))
     ends = tickers.selectExpr("codneg AS current_ticker", "codisi AS current_isin")
     return (

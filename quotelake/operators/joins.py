@@ -1,32 +1,18 @@
-"""Joins whose strategy follows from measured sizes, and the as-of lookup."""
+"""Joins with null keys, with hot keys, and as of a date."""
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from quotelake.workspace import checkpoint
 
-# Spark compares its broadcast threshold with the size of compressed files. Rows in memory may be
-# this many times larger, which by default allows 40 MB.
-_MEMORY_PER_FILE_BYTE = 4
+def detached(aggregate: DataFrame) -> DataFrame:
+    """An aggregate as the lookup side of a join whose other side may have hot keys.
 
-
-def lookup_side(rows: DataFrame) -> DataFrame:
-    """Compute and measure the smaller side of a join, and mark it with the strategy that fits.
-
-    It is broadcast only within the limit that ``spark.sql.autoBroadcastJoinThreshold`` sets;
-    Catalyst's own estimate is of little use after an aggregation or an explode. A larger side gets
-    a sort-merge join, in which adaptive execution is free to split hot keys because the side comes
-    fresh from a checkpoint.
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle of their
+    own, and an aggregate on the join key would otherwise reuse the one that it has.
     """
-    stored = checkpoint(rows)
-    row_bytes = " + ".join(_bytes_of(field.name, field.dataType) for field in stored.schema)
-    size = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    limit = _MEMORY_PER_FILE_BYTE * _broadcast_threshold(rows.sparkSession)
-    return stored.hint("broadcast" if size <= limit else "merge")
+    return aggregate.hint("rebalance")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -56,21 +42,4 @@ def join_as_of(rows: DataFrame, series: DataFrame, key: str, date: str) -> DataF
         .where("_asked")
         .select(key, date, "_values.*")
     )
-    return rows.join(lookup_side(answers), [key, date], "left")
-
-
-def _bytes_of(value: str, data_type: DataType) -> str:
-    """SQL for about how many bytes a value takes in memory."""
-    if isinstance(data_type, StringType | BinaryType):
-        return f"16L + coalesce(octet_length({value}), 0)"
-    if isinstance(data_type, ArrayType):
-        return f"24L + coalesce(octet_length(CAST({value} AS string)) + 16L * size({value}), 0)"
-    if isinstance(data_type, StructType):
-        return " + ".join(_bytes_of(f"{value}.{field.name}", field.dataType) for field in data_type)
-    return "8L"
-
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    return rows.join(detached(answers), [key, date], "left")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.ordering import ascending, nulls_last_key
 from quotelake.functions.tickers import has_equity_shape, has_valid_shape, ticker_root
-from quotelake.operators.joins import lookup_side
+from quotelake.operators.joins import detached
 from quotelake.operators.ranking import with_position
 from quotelake.schema import MASTER_COLUMNS
 from quotelake.workspace import checkpoint
@@ -46,7 +46,7 @@ def in_listing_order(master: DataFrame) -> DataFrame:
 
 def master_changes(old: DataFrame, additions: DataFrame) -> DataFrame:
     """The rows that merging the master `additions` into `old` adds or changes."""
-    affected = old.join(additions, "codisi", "left_semi")
+    affected = old.select(additions.columns).join(additions, "codisi", "left_semi")
     before = affected.select("codisi", F.struct(*MASTER_COLUMNS).alias("before"))
     return (
         merge_masters(affected.unionByName(additions))
@@ -89,6 +89,11 @@ def ticker_entries(master: DataFrame) -> DataFrame:
     return master.select("codisi", F.explode("ticker_list").alias("codneg"))
 
 
+def quoted_tickers(quotes: DataFrame) -> DataFrame:
+    """The `ticker_entries` of the quotes' master, without gathering any history."""
+    return quotes.select("codisi", "codneg").dropna().distinct()
+
+
 def company_tickers(master: DataFrame) -> DataFrame:
     """The `ticker_entries` of valid shape, which are those that a lookup by company uses."""
     return ticker_entries(master).where(has_valid_shape(F.col("codneg")))
@@ -100,7 +105,7 @@ def ticker_directory(quotes: DataFrame) -> DataFrame:
     latest = identities.groupBy("codisi").agg(_latest()["ultimo_ticker"].alias("ultimo_ticker"))
     entries = identities.selectExpr("codisi", "ultimo_ticker AS codneg").dropna().distinct()
     ticker = F.col("codneg")
-    return entries.join(lookup_side(latest), "codisi").select(
+    return entries.join(detached(latest), "codisi").select(
         "codisi",
         "codneg",
         ticker_root(ticker).alias("ticker_root"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotelake.codes import CALL, PUT
 from quotelake.functions.black_scholes import implied_volatility
 from quotelake.functions.predicates import present
-from quotelake.operators.joins import join_as_of, lookup_side
+from quotelake.operators.joins import join_as_of
 from quotelake.operators.sessions import daily_closes, price_ratio
 from quotelake.operators.versions import distinct_quotes
 from quotelake.schema import PRICE
@@ -58,7 +58,7 @@ def implied_volatilities(quotes: DataFrame, rate: float = INTEREST_RATE) -> Data
     volatility = implied_volatility(price, spot, strike, years_to_expiry(), is_call, rate)
     return (
         option_quotes(quotes)
-        .join(lookup_side(spots), ["codisi", "data_pregao"], "left")
+        .join(spots, ["codisi", "data_pregao"], "left")
         .select(*OPTION_COLUMNS, "spot_price", volatility.alias("implied_vol"))
     )
 

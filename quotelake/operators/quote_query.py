@@ -13,11 +13,11 @@ from quotelake.codes import BULLETIN_CODES, MARKET_TYPES
 from quotelake.errors import InvalidQueryError
 from quotelake.functions.predicates import ASSET_CLASSES, in_class, matches_specification
 from quotelake.functions.tickers import has_equity_shape, ticker_root
-from quotelake.operators.joins import lookup_side
 from quotelake.operators.master import company_tickers
 from quotelake.operators.search import matches_term
 from quotelake.schema import QUOTE_COLUMNS
 from quotelake.sources.partitioning import QUOTE_PARTITIONINGS
+from quotelake.workspace import stage
 
 # The columns of every answer, and those added unless the caller names others.
 KEY_COLUMNS = ("data_pregao", "codneg", "codisi")
@@ -123,6 +123,11 @@ def select_quotes(quotes: DataFrame, master: DataFrame, query: QuoteQuery) -> Da
     return quotes.select(query.answer_columns)
 
 
+def as_list(values: Any) -> list:
+    """The elements of a list argument, which may also be a single value."""
+    return [values] if isinstance(values, str) or not isinstance(values, Iterable) else list(values)
+
+
 def _check_pattern(spark: SparkSession, pattern: str) -> None:
     """Compile the pattern as Spark will, so that a bad one fails here and not in every task."""
     try:
@@ -150,11 +155,11 @@ def _with_entity_tickers(quotes: DataFrame, master: DataFrame, query: QuoteQuery
     tickers = company_tickers(master.where(matches_term(query.entity))).select("codneg")
     if query.asset_class == "equity":
         tickers = tickers.where(has_equity_shape(F.col("codneg")))
-    tickers = lookup_side(tickers.distinct())
+    tickers = tickers.distinct()
     few = [row.codneg for row in tickers.take(MAX_PUSHED_TICKERS + 1)]
     if len(few) <= MAX_PUSHED_TICKERS:
         return quotes.where(F.col("codneg").isin(few))
-    return quotes.join(tickers, "codneg", "left_semi")
+    return quotes.join(stage(tickers), "codneg", "left_semi")
 
 
 def _between(column: str, low: Any, high: Any) -> Iterator[Column]:
@@ -167,8 +172,7 @@ def _between(column: str, low: Any, high: Any) -> Iterator[Column]:
 def _each(values: Any, convert: Callable[[Any], Any]) -> list | None:
     if values is None:
         return None
-    is_single = isinstance(values, str) or not isinstance(values, Iterable)
-    return [convert(value) for value in ([values] if is_single else values)]
+    return [convert(value) for value in as_list(values)]
 
 
 def _as_date(value: date | str | None) -> date | None:

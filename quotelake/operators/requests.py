@@ -11,17 +11,17 @@ from quotelake.codes import BULLETIN_CODES, MARKET_TYPES
 from quotelake.functions.predicates import ASSET_CLASSES, within
 from quotelake.functions.text import is_regex
 from quotelake.functions.tickers import has_equity_shape, ticker_root, wanted_tickers
-from quotelake.operators.joins import join_as_of, lookup_side
+from quotelake.operators.joins import detached, join_as_of
 from quotelake.operators.master import company_tickers
 from quotelake.operators.quote_query import DEFAULT_COLUMNS, KEY_COLUMNS, SELECTORS
 from quotelake.operators.search import join_terms
 from quotelake.operators.sessions import daily_closes, price_ratio
 from quotelake.schema import QUOTE_COLUMNS
-from quotelake.workspace import checkpoint
+from quotelake.workspace import checkpoint, stage
 
 _CODE_ARGUMENTS = {"bdi": BULLETIN_CODES, "market": MARKET_TYPES}
 
-# Ticker lists meet quotes by ticker and by one of these slots, through which time cycles in
+# Requests meet quotes by a key and by one of these slots, through which time cycles in
 # steps of a few weeks.
 _DATE_SLOTS = 16
 _DAYS_PER_SLOT = 32
@@ -83,7 +83,7 @@ def resolve_entities(requests: DataFrame, master: DataFrame) -> tuple[DataFrame,
     )
     tickers = matches.join(company_tickers(master), "codisi").select("entity", "codneg").distinct()
     roots = matches.groupBy("entity").agg(ticker_root(F.min("ultimo_ticker")).alias("entity_root"))
-    return lookup_side(tickers), lookup_side(roots)
+    return tickers, detached(roots)
 
 
 def with_entity_tickers(requests: DataFrame, entity_tickers: DataFrame) -> DataFrame:
@@ -117,21 +117,15 @@ def portfolio_rows(requests: DataFrame, quotes: DataFrame) -> DataFrame:
     request from being compared with most of the ticker's history.
     """
     others = [name for name in SELECTORS if name != "tickers"]
-    first, last = _period("start_date"), _period("end_date")
-    slots = f"""
-        IF({last} - {first} BETWEEN 0 AND {_DATE_SLOTS - 1},
-           transform(sequence({first}, {last}), period -> pmod(period, {_DATE_SLOTS})),
-           sequence(0, {_DATE_SLOTS - 1}))
-    """
     wanted = (
         requests.where(_absent(*others, "specification", "expiry_min", "expiry_max"))
         .withColumn("codneg", F.explode(wanted_tickers(F.col("tickers"))))
-        .selectExpr("request_id", "codneg", "start_date", "end_date", f"explode({slots}) AS slot")
+        .select("request_id", "codneg", "start_date", "end_date")
+        .withColumn("slot", F.explode(range_slots()))
     )
-    slot = F.expr(f"coalesce(pmod({_period('data_pregao')}, {_DATE_SLOTS}), 0)")
     return (
-        quotes.withColumn("slot", slot)
-        .join(lookup_side(wanted), ["codneg", "slot"])
+        quotes.withColumn("slot", date_slot())
+        .join(stage(wanted), ["codneg", "slot"])
         .where(within("data_pregao", "start_date", "end_date"))
         .select("request_id", *KEY_COLUMNS, *DEFAULT_COLUMNS)
     )
@@ -160,6 +154,21 @@ def portfolio_growth(requests: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
+def date_slot() -> Column:
+    """The slot of a quote's session."""
+    return F.expr(f"coalesce(pmod({_period('data_pregao')}, {_DATE_SLOTS}), 0)")
+
+
+def range_slots() -> Column:
+    """The slots that the dates of a request reach."""
+    first, last = _period("start_date"), _period("end_date")
+    return F.expr(f"""
+        IF({last} - {first} BETWEEN 0 AND {_DATE_SLOTS - 1},
+           transform(sequence({first}, {last}), period -> pmod(period, {_DATE_SLOTS})),
+           sequence(0, {_DATE_SLOTS - 1}))
+    """)
+
+
 def _absent(*arguments: str) -> Column:
     return F.expr(" AND ".join(f"{name} IS NULL" for name in arguments))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.ordering import nulls_last_key
 from quotelake.functions.text import characters, contains_word, inner_runs, leading_runs
-from quotelake.operators.joins import lookup_side
+from quotelake.operators.joins import detached
 from quotelake.operators.master import LATEST_COLUMNS, MASTER_ORDER
 
 # The size of join keys: two tickers with the gap between them, and the width of a name. These
@@ -38,10 +38,10 @@ def search(master: DataFrame, terms: Sequence[str]) -> DataFrame:
 def join_terms(terms: DataFrame, master: DataFrame) -> DataFrame:
     """Match any number of distinct, non-null ``term_upper`` values against the master.
 
-    Returns each term with the master rows that it matches and the flags ``by_ticker``, ``by_name``
-    and ``by_isin``. The histories are unfolded into all their short pieces, which the terms meet in
-    an equi-join, so the work follows the number of matches and not terms times ISINs. The master
-    is read twice and should be a stored one.
+    Returns each term with the ISINs that it matches, their latest attributes and the flags
+    ``by_ticker``, ``by_name`` and ``by_isin``. The histories are unfolded into all their short
+    pieces, which the terms meet in an equi-join, so the work follows the number of matches and not
+    terms times ISINs. The master is read twice and should be a stored one.
     """
     term = F.col("term_upper")
     keys = _by_field(leading_runs(term, _KEY_RUNS), F.left(term, F.lit(_KEY_CHARACTERS)), term)
@@ -50,7 +50,7 @@ def join_terms(terms: DataFrame, master: DataFrame) -> DataFrame:
     # Per field: true if the whole term was found, false if only its key was, else null.
     found = (
         _pieces(master)
-        .join(lookup_side(probes), ["key", "field"])
+        .join(probes, ["key", "field"])
         .groupBy("term_upper", "codisi")
         .agg(
             *(
@@ -68,7 +68,20 @@ def join_terms(terms: DataFrame, master: DataFrame) -> DataFrame:
         "by_name": confirmed("by_name", _in_names(term)),
         "by_isin": F.col("by_isin").isNotNull(),
     }
-    return found.join(master, "codisi").withColumns(flags).where("by_ticker OR by_name OR by_isin")
+    # Only a term that is longer than its key has to meet the histories, which can be very long.
+    entries = master.selectExpr("*", "explode(array(false, true)) AS is_long").selectExpr(
+        "codisi",
+        "is_long",
+        *LATEST_COLUMNS,
+        *(f"IF(is_long, {name}, '') {name}" for name in ("tickers_historicos", "nomes_historicos")),
+    )
+    return (
+        found.withColumn("is_long", F.expr("by_ticker IS FALSE OR by_name IS FALSE"))
+        .join(entries, ["codisi", "is_long"])
+        .withColumns(flags)
+        .where("by_ticker OR by_name OR by_isin")
+        .select("term_upper", "codisi", *LATEST_COLUMNS, *flags)
+    )
 
 
 def first_matches(matches: DataFrame, term: str, columns: Sequence[str]) -> DataFrame:
@@ -96,7 +109,7 @@ def answer_searches(searches: DataFrame, master: DataFrame) -> DataFrame:
     matches = join_terms(terms, master).select(
         "term_upper", "codisi", "ultimo_ticker", "by_ticker", "by_name", "by_isin"
     )
-    return matches.join(lookup_side(terms), "term_upper")
+    return matches.join(detached(terms), "term_upper")
 
 
 def resolve_searches(searches: DataFrame, master: DataFrame) -> DataFrame:
@@ -105,7 +118,7 @@ def resolve_searches(searches: DataFrame, master: DataFrame) -> DataFrame:
     answers = first_matches(join_terms(searched_terms(searches), master), "term_upper", columns)
     return (
         searches.select("search_id", F.upper("term").alias("term_upper"))
-        .join(lookup_side(answers), "term_upper", "left")
+        .join(detached(answers), "term_upper", "left")
         .selectExpr("search_id", "coalesce(match_count, 0) AS match_count", *columns)
     )
 

@@ -1,6 +1,7 @@
 """Ready-made queries and jobs over a folder of input tables.
 
-Each is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that write do so in a
-new folder under ``spark.checkpoint.dir``. A constant ``<NAME>_SQL`` beside a function states the
-same result in DuckDB's SQL, as plainly as possible; the tests compare the two.
+Each is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that write tables take
+an ``output_root`` for them; without one they use a new folder under ``spark.checkpoint.dir``. A
+constant ``<NAME>_SQL`` beside a function states the same result in DuckDB's SQL, as plainly as
+possible; the tests compare the two.
 """

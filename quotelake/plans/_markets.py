@@ -20,4 +20,4 @@ def market_with_stored_master(spark: SparkSession, data_dir: str) -> Market:
     if not inputs.has_quotes():
         return Market.open(spark, data_dir)
     quotes = inputs.quotes()
-    return Market(quotes, write_master(Lake.fresh(spark), quotes))
+    return Market(quotes, write_master(Lake(spark), quotes))

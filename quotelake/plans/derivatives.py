@@ -1,9 +1,9 @@
-"""Options against their underlying."""
+"""Options and forwards against their underlying."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.models.surfaces import fit_surfaces
-from quotelake.operators import options
+from quotelake.operators import forwards, options
 from quotelake.plans._sql import HAS_KEY, SOUND_CLOSE
 from quotelake.sources.inputs import Inputs
 
@@ -53,3 +53,25 @@ def implied_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 def volatility_surfaces(spark: SparkSession, data_dir: str) -> DataFrame:
     """A smooth volatility surface over strike and expiry for each underlying and session."""
     return fit_surfaces(Inputs(spark, data_dir).quotes())
+
+
+def forward_rate_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The interest rate that forwards imply, for every term and session."""
+    return forwards.rate_curve(Inputs(spark, data_dir).quotes())
+
+
+FORWARD_RATE_CURVE_SQL = f"""
+    WITH sound AS (
+        FROM quotes WHERE codisi IS NOT NULL AND data_pregao IS NOT NULL AND {SOUND_CLOSE}),
+    spots AS (
+        SELECT codisi, data_pregao, max(preult) AS spot FROM sound WHERE tpmerc = 10 GROUP BY ALL),
+    forwards AS (
+        SELECT codisi, data_pregao, prazot, max(preult) AS forward FROM sound
+        WHERE tpmerc = 30 AND prazot > 0 GROUP BY ALL),
+    rates AS (
+        SELECT prazot, data_pregao AS rate_date, count(*) AS isin_count,
+               median(365 / prazot * ln(forward::DOUBLE / spot::DOUBLE)) AS yearly_rate
+        FROM forwards JOIN spots USING (codisi, data_pregao) GROUP BY ALL)
+    SELECT * FROM (SELECT DISTINCT data_pregao FROM spots) JOIN rates ON rate_date <= data_pregao
+    QUALIFY rate_date = max(rate_date) OVER (PARTITION BY data_pregao, prazot)
+"""

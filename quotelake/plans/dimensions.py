@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.codes import BULLETIN_CODES, MARKET_TYPES
-from quotelake.jobs.publish import publish, refresh_master, write_code_tables, write_master
+from quotelake.jobs.publish import (
+    publish,
+    refresh_master,
+    register_unlisted_codes,
+    write_code_tables,
+    write_master,
+)
 from quotelake.lake import Lake
 from quotelake.market import Market
 from quotelake.operators import master
@@ -13,9 +19,11 @@ from quotelake.plans._sql import EQUITY_ENDING, VALID_SHAPE, master_of
 from quotelake.sources.inputs import Inputs
 
 
-def build_code_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_code_tables(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Write the bulletin and market code tables, and show how many quotes use each code."""
-    quotes, lake = Inputs(spark, data_dir).quotes(), Lake.fresh(spark)
+    quotes, lake = Inputs(spark, data_dir).quotes(), Lake(spark, output_root)
     write_code_tables(lake)
     return code_usage(quotes, lake.bulletin_codes.read(), lake.market_types.read())
 
@@ -30,18 +38,53 @@ BUILD_CODE_TABLES_SQL = f"""
 """
 
 
-def security_master(spark: SparkSession, data_dir: str) -> DataFrame:
+def extend_code_tables(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Register the codes that the stored tables lack, and fetch their quotes by description.
+
+    If the root holds no data set yet, the stored history is published there first.
+    """
+    lake = Lake(spark, output_root)
+    if not lake.is_published():
+        publish(lake, Inputs(spark, data_dir).quotes())
+    added = register_unlisted_codes(lake)
+    market, columns = Market.open(spark, lake.root), ["codbdi", "tpmerc", "preult", "voltot"]
+
+    def fetch(argument: str, code: str) -> DataFrame:
+        entries = added.where(added.code_table == code).withColumnRenamed("code", code)
+        wanted = {argument: [entry.description.lower() for entry in entries.collect()]}
+        quotes = market.get_quotes(**wanted, columns=columns, ordered=False)
+        shown = ["code_table", "description", *quotes.columns]
+        return quotes.join(entries.hint("broadcast"), code).select(shown)
+
+    return fetch("bdi", "codbdi").union(fetch("market", "tpmerc"))
+
+
+EXTEND_CODE_TABLES_SQL = " UNION ALL ".join(
+    f"""SELECT '{codes.column}' AS code_table, 'CÓDIGO ' || {codes.column} AS description,
+               data_pregao, codneg, codisi, codbdi, tpmerc, preult, voltot
+        FROM quotes WHERE {codes.column} NOT IN (SELECT {codes.column} FROM {codes.relation})"""
+    for codes in (BULLETIN_CODES, MARKET_TYPES)
+)
+
+
+def security_master(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Write and list the master: each ISIN's latest attributes and all its tickers and names."""
     quotes = Inputs(spark, data_dir).quotes()
-    return master.in_listing_order(write_master(Lake.fresh(spark), quotes))
+    return master.in_listing_order(write_master(Lake(spark, output_root), quotes))
 
 
 SECURITY_MASTER_SQL = master_of("quotes")
 
 
-def publish_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_dataset(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Store the history with its dimensions, open it again and show its coverage by year."""
-    lake = Lake.fresh(spark)
+    lake = Lake(spark, output_root)
     publish(lake, Inputs(spark, data_dir).quotes())
     return coverage_by_year(Market.open(spark, lake.root).quotes)
 
@@ -54,9 +97,11 @@ PUBLISH_DATASET_SQL = """
 """
 
 
-def refresh_security_master(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_security_master(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Merge the received updates into a stored master, and list the entries that change."""
-    inputs, lake = Inputs(spark, data_dir), Lake.fresh(spark)
+    inputs, lake = Inputs(spark, data_dir), Lake(spark, output_root)
     write_master(lake, inputs.quotes())
     return refresh_master(lake, inputs.updates())
 

@@ -1,6 +1,5 @@
 """Approximate summaries and learned models."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +13,15 @@ from quotelake.models.return_series import return_series
 from quotelake.sources.inputs import Inputs
 from quotelake.workspace import checkpoint
 
-log = logging.getLogger(__name__)
-
 # Models learn from the sessions before this date and are tested on those from it on.
 TEST_FROM = date(2023, 1, 1)
 
 
-def approx_distinct_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_tickers(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Store monthly ticker sketches, and estimate distinct tickers by month, year and overall."""
-    stored = Lake.fresh(spark).table("ticker_sketches", sketches.TICKER_SKETCH_SCHEMA)
+    stored = Lake(spark, output_root).table("ticker_sketches", sketches.TICKER_SKETCH_SCHEMA)
     stored.replace(sketches.monthly_ticker_sketches(Inputs(spark, data_dir).quotes()))
     return sketches.ticker_estimates(stored.read())
 
@@ -47,21 +46,29 @@ def liquidity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return liquidity_tiers(Inputs(spark, data_dir).quotes())
 
 
-def traded_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each traded value of the test period, and log how that beats the previous value."""
+def traded_value_forecast(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Forecast each traded value of the test period; the errors go to ``reports/forecast``."""
     forecasts = forecast.forecast_traded_value(Inputs(spark, data_dir).quotes(), TEST_FROM)
-    log.info("errors on the test period: %s", forecast.forecast_errors(forecasts).first().asDict())
+    _report(Lake(spark, output_root), "forecast", forecast.forecast_errors(forecasts))
     return forecasts
 
 
-def infer_bulletin_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the bulletin code of uncoded and of later quotes, and log the error rate."""
+def infer_bulletin_codes(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Predict the code of uncoded and later quotes; the error rate goes to ``reports/codes``."""
     quotes = Inputs(spark, data_dir).quotes()
     predictions = checkpoint(bulletin.predict_bulletin_codes(quotes, TEST_FROM))
-    log.info("error rate on later quotes: %s", bulletin.prediction_error(predictions).first()[0])
+    _report(Lake(spark, output_root), "codes", bulletin.prediction_error(predictions))
     return predictions
 
 
 def quote_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual the prices and turnover of every quote are for its ticker."""
     return anomaly_scores(Inputs(spark, data_dir).quotes())
+
+
+def _report(lake: Lake, name: str, figures: DataFrame) -> None:
+    lake.table(f"reports/{name}", figures.schema.toDDL()).replace(figures)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.models import adjustment
 from quotelake.operators import prices, sessions
 from quotelake.plans._sql import CLOSES, HAS_KEY, SOUND_CLOSE
 from quotelake.sources.inputs import Inputs
@@ -116,8 +115,3 @@ ODD_LOT_PREMIUM_SQL = f"""
       ON odd_ticker = codneg || 'F' AND odd_date = data_pregao
     GROUP BY ALL
 """
-
-
-def adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Continuous closes per ISIN, adjusted for splits, dividends and the quotation factor."""
-    return adjustment.adjusted_closes(Inputs(spark, data_dir).quotes())

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.tickers import has_equity_shape, ticker_root
+from quotelake.functions.tickers import has_equity_shape, has_valid_shape, ticker_root
 from quotelake.jobs.publish import publish
 from quotelake.lake import Lake
 from quotelake.market import Market
-from quotelake.operators.master import LATEST_COLUMNS, company_tickers, ticker_entries
+from quotelake.operators.master import LATEST_COLUMNS, quoted_tickers
 from quotelake.operators.summaries import answer_size
 from quotelake.plans._markets import open_market
 from quotelake.plans._sql import EQUITY_ENDING, VALID_SHAPE, master_of
@@ -17,9 +17,11 @@ _KEYS = "data_pregao, codneg, codisi"
 _OPTIONS = "FROM quotes WHERE tpmerc IN (70, 80, 12, 13)"
 
 
-def quotes_parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def quotes_parquet_scan(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Publish the history and read one quarter of spot closes back, from three partitions."""
-    lake = Lake.fresh(spark)
+    lake = Lake(spark, output_root)
     publish(lake, Inputs(spark, data_dir).quotes())
     return Market.open(spark, lake.root).get_quotes(
         market="vista", start_date="2022-04-01", end_date="2022-06-30", columns="preult"
@@ -159,7 +161,7 @@ NAME_HISTORY_SQL = f"SELECT codisi, nomes_historicos FROM ({master_of('quotes')}
 
 def explode_ticker_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticker histories with one row per entry."""
-    return ticker_entries(open_market(spark, data_dir).master)
+    return quoted_tickers(open_market(spark, data_dir).quotes)
 
 
 EXPLODE_TICKER_HISTORY_SQL = """
@@ -169,7 +171,7 @@ EXPLODE_TICKER_HISTORY_SQL = """
 
 def valid_ticker_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that a lookup by company uses."""
-    return company_tickers(open_market(spark, data_dir).master)
+    return explode_ticker_history(spark, data_dir).where(has_valid_shape(F.col("codneg")))
 
 
 VALID_TICKER_SHAPE_SQL = f"{EXPLODE_TICKER_HISTORY_SQL} AND {VALID_SHAPE}"

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.ordering import ascending
+from quotelake.lake import Lake
 from quotelake.operators.quote_query import ANSWER_ORDER
 from quotelake.operators.summaries import preview, tickers_by_class
 from quotelake.plans._markets import open_market
 from quotelake.plans._sql import EQUITY_ENDING, VALID_SHAPE, matches_of
-from quotelake.workspace import new_folder
 
 _RECEIPTS_IN_MAY = {
     "asset_class": "bdr",
@@ -156,9 +156,11 @@ def real_estate_fund_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 REAL_ESTATE_FUND_QUOTES_SQL = f"SELECT {_DEFAULT_COLUMNS} FROM quotes WHERE codbdi = 12"
 
 
-def equity_quotes_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def equity_quotes_export(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Export all round-lot and odd-lot equity quotes, sorted and ranked by ticker and date."""
-    folder = new_folder(spark, "equity-export")
+    folder = f"{Lake(spark, output_root).root}/equity_quotes"
     return open_market(spark, data_dir).export_quotes(folder, asset_class="equity")
 
 

@@ -79,10 +79,12 @@ BATCH_ENTITY_RESOLUTION_SQL = f"""
 """
 
 
-def batch_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_request_counts(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """How many quotes and tickers, and what traded value, each valid call selects."""
     market = market_with_stored_master(spark, data_dir)
-    return size_requests(Lake.fresh(spark), market, Inputs(spark, data_dir).requests())
+    return size_requests(Lake(spark, output_root), market, Inputs(spark, data_dir).requests())
 
 
 BATCH_REQUEST_COUNTS_SQL = f"""

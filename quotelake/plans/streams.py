@@ -7,16 +7,24 @@ from quotelake.jobs.publish import write_master
 from quotelake.lake import Lake
 from quotelake.plans._sql import HAS_KEY, master_of, winners_of
 from quotelake.schema import MASTER_COLUMNS
+from quotelake.sources.inbox import Folder
 from quotelake.sources.inputs import Inputs
-from quotelake.streaming.archives import ArchiveIngest
+from quotelake.streaming.archives import ArchiveIngest, FolderIngest
 from quotelake.streaming.feed import ArrivalMonitor, WatchlistDelivery
 from quotelake.streaming.instruments import MasterRefresh, NewTickerAlerts
 from quotelake.streaming.quotes import LatestQuotes, QuoteUpsert, SessionTotals
 
 
-def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_archive_ingest(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Load archives as they arrive, reissues included; sum up the table by file and session."""
-    records = ArchiveIngest(Lake.fresh(spark)).catch_up(Inputs(spark, data_dir).archive_stream())
+    inputs, lake = Inputs(spark, data_dir), Lake(spark, output_root)
+    if isinstance(folder := inputs.archives(), Folder):
+        job = FolderIngest(lake, folder)
+        records = job.catch_up(job.ticks())
+    else:
+        records = ArchiveIngest(lake).catch_up(inputs.archive_stream())
     return records.groupBy("source_file", "data_pregao").agg(
         F.count("*").alias("record_count"),
         F.count_distinct("codneg").alias("ticker_count"),
@@ -24,17 +32,21 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_quote_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quote_upsert(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Keep a table with the last received version of every quote in the feed."""
-    return QuoteUpsert(Lake.fresh(spark)).catch_up(Inputs(spark, data_dir).update_stream())
+    return QuoteUpsert(Lake(spark, output_root)).catch_up(Inputs(spark, data_dir).update_stream())
 
 
 STREAM_QUOTE_UPSERT_SQL = winners_of("quote_updates")
 
 
-def stream_security_master(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_security_master(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Keep the history's security master current while updates stream in."""
-    inputs, lake = Inputs(spark, data_dir), Lake.fresh(spark)
+    inputs, lake = Inputs(spark, data_dir), Lake(spark, output_root)
     write_master(lake, inputs.quotes())
     return MasterRefresh(lake).catch_up(inputs.update_stream()).select(*MASTER_COLUMNS)
 
@@ -42,9 +54,11 @@ def stream_security_master(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_SECURITY_MASTER_SQL = master_of("(FROM quotes UNION ALL BY NAME FROM quote_updates)")
 
 
-def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_quotes(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Keep a board with the latest close, bid and ask of every ticker and market."""
-    return LatestQuotes(Lake.fresh(spark)).catch_up(Inputs(spark, data_dir).update_stream())
+    return LatestQuotes(Lake(spark, output_root)).catch_up(Inputs(spark, data_dir).update_stream())
 
 
 STREAM_LATEST_QUOTES_SQL = f"""
@@ -55,9 +69,11 @@ STREAM_LATEST_QUOTES_SQL = f"""
 """
 
 
-def stream_session_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_session_totals(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Keep market totals per session, in which a correction takes back the quote it corrects."""
-    return SessionTotals(Lake.fresh(spark)).catch_up(Inputs(spark, data_dir).update_stream())
+    return SessionTotals(Lake(spark, output_root)).catch_up(Inputs(spark, data_dir).update_stream())
 
 
 STREAM_SESSION_TOTALS_SQL = f"""
@@ -67,10 +83,12 @@ STREAM_SESSION_TOTALS_SQL = f"""
 """
 
 
-def stream_new_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_tickers(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Raise one alert for each new listing, ticker change or ticker reuse in the feed."""
-    inputs = Inputs(spark, data_dir)
-    return NewTickerAlerts(Lake.fresh(spark), inputs.quotes()).catch_up(inputs.update_stream())
+    inputs, lake = Inputs(spark, data_dir), Lake(spark, output_root)
+    return NewTickerAlerts(lake, inputs.quotes()).catch_up(inputs.update_stream())
 
 
 STREAM_NEW_TICKERS_SQL = """
@@ -85,10 +103,12 @@ STREAM_NEW_TICKERS_SQL = """
 """
 
 
-def stream_watchlist_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_watchlist_matches(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Deliver each update once to every open-ended ticker list that asks for it."""
-    inputs = Inputs(spark, data_dir)
-    return WatchlistDelivery(Lake.fresh(spark), inputs.requests()).catch_up(inputs.update_stream())
+    inputs, lake = Inputs(spark, data_dir), Lake(spark, output_root)
+    return WatchlistDelivery(lake, inputs.requests()).catch_up(inputs.update_stream())
 
 
 STREAM_WATCHLIST_MATCHES_SQL = """
@@ -99,9 +119,12 @@ STREAM_WATCHLIST_MATCHES_SQL = """
 """
 
 
-def stream_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_arrival_delays(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Monitor the feed by the hour: its volume, repeated deliveries and late quotes."""
-    return ArrivalMonitor(Lake.fresh(spark)).catch_up(Inputs(spark, data_dir).update_stream())
+    inputs, lake = Inputs(spark, data_dir), Lake(spark, output_root)
+    return ArrivalMonitor(lake).catch_up(inputs.update_stream())
 
 
 STREAM_ARRIVAL_DELAYS_SQL = """

@@ -14,12 +14,14 @@ _SAME_KEY = """q.data_pregao = w.data_pregao AND q.codneg = w.codneg AND q.tpmer
     AND q.prazot IS NOT DISTINCT FROM w.prazot"""
 
 
-def upsert_quote_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_quote_updates(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Apply new, late and corrected quotes to a copy of the history, and show the whole table."""
-    inputs, lake = Inputs(spark, data_dir), Lake.fresh(spark)
+    inputs, lake = Inputs(spark, data_dir), Lake(spark, output_root)
     lake.quotes.replace(inputs.quotes())
     maintain.upsert(lake, inputs.updates())
-    return lake.versioned_quotes.read().selectExpr(*QUOTE_COLUMNS, "update_id")
+    return lake.traced_quotes.read().selectExpr(*QUOTE_COLUMNS, "update_id")
 
 
 UPSERT_QUOTE_UPDATES_SQL = f"""
@@ -47,9 +49,11 @@ RESTATEMENT_REPORT_SQL = f"""
 """
 
 
-def deduplicate_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduplicate_quotes(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Write a history with one row per quote key, counting the copies and versions of each."""
-    return maintain.deduplicate(Lake.fresh(spark), Inputs(spark, data_dir).quotes())
+    return maintain.deduplicate(Lake(spark, output_root), Inputs(spark, data_dir).quotes())
 
 
 DEDUPLICATE_QUOTES_SQL = f"""
@@ -62,9 +66,11 @@ DEDUPLICATE_QUOTES_SQL = f"""
 """
 
 
-def quote_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_quality_report(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Count the violations of each quality rule by year, and quarantine the rows behind them."""
-    return maintain.check_quality(Lake.fresh(spark), Inputs(spark, data_dir).quotes())
+    return maintain.check_quality(Lake(spark, output_root), Inputs(spark, data_dir).quotes())
 
 
 QUOTE_QUALITY_REPORT_SQL = f"""

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit this library."""
 
-from collections.abc import Mapping
+import contextlib
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Listing the folders of a table needs no task for each of them.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Let Spark drop the checkpoints that no DataFrame refers to any longer.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down short queries.
@@ -21,3 +24,14 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Results do not depend on these settings, so any session will do."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("quotelake").config(map=chosen).getOrCreate()
+
+
+@contextlib.contextmanager
+def with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one setting of the session until the block ends."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -33,11 +33,15 @@ def file_blocks(files: DataFrame) -> DataFrame:
     )
 
 
+def spread_blocks(blocks: DataFrame) -> DataFrame:
+    """Deal out the blocks of files that one task had to read whole."""
+    return blocks.hint("rebalance", "source_file", "first_line_no")
+
+
 def block_lines(blocks: DataFrame) -> DataFrame:
-    """Spread blocks evenly and unfold them to ``source_file, line_no, is_last, line``."""
+    """Unfold blocks to ``source_file, line_no, is_last, line``."""
     return (
-        blocks.hint("rebalance", "source_file", "first_line_no")
-        .withColumn("lines", F.split("text", "\n"))
+        blocks.withColumn("lines", F.split("text", "\n"))
         .withColumn("line_count", F.size("lines") - 1)
         # A plain explode would make Catalyst split each block once more, to test for emptiness.
         .select("*", F.posexplode_outer("lines").alias("index", "line"))

@@ -7,10 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.operators.joins import lookup_side
 from quotelake.sources.archives import member_lines, scan_members, winning_members
-from quotelake.sources.inbox import Inbox, has_extension
-from quotelake.workspace import checkpoint
+from quotelake.sources.inbox import Archives, Inbox, has_extension
+from quotelake.workspace import checkpoint, stage
 
 log = logging.getLogger(__name__)
 
@@ -32,9 +31,10 @@ def open_delivery(archives: Inbox | None = None, texts: Inbox | None = None) ->
         raise ValueError("a delivery needs archives, texts or both")
     parts, winners = [], None
     if archives is not None:
-        members = checked_members(archives)
+        zipped = archives.archives()
+        members = checked_members(zipped)
         winners = winning_members(members)
-        lines = member_lines(archives.archives(), winners)
+        lines = member_lines(zipped, winners)
         has_files = not members.where("error_text IS NULL").isEmpty()
         parts.append(Delivery(lines, skipped_members(members), has_files))
     if texts is not None:
@@ -46,9 +46,9 @@ def open_delivery(archives: Inbox | None = None, texts: Inbox | None = None) ->
     )
 
 
-def checked_members(archives: Inbox) -> DataFrame:
-    """Test all members of the inbox's archives once, and log how they fared."""
-    members = checkpoint(scan_members(archives.archives()))
+def checked_members(archives: Archives) -> DataFrame:
+    """Test all members of the archives once, and log how they fared."""
+    members = checkpoint(scan_members(archives))
     intact, failed = members.selectExpr("count(byte_count)", "count(error_text)").first()
     level = logging.WARNING if failed else logging.INFO
     log.log(level, "%d members are intact; skipping %d bad archives and members", intact, failed)
@@ -64,7 +64,7 @@ def skipped_members(members: DataFrame) -> DataFrame:
 
 def archive_report(archives: Inbox) -> DataFrame:
     """Say of every file whether it is 'ok', 'damaged', 'unreadable' or 'ignored' as an archive."""
-    members = checked_members(archives)
+    members = checked_members(archives.archives())
     file_name = F.col("archive_name").alias("file_name")
     findings = members.groupBy(file_name).agg(
         F.expr("count(byte_count) AS intact_members"),
@@ -101,7 +101,7 @@ def _loose_files(texts: Inbox, winners: DataFrame | None) -> Delivery:
     names = texts.text_files().selectExpr("file_name AS source_file")
     if winners is not None:
         replaced = names.join(winners, F.expr("source_file = text_name"), "left_semi")
-        lines = lines.join(lookup_side(replaced), "source_file", "left_anti")
-    faults = [(name, None, "the file cannot be read to its end") for name in unreadable]
-    skipped = lines.sparkSession.createDataFrame(faults, SKIPPED_SCHEMA).limit(len(faults))
-    return Delivery(lines, skipped, has_files=names.count() > len(unreadable))
+        lines = lines.join(stage(replaced), "source_file", "left_anti")
+    skipped = unreadable.selectExpr("file_name", "string(NULL) AS member_name", "error_text")
+    readable = texts.text_files().join(unreadable, "file_name", "left_anti")
+    return Delivery(lines, skipped, has_files=not readable.isEmpty())

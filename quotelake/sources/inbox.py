@@ -1,27 +1,22 @@
 """Where delivered files are read from: a folder, or a table with one row per file."""
 
-import logging
-import re
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
-import pyarrow as pa
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from quotelake.errors import NoInputError
-from quotelake.operators.joins import lookup_side
-from quotelake.schema import RECORD_ENCODING
-from quotelake.sources.blocks import block_lines, file_blocks
-from quotelake.sources.paths import SparkPath, escape_glob
-from quotelake.workspace import checkpoint
+from quotelake.sources import file_tasks
+from quotelake.sources.blocks import BLOCK_SCHEMA, block_lines, file_blocks, spread_blocks
+from quotelake.sources.file_tasks import Opener, TaskFolder, in_tasks
+from quotelake.sources.paths import SparkPath
+from quotelake.workspace import checkpoint, stage
 
-log = logging.getLogger(__name__)
-
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_SPLIT_SCHEMA = "file_name string, start bigint, end bigint, line_count bigint, error_text string"
 
 
 def has_extension(name: str, extension: str) -> Column:
@@ -29,16 +24,25 @@ def has_extension(name: str, extension: str) -> Column:
     return F.col(name).rlike(rf"(?i)\.{extension}\z")
 
 
-def file_stream_reader(spark: SparkSession) -> DataStreamReader:
-    """A reader for which no file is too late. By default Spark skips those a week behind."""
-    return spark.readStream.option("maxFileAge", "36500d")
-
-
 class TextScan(NamedTuple):
-    """The lines of the readable text files, and the names of the files that could not be read."""
+    """The lines of the readable text files, and ``file_name, error_text`` of the others."""
 
     lines: DataFrame
-    unreadable: list[str]
+    unreadable: DataFrame
+
+
+class Archives(NamedTuple):
+    """One row with a ``file_name`` per archive, and how a task opens the archive of a row.
+
+    Rows that only name their archives look small to Spark, so `tasks` says how far to spread them.
+    """
+
+    rows: DataFrame
+    open: Opener
+    tasks: int | None = None
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.tasks) if self.tasks else rows
 
 
 class Inbox(ABC):
@@ -49,16 +53,20 @@ class Inbox(ABC):
         """``file_name, modified_at`` of every file, without reading any content."""
 
     @abstractmethod
-    def archives(self) -> DataFrame:
-        """``file_name, file_bytes`` of the files that end in .zip."""
+    def archives(self) -> Archives:
+        """The files that end in .zip."""
 
     @abstractmethod
     def scan_texts(self) -> TextScan:
         """``source_file, line_no, is_last, line`` of the files that end in .txt."""
 
     @abstractmethod
+    def narrowed(self, choose: Callable[[DataFrame], DataFrame]) -> "Inbox":
+        """Only the files whose rows `choose` keeps, by the columns of `listing`."""
+
     def arrived(self, condition: Column) -> "Inbox":
         """Only the files that meet a condition on ``modified_at``; the others are not read."""
+        return self.narrowed(lambda files: files.where(condition))
 
     def text_files(self) -> DataFrame:
         """The part of the listing that ends in .txt."""
@@ -74,146 +82,84 @@ class FileTable(Inbox):
     def listing(self) -> DataFrame:
         return self.files.select("file_name", "modified_at")
 
-    def archives(self) -> DataFrame:
-        return self.files.where(has_extension("file_name", "zip")).select("file_name", "file_bytes")
+    def archives(self) -> Archives:
+        rows = self.files.where(has_extension("file_name", "zip")).select("file_name", "file_bytes")
+        return Archives(rows, file_tasks.open_bytes)
 
     def scan_texts(self) -> TextScan:
         texts = self.files.where(has_extension("file_name", "txt"))
-        return TextScan(block_lines(file_blocks(texts)), unreadable=[])
+        none = texts.selectExpr("file_name", "string(NULL) AS error_text").limit(0)
+        return TextScan(block_lines(spread_blocks(file_blocks(texts))), unreadable=none)
 
-    def arrived(self, condition: Column) -> Inbox:
-        return FileTable(self.files.where(condition))
+    def narrowed(self, choose: Callable[[DataFrame], DataFrame]) -> Inbox:
+        return FileTable(choose(self.files))
 
 
 @dataclass(frozen=True, eq=False)
 class Folder(Inbox):
-    """The files directly in a folder, on any file system that Spark can read.
+    """All files directly in a folder, whatever their names and sizes.
 
-    Text files are read in splits, so they may have any size. As everywhere in Spark, names that
-    start with '_' or '.' are hidden.
+    Tasks open the files themselves, on any file system that Arrow can read. A text file is read in
+    splits of `split_bytes`, and a task gets about that many bytes of files.
     """
 
     spark: SparkSession
     path: str
-    arrival_conditions: tuple[Column, ...] = ()
+    split_bytes: int = 128 * 1024**2
+    choices: tuple[Callable[[DataFrame], DataFrame], ...] = ()
 
     def __post_init__(self) -> None:
         if not SparkPath(self.spark, self.path).exists():
             raise NoInputError(f"the folder {self.path} does not exist")
 
     def listing(self) -> DataFrame:
-        return self._with_empty_files(self._binary_files(self.spark.read)).drop("file_bytes")
+        return self._files().drop("size")
 
-    def archives(self) -> DataFrame:
-        reader = self.spark.read.option("pathGlobFilter", "*.[zZ][iI][pP]")
-        return self._with_empty_files(self._binary_files(reader)).drop("modified_at")
+    def archives(self) -> Archives:
+        files, tasks = self._snapshot("zip")
+        return Archives(files, self._for_tasks.open_archive, tasks)
 
     def scan_texts(self) -> TextScan:
-        try:
-            return TextScan(_numbered_lines(self._text_splits()), unreadable=[])
-        except Py4JJavaError:
-            unreadable = self._unreadable_texts()
-            if not unreadable:
-                raise
-        log.warning("skipping %d unreadable text files in %s", len(unreadable), self.path)
-        return TextScan(_numbered_lines(self._text_splits(without=unreadable)), unreadable)
-
-    def arrived(self, condition: Column) -> Inbox:
-        return replace(self, arrival_conditions=(*self.arrival_conditions, condition))
-
-    def stream(self, **options: str) -> DataFrame:
-        """The files as a stream of ``file_name, modified_at, file_bytes``."""
-        return self._binary_files(file_stream_reader(self.spark).options(**options))
-
-    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        """Scan the folder and add ``file_name`` and ``modified_at``."""
-        # A recursive lookup stops Spark from taking subfolders for partitions. Their files are
-        # then pruned by depth, before they are opened.
-        rows = reader.option("recursiveFileLookup", "true").load(escape_glob(self.path))
-        rows = rows.where(self._is_directly_inside("_metadata.file_path")).select(
-            "*",
-            "_metadata",
-            _name_in_uri("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
+        """A first pass counts the lines of each split, so the second needs no shuffle of lines."""
+        files, tasks = self._snapshot("txt")
+        splits = (
+            files.where("size > 0")
+            .selectExpr("*", f"explode(sequence(0L, size - 1, {self.split_bytes}L)) AS start")
+            .withColumn("end", F.least(F.col("start") + self.split_bytes, "size"))
+            .repartition(tasks)
         )
-        for condition in self.arrival_conditions:
-            rows = rows.where(condition)
-        return rows
-
-    def _binary_files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        files = self._load(reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA))
-        return files.selectExpr("file_name", "modified_at", "content AS file_bytes")
-
-    def _with_empty_files(self, files: DataFrame) -> DataFrame:
-        """Add the zero-byte files, which Spark lists but gives no row for. They have no time."""
-        if self.arrival_conditions:
-            return files
-        listed = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
-        empty = (
-            self.spark.createDataFrame(listed)
-            .where(self._is_directly_inside("uri"))
-            .select(_name_in_uri("uri").alias("file_name"))
-            .subtract(files.select("file_name"))
-            .withColumn("file_bytes", F.lit(b""))
-        )
-        return files.unionByName(empty, allowMissingColumns=True)
-
-    def _is_directly_inside(self, uri: str) -> Column:
-        depth = len(re.findall("/+", SparkPath(self.spark, self.path).qualified() + "/"))
-        return F.expr(f"regexp_count({uri}, '/+') = {depth}")
-
-    def _text_reader(self) -> DataFrameReader:
-        return self.spark.read.format("text").option("pathGlobFilter", "*.[tT][xX][tT]")
-
-    def _text_splits(self, without: list[str] | None = None) -> DataFrame:
-        rows = self._load(self._text_reader())
-        if without:
-            rows = rows.where(~F.col("file_name").isin(without))
-        return rows.selectExpr(
-            "file_name AS source_file",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS row_id",
-            f"decode(CAST(value AS binary), '{RECORD_ENCODING}') AS line",
-        )
-
-    def _unreadable_texts(self) -> list[str]:
-        """Text files whose readable lines, even with two-byte endings, fall short of their size."""
-        whole = (
-            self._load(self._text_reader().option("ignoreCorruptFiles", "true"))
-            .groupBy("file_name", F.col("_metadata.file_size").alias("file_size"))
-            .agg(F.sum(F.octet_length("value") + 2).alias("bytes_read"))
-            .where("bytes_read >= file_size")
-        )
-        with_content = self.text_files().where("modified_at IS NOT NULL")
-        failed = with_content.join(whole, "file_name", "left_anti")
-        # These are some of the names that Spark's file listing already holds in this process.
-        return sorted(row.file_name for row in failed.collect())
-
-
-def _name_in_uri(uri: str) -> Column:
-    return F.expr(f"url_decode(replace(substring_index({uri}, '/', -1), '+', '%2B'))")
-
-
-def _numbered_lines(splits: DataFrame) -> DataFrame:
-    """Number the lines of files that are read in splits, without gathering any file in one task.
-
-    Row ids are consecutive within a split, so a line's number is its id plus an offset per split.
-    The checkpoint fixes the ids, which would change if Spark split the files anew.
-    """
-    lines = checkpoint(splits)
-    per_file = "PARTITION BY source_file"
-    offsets = (
-        lines.groupBy("source_file", "split_start")
-        .agg(F.max("row_id").alias("last_id"), F.count("*").alias("size"))
-        .selectExpr(
-            "source_file",
-            "split_start",
-            f"sum(size) OVER ({per_file} ORDER BY split_start) - last_id AS shift",
-            f"sum(size) OVER ({per_file}) AS line_count",
+        measured = checkpoint(self._run(splits, file_tasks.measure_split, _SPLIT_SCHEMA))
+        per_file = "PARTITION BY file_name"
+        readable = measured.where("end > start").selectExpr(
+            "*",
+            f"sum(line_count) OVER ({per_file} ORDER BY start) - line_count + 1 AS first_line_no",
+            f"end = max(end) OVER ({per_file}) AS ends_file",
+            f"count(error_text) OVER ({per_file}) AS faults",
         )
-    )
-    return (
-        lines.join(lookup_side(offsets), ["source_file", "split_start"])
-        .withColumn("line_no", F.expr("row_id + shift"))
-        .selectExpr("source_file", "line_no", "line_no = line_count AS is_last", "line")
-    )
+        readable = readable.where("faults = 0").repartition(tasks)
+        faults = measured.groupBy("file_name").agg(F.min("error_text").alias("error_text"))
+        blocks = self._run(readable, file_tasks.read_split, BLOCK_SCHEMA)
+        return TextScan(block_lines(blocks), faults.dropna())
+
+    def narrowed(self, choose: Callable[[DataFrame], DataFrame]) -> Inbox:
+        return replace(self, choices=(*self.choices, choose))
+
+    @property
+    def _for_tasks(self) -> TaskFolder:
+        return TaskFolder(*SparkPath(self.spark, self.path).for_tasks())
+
+    def _run(self, rows: DataFrame, task: Callable, schema: str) -> DataFrame:
+        return in_tasks(rows, partial(task, folder=self._for_tasks), schema)
+
+    def _files(self) -> DataFrame:
+        schema = "file_name string, modified_at timestamp, size bigint"
+        files = self._run(self.spark.range(1, numPartitions=1), file_tasks.list_files, schema)
+        for choose in self.choices:
+            files = choose(files)
+        return files
+
+    def _snapshot(self, extension: str) -> tuple[DataFrame, int]:
+        """The files with an extension as they are now, and how many tasks should read them."""
+        files = stage(self._files().where(has_extension("file_name", extension)))
+        size = files.agg(F.sum("size")).first()[0] or 0
+        return files, max(self.spark.sparkContext.defaultParallelism, size // self.split_bytes)

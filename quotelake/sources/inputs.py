@@ -5,8 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.errors import MissingTableError
-from quotelake.schema import FILE_SCHEMA, QUOTE_SCHEMA, REQUEST_SCHEMA, SEARCH_SCHEMA, UPDATE_SCHEMA
-from quotelake.sources.inbox import FileTable, Folder, Inbox, file_stream_reader
+from quotelake.schema import (
+    ACTION_SCHEMA,
+    FILE_SCHEMA,
+    QUOTE_SCHEMA,
+    REQUEST_SCHEMA,
+    SEARCH_SCHEMA,
+    UPDATE_SCHEMA,
+)
+from quotelake.sources.inbox import FileTable, Folder, Inbox
 from quotelake.sources.paths import SparkPath, escape_glob
 from quotelake.sources.table import Table
 
@@ -43,6 +50,13 @@ class Inputs:
         """Logged calls of the asset search."""
         return self._table("asset_searches", SEARCH_SCHEMA).read()
 
+    def has_notices(self) -> bool:
+        return self._table("corporate_actions", ACTION_SCHEMA).exists()
+
+    def notices(self) -> DataFrame:
+        """The issuers' notices of splits and cash distributions."""
+        return self._table("corporate_actions", ACTION_SCHEMA).read()
+
     def archives(self) -> Inbox:
         """Delivered ZIP archives."""
         return self._inbox("raw_archives")
@@ -55,8 +69,6 @@ class Inputs:
         return self._stream(self._table("quote_updates", UPDATE_SCHEMA))
 
     def archive_stream(self) -> DataFrame:
-        if folder := self._loose_folder("raw_archives"):
-            return folder.stream(maxBytesPerTrigger=str(BYTES_PER_MICRO_BATCH))
         return self._stream(self._table("raw_archives", FILE_SCHEMA))
 
     def _inbox(self, name: str) -> Inbox:
@@ -76,5 +88,6 @@ class Inputs:
             raise MissingTableError(table.name, table.path)
         # A file stream takes a folder or a pattern, and this pattern also matches a single file.
         pattern = escape_glob(table.path).removesuffix("parquet") + "{parquet}"
-        reader = file_stream_reader(self.spark).schema(table.schema)
+        # By default Spark would skip the files that are a week behind the newest.
+        reader = self.spark.readStream.option("maxFileAge", "36500d").schema(table.schema)
         return reader.option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH).parquet(pattern)

@@ -1,5 +1,6 @@
 """How tables are cut into partitions."""
 
+import re
 from dataclasses import dataclass
 from datetime import date
 
@@ -35,6 +36,27 @@ class DatePartitioning(Partitioning):
         return month * 100 + day.day if self.daily else month
 
 
+@dataclass(frozen=True)
+class Buckets(Partitioning):
+    """Partitions by a hash of `key`. The column's name tells later writers how many there are."""
+
+    key: str
+    count: int
+
+    @classmethod
+    def of(cls, key: str, count: int) -> "Buckets":
+        return cls(f"bucket_of_{count}", key, count)
+
+    @classmethod
+    def named(cls, column: str, key: str) -> "Buckets | None":
+        found = re.fullmatch(r"bucket_of_(\d+)", column)
+        return found and cls.of(key, int(found[1]))
+
+    @property
+    def sql(self) -> str:
+        return f"int(pmod(xxhash64({self.key}), {self.count}))"
+
+
 BY_BATCH = Partitioning("batch_id")
 BY_MONTH = DatePartitioning("session_month", "data_pregao")
 BY_DAY = DatePartitioning("session_day", "data_pregao", daily=True)

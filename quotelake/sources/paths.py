@@ -1,42 +1,72 @@
 """Questions about folders, asked of whichever file system Spark uses for the path."""
 
+import copy
 import re
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# Arrow's names for Hadoop's S3 settings.
+_S3_SETTINGS = {
+    "access_key": "fs.s3a.access.key",
+    "secret_key": "fs.s3a.secret.key",
+    "session_token": "fs.s3a.session.token",
+    "role_arn": "fs.s3a.assumed.role.arn",
+    "region": "fs.s3a.endpoint.region",
+    "endpoint_override": "fs.s3a.endpoint",
+}
+
 
 class SparkPath:
     """A path on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.location = location
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self.location, self._path = location, self._new_path(location)
+        self._files = self._path.getFileSystem(self._settings)
 
     def __truediv__(self, name: str) -> "SparkPath":
-        return SparkPath(self._spark, f"{self.location}/{name}")
+        return self.with_suffix(f"/{name}")
+
+    def with_suffix(self, suffix: str) -> "SparkPath":
+        longer = copy.copy(self)
+        longer.location += suffix
+        longer._path = self._new_path(longer.location)
+        return longer
 
     def qualified(self) -> str:
         """The absolute location, with its scheme."""
         return self._files.makeQualified(self._path).toString()
 
+    def for_tasks(self) -> tuple[fs.FileSystem, str]:
+        """The file system and path by which Python tasks reach this one, with the S3 settings."""
+        scheme, _, rest = self.qualified().partition(":")
+        if scheme not in ("s3", "s3a", "s3n"):
+            return fs.FileSystem.from_uri(quote(self.qualified(), safe=":/@"))
+        given = ((name, self._settings.get(key)) for name, key in _S3_SETTINGS.items())
+        return fs.S3FileSystem(**{name: value for name, value in given if value}), rest.lstrip("/")
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def size(self) -> int:
-        """The bytes of a file, or of all files under a folder; 0 if it does not exist."""
-        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
-
     def children(self) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
-    def has_child_starting(self, start: str) -> bool:
-        pattern = SparkPath(self._spark, escape_glob(f"{self.location}/{start}") + "*")
-        return bool(self._files.globStatus(pattern._path))
+    def first_match(self, pattern: str) -> str | None:
+        """The name of a child that matches a glob pattern."""
+        return next((status.getPath().getName() for status in self._matches(pattern)), None)
+
+    def names_below(self) -> set[str]:
+        """The names of a folder's children, and of theirs."""
+        return {status.getPath().getName() for status in self._matches("{*,*/*}")}
+
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
 
     def touch(self) -> None:
         self.write(b"")
@@ -48,14 +78,24 @@ class SparkPath:
         finally:
             stream.close()
 
+    def move_to(self, target: "SparkPath") -> None:
+        """Rename to a path that does not exist yet."""
+        self._files.mkdirs(target._path.getParent())
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"cannot move {self.location} to {target.location}")
+
     def remove(self) -> None:
-        """Remove a file or folder. Only for what the caller has itself just written."""
+        """Remove a file or folder. Only for what this run has written itself."""
         self._files.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
         """Like `remove`, when the application ends."""
         self._files.deleteOnExit(self._path)
 
+    def _matches(self, pattern: str):
+        glob = self._new_path(f"{escape_glob(self.location)}/{pattern}")
+        return self._files.globStatus(glob) or ()
+
 
 def escape_glob(location: str) -> str:
     """The location as a pattern that matches only itself; Spark's readers take patterns."""

@@ -1,7 +1,7 @@
 """A Parquet table with a declared schema, and the ways in which jobs write it."""
 
-import uuid
-from collections.abc import Callable, Collection
+import contextlib
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,27 +10,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake.errors import MissingTableError
+from quotelake.session import with_setting
+from quotelake.sources.journal import Journal, Scope
 from quotelake.sources.partitioning import Partitioning
 from quotelake.sources.paths import SparkPath, escape_glob
 
-# Marker files: a folder was written to its end; a journal needs no more attention.
-_COMPLETE = "_SUCCESS"
-_SETTLED = "_SETTLED"
-
 _WRITE_OPTIONS = {
     "compression": "snappy",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
+# Opening a file costs more than writing a small one, so many small partitions go to many tasks.
+_SPREAD_SMALL_WRITES = "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"
+
+Change = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of Snappy Parquet files that any Parquet reader can open."""
+    """A folder of Snappy Parquet files that is current for any Parquet reader after each write."""
 
     spark: SparkSession
     path: str
     schema: str
-    partition_by: tuple[Partitioning, ...] = ()
+    partitioning: Partitioning | None = None
     sort_by: tuple[str, ...] = ()
 
     @property
@@ -44,26 +46,35 @@ class Table:
     def exists(self) -> bool:
         return self._folder.exists()
 
-    def size(self) -> int:
-        """The bytes of all files."""
-        return self._folder.size()
-
     def partitions(self) -> list[int]:
-        """The stored values of the first partition column."""
-        return self._partitions_in(self._folder)
+        """The stored values of the partition column."""
+        return _partitions_in(self._folder)
 
     def is_complete(self, partition: int) -> bool:
         """True if `put` wrote the partition to its end."""
-        return SparkPath(self.spark, f"{self._partition_path(partition)}/{_COMPLETE}").exists()
+        return (self._folder / self._partition_name(partition) / "_SUCCESS").exists()
+
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions that `rows` fall in."""
+        return [row[0] for row in rows.selectExpr(self.partitioning.sql).distinct().collect()]
+
+    def falls_in(self, partitions: Collection[int]) -> Column:
+        """True for the rows that belong to one of the partitions."""
+        return F.expr(self.partitioning.sql).isin(list(partitions))
 
     def read(self) -> DataFrame:
-        """All rows, followed by the partition columns. Fails if the table is missing.
+        """All rows, followed by the partition column. Fails if the table is missing.
 
-        After a `rewrite` that stopped halfway, the rows that it was moving come from its journal.
+        After a write that stopped while moving its files, the rest come from its journal.
         """
-        if journal := next(iter(self._unsettled_journals()), None):
-            others = set(self.partitions()) - set(self._partitions_in(journal))
-            return self._scan(journal.location).unionByName(self.read_partitions(others))
+        if (journal := Journal.unfinished(self._folder)) and journal.new.exists():
+            waiting = self._scan(journal.new.location)
+            if journal.scope is Scope.TABLE or not self.exists():
+                return waiting
+            if journal.scope is Scope.FILES:
+                return waiting.union(self._scan(self.path))
+            others = set(self.partitions()) - set(_partitions_in(journal.new))
+            return waiting.union(self.read_partitions(others))
         if not self.exists():
             raise MissingTableError(self.name, self.path)
         return self._scan(self.path)
@@ -80,101 +91,68 @@ class Table:
         stored = sorted(set(partitions) & set(self.partitions()))
         if not stored:
             return self._no_rows()
+        folders = (escape_glob(f"{self.path}/{self._partition_name(value)}") for value in stored)
         reader = self.spark.read.schema(self._full_schema).option("basePath", self.path)
-        return reader.parquet(*(escape_glob(self._partition_path(value)) for value in stored))
+        return reader.parquet(*folders)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows`, which must not be read from this table, its whole content."""
-        for journal in self._unsettled_journals():
-            (journal / _SETTLED).touch()
-        self._overwrite(self._clustered(rows), self.path, "static")
-
-    def clear(self) -> None:
-        self.replace(self._no_rows())
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall in, and keep the others."""
-        self._overwrite(self._clustered(rows), self.path, "dynamic")
-
-    def put(self, partition: int, rows: DataFrame) -> None:
-        """Make `rows` the content of one partition. Doing so twice doubles nothing."""
-        sorted_rows = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
-        writer = sorted_rows.selectExpr(*self.columns).write.options(**_WRITE_OPTIONS)
-        writer.mode("overwrite").parquet(self._partition_path(partition))
+        """Make `rows` the whole content. The old rows stay until all new ones are written."""
+        self._draft(rows, Scope.TABLE).commit()
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows. After a stop some may be stored, so a rerun must first see which."""
-        # Under the default algorithm this job would also publish the files that a killed job had
-        # finished but not yet moved into place, and so double their rows.
-        algorithm = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
-        self._writer(self._clustered(rows)).options(**algorithm).mode("append").parquet(self.path)
-
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The values of the first partition column that occur in `rows`."""
-        return [row[0] for row in rows.selectExpr(self.partition_by[0].sql).distinct().collect()]
-
-    def falls_in(self, partitions: Collection[int]) -> Column:
-        """True for the rows that belong to one of the partitions."""
-        return F.expr(self.partition_by[0].sql).isin(list(partitions))
+        """Add all of the rows or, after a stop, none."""
+        self._draft(rows, Scope.FILES).commit()
+
+    @contextlib.contextmanager
+    def appending(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Like `append`, but the block may read the written rows before they join the table."""
+        journal = self._draft(rows, Scope.FILES)
+        yield self._scan(journal.new.location)
+        journal.commit()
+
+    def rewrite(self, change: Change, partitions: Collection[int] | None = None) -> None:
+        """Replace the rows of some partitions, or of the whole table, by ``change(rows)``."""
+        self.recover()
+        if partitions is None:
+            self.replace(change(self.read_or_empty()))
+            return
+        journal = self._draft(change(self.read_partitions(partitions)), Scope.PARTITIONS)
+        if at_stake := set(partitions) & set(self.partitions()):
+            for emptied in at_stake - set(_partitions_in(journal.new)):
+                (journal.new / self._partition_name(emptied)).make_folder()
+        journal.commit()
 
-    def rewrite(
-        self, change: Callable[[DataFrame], DataFrame], partitions: Collection[int] | None = None
-    ) -> None:
-        """Replace the rows of some partitions, or of the whole table, by ``change(rows)``.
+    def merge(self, rows: DataFrame, fold: Change) -> None:
+        """Fold `rows` into the partitions that they fall in. No other partition is read.
 
-        Spark deletes what it overwrites before the new files are in place. So the new rows first
-        go to a journal beside the table, from which `recover` can finish after a stop.
+        `fold` reduces rows to one per key. If repeated rows do not change its result, a merge can
+        safely be done again after a stop.
         """
         self.recover()
-        if not self.exists():
-            self.replace(change(self._no_rows()))
-            return
+        rows = rows.select(self.columns)
+        touched = self.partitions_of(rows) if self.partitions() else None
+        self.rewrite(lambda stored: fold(rows.union(stored.select(self.columns))), touched)
 
-        stored = self.read() if partitions is None else self.read_partitions(partitions)
-        at_stake = [p for p in self.partitions() if partitions is None or p in partitions]
-        journal = self._journals / uuid.uuid4().hex
-        self._overwrite(self._clustered(change(stored)), journal.location, "static")
-        self._apply(journal)
-        for emptied in set(at_stake) - set(self._partitions_in(journal)):
-            self.put(emptied, self._no_rows())
-        # The marker goes first, so that a half-removed journal is never applied.
-        (journal / _COMPLETE).remove()
-        journal.remove()
+    def put(self, partition: int, rows: DataFrame) -> None:
+        """Make `rows` the content of one partition. Doing so twice doubles nothing."""
+        writer = self._writer(rows.selectExpr(*self.columns), self.sort_by)
+        writer.mode("overwrite").parquet(f"{self.path}/{self._partition_name(partition)}")
 
     def recover(self) -> None:
-        """Finish a `rewrite` that an earlier run began."""
-        for journal in self._unsettled_journals():
-            self._apply(journal)
-            (journal / _SETTLED).touch()
+        """Finish the write of a run that stopped while moving its files."""
+        if journal := Journal.unfinished(self._folder):
+            journal.recover()
 
     @cached_property
     def _folder(self) -> SparkPath:
         return SparkPath(self.spark, self.path)
 
-    @cached_property
-    def _journals(self) -> SparkPath:
-        return SparkPath(self.spark, f"{self.path}.journal")
-
-    @property
-    def _partition_columns(self) -> list[str]:
-        return [partitioning.column for partitioning in self.partition_by]
-
     @property
     def _full_schema(self) -> str:
-        return ", ".join([self.schema, *(f"{name} int" for name in self._partition_columns)])
-
-    def _partition_path(self, partition: int) -> str:
-        return f"{self.path}/{self._partition_columns[0]}={partition}"
-
-    def _partitions_in(self, folder: SparkPath) -> list[int]:
-        return sorted(int(name.partition("=")[2]) for name in folder.children() if "=" in name)
-
-    def _unsettled_journals(self) -> list[SparkPath]:
-        journals = (self._journals / name for name in self._journals.children())
-        return [j for j in journals if (j / _COMPLETE).exists() and not (j / _SETTLED).exists()]
+        return self.schema + (f", {self.partitioning.column} int" if self.partitioning else "")
 
-    def _apply(self, journal: SparkPath) -> None:
-        self._overwrite(self._scan(journal.location), self.path, "dynamic")
+    def _partition_name(self, partition: int) -> str:
+        return f"{self.partitioning.column}={partition}"
 
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.schema(self._full_schema).parquet(escape_glob(path))
@@ -183,16 +161,31 @@ class Table:
         # The limit tells the optimizer that there is nothing to read.
         return self.spark.createDataFrame([], self._full_schema).limit(0)
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together; adaptive execution splits the large ones."""
-        derived = (f"{part.sql} AS {part.column}" for part in self.partition_by)
-        rows = rows.selectExpr(*self.columns, *derived)
-        return rows.hint("rebalance", *self._partition_columns) if self.partition_by else rows
+    def _draft(self, rows: DataFrame, scope: Scope) -> Journal:
+        """Write the rows beside the table, ready to be moved in."""
+        self.recover()
+        journal = Journal.begin(self._folder, scope)
+        try:
+            self._write(rows.selectExpr(*self.columns), journal.new.location)
+        except Exception:
+            journal.folder.remove()
+            raise
+        return journal
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        if self.partitioning is None:
+            self._writer(rows, self.sort_by).parquet(folder)
+            return
+        # This brings each partition's rows together; adaptive execution splits the large ones.
+        column = self.partitioning.column
+        rows = rows.withColumn(column, F.expr(self.partitioning.sql)).hint("rebalance", column)
+        with with_setting(rows.sparkSession, *_SPREAD_SMALL_WRITES):
+            self._writer(rows, (column, *self.sort_by)).partitionBy(column).parquet(folder)
+
+    def _writer(self, rows: DataFrame, order: tuple[str, ...]) -> DataFrameWriter:
+        sorted_rows = rows.sortWithinPartitions(*order) if order else rows
+        return sorted_rows.write.options(**_WRITE_OPTIONS)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self._partition_columns, *self.sort_by)
-        return rows.write.partitionBy(self._partition_columns).options(**_WRITE_OPTIONS)
 
-    def _overwrite(self, rows: DataFrame, path: str, scope: str) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", scope).parquet(path)
+def _partitions_in(folder: SparkPath) -> list[int]:
+    return sorted(int(name.partition("=")[2]) for name in folder.children() if "=" in name)

@@ -1,54 +1,75 @@
-"""A quote table that follows a folder of archives."""
+"""A quote table that follows the archives as they are delivered."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.lake import QUOTE_FILE_ORDER, Lake
-from quotelake.operators.joins import lookup_side
+from quotelake.jobs.file_records import FileRecords
+from quotelake.lake import Lake
 from quotelake.operators.records import parse_records
-from quotelake.schema import RECORD_SCHEMA
 from quotelake.sources.archives import MEMBER_SCHEMA, member_lines, winning_members
 from quotelake.sources.delivery import checked_members, skipped_members
-from quotelake.sources.inbox import FileTable
+from quotelake.sources.inbox import FileTable, Folder, Inbox
 from quotelake.sources.partitioning import BY_BATCH
 from quotelake.streaming.base import StreamJob
+from quotelake.workspace import checkpoint
 
 
 class ArchiveIngest(StreamJob):
-    """Loads a stream of ``file_name, file_bytes``, such as `Folder.stream` gives.
+    """Loads a stream of ``file_name, file_bytes`` into the lake's quote table.
 
-    The records of a micro-batch go to a partition of their own, and a manifest notes all members
-    ever seen. When a new member wins a file name, only the partition with the old copy is
-    rewritten. The table thus ends up as one load of all archives would leave it, in any order.
+    A manifest notes all members ever seen. When a new member wins a file name, only the partitions
+    with rows of the old copy are rewritten. The table thus ends up as one load of all archives
+    would leave it, in any order.
     """
 
     name = "archive_ingest"
 
     def __init__(self, lake: Lake):
-        records = lake.table("archive_quotes", RECORD_SCHEMA, BY_BATCH, sort_by=QUOTE_FILE_ORDER)
-        super().__init__(lake, records)
+        self.records = FileRecords(lake)
+        super().__init__(lake, self.records.table)
         self.manifest = lake.table("state/archive_members", MEMBER_SCHEMA, BY_BATCH)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        inbox = FileTable(batch)
-        members = checked_members(inbox).withColumn("batch_id", F.lit(batch_id))
-        self.manifest.put(batch_id, members)
+        self._load(FileTable(batch), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.records.read()
+
+    def skipped(self) -> DataFrame:
+        """The unreadable archives and damaged members so far."""
+        return skipped_members(self.manifest.read_or_empty())
 
+    def _load(self, inbox: Inbox, batch_id: int) -> None:
+        archives = inbox.archives()
+        members = checked_members(archives).withColumn("batch_id", F.lit(batch_id))
+        if members.isEmpty():
+            return
+        self.manifest.put(batch_id, members)
         earlier = self.manifest.read_partitions(range(batch_id))
         rivals = earlier.join(members.select("text_name").distinct(), "text_name", "left_semi")
         winners = winning_members(rivals.unionByName(members), ["batch_id"])
-        new_winners = winners.where(F.col("batch_id") == batch_id)
-        self.output.put(batch_id, parse_records(member_lines(inbox.archives(), new_winners)))
+        winners = checkpoint(winners.where(F.col("batch_id") == batch_id))
+        files = winners.selectExpr("text_name AS source_file")
+        self.records.put(files, parse_records(member_lines(archives, winners)))
 
-        holders = winning_members(rivals, ["batch_id"])
-        self._withdraw(holders.join(new_winners, "text_name", "left_semi"))
 
-    def skipped(self) -> DataFrame:
-        """The unreadable archives and damaged members so far."""
-        return skipped_members(self.manifest.read_or_empty())
+class FolderIngest(ArchiveIngest):
+    """Like `ArchiveIngest`, for a folder: ``job.start(job.ticks(), "1 minute")``.
+
+    Each tick loads the archives that the manifest lacks, whatever their names, ages and sizes, so
+    an archive should get its name only when it is whole.
+    """
 
-    def _withdraw(self, displaced: DataFrame) -> None:
-        batches = self.output.partitions_of(displaced)
-        if batches:
-            names = lookup_side(displaced.selectExpr("text_name AS source_file"))
-            self.output.rewrite(lambda rows: rows.join(names, "source_file", "left_anti"), batches)
+    name = "folder_ingest"
+
+    def __init__(self, lake: Lake, folder: Folder):
+        super().__init__(lake)
+        self.folder = folder
+
+    def ticks(self) -> DataFrame:
+        """The stream to run this job on: one row per micro-batch."""
+        return self.lake.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        seen = self.manifest.read_partitions(range(batch_id)).selectExpr("archive_name file_name")
+        self._load(self.folder.narrowed(lambda f: f.join(seen, "file_name", "left_anti")), batch_id)

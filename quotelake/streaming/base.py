@@ -2,8 +2,8 @@
 
 No job has a watermark, since a correction may concern any session and must never be dropped. State
 that is bounded by the number of instruments lives in Spark's state store. State that grows with the
-feed lives in partitioned tables, of which a micro-batch reads only the part that it touches.
-Results that change go to a `LiveTable`, so that a small micro-batch never rewrites a large table.
+feed lives in partitioned tables, of which a micro-batch reads and rewrites only the sessions, days
+or buckets that it touches. After each one, the stored result is current for any Parquet reader.
 """
 
 from abc import ABC, abstractmethod
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.lake import Lake
-from quotelake.sources.live_table import LiveTable
 from quotelake.sources.table import Table
 
 
@@ -28,7 +27,7 @@ class StreamJob(ABC):
     name: ClassVar[str]
     output_mode: ClassVar[str] = "append"
 
-    def __init__(self, lake: Lake, output: Table | LiveTable):
+    def __init__(self, lake: Lake, output: Table):
         self.lake = lake
         self.output = output
 

@@ -1,8 +1,8 @@
 """Jobs that must tell first deliveries from repeats, however late a repeat comes.
 
 They note each micro-batch in a table of receipts. A repeat carries the ``received_at`` of its
-original, so only the receipts of the same month are ever searched. Receipts are also partitioned by
-micro-batch, so one that is run again overwrites its own.
+original, so a micro-batch opens only the receipts of its own days, and reads only its own hours.
+Receipts carry the number of their micro-batch, so one that is run again only repeats its rows.
 """
 
 from pyspark.sql import DataFrame
@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.tickers import wanted_tickers
 from quotelake.lake import Lake
-from quotelake.operators.joins import lookup_side
 from quotelake.schema import PRICE, VALUE
 from quotelake.sources.partitioning import BY_BATCH, DatePartitioning
+from quotelake.sources.table import Table
 from quotelake.streaming.base import StreamJob
+from quotelake.workspace import checkpoint, stage
 
 # A popular ticker's updates are spread over this many join keys.
 _WATCHLIST_SALTS = 16
@@ -25,8 +26,21 @@ def _utc_date(timestamp: str) -> str:
 
 
 _UTC_HOUR = "timestamp_seconds(floor(unix_seconds(received_at) / 3600) * 3600)"
-_BY_RECEIPT_MONTH = DatePartitioning("receipt_month", _utc_date("received_at"))
-_BY_HOUR_MONTH = DatePartitioning("receipt_month", _utc_date("hour_start"))
+_BY_RECEIPT_DAY = DatePartitioning("receipt_day", _utc_date("hour_start"), daily=True)
+
+
+def _receipt_table(lake: Lake, name: str, *columns: str) -> Table:
+    schema = ", ".join(["hour_start timestamp", "update_id bigint", *columns, "batch_id bigint"])
+    # The hour once more as a number, on which Parquet's statistics can skip files and pages.
+    return lake.table(name, f"{schema}, hour_no bigint", _BY_RECEIPT_DAY, sort_by=("hour_no",))
+
+
+def _note_receipts(receipts: Table, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Store a micro-batch's receipts, and return all that there are for its hours."""
+    hour_no = "unix_seconds(hour_start) DIV 3600 AS hour_no"
+    with receipts.appending(rows.selectExpr("*", f"{batch_id}L AS batch_id", hour_no)) as noted:
+        days = dict(noted.select("hour_no", _BY_RECEIPT_DAY.column).distinct().collect())
+    return receipts.read_partitions(days.values()).where(F.col("hour_no").isin(list(days)))
 
 
 class WatchlistDelivery(StreamJob):
@@ -39,10 +53,9 @@ class WatchlistDelivery(StreamJob):
             "request_id bigint, update_id bigint, data_pregao date, codneg string, "
             f"preult {PRICE}, voltot {VALUE}"
         )
-        receipts = "update_id bigint, received_at timestamp"
         super().__init__(lake, lake.table("watchlist_deliveries", deliveries, BY_BATCH))
-        self.receipts = lake.table("state/watched_updates", receipts, _BY_RECEIPT_MONTH, BY_BATCH)
-        self.watchlists = lookup_side(
+        self.receipts = _receipt_table(lake, "state/watched_updates")
+        self.watchlists = stage(
             requests.where("end_date IS NULL")
             .withColumn("codneg", F.explode(wanted_tickers(F.col("tickers"))))
             .withColumn("salt", F.expr(f"explode(sequence(0, {_WATCHLIST_SALTS - 1}))"))
@@ -50,12 +63,11 @@ class WatchlistDelivery(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select("received_at", *self.output.columns[1:])
+        return stream.selectExpr(f"{_UTC_HOUR} AS hour_start", *self.output.columns[1:])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         updates = batch.distinct()
-        self.receipts.replace_partitions(updates.withColumn("batch_id", F.lit(batch_id)))
-        receipts = self.receipts.read_partitions(self.receipts.partitions_of(batch))
+        receipts = _note_receipts(self.receipts, updates, batch_id)
         matches = (
             updates.join(receipts.where(f"batch_id < {batch_id}"), "update_id", "left_anti")
             .withColumn("salt", F.expr(f"pmod(hash(update_id), {_WATCHLIST_SALTS})"))
@@ -75,9 +87,8 @@ class ArrivalMonitor(StreamJob):
             "hour_start timestamp, delivery_count bigint, update_count bigint, late_count bigint, "
             "max_delay_days int"
         )
-        receipts = "hour_start timestamp, update_id bigint, delay_days int, deliveries bigint"
-        super().__init__(lake, lake.table("arrival_delays", hours, _BY_HOUR_MONTH))
-        self.receipts = lake.table("state/arrivals", receipts, _BY_HOUR_MONTH, BY_BATCH)
+        super().__init__(lake, lake.table("arrival_delays", hours))
+        self.receipts = _receipt_table(lake, "state/arrivals", "delay_days int", "deliveries long")
         self.days_until_late = days_until_late
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -86,9 +97,9 @@ class ArrivalMonitor(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         counted = batch.groupBy(batch.columns).agg(F.count("*").alias("deliveries"))
-        self.receipts.replace_partitions(counted.withColumn("batch_id", F.lit(batch_id)))
-        self.output.replace_partitions(
-            self.receipts.read_partitions(self.receipts.partitions_of(batch))
+        revised = checkpoint(
+            _note_receipts(self.receipts, counted, batch_id)
+            .distinct()
             .groupBy(batch.columns)
             .agg(F.sum("deliveries").alias("deliveries"))
             .groupBy("hour_start")
@@ -99,3 +110,5 @@ class ArrivalMonitor(StreamJob):
                 F.max("delay_days").alias("max_delay_days"),
             )
         )
+        # The output has one row per hour, so rewriting it all is cheap.
+        self.output.rewrite(lambda hours: hours.join(revised, "hour_start", "anti").union(revised))

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from quotelake.codes import SPOT
 from quotelake.functions.predicates import present
 from quotelake.lake import Lake
-from quotelake.operators.master import build_master
-from quotelake.sources.live_table import LiveTable
+from quotelake.operators.master import build_master, merge_masters
 from quotelake.streaming.base import StreamJob
+from quotelake.workspace import checkpoint
 
 
 class MasterRefresh(StreamJob):
@@ -23,7 +23,7 @@ class MasterRefresh(StreamJob):
         return stream.select("codisi", "data_pregao", "codneg", "nomres", "especi")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.output.add(build_master(batch))
+        self.output.merge(checkpoint(build_master(batch)), merge_masters)
 
 
 class NewTickerAlerts(StreamJob):
@@ -33,7 +33,7 @@ class NewTickerAlerts(StreamJob):
 
     def __init__(self, lake: Lake, history: DataFrame):
         alerts = "codisi string, codneg string, alert_kind string, first_received timestamp"
-        super().__init__(lake, LiveTable(lake.table("ticker_alerts", alerts), _first_alerts))
+        super().__init__(lake, lake.keyed_table("ticker_alerts", alerts, "codneg", ("codneg",)))
         known = lake.table("state/known_listings", "codisi string, codneg string")
         known.replace(_spot_listings(history).select(known.columns).distinct())
         self.known = known.read()
@@ -55,7 +55,7 @@ class NewTickerAlerts(StreamJob):
             .join(self._known("codneg"), "codneg", "left")
             .selectExpr("codisi", "codneg", f"{kind} AS alert_kind", "first_received")
         )
-        self.output.add(raised)
+        self.output.merge(checkpoint(raised), _first_alerts)
 
     def _known(self, column: str) -> DataFrame:
         return self.known.selectExpr(column, f"true AS known_{column}").distinct()

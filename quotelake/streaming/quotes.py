@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.predicates import has_key
-from quotelake.lake import Lake
-from quotelake.operators.joins import lookup_side
+from quotelake.lake import QUOTE_FILE_ORDER, Lake
 from quotelake.operators.versions import RECEIPT_ORDER, greatest_row, winning_updates
 from quotelake.schema import PRICE, UPDATE_SCHEMA, VALUE, VALUE_TOTAL
-from quotelake.sources.live_table import LiveTable
-from quotelake.sources.partitioning import BY_BATCH
+from quotelake.sources.partitioning import BY_BATCH, BY_DAY
 from quotelake.streaming.base import StreamJob
+from quotelake.workspace import checkpoint
 
 
 class QuoteUpsert(StreamJob):
@@ -22,13 +21,12 @@ class QuoteUpsert(StreamJob):
     name = "quote_upsert"
 
     def __init__(self, lake: Lake):
-        quotes = lake.quote_table("feed_quotes", UPDATE_SCHEMA)
-        super().__init__(lake, LiveTable(quotes, winning_updates))
+        super().__init__(lake, lake.table("feed_quotes", UPDATE_SCHEMA, BY_DAY, QUOTE_FILE_ORDER))
         self.quarantine = lake.table("quarantine/keyless_feed", UPDATE_SCHEMA, BY_BATCH)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.put(batch_id, batch.where(~has_key()))
-        self.output.add(batch.where(has_key()))
+        self.output.merge(batch.where(has_key()), winning_updates)
 
 
 class SessionTotals(StreamJob):
@@ -46,19 +44,16 @@ class SessionTotals(StreamJob):
             f"update_id bigint, totneg int, voltot {VALUE}"
         )
         super().__init__(lake, lake.table("session_totals", totals))
-        winners = lake.quote_table("state/session_contributions", contributions)
-        self.contributions = LiveTable(winners, winning_updates)
+        self.contributions = lake.table("state/session_contributions", contributions, BY_DAY)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(has_key()).select(self.contributions.columns)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.contributions.add(batch)
-        touched = self.contributions.base.partitions_of(batch)
-        sessions = lookup_side(batch.select("data_pregao", "tpmerc").distinct())
+        self.contributions.merge(batch, winning_updates)
+        sessions = self.contributions.partitions_of(batch)
         revised = (
-            self.contributions.read_partitions(touched)
-            .join(sessions, sessions.columns, "left_semi")
+            self.contributions.read_partitions(sessions)
             .groupBy("data_pregao", "tpmerc")
             .agg(
                 F.count("*").alias("quote_count"),
@@ -67,9 +62,8 @@ class SessionTotals(StreamJob):
             )
         )
         # The totals have one row per session and market, so rewriting them all is cheap.
-        self.output.rewrite(
-            lambda totals: totals.join(sessions, sessions.columns, "left_anti").unionByName(revised)
-        )
+        is_revised = self.contributions.falls_in(sessions)
+        self.output.rewrite(lambda totals: totals.where(~is_revised).unionByName(revised))
 
 
 class LatestQuotes(StreamJob):
@@ -83,14 +77,14 @@ class LatestQuotes(StreamJob):
             f"codneg string, tpmerc int, data_pregao date, preult {PRICE}, preofc {PRICE}, "
             f"preofv {PRICE}, update_id bigint, received_at timestamp"
         )
-        table = lake.table("latest_quotes", board, sort_by=("codneg", "tpmerc"))
-        super().__init__(lake, LiveTable(table, _latest_per_ticker))
+        table = lake.keyed_table("latest_quotes", board, "codneg", ("codneg", "tpmerc"))
+        super().__init__(lake, table)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return _latest_per_ticker(stream.where(has_key()).select(self.output.columns))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.output.add(batch)
+        self.output.merge(checkpoint(batch), _latest_per_ticker)
 
 
 def _latest_per_ticker(updates: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotelake.session import with_setting
 from quotelake.sources.paths import SparkPath, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -91,12 +92,8 @@ def ship_package(spark: SparkSession) -> None:
 def _store(rows: DataFrame, folder: str) -> DataFrame:
     """Write the rows, and free the shuffle files behind them, which nothing will read again."""
     spark = rows.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLES_SETTING)
-    spark.conf.set(_RELEASE_SHUFFLES_SETTING, "true")
-    try:
+    with with_setting(spark, _RELEASE_SHUFFLES_SETTING, "true"):
         rows.write.parquet(folder)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES_SETTING, before)
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
 

@@ -47,6 +47,13 @@ def update(update_id: int, minute: int, row: dict) -> dict:
     return {"update_id": update_id, "received_at": NOON + timedelta(minutes=minute), **row}
 
 
+def notice(action_id: int, isin: str, ex_date: date, kind: str, ratio=None, cash=None) -> dict:
+    given = {"ratio": ratio, "cash_amount": cash}
+    amounts = {name: Decimal(str(value)) for name, value in given.items() if value is not None}
+    header = {"action_id": action_id, "announced_at": NOON}
+    return header | {"codisi": isin, "ex_date": ex_date, "kind": kind} | amounts
+
+
 def arrow_table(rows: Iterable[dict], schema: str) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(schema)))
 

@@ -12,8 +12,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-SQL_TABLES = ("quotes", "quote_updates", "quote_requests", "asset_searches")
-
 
 def bag(rows: DataFrame | Iterable[dict | tuple]) -> Counter:
     """How often each row occurs, as a tuple of its values."""
@@ -32,10 +30,9 @@ def plan_of(result: DataFrame, mode: str = "formatted") -> str:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as database:
-        for name in SQL_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return database.sql(sql).to_arrow_table()
 
 

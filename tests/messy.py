@@ -11,8 +11,15 @@ from zipfile import ZIP_DEFLATED, ZIP_STORED
 
 import pyarrow.parquet as pq
 
-from quotelake.schema import FILE_SCHEMA, QUOTE_SCHEMA, REQUEST_SCHEMA, SEARCH_SCHEMA, UPDATE_SCHEMA
-from tests.builders import NOON, archive, arrow_table, quote, record, text_file, update
+from quotelake.schema import (
+    ACTION_SCHEMA,
+    FILE_SCHEMA,
+    QUOTE_SCHEMA,
+    REQUEST_SCHEMA,
+    SEARCH_SCHEMA,
+    UPDATE_SCHEMA,
+)
+from tests.builders import NOON, archive, arrow_table, notice, quote, record, text_file, update
 
 SCHEMAS = {
     "quotes": QUOTE_SCHEMA,
@@ -21,6 +28,7 @@ SCHEMAS = {
     "asset_searches": SEARCH_SCHEMA,
     "raw_archives": FILE_SCHEMA,
     "raw_texts": FILE_SCHEMA,
+    "corporate_actions": ACTION_SCHEMA,
 }
 
 # Each ISIN with the tickers and names that it is quoted under.
@@ -60,6 +68,7 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
         ],
         "raw_texts": _files(rng, _texts(rng, quotes)),
         "raw_archives": _files(rng, _archives(rng, quotes)),
+        "corporate_actions": [_notice(rng, n) for n in range(120)] * 2,
     }
 
 
@@ -91,6 +100,13 @@ def _quote(rng: random.Random) -> dict:
     return {name: None if rng.random() < 0.03 else value for name, value in row.items()}
 
 
+def _notice(rng: random.Random, action_id: int) -> dict:
+    kind = rng.choice(["split", "dividend", "interest", "SPLIT", "meeting", None])
+    ex_date = rng.choice([*DATES[::3], date(2020, 1, 1), date(2022, 6, 1), date(2030, 1, 1), None])
+    ratio, cash = rng.choices([None, 0, -2, "0.1", "0.5", 2, 10**9], k=2)
+    return notice(action_id, rng.choice([*INSTRUMENTS, None]), ex_date, kind, ratio, cash)
+
+
 def _request(rng: random.Random, request_id: int) -> dict:
     def some(*values):
         return rng.choices(values, k=rng.choice([0, 1, 1, 2, 2, 5]))

@@ -1,17 +1,19 @@
 """The general operators behind the queries, on inputs where one key holds a third of the rows."""
 
 import random
+import re
 import statistics
 from itertools import accumulate
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from quotelake.operators.graph import connected_components, follow_to_end
-from quotelake.operators.joins import lookup_side
+from quotelake.operators.joins import detached
 from quotelake.operators.ranking import exact_median, sort_with_rank, with_running_totals
-from quotelake.workspace import new_folder, shared_folder
+from quotelake.workspace import new_folder, scratch, shared_folder, stage
 from tests.builders import day, frame
 from tests.comparison import bag, plan_of
 
@@ -21,13 +23,15 @@ def rows_of(spark, schema, rows):
     return frame(spark, (dict(zip(names, row)) for row in rows), schema)
 
 
-def test_ranks_are_exact_and_a_hot_key_is_spread(spark, as_if_large):
+def test_ranks_are_exact_and_a_hot_key_is_spread(spark, as_if_large, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     keys = [500] * 1000 + random.Random(0).choices([*range(1000), None], k=2000)
     ranked = sort_with_rank(rows_of(spark, "k int", zip(keys)), ["k"], "rank")
     rows = ranked.withColumn("task", F.spark_partition_id()).collect()
     ordered = sorted(keys, key=lambda key: (key is None, key))
     assert [(row.k, row.rank) for row in rows] == [(key, ordered.index(key) + 1) for key in ordered]
     assert len({row.task for row in rows if row.k == 500}) > 1
+    assert "rangepartitioning" not in re.sub("Arguments: .*ExistingRDD.*", "", plan_of(ranked))
 
 
 def test_running_totals_span_slices(spark, as_if_large):
@@ -70,7 +74,7 @@ def test_a_lookup_is_broadcast_only_while_it_measures_small(spark, configure):
 
     def plan_with(count):
         lookup = spark.range(1).selectExpr(f"explode(sequence(1L, {count}L)) AS id")
-        return plan_of(rows.join(lookup_side(lookup), "id"))
+        return plan_of(rows.join(stage(lookup), "id"))
 
     assert "BroadcastHashJoin" in plan_with(100)
     assert "SortMergeJoin" in plan_with(10_000)
@@ -85,7 +89,7 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large(spark, configure):
         }
     )
     rows = spark.range(100_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, id, 0) AS k")
-    joined = rows.join(lookup_side(rows.groupBy("k").count()), "k", "left")
+    joined = rows.join(detached(rows.groupBy("k").count()), "k", "left")
     assert joined.toArrow().num_rows == 100_000
     assert "skew=true" in plan_of(joined)
 
@@ -94,6 +98,13 @@ def test_work_goes_to_the_configured_shared_folder(spark):
     assert new_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir") + "/x-")
 
 
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with scratch(spark) as store:
+        (file,) = store(spark.range(1, numPartitions=1)).inputFiles()
+        assert Path(file.removeprefix("file:")).exists()
+    assert not Path(file.removeprefix("file:")).exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -3,20 +3,25 @@
 import os
 import re
 import zipfile
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow.fs import LocalFileSystem
+from pyspark.sql import functions as F
 
 from quotelake import Folder, Market, NoInputError
 from quotelake.cli import main
 from quotelake.jobs import load
+from quotelake.jobs.publish import write_dimensions
 from quotelake.jobs.resumable import ResumableLoad
 from quotelake.operators.records import audit_files, parse_records
 from quotelake.schema import QUOTE_SCHEMA, RECORD_LAYOUT, UPDATE_SCHEMA
 from quotelake.sources.delivery import archive_report, open_delivery
+from quotelake.sources.file_tasks import TaskFolder, measure_split
 from quotelake.sources.table import Table
 from tests.builders import (
     archive,
@@ -83,18 +88,29 @@ def test_text_files_are_parsed_by_java_methods_short_enough_to_be_compiled(spark
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])
-def test_a_file_read_in_many_splits_keeps_its_line_numbers(folder, configure, ending):
-    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+def test_a_file_read_in_many_splits_keeps_its_line_numbers(folder, ending):
     lines = [f"AÇÃO {number}".ljust(number % 90) for number in range(1, 401)]
     content = ending.join(lines).encode("latin-1")
-    scanned = folder("texts", {"a.txt": content, "b.txt": content + ending.encode()}).scan_texts()
-    assert bag(scanned.lines) == bag(
+    texts = folder("texts", {"a.txt": content, "b.txt": content + ending.encode()})
+    assert bag(replace(texts, split_bytes=1000).scan_texts().lines) == bag(
         (name, number, number == 400, line)
         for name in ("a.txt", "b.txt")
         for number, line in enumerate(lines, 1)
     )
 
 
+def test_a_split_may_fall_on_any_byte(tmp_path):
+    content = b"a\r\n\r\nbc\r\rd\n\ne"
+    (tmp_path / "a.txt").write_bytes(content)
+    folder, size = TaskFolder(LocalFileSystem(), str(tmp_path)), len(content)
+    for cut in range(1, size):
+        first, second = (
+            next(measure_split({"file_name": "a.txt", "size": size, "start": s, "end": e}, folder))
+            for s, e in ((0, cut), (cut, size))
+        )
+        assert (first["end"], first["line_count"] + second["line_count"]) == (second["start"], 7)
+
+
 def test_a_bulk_file_is_spread_over_tasks(spark, as_if_large):
     content = b"".join(b"%d\r\n" % (10**200 + number) for number in range(1, 30_001))
     archives = file_table(spark, {"a.zip": archive(("zipped", content))})
@@ -152,6 +168,26 @@ def test_the_report_on_a_folder_covers_empty_and_foreign_files(folder):
     assert bag(audit) == bag([("d.txt", 0, False, False, None, 0, 0, 0, False)])
 
 
+def test_a_folder_and_a_table_of_files_agree_on_hidden_and_empty_files(spark, lake, folder):
+    texts = {"_b.txt": ticker_file("B3"), ".c.txt": ticker_file("C3"), "void.txt": b""}
+    archives = {f"{start}x.zip": archive((start, ticker_file(start))) for start in "_."}
+    archives["void.zip"] = b""
+    expected = bag([("_b.txt", "B3"), (".c.txt", "C3"), ("_.TXT", "_"), ("..TXT", ".")])
+    as_folders = folder("raw", archives), folder("texts", texts)
+    for inboxes in (as_folders, (file_table(spark, archives), file_table(spark, texts))):
+        assert sources(load.load_quotes(lake, *inboxes)) == expected
+        assert [row.file_name for row in lake.skipped_files.read().collect()] == ["void.zip"]
+
+
+def test_an_archive_may_be_larger_than_two_gigabytes(lake, folder):
+    inbox = folder("raw", {})
+    # The members follow a hole, which takes no room on disk.
+    with open(Path(inbox.path, "huge.zip"), "wb") as file:
+        file.seek(3 * 1024**3)
+        file.write(archive(("day", ticker_file("A3"))))
+    assert sources(load.load_quotes(lake, inbox)) == bag([("day.TXT", "A3")])
+
+
 def test_without_readable_input_the_old_table_stays(spark, lake, folder):
     lake.quotes.replace(frame(spark, [spot("KEPT3", 0, 1)]))
     with pytest.raises(NoInputError):
@@ -162,21 +198,23 @@ def test_without_readable_input_the_old_table_stays(spark, lake, folder):
 
 
 def test_an_unreadable_text_file_is_skipped_and_reported(lake, folder):
-    # A checksum file that does not fit makes the local file system refuse to read bad.txt.
-    checksum = b"crc\0" + (512).to_bytes(4) + bytes(4)
-    files = {"bad.txt": ticker_file("LOST3"), ".bad.txt.crc": checksum, "ok.txt": ticker_file("A3")}
-    assert sources(load.load_quotes(lake, texts=folder("texts", files))) == bag([("ok.txt", "A3")])
+    texts = folder("texts", {"bad.txt": ticker_file("LOST3") * 9, "ok.txt": ticker_file("A3")})
+    # Listed as longer than it is, bad.txt cannot be read to its end, though its first splits can.
+    longer = F.expr("size + IF(file_name = 'bad.txt', 5, 0)")
+    texts = replace(texts, split_bytes=500).narrowed(lambda files: files.withColumn("size", longer))
+    assert sources(load.load_quotes(lake, texts=texts)) == bag([("ok.txt", "A3")])
     assert [row.file_name for row in lake.skipped_files.read().collect()] == ["bad.txt"]
 
 
 def test_extract_writes_whole_files_into_one_flat_folder(lake, folder, tmp_path):
-    members = [("../up/é 1", b"\xc7\r\n"), ("empty.txt", b""), ("bad", b"GOOD")]
+    members = [("../up/é 1", b"\xc7\r\n"), ("empty.txt", b""), ("bad", b"GOOD"), ("n" * 300, b"")]
     content = archive(*members, method=zipfile.ZIP_STORED).replace(b"GOOD", b"EVIL")
     target = tmp_path / "new folder é"
     for _ in range(2):
         load.extract(lake, folder("raw", {"a.zip": content}), str(target))
     written = {path.name: path.read_bytes() for path in target.iterdir()}
     assert written == {"é 1.TXT": b"\xc7\r\n", "empty.txt": b""}
+    assert {row.member_name for row in lake.skipped_files.read().collect()} == {"bad", "n" * 300}
 
 
 def test_append_adds_each_new_record_once(spark, lake, folder):
@@ -207,11 +245,16 @@ def test_a_load_that_stops_inside_a_batch_resumes_exactly(lake, folder, monkeypa
         (f"{n}.txt", 1 if n < 2 else 2, 2, 2000) for n in range(5)
     )
 
+    write_dimensions(lake)
+    answer = Market.open(lake.spark, lake.root).get_quotes(ticker_root="t", start_date="2022-01-01")
+    assert [row.codneg for row in answer.collect()] == [f"T{n // 2}" for n in range(10)]
+    assert "(session_month >= 202201)" in plan_of(answer)
+
 
 def test_a_run_that_finds_no_file_still_counts(lake, folder):
     ResumableLoad(lake).run(folder("texts", {}))
-    ResumableLoad(lake).run(folder("texts", {"a.txt": ticker_file()}))
-    assert bag(ResumableLoad(lake).report()) == bag([("a.txt", 2, 0, None)])
+    ResumableLoad(lake).run(folder("texts", {"a.txt": ticker_file(), "b.txt": b""}))
+    assert bag(ResumableLoad(lake).report()) == bag([("a.txt", 2, 0, None), ("b.txt", 2, 0, None)])
 
 
 def test_command_line(spark, lake, folder, tmp_path, capsys):
@@ -223,6 +266,7 @@ def test_command_line(spark, lake, folder, tmp_path, capsys):
     frame(spark, [update(1, 0, spot("CCCC3", 1, "12.34"))], UPDATE_SCHEMA).write.parquet(updates)
     assert main(["rebuild", lake.root, "--archives", archives.path]) == 0
     assert main(["upsert", lake.root, updates]) == 0
+    assert main(["update", lake.root, "--updates", updates]) == 0
     capsys.readouterr()
 
     assert main(["quotes", lake.root, "--entity", "cccc3", "--columns", "preult"]) == 0

@@ -16,7 +16,7 @@ from quotelake.models.forecast import forecast_errors, forecast_traded_value
 from quotelake.models.liquidity import FEATURES, liquidity_tiers
 from quotelake.models.return_series import ReturnSeries, return_series
 from quotelake.models.sketches import monthly_ticker_sketches, ticker_estimates, value_quantiles
-from quotelake.plans import derivatives, estimates, price_series
+from quotelake.plans import corporate_actions, derivatives, estimates
 from quotelake.plans._sql import HAS_KEY, RATIOS
 from quotelake.sources.inputs import Inputs
 from tests.builders import day, dicts, frame, quote, read_rows, spot
@@ -140,9 +140,10 @@ def test_few_distinct_points_each_get_a_tier(spark, values):
     assert [tiers[f"T{n}"] for n in range(len(values))] == list(range(1, len(values) + 1))
 
 
-def test_the_forecast_beats_the_previous_value_without_looking_ahead(spark, sample_dir):
-    forecasts = estimates.traded_value_forecast(spark, sample_dir)
-    errors = forecast_errors(forecasts).first()
+def test_the_forecast_beats_the_previous_value_without_looking_ahead(spark, sample_dir, lake):
+    forecasts = estimates.traded_value_forecast(spark, sample_dir, lake.root)
+    errors = spark.read.parquet(f"{lake.root}/reports/forecast").first()
+    assert errors == pytest.approx(forecast_errors(forecasts).first())
     assert errors.forecast_rmse < 0.95 * errors.previous_value_rmse
 
     is_later = F.col("data_pregao") >= date(2023, 6, 1)
@@ -162,14 +163,16 @@ def test_without_training_data_the_forecast_is_the_mean_so_far(spark):
     assert [row.forecast / np.log(10) for row in forecasts] == pytest.approx([2, 2.5])
 
 
-def test_bulletin_codes_beat_the_most_frequent_code_of_the_market(spark, sample_dir):
+def test_bulletin_codes_beat_the_most_frequent_code_of_the_market(spark, sample_dir, lake):
     votes = defaultdict(Counter)
     for row in read_rows(sample_dir, "quotes"):
         if row["codbdi"] is not None and (row["data_pregao"] or date.max) < estimates.TEST_FROM:
             votes[row["tpmerc"]][row["codbdi"]] += 1
     guesses = {market: codes.most_common(1)[0][0] for market, codes in votes.items()}
-    rows = estimates.infer_bulletin_codes(spark, sample_dir).collect()
+    rows = estimates.infer_bulletin_codes(spark, sample_dir, lake.root).collect()
     coded = [row for row in rows if row.codbdi is not None]
+    reported = spark.read.parquet(f"{lake.root}/reports/codes").first().error_rate
+    assert reported == pytest.approx(np.mean([row.predicted_codbdi != row.codbdi for row in coded]))
     assert all(row.predicted_codbdi is not None for row in rows)
     assert 2 * sum(row.predicted_codbdi != row.codbdi for row in coded) <= sum(
         guesses.get(row.tpmerc) != row.codbdi for row in coded
@@ -212,6 +215,23 @@ def test_adjustment_undoes_planted_events(spark):
     np.testing.assert_allclose([row["adjusted_close"] for row in rows], true_closes * scale, 1e-3)
 
 
+def test_noisy_opens_reveal_real_events_and_no_others(spark):
+    rng = np.random.default_rng(0)
+    events = {40: 0.93, 80: 2 / 3, 120: 1 / 7}
+    quotes, close = [], 500.0
+    for n in range(200):
+        opening = close * events.get(n, 1) * rng.lognormal(0, 0.005)
+        close = opening * rng.lognormal(0, 0.02)
+        prices = {"preabe": opening, "premin": min(opening, close), "premax": max(opening, close)}
+        # Every fourth session has a distribution, nearly always without an effect on the price.
+        quotes.append(spot("A", n, close, dismes=n // 4, **prices))
+    rows = dicts(adjusted_closes(frame(spark, quotes)).orderBy("data_pregao"))
+    ratios = {n: row["event_ratio"] for n, row in enumerate(rows) if row["event_ratio"] != 1}
+    assert ratios == {40: pytest.approx(0.93, abs=0.015)} | {
+        n: pytest.approx(events[n]) for n in (80, 120)
+    }
+
+
 def test_a_crash_without_a_distribution_is_not_adjusted(spark):
     quotes = frame(spark, [spot("A", n, 100 if n < 5 else 50) for n in range(10)])
     assert {row.adjustment_factor for row in adjusted_closes(quotes).collect()} == {1}
@@ -236,10 +256,19 @@ def test_planted_bad_prints_score_highest(spark):
     }
 
 
+def test_worse_prints_score_higher_without_limit(spark):
+    quotes = [spot("A", n, {10: 1e4, 20: 1e8}.get(n, 10)) for n in range(40)]
+    scores = anomaly_scores(frame(spark, quotes)).collect()
+    *_, second, worst = sorted(row.price_score for row in scores)
+    assert worst > second > 100
+
+
 @pytest.mark.parametrize(
     "query",
     [
-        price_series.adjusted_closes,
+        corporate_actions.adjusted_closes,
+        corporate_actions.reconcile_corporate_actions,
+        corporate_actions.momentum_backtest,
         derivatives.volatility_surfaces,
         estimates.quote_anomaly_scores,
         estimates.traded_value_forecast,

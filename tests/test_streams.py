@@ -9,29 +9,23 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from quotelake import Folder
-from quotelake.jobs.publish import write_master
+from quotelake import Folder, Market
+from quotelake.jobs.publish import write_dimensions, write_master
 from quotelake.plans import streams
-from quotelake.schema import FILE_SCHEMA, MASTER_COLUMNS, UPDATE_SCHEMA
-from quotelake.sources import live_table
+from quotelake.schema import FILE_SCHEMA, MASTER_COLUMNS, REQUEST_SCHEMA, UPDATE_SCHEMA
 from quotelake.sources.inputs import Inputs
-from quotelake.streaming.archives import ArchiveIngest
+from quotelake.streaming.archives import ArchiveIngest, FolderIngest
 from quotelake.streaming.feed import ArrivalMonitor, WatchlistDelivery
 from quotelake.streaming.instruments import MasterRefresh, NewTickerAlerts
 from quotelake.streaming.quotes import LatestQuotes, QuoteUpsert, SessionTotals
 from tests import plain_loader as plain
-from tests.builders import archive, arrow_table, read_rows, ticker_file
-from tests.comparison import assert_matches_sql, bag
+from tests.builders import archive, arrow_table, frame, read_rows, spot, ticker_file, update
+from tests.comparison import assert_matches_sql, bag, plan_of
 
 
 @pytest.fixture
-def bumpy_run(spark, messy_dir, tmp_path, monkeypatch):
-    """Feed a table shuffled, in three batches, and fail once after the second has been written.
-
-    Tables behave as large ones do: changes wait until they are twice the size of the table.
-    """
-    monkeypatch.setattr(live_table, "REWRITE_AT_ONCE_BYTES", 0)
-    monkeypatch.setattr(live_table, "WAITING_FRACTION", 2)
+def bumpy_run(spark, messy_dir, tmp_path):
+    """Feed a table shuffled, in three batches, and fail once after the second has been written."""
 
     def run(make_job, table="quote_updates", schema=UPDATE_SCHEMA):
         rows = read_rows(messy_dir, table)
@@ -112,6 +106,12 @@ def test_archive_ingest(lake, messy_dir, bumpy_run):
     result = bumpy_run(lambda: ArchiveIngest(lake), "raw_archives", FILE_SCHEMA)
     assert bag(result) == bag(plain.records(plain.archived_files(messy_dir)))
 
+    write_dimensions(lake)
+    answer = Market.open(lake.spark, lake.root).get_quotes(tickers="zorv3", start_date="2023-01-01")
+    wanted = result.where("codneg = 'ZORV3' AND data_pregao >= '2023-01-01'")
+    assert bag(answer) == bag(wanted.select(answer.columns)) != bag([])
+    assert "(session_month >= 202301)" in plan_of(answer)
+
 
 def test_a_reissued_file_replaces_its_rows_and_an_older_issue_does_not(spark, lake, tmp_path):
     inbox = Path(tmp_path, "raw")
@@ -120,11 +120,53 @@ def test_a_reissued_file_replaces_its_rows_and_an_older_issue_does_not(spark, la
     def deliver(name, content, days_old=0):
         (inbox / name).write_bytes(content)
         os.utime(inbox / name, (time.time() - days_old * 86_400,) * 2)
-        records = ArchiveIngest(lake).catch_up(Folder(spark, str(inbox)).stream())
-        return sorted(row.codneg for row in records.collect())
+        job = FolderIngest(lake, Folder(spark, str(inbox)))
+        return sorted(row.codneg for row in job.catch_up(job.ticks()).collect())
 
-    assert deliver("b.zip", archive(("day", ticker_file("B1", "B2")))) == ["B1", "B2"]
+    assert deliver("_b.zip", archive(("day", ticker_file("B1", "B2")))) == ["B1", "B2"]
     (inbox / "junk.zip").write_bytes(b"junk")
     assert deliver("c.zip", archive(("day", ticker_file("C1"))), days_old=60) == ["C1"]
     assert deliver("a.zip", archive(("day", ticker_file("A1")))) == ["C1"]
     assert [row.file_name for row in ArchiveIngest(lake).skipped().collect()] == ["junk.zip"]
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        pytest.param(QuoteUpsert, streams.STREAM_QUOTE_UPSERT_SQL, id="quotes"),
+        pytest.param(MasterRefresh, streams.STREAM_SECURITY_MASTER_SQL, id="master"),
+        pytest.param(LatestQuotes, streams.STREAM_LATEST_QUOTES_SQL, id="board"),
+        pytest.param(NewTickerAlerts, streams.STREAM_NEW_TICKERS_SQL, id="alerts"),
+    ],
+)
+def test_any_reader_finds_the_result_after_every_micro_batch(spark, lake, messy_dir, job, sql):
+    job = job(lake, frame(spark, [])) if job is NewTickerAlerts else job(lake)
+    updates = Inputs(spark, messy_dir).updates()
+    columns = MASTER_COLUMNS if isinstance(job, MasterRefresh) else job.output.columns
+    for batch_id, (first, last) in enumerate([(0, 19), (20, 22), (10, 99)]):
+        batch = updates.where(updates.update_id.between(first, last))
+        job.write_batch(job.transform(batch), batch_id)
+        so_far = f"""
+            WITH quotes AS (FROM main.quotes LIMIT 0),
+                 quote_updates AS (FROM main.quote_updates WHERE update_id <= {last}) FROM ({sql})
+        """
+        assert_matches_sql(spark.read.parquet(job.output.path).select(*columns), so_far, messy_dir)
+
+
+@pytest.mark.parametrize("job", [SessionTotals, ArrivalMonitor, WatchlistDelivery])
+def test_a_late_micro_batch_opens_only_the_state_of_its_own_day(spark, lake, job):
+    def deliver(batch_id, day_no):
+        rows = [update(day_no, 24 * 60 * day_no, spot("A", day_no, 1))]
+        job.write_batch(job.transform(frame(spark, rows, UPDATE_SCHEMA)), batch_id)
+
+    requests = frame(spark, [{"request_id": 1, "tickers": ["a"]}], REQUEST_SCHEMA)
+    job = job(lake, requests) if job is WatchlistDelivery else job(lake)
+    for number in range(5):
+        deliver(number, number)
+    # The state of all days but the second is ruined on purpose, so that reading it would fail.
+    days = sorted(Path(lake.root, "state").glob("*/*=*"))
+    assert len(days) == 5
+    for file in (file for folder in days if folder != days[1] for file in folder.glob("*.parquet")):
+        file.write_bytes(b"ruined")
+    deliver(5, 1)
+    assert job.result().count() == 5

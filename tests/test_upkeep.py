@@ -3,16 +3,16 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from quotelake import BY_DAY, Lake, Market
-from quotelake.jobs import maintain
-from quotelake.jobs.publish import publish, refresh_master, write_master
+from quotelake import BY_DAY, InvalidQueryError, Lake, Market
+from quotelake.jobs import load, maintain
+from quotelake.jobs.publish import publish, refresh_master, register_unlisted_codes, write_master
 from quotelake.jobs.serve import size_requests
 from quotelake.operators.master import build_master
 from quotelake.schema import REQUEST_SCHEMA, UPDATE_SCHEMA
-from quotelake.sources import live_table
-from quotelake.sources.table import Table
-from tests.builders import frame, quote, spot, update
+from quotelake.sources.paths import SparkPath
+from tests.builders import file_table, frame, quote, spot, ticker_file, update
 from tests.comparison import bag, plan_of
 
 HISTORY = [spot("AAAA3", 0, 1), spot("AAAA3", 0, 2), spot("BBBB3", 0, 3), spot("AAAA3", 40, 4)]
@@ -34,12 +34,14 @@ def closes(lake):
 
 def stop_while_overwriting(patch, lake):
     """Make the next rewrite of the quotes stop when January has lost its old rows."""
+    move_to = SparkPath.move_to
 
-    def lose_a_partition(table, _):
-        table.put(202201, frame(lake.spark, [], UPDATE_SCHEMA))
-        raise KeyboardInterrupt
+    def lose_a_partition(source, target):
+        move_to(source, target)
+        if source.location == f"{lake.quotes.path}/session_month=202201":
+            raise KeyboardInterrupt
 
-    patch.setattr(Table, "_apply", lose_a_partition)
+    patch.setattr(SparkPath, "move_to", lose_a_partition)
 
 
 def test_an_older_update_in_a_later_run_does_not_win(stored):
@@ -108,7 +110,7 @@ def test_replacing_a_table_voids_its_unfinished_rewrite(spark, stored, monkeypat
         stop_while_overwriting(patch, stored)
         upsert(stored, update(1, 0, spot("AAAA3", 0, 9)))
     stored.quotes.replace(frame(spark, [spot("NEWW3", 0, 6)]))
-    stored.versioned_quotes.recover()
+    stored.traced_quotes.recover()
     assert closes(stored) == [6]
 
 
@@ -121,27 +123,78 @@ def test_refreshing_the_master_equals_rebuilding_it_and_is_idempotent(spark, lak
     )
     assert refresh_master(lake, frame(spark, received)).count() == 0
     rebuilt = build_master(frame(spark, HISTORY + received))
-    assert sorted(lake.master.read().collect()) == sorted(rebuilt.collect())
+    assert sorted(lake.master.read().select(rebuilt.columns).collect()) == sorted(rebuilt.collect())
+
+
+def test_a_refresh_rewrites_one_bucket_and_any_reader_sees_it(spark, lake):
+    def files():
+        return set(Path(lake.master.path).rglob("*.parquet"))
+
+    history = frame(spark, [spot(ticker, 0, 1) for ticker in "ABCDEFG"])
+    write_master(Lake(spark, lake.root, buckets=5), history)
+    before = files()
+    refresh_master(Lake(spark, lake.root), frame(spark, [spot("NEW", 9, 1, codisi="ISINA")]))
+    stored = spark.read.parquet(lake.master.path)
+    assert sorted(row.tickers_historicos for row in stored.collect()) == ["A | NEW", *"BCDEFG"]
+    assert len(before - files()) == len(files() - before) == 1 < len(before)
+
+
+def test_a_failed_replacement_leaves_the_old_table(spark, stored):
+    failing = frame(spark, HISTORY).repartition(2).withColumn("codneg", F.raise_error("no luck"))
+    with pytest.raises(Exception, match="no luck"):
+        stored.quotes.replace(failing.withColumn("codneg", F.col("codneg").cast("string")))
+    assert spark.read.parquet(stored.quotes.path).count() == len(HISTORY)
 
 
-def test_changes_to_a_large_master_wait_but_are_seen_at_once(spark, lake, monkeypatch):
-    def tickers(master):
-        return sorted(row.tickers_historicos for row in master.collect())
+def test_files_that_another_run_wrote_are_set_aside_and_not_removed(spark, lake):
+    frame(spark, HISTORY[:1]).write.parquet(f"{lake.quotes.path}/session_month=202201")
+    for _ in range(2):
+        lake.quotes.replace(frame(spark, HISTORY[2:]))
+    (kept,) = Path(f"{lake.quotes.path}.replaced").iterdir()
+    assert [row.preult for row in spark.read.parquet(str(kept / "old")).collect()] == [1]
+    assert closes(lake) == [3, 4]
+
+
+def test_a_rerun_completes_the_master_after_a_stopped_append(spark, lake, monkeypatch):
+    def stop(*_):
+        raise KeyboardInterrupt
 
-    monkeypatch.setattr(live_table, "REWRITE_AT_ONCE_BYTES", 0)
-    monkeypatch.setattr(live_table, "WAITING_FRACTION", 100)
     publish(lake, frame(spark, HISTORY))
-    renamed = frame(spark, [spot("NEWA3", 99, 1, codisi="ISINAAAA3")])
-    assert [refresh_master(lake, renamed).count() for _ in range(2)] == [1, 0]
-    assert tickers(lake.master.base.read()) == ["AAAA3", "BBBB3"]
-    assert tickers(Market.open(spark, lake.root).master) == ["AAAA3 | NEWA3", "BBBB3"]
+    texts = file_table(spark, {"a.txt": ticker_file("CCCC3")})
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(load, "refresh_master", stop)
+        load.append_new(lake, texts=texts)
+    assert load.append_new(lake, texts=texts).count() == 0
+    assert spark.read.parquet(lake.master.path).count() == 3
 
-    lake.master.compact()
-    assert tickers(lake.master.base.read()) == ["AAAA3 | NEWA3", "BBBB3"]
-    assert lake.master.changes.read().isEmpty()
 
-    refresh_master(lake, renamed)
-    assert tickers(write_master(lake, frame(spark, HISTORY))) == ["AAAA3", "BBBB3"]
+def test_an_update_survives_a_stop_and_forgets_replaced_isins(spark, lake, monkeypatch):
+    publish(lake, frame(spark, HISTORY))
+    texts = file_table(spark, {"_a.txt": ticker_file("CCCC3")})
+    corrections = [update(1, 0, spot("BBBB3", 0, 9, codisi="ISINAAAA3")), update(2, 0, quote())]
+    arguments = {"texts": texts, "updates": frame(spark, corrections, UPDATE_SCHEMA)}
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        stop_while_overwriting(patch, lake)
+        load.update(lake, **arguments)
+    for _ in range(2):
+        load.update(lake, **arguments)
+        quotes, master = (spark.read.parquet(table.path) for table in (lake.quotes, lake.master))
+        assert sorted(row.preult for row in quotes.collect()) == [1, 1, 2, 4, 9]
+        assert bag(master.select("codisi", "tickers_historicos")) == bag(
+            [("ISINAAAA3", "AAAA3 | BBBB3"), ("ISINCCCC3", "CCCC3")]
+        )
+
+
+def test_descriptions_are_those_of_the_stored_code_tables(spark, lake):
+    publish(lake, frame(spark, [spot("A", 0, 1, codbdi=13), spot("B", 0, 1, tpmerc=21), quote()]))
+    lake.market_types.append(spark.sql("SELECT 21 AS tpmerc, 'BALCÃO' AS descricao_tpmerc"))
+    assert bag(register_unlisted_codes(lake)) == bag([("codbdi", 13, "CÓDIGO 13")])
+    assert register_unlisted_codes(lake).isEmpty()
+    market = Market.open(spark, lake.root)
+    assert [row.codneg for row in market.get_quotes(bdi="código 13").collect()] == ["A"]
+    assert [row.codneg for row in market.get_quotes(market=["balcão", 99]).collect()] == ["B"]
+    with pytest.raises(InvalidQueryError):
+        market.get_quotes(market="código 21")
 
 
 def test_deduplication_accounts_for_every_row(spark, lake):
