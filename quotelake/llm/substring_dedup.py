@@ -5,11 +5,13 @@
 2. Prefixes are counted, and lengthened until each has few suffixes. A prefix picks the group of its
    suffixes, so a group is a set of whole subtrees that fits in one task.
 3. Each task builds its subtrees from the real words, and reads the maximal repeats off their deep
-   internal nodes.
+   internal nodes. Groups are worked off in waves, whose suffixes take about the corpus's room.
 4. The repeats are joined back to the documents, and cut out of all but the first that has them.
 """
 
+import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ from quotelake.llm.support.tasks import (
     map_groups,
     with_computed,
 )
-from quotelake.llm.support.tokens import Tokens
+from quotelake.llm.support.tokens import CHUNK_BYTES, Tokens
 from quotelake.workspace import Stage, scratch, stage
 
 _BYTES_PER_WORD = 5
@@ -78,18 +80,18 @@ class SubstringDedup:
 
     def _find_spans(self, texts: DataFrame, store: Stage) -> DataFrame:
         """The repeated ``spans`` of each document that has any."""
-        occurrences = store(self._passages(texts, store))
+        words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / _BYTES_PER_WORD
+        occurrences = store(self._passages(texts, words, store))
         passages = store(
             occurrences.groupBy("passage", "size", "text").agg(F.min("rank").alias("rank"))
         )
         repeats = (
-            self._repeats(passages)
+            self._repeats(passages, words, store)
             .groupBy("passage")
             .agg(F.collect_list(F.struct("start", "end")).alias("repeats"))
         )
-        verdicts = passages.selectExpr("passage", "rank AS first_rank").join(
-            store(repeats), "passage", "left"
-        )
+        firsts = passages.selectExpr("passage", "rank AS first_rank")
+        verdicts = firsts.join(repeats, "passage", "left")
         spans = F.expr(
             """if(rank > first_rank,
                   array(named_struct('start', start, 'end', start + size)),
@@ -103,7 +105,7 @@ class SubstringDedup:
             .where(F.size("spans") > 0)
         )
 
-    def _passages(self, texts: DataFrame, store: Stage) -> DataFrame:
+    def _passages(self, texts: DataFrame, expected_words: float, store: Stage) -> DataFrame:
         """The longest stretches of each text in which every window may occur elsewhere too."""
         width = self.min_words
 
@@ -124,19 +126,26 @@ class SubstringDedup:
             text = words.join(ranges(words.offsets[rows] + starts, sizes), sizes)
             return chunk["rank"].take(rows), chunk["digest"].take(rows), starts, sizes, text
 
-        size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        sifted = sift(texts, hashes_of, size / _BYTES_PER_WORD, store)
+        sifted = sift(texts, hashes_of, expected_words, store, within_texts=False)
         schema = "rank long, digest long, start long, size long, text string"
         address = F.unhex(F.substring(F.sha2("text", 256), 1, 32))
         return map_chunks(sifted, cut_passages, schema).withColumn("passage", address)
 
-    def _repeats(self, passages: DataFrame) -> DataFrame:
+    def _repeats(self, passages: DataFrame, corpus_words: float, store: Stage) -> DataFrame:
         """The ``start`` and ``end`` of what each ``passage`` shares with one of a lower rank."""
-        plan = self._plan(passages)
-        leaves = self._leaves(passages, plan, crowded_only=False)
-        if plan.has_crowded_prefixes:
-            crowded = self._leaves(passages, plan, crowded_only=True)
-            leaves = leaves.unionByName(self._earliest_for_all_shards(crowded, plan))
+        suffixes = passages.agg(F.sum(F.col("size") - self.min_words + 1)).first()[0] or 1
+        plan = self._plan(passages, suffixes)
+        judges = [store(self._judges(passages, plan))] if plan.has_crowded_prefixes else []
+        per_wave = math.ceil(plan.groups / math.ceil(suffixes * self.horizon / corpus_words))
+        found = []
+        for first in range(0, plan.groups, per_wave):
+            wave = range(first, min(first + per_wave, plan.groups))
+            leaves = reduce(DataFrame.union, judges, self._leaves(passages, plan, wave))
+            found.append(store(self._search(leaves, wave)))
+        return reduce(DataFrame.union, found)
+
+    def _search(self, leaves: DataFrame, wave: range) -> DataFrame:
+        """Build the subtrees of some groups, and list the repeats that their leaves start."""
 
         def search(group: pa.RecordBatch) -> Columns:
             before = group["before"].dictionary_encode().indices.fill_null(-1).to_numpy()
@@ -148,12 +157,12 @@ class SubstringDedup:
             return group["passage"].take(found), starts, starts + lengths[found]
 
         schema = "passage binary, start long, end long"
-        return map_groups(leaves.drop("home", "shards"), "group", plan.groups, search, schema)
+        own = leaves.where(F.col("group").between(wave[0], wave[-1])).drop("home", "shards")
+        numbered = own.withColumn("group", F.col("group") - wave[0])
+        return map_groups(numbered, "group", len(wave), search, schema)
 
-    def _plan(self, passages: DataFrame) -> PrefixPlan:
-        depth = self.min_words
-        suffixes = passages.agg(F.sum(F.col("size") - depth + 1)).first()[0] or 0
-        groups = group_count(passages, suffixes, self.group_size)
+    def _plan(self, passages: DataFrame, suffixes: int) -> PrefixPlan:
+        depth, groups = self.min_words, group_count(passages, suffixes, self.group_size)
         cells = min(groups * _CELLS_PER_GROUP, _MAX_CELLS)
 
         def add(counts: np.ndarray, chunk: pa.RecordBatch) -> None:
@@ -164,46 +173,42 @@ class SubstringDedup:
         subtree_size = max(suffixes // (groups * _SUBTREES_PER_GROUP), _MIN_SUBTREE_SIZE)
         return PrefixPlan.from_counts(counts, subtree_size, groups)
 
-    def _leaves(self, passages: DataFrame, plan: PrefixPlan, crowded_only: bool) -> DataFrame:
-        """The suffixes of the passages, cut at the horizon, each with its group."""
+    def _leaves(self, passages: DataFrame, plan: PrefixPlan, wave: range | None) -> DataFrame:
+        """The suffixes in a wave's groups, or else of crowded prefixes, cut at the horizon."""
         shared = passages.sparkSession.sparkContext.broadcast(plan)
 
         def unfold(chunk: pa.RecordBatch) -> Columns:
             words = Tokens.split(chunk["text"])
             places = words.window_starts(self.min_words)
+            rows = words.rows[places]
+            ranks, starts = chunk["rank"].to_numpy()[rows], places - words.offsets[rows]
             homes, shards = shared.value.assign(words)
-            starts = places - words.offsets[words.rows[places]]
+            draws = (mix(mix(ranks.view(np.uint64)) + starts.view(np.uint64)) >> 1).view(np.int64)
+            groups = (homes + draws % shards) % shared.value.groups
             # A repeat may be left to the suffix before it only if that one's subtree is whole.
             is_first = (starts == 0) | (np.roll(shards, 1) > 1)
-            if crowded_only:
-                columns = places, homes, shards, starts, is_first
-                places, homes, shards, starts, is_first = (c[shards > 1] for c in columns)
-            rows = words.rows[places]
-            ranks = chunk["rank"].to_numpy()[rows]
-            draws = (mix(mix(ranks.view(np.uint64)) + starts.view(np.uint64)) >> 1).view(np.int64)
+            wanted = (wave[0] <= groups) & (groups <= wave[-1]) if wave else shards > 1
+            places, rows = places[wanted], rows[wanted]
             sizes = np.minimum(words.offsets[rows + 1] - places, self.horizon)
             return (
-                (homes + draws % shards) % shared.value.groups,
-                homes,
-                shards,
+                *(column[wanted] for column in (groups, homes, shards, ranks, starts)),
                 chunk["passage"].take(rows),
-                ranks,
-                starts,
-                words.values.take(pa.array(places - 1, mask=is_first)),
+                words.values.take(pa.array(places - 1, mask=is_first[wanted])),
                 words.join(ranges(places, sizes), sizes),
             )
 
         schema = (
-            "group int, home int, shards int, passage binary, rank long, start long, "
+            "group int, home int, shards int, rank long, start long, passage binary, "
             "before binary, suffix string"
         )
-        return map_chunks(passages, unfold, schema)
+        return map_chunks(passages, unfold, schema, CHUNK_BYTES // 4)
 
-    def _earliest_for_all_shards(self, crowded: DataFrame, plan: PrefixPlan) -> DataFrame:
-        """Copies of the earliest leaf of each crowded prefix, for the others to be judged by."""
+    def _judges(self, passages: DataFrame, plan: PrefixPlan) -> DataFrame:
+        """The earliest leaf of each crowded prefix, copied to all groups that share the prefix."""
         groups = F.expr(f"transform(sequence(home, home + shards - 1), g -> g % {plan.groups})")
         return (
-            crowded.groupBy(F.substring_index("suffix", " ", self.min_words))
+            self._leaves(passages, plan, wave=None)
+            .groupBy(F.substring_index("suffix", " ", self.min_words))
             .agg(F.min_by(F.struct("*"), "rank").alias("leaf"))
             .select("leaf.*")
             .withColumn("group", F.explode(groups))

@@ -57,7 +57,7 @@ class PrefixPlan:
 
 
 class Nodes(NamedTuple):
-    """The internal nodes of one depth: the leaves below them, and where each node's leaves start."""
+    """The internal nodes of one depth: the leaves below them, and where those of each start."""
 
     depth: int
     leaves: np.ndarray

@@ -5,6 +5,7 @@ those whose hash it meets again. It lets a few unique ones through and never los
 so it decides nothing: it only makes the exact comparison that follows affordable.
 """
 
+import itertools
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -27,8 +28,10 @@ from quotelake.llm.support.frames import LAST_ID, group_count
 from quotelake.llm.support.tasks import Columns, all_chunks, map_batches, map_groups
 from quotelake.workspace import Stage
 
-_HASHES_PER_BUFFER = 1_000_000
-_HASHES_PER_BUCKET = 2_000_000
+_HASHES_PER_BUFFER = 500_000
+_HASHES_PER_BUCKET = 1_500_000
+_POSITION_BITS = 36
+_PARCEL_SCHEMA = "bucket int, tags binary, owners binary, positions binary"
 
 
 class Hashes(NamedTuple):
@@ -40,27 +43,34 @@ class Hashes(NamedTuple):
 
 
 def sift(
-    texts: DataFrame, hashes_of: Callable[[pa.Array], Hashes], expected: float, stage: Stage
+    texts: DataFrame,
+    hashes_of: Callable[[pa.Array], Hashes],
+    expected: float,
+    stage: Stage,
+    within_texts: bool = True,
 ) -> DataFrame:
     """The keyed `texts` that may share a hash, with the ``positions`` of those hashes.
 
     `hashes_of` gets a chunk of texts and names the owners by row number. `expected` is about how
-    many hashes there are in all.
+    many hashes there are in all. Unless `within_texts`, a hash must occur under two ids to count.
     """
     buckets = group_count(texts, expected, _HASHES_PER_BUCKET)
     owned = texts.withColumn("owner", F.expr(f"if(rank = {LAST_ID}, digest, rank)"))
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for buffer in _buffers(batches, hashes_of):
-            yield _parcels(_salt_repeats(buffer), buckets)
-
-    schema = "bucket int, tags binary, owners binary, positions binary"
-    parcels = map_batches(owned.select("owner", "text"), scatter, schema)
-    shared = (
-        map_groups(parcels, "bucket", buckets, _shared, "owner long, positions array<long>")
-        .groupBy("owner")
-        .agg(F.array_distinct(F.flatten(F.collect_list("positions"))).alias("positions"))
-    )
+            hashes = _salt_repeats(buffer, within_texts)
+            yield _pack(hashes, cells_of(hashes.values, buckets))
+
+    def send_repeats_home(parcels: pa.RecordBatch) -> Columns:
+        hashes = _unpack(parcels)
+        kept = _repeats(hashes, within_texts)
+        found = Hashes(np.zeros(len(kept)), hashes.owners[kept], hashes.positions[kept])
+        return _pack(found, cells_of(mix(found.owners.view(np.uint64)), buckets))
+
+    parcels = map_batches(owned.select("owner", "text"), scatter, _PARCEL_SCHEMA)
+    repeats = map_groups(parcels, "bucket", buckets, send_repeats_home, _PARCEL_SCHEMA)
+    shared = map_groups(repeats, "bucket", buckets, _by_owner, "owner long, positions array<long>")
     return owned.join(stage(shared), "owner").drop("owner")
 
 
@@ -90,12 +100,23 @@ def _buffers(
         yield Hashes(*map(np.concatenate, zip(*parts)))
 
 
-def _salt_repeats(hashes: Hashes) -> Hashes:
+def _repeats(hashes: Hashes, within_texts: bool) -> np.ndarray:
+    """The places of the values that occur twice: anywhere, or else under different owners."""
+    values, owners, _ = hashes
+    places = np.flatnonzero(is_repeated(values))
+    if within_texts:
+        return places
+    _, firsts, kinds = np.unique(values[places], return_index=True, return_inverse=True)
+    is_stranger = owners[places] != owners[places[firsts]][kinds]
+    return places[np.bincount(kinds, is_stranger)[kinds] > 0]
+
+
+def _salt_repeats(hashes: Hashes, within_texts: bool) -> Hashes:
     """Send a hash to its own bucket once per buffer, so that a frequent one overloads none.
 
     Its copies in the buffer are salted alike, and still meet each other in some other bucket.
     """
-    repeats = np.flatnonzero(is_repeated(hashes.values))
+    repeats = _repeats(hashes, within_texts)
     envoys = repeats[np.unique(hashes.values[repeats], return_index=True)[1]]
     salted = hashes._replace(values=hashes.values.copy())
     salt = hashes.values.sum() ^ hashes.owners.view(np.uint64).sum()
@@ -103,28 +124,36 @@ def _salt_repeats(hashes: Hashes) -> Hashes:
     return Hashes(*(np.concatenate([new, old[envoys]]) for new, old in zip(salted, hashes)))
 
 
-def _parcels(hashes: Hashes, buckets: int) -> Columns:
-    """One row per bucket. A hash's high half chooses the bucket, and its low half is the tag."""
-    homes = cells_of(hashes.values, buckets)
+def _pack(hashes: Hashes, buckets: np.ndarray) -> Columns:
+    """One parcel per bucket. The low half of a hash is its tag; the high half chose the bucket."""
     # Within a bucket the order of the texts is kept, so that the steps between places are small.
-    order = np.sort(homes << 32 | np.arange(len(homes))) & 0xFFFFFFFF
-    offsets = run_offsets(homes[order])
-    members = np.split(order, offsets[1:-1])
+    order = np.sort(buckets << 32 | np.arange(len(buckets))) & 0xFFFFFFFF
+    offsets = run_offsets(buckets[order])
+    members = [order[start:end] for start, end in itertools.pairwise(offsets)]
     return (
-        homes[order[offsets[:-1]]],
+        buckets[order[offsets[:-1]]],
         [hashes.values[part].astype(np.uint32).tobytes() for part in members],
-        [pack_integers(np.diff(hashes.owners[part], prepend=0)) for part in members],
-        [pack_integers(np.diff(hashes.positions[part], prepend=0)) for part in members],
+        [pack_integers(_steps(hashes.owners[part])) for part in members],
+        [pack_integers(_steps(hashes.positions[part])) for part in members],
     )
 
 
-def _shared(parcels: pa.RecordBatch) -> Columns:
-    """The owners and positions of the tags that occur twice in one bucket."""
-    kept = is_repeated(np.frombuffer(b"".join(parcels["tags"].to_pylist()), np.uint32))
-    owners, positions = (
-        np.concatenate([unpack_integers(steps).cumsum() for steps in column.to_pylist()])[kept]
-        for column in (parcels["owners"], parcels["positions"])
+def _steps(values: np.ndarray) -> np.ndarray:
+    return np.diff(values, prepend=0)
+
+
+def _unpack(parcels: pa.RecordBatch) -> Hashes:
+    places = (
+        np.concatenate([unpack_integers(steps).cumsum() for steps in parcels[name].to_pylist()])
+        for name in ("owners", "positions")
     )
-    order = np.argsort(owners)
-    offsets = run_offsets(owners[order])
-    return owners[order[offsets[:-1]]], as_lists(offsets, positions[order])
+    return Hashes(np.frombuffer(b"".join(parcels["tags"].to_pylist()), np.uint32), *places)
+
+
+def _by_owner(parcels: pa.RecordBatch) -> Columns:
+    """Each owner with its distinct positions."""
+    _, owners, positions = _unpack(parcels)
+    owners, numbers = np.unique(owners, return_inverse=True)
+    places = np.sort(numbers << _POSITION_BITS | positions)
+    numbers, positions = np.divmod(places[run_offsets(places)[:-1]], 1 << _POSITION_BITS)
+    return owners, as_lists(run_offsets(numbers), positions)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from quotelake.llm.support.arrays import pack_integers, unpack_integers
 from quotelake.llm.support.frames import unused_name
-from quotelake.llm.support.tokens import chunks
+from quotelake.llm.support.tokens import CHUNK_BYTES, chunks
 from quotelake.workspace import ship_package
 
 Columns = Sequence[pa.Array | np.ndarray | list]
@@ -30,9 +30,9 @@ def map_batches(
     return rows.mapInArrow(lambda batches: map(as_batch, task(batches)), schema)
 
 
-def map_chunks(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+def map_chunks(rows: DataFrame, kernel: Kernel, schema: str, size: int = CHUNK_BYTES) -> DataFrame:
     """Turn each chunk of rows, which have a ``text``, into any number of rows of `schema`."""
-    return map_batches(rows, lambda batches: map(kernel, all_chunks(batches)), schema)
+    return map_batches(rows, lambda batches: map(kernel, all_chunks(batches, size)), schema)
 
 
 def map_groups(rows: DataFrame, key: str, count: int, kernel: Kernel, schema: str) -> DataFrame:
@@ -102,9 +102,11 @@ def count_into_table(
     return table
 
 
-def all_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def all_chunks(
+    batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield from chunks(batch)
+        yield from chunks(batch, size)
 
 
 def _batch_maker(schema: str) -> Callable[[Columns], pa.RecordBatch]:

@@ -68,12 +68,12 @@ def hash_tokens(tokens: pa.Array) -> np.ndarray:
     return hashes
 
 
-def chunks(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Slices of whole rows, each with about `CHUNK_BYTES` of text plus at most one longer text."""
-    ends = np.cumsum(pc.binary_length(batch[text]).fill_null(0).to_numpy(), dtype=np.int64)
+def chunks(batch: pa.RecordBatch, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of whole rows, each with at most `size` bytes of ``text`` after its first row."""
+    ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
     start = 0
     while start < len(batch):
-        stop = int(np.searchsorted(ends, ends[start] + CHUNK_BYTES))
+        stop = int(np.searchsorted(ends, ends[start] + size))
         yield batch[start:stop]
         start = stop
 
