@@ -2,7 +2,6 @@
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 
 # The constants of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
@@ -91,16 +90,31 @@ def majority_bits(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return fingerprints
 
 
-def pack_integers(values: np.ndarray) -> bytes:
-    """Compress 64-bit integers. Small ones of either sign take about a byte each, or less."""
+def pack_integers(values: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """64-bit integers as varints, and the offset of each. Small ones of either sign take a byte."""
     values = values.astype(np.int64, copy=False)
-    folded = (values << 1) ^ (values >> 63)
-    return zstandard.compress(folded.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    rest = ((values << 1) ^ (values >> 63)).view(np.uint64)
+    sizes = np.ones(len(rest), np.uint8)
+    for bits in range(7, int(rest.max(initial=0)).bit_length(), 7):
+        sizes += rest >= 1 << bits
+    offsets = offsets_of(sizes)
+    packed, places = np.empty(offsets[-1], np.uint8), offsets[:-1]
+    while len(rest):
+        goes_on = rest > 0x7F
+        packed[places] = rest.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        longer = np.flatnonzero(goes_on)
+        rest, places = rest[longer] >> 7, places[longer] + 1
+    return packed.tobytes(), offsets
 
 
 def unpack_integers(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    folded = np.ascontiguousarray(planes.T).ravel().view(np.uint64)
+    digits = np.frombuffer(packed, np.uint8)
+    lasts = np.flatnonzero(digits <= 0x7F)
+    folded, sizes = digits[lasts].astype(np.uint64), np.diff(lasts, prepend=-1)
+    longer = np.arange(len(lasts))
+    for back in range(1, sizes.max(initial=0)):
+        longer = longer[sizes[longer] > back]
+        folded[longer] = folded[longer] << 7 | digits[lasts[longer] - back] & 0x7F
     return (folded >> 1).view(np.int64) ^ -(folded & 1).view(np.int64)
 
 

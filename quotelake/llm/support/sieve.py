@@ -1,11 +1,13 @@
 """Sift out the parts of a corpus that are certainly unique, before any of their text is shuffled.
 
-Most windows and lines of a corpus occur once. The sieve moves about six bytes for each, and keeps
-those whose hash it meets again. It lets a few unique ones through and never loses a repeated one,
-so it decides nothing: it only makes the exact comparison that follows affordable.
+Most windows and lines of a corpus occur once. The sieve moves only a short hash and a place for
+each, and keeps those whose hash it meets again. It lets a few unique ones through and never loses a
+repeated one, so it decides nothing: it only makes the exact comparison that follows affordable.
+
+Hashes travel in parcels, one per bucket and buffer, at about seven bytes each. A corpus with as
+many buckets as a buffer has hashes pays for one shuffled row per hash, and never more.
 """
 
-import itertools
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -20,17 +22,20 @@ from quotelake.llm.support.arrays import (
     is_repeated,
     list_sizes,
     mix,
+    offsets_of,
     pack_integers,
     run_offsets,
     unpack_integers,
 )
 from quotelake.llm.support.frames import LAST_ID, group_count
 from quotelake.llm.support.tasks import Columns, all_chunks, map_batches, map_groups
+from quotelake.llm.support.tokens import cut_bytes, raw_bytes
 from quotelake.workspace import Stage
 
 _HASHES_PER_BUFFER = 500_000
 _HASHES_PER_BUCKET = 1_500_000
 _POSITION_BITS = 36
+_TAG = np.dtype("<u4")
 _PARCEL_SCHEMA = "bucket int, tags binary, owners binary, positions binary"
 
 
@@ -129,25 +134,28 @@ def _pack(hashes: Hashes, buckets: np.ndarray) -> Columns:
     # Within a bucket the order of the texts is kept, so that the steps between places are small.
     order = np.sort(buckets << 32 | np.arange(len(buckets))) & 0xFFFFFFFF
     offsets = run_offsets(buckets[order])
-    members = [order[start:end] for start, end in itertools.pairwise(offsets)]
-    return (
-        buckets[order[offsets[:-1]]],
-        [hashes.values[part].astype(np.uint32).tobytes() for part in members],
-        [pack_integers(_steps(hashes.owners[part])) for part in members],
-        [pack_integers(_steps(hashes.positions[part])) for part in members],
-    )
+    firsts = offsets[:-1]
 
+    def packed_steps(values: np.ndarray) -> pa.Array:
+        steps = np.diff(values, prepend=0)
+        steps[firsts] = values[firsts]
+        data, edges = pack_integers(steps)
+        return cut_bytes(data, edges[offsets])
 
-def _steps(values: np.ndarray) -> np.ndarray:
-    return np.diff(values, prepend=0)
+    tags = cut_bytes(hashes.values[order].astype(_TAG).tobytes(), offsets * _TAG.itemsize)
+    places = (packed_steps(values[order]) for values in (hashes.owners, hashes.positions))
+    return buckets[order[firsts]], tags, *places
 
 
 def _unpack(parcels: pa.RecordBatch) -> Hashes:
-    places = (
-        np.concatenate([unpack_integers(steps).cumsum() for steps in parcels[name].to_pylist()])
-        for name in ("owners", "positions")
-    )
-    return Hashes(np.frombuffer(b"".join(parcels["tags"].to_pylist()), np.uint32), *places)
+    tags, edges = raw_bytes(parcels["tags"])
+    offsets = edges // _TAG.itemsize
+
+    def summed_steps(name: str) -> np.ndarray:
+        sums = offsets_of(unpack_integers(raw_bytes(parcels[name])[0]))
+        return sums[1:] - np.repeat(sums[offsets[:-1]], np.diff(offsets))
+
+    return Hashes(np.frombuffer(tags, _TAG), summed_steps("owners"), summed_steps("positions"))
 
 
 def _by_owner(parcels: pa.RecordBatch) -> Columns:

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quotelake.llm.support.arrays import pack_integers, unpack_integers
-from quotelake.llm.support.frames import unused_name
+from quotelake.llm.support.frames import shuffle_partitions, unused_name
 from quotelake.llm.support.tokens import CHUNK_BYTES, chunks
 from quotelake.workspace import ship_package
 
@@ -19,6 +19,8 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 Kernel = Callable[[pa.RecordBatch], Columns]
 
 _TABLE_SLICES = 32
+# Up to this many times the shuffle partitions, each group has a task; then a task takes several.
+_TASKS_PER_PARTITION = 2
 
 
 def map_batches(
@@ -41,9 +43,10 @@ def map_groups(rows: DataFrame, key: str, count: int, kernel: Kernel, schema: st
     as_batch = _batch_maker(schema)
 
     def on_group(group: pa.Table) -> pa.Table:
-        return pa.table(as_batch(kernel(group.combine_chunks().to_batches()[0])))
+        return pa.table(as_batch(kernel(pa.concat_batches(group.to_batches()))))
 
-    return rows.repartitionById(count, key).groupBy(key).applyInArrow(on_group, schema)
+    partitions = min(count, _TASKS_PER_PARTITION * shuffle_partitions(rows))
+    return rows.repartitionById(partitions, key).groupBy(key).applyInArrow(on_group, schema)
 
 
 def with_computed(rows: DataFrame, kernel: Kernel, schema: str, **inputs: Column) -> DataFrame:
@@ -84,14 +87,14 @@ def count_into_table(
             add(table, chunk)
         for number, part in enumerate(np.array_split(table.ravel(), _TABLE_SLICES)):
             if part.any():
-                yield [number], [pack_integers(part)]
+                yield [number], [pack_integers(part)[0]]
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         totals = defaultdict(int)
         for batch in batches:
             for number, packed in zip(batch["slice"].to_pylist(), batch["counts"]):
                 totals[number] += unpack_integers(packed.as_py())
-        yield list(totals), [pack_integers(part) for part in totals.values()]
+        yield list(totals), [pack_integers(part)[0] for part in totals.values()]
 
     schema = "slice int, counts binary"
     merged = map_batches(map_batches(rows, count, schema).repartition("slice"), merge, schema)

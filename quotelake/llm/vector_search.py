@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from quotelake.llm.mtree import NO_SCORE, Page, Search, build_pages
@@ -79,7 +79,7 @@ class VectorIndex:
                 columns = [ids[found[0]], best.ids[found], best.scores[found]]
             return pa.table(columns, ["query_id", "vec_id", "score"])
 
-        def by_pairing(rows: DataFrame, other: str, count: int):
+        def by_pairing(rows: DataFrame, other: str, count: int) -> GroupedData:
             pairing = F.col("shard").cast("long") * blocks + F.col("block")
             return (
                 rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))

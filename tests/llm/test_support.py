@@ -48,7 +48,7 @@ def test_chunks_cover_all_rows_and_stay_small():
 @repeatable
 @given(st.lists(st.integers(-(2**63), 2**63 - 1)))
 def test_packed_integers_come_back(values):
-    packed = arrays.pack_integers(np.array(values, np.int64))
+    packed, _ = arrays.pack_integers(np.array(values, np.int64))
     assert arrays.unpack_integers(packed).tolist() == values
 
 
