@@ -36,8 +36,10 @@ _BYTES_PER_WORD = 5
 _SUBTREES_PER_GROUP = 4
 _MIN_SUBTREE_SIZE = 16
 _CELLS_PER_GROUP = 64
-# Bounds the prefix plan, which every task gets. Beyond it, prefixes only grow longer.
+# These bound the prefix plan, which every task gets. Beyond them, prefixes only grow longer, and
+# the least crowded ones stay in one group.
 _MAX_CELLS = 1 << 18
+_MAX_CROWDED_PREFIXES = 1 << 20
 
 _SPANS_TYPE = "array<struct<start: long, end: long>>"
 
@@ -135,7 +137,7 @@ class SubstringDedup:
         """The ``start`` and ``end`` of what each ``passage`` shares with one of a lower rank."""
         suffixes = passages.agg(F.sum(F.col("size") - self.min_words + 1)).first()[0] or 1
         plan = self._plan(passages, suffixes)
-        judges = [store(self._judges(passages, plan))] if plan.has_crowded_prefixes else []
+        judges = [store(self._judges(passages, plan))] if len(plan.crowded) else []
         per_wave = math.ceil(plan.groups / math.ceil(suffixes * self.horizon / corpus_words))
         found = []
         for first in range(0, plan.groups, per_wave):
@@ -171,7 +173,29 @@ class SubstringDedup:
 
         counts = count_into_table(passages.select("text"), add, (depth, cells))
         subtree_size = max(suffixes // (groups * _SUBTREES_PER_GROUP), _MIN_SUBTREE_SIZE)
-        return PrefixPlan.from_counts(counts, subtree_size, groups)
+        is_frequent = counts > subtree_size
+        crowded, sizes = self._crowded(passages, is_frequent[-1], subtree_size)
+        shards = np.minimum(sizes // subtree_size + 1, groups)
+        return PrefixPlan(is_frequent, groups, crowded, shards)
+
+    def _crowded(self, passages: DataFrame, is_frequent: np.ndarray, limit: int) -> np.ndarray:
+        """The sorted hashes of the longest prefixes with over `limit` suffixes, and how many."""
+        if not is_frequent.any():
+            return np.zeros((2, 0), np.int64)
+
+        def count(chunk: pa.RecordBatch) -> Columns:
+            *_, hashes = prefix_hashes(Tokens.split(chunk["text"]), self.min_words)
+            return np.unique(hashes[is_frequent[hashes % len(is_frequent)]], return_counts=True)
+
+        largest = (
+            map_chunks(passages.select("text"), count, "prefix long, suffixes long")
+            .groupBy("prefix")
+            .agg(F.sum("suffixes").alias("suffixes"))
+            .where(F.col("suffixes") > limit)
+            .orderBy(F.desc("suffixes"))
+            .limit(_MAX_CROWDED_PREFIXES)
+        )
+        return np.array(largest.toArrow().sort_by("prefix").columns, np.int64)
 
     def _leaves(self, passages: DataFrame, plan: PrefixPlan, wave: range | None) -> DataFrame:
         """The suffixes in a wave's groups, or else of crowded prefixes, cut at the horizon."""

@@ -24,36 +24,33 @@ def prefix_hashes(words: Tokens, depth: int) -> Iterator[np.ndarray]:
 class PrefixPlan:
     """Assigns suffixes to groups by their shortest prefix that is rare enough.
 
-    ``loads[length - 1, cell]`` says how many subtrees' worth of suffixes have a prefix of that
-    length which hashes into the cell. Prefixes that share a cell only look more frequent, and so
-    become longer than they need be. None exceeds the depth of a repeat, so no repeat is torn apart.
+    ``is_frequent[length - 1, cell]`` says whether too many suffixes have a prefix of that length
+    which hashes into the cell. Prefixes that share a cell only look more frequent, and so become
+    longer than they need be. None exceeds the depth of a repeat, so no repeat is torn apart.
+
+    `crowded` has the sorted hashes of the prefixes that are too frequent even at that depth, and
+    `shards` the number of groups that each is spread over.
     """
 
-    loads: np.ndarray
+    is_frequent: np.ndarray
     groups: int
-
-    @classmethod
-    def from_counts(cls, counts: np.ndarray, subtree_size: int, groups: int) -> "PrefixPlan":
-        return cls(np.minimum(-(-counts // subtree_size), groups).astype(np.int32), groups)
-
-    @property
-    def has_crowded_prefixes(self) -> bool:
-        return bool((self.loads[-1] > 1).any())
+    crowded: np.ndarray
+    shards: np.ndarray
 
     def assign(self, words: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """Each suffix's first group, and over how many groups from there its prefix is spread.
-
-        That is one, unless even the longest prefix has too many suffixes.
-        """
-        depth, cells = self.loads.shape
+        """Each suffix's first group, and over how many groups from there its prefix is spread."""
+        depth, cells = self.is_frequent.shape
         count = words.window_counts(depth).sum()
-        homes, shards = np.zeros(count, np.int64), np.ones(count, np.int64)
+        prefixes, shards = np.zeros(count, np.int64), np.ones(count, np.int64)
         undecided = np.arange(count)
-        for loads, hashes in zip(self.loads, prefix_hashes(words, depth)):
-            homes[undecided] = hashes[undecided] // cells % self.groups
-            shards[undecided] = np.maximum(loads[hashes[undecided] % cells], 1)
-            undecided = undecided[shards[undecided] > 1]
-        return homes, shards
+        for is_frequent, hashes in zip(self.is_frequent, prefix_hashes(words, depth)):
+            prefixes[undecided] = hashes[undecided]
+            undecided = undecided[is_frequent[hashes[undecided] % cells]]
+        if len(self.crowded):
+            nearest = np.searchsorted(self.crowded[:-1], prefixes[undecided])
+            is_listed = self.crowded[nearest] == prefixes[undecided]
+            shards[undecided[is_listed]] = self.shards[nearest[is_listed]]
+        return prefixes // cells % self.groups, shards
 
 
 class Nodes(NamedTuple):

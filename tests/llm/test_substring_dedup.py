@@ -91,7 +91,7 @@ def test_internal_nodes_and_maximal_repeats_of_a_subtree():
 def test_a_frequent_word_gets_longer_prefixes_and_groups_stay_even():
     words = Tokens.split(pa.array([prose(random.Random(0), 8000).replace(" ", " the ")]))
     counts = np.array([np.bincount(h % 1024, minlength=1024) for h in prefix_hashes(words, 5)])
-    homes, shards = PrefixPlan.from_counts(counts, subtree_size=250, groups=16).assign(words)
+    homes, shards = PrefixPlan(counts > 250, 16, *np.zeros((2, 0), int)).assign(words)
     assert set(shards) == {1}
     assert max(Counter(homes.tolist()).values()) < 1.6 * len(homes) / 16
 
