@@ -24,7 +24,7 @@ from quotelake.llm.support.components import linked_groups
 from quotelake.llm.support.frames import attach, join_spread, keyed_texts, text_of, unused_name
 from quotelake.llm.support.sieve import Hashes, sift, sifted_positions
 from quotelake.llm.support.tasks import Columns, map_chunks, with_computed
-from quotelake.llm.support.tokens import BARE_WORDS, Tokens, hash_tokens
+from quotelake.llm.support.tokens import BARE_WORDS, Tokens, cut_bytes, hash_tokens, raw_bytes
 from quotelake.workspace import Stage, scratch, stage
 
 _BLOCK_BITS = 32
@@ -43,8 +43,9 @@ class LineDedup:
 
     Two lines are linked if their fingerprints agree in one of `blocks` blocks and in three quarters
     of all bits, and one minus their edit distance over the longer one's length is at least
-    `min_similarity`. Equal lines always are; more blocks find more of the others. The lines of one
-    block are dealt to tasks in tiles of `tile_size`, which does not change the result.
+    `min_similarity`. Lines that are equal, or differ only in the digits of a date or counter, have
+    the same fingerprint; more blocks find more of the others. The lines of one block are dealt to
+    tasks in tiles of `tile_size`, which does not change the result.
     """
 
     min_similarity: float = 0.8
@@ -81,6 +82,7 @@ class LineDedup:
 
     def fingerprints(self, words: Tokens) -> np.ndarray:
         """A row of 64-bit numbers per line, two blocks in each."""
+        words = self._without_stray_digits(words)
         pairs = np.sort(words.rows << 32 | words.codes)
         pairs = pairs[run_offsets(pairs)[:-1]]
         sizes = np.bincount(pairs >> 32, minlength=len(words.sizes))
@@ -90,6 +92,16 @@ class LineDedup:
             parts.append(majority_bits(hashes[codes], sizes))
         return np.stack(parts, axis=1)
 
+    def _without_stray_digits(self, words: Tokens) -> Tokens:
+        """Zero the digits of lines that have too few of them to be told apart by them alone."""
+        data, edges = raw_bytes(words.values)
+        codes, line_edges = np.frombuffer(data, np.uint8).copy(), edges[words.offsets]
+        digits = np.flatnonzero(codes - np.uint8(ord("0")) < 10)
+        counts = np.diff(np.searchsorted(digits, line_edges))
+        are_few = counts <= np.diff(line_edges) * (1 - self.min_similarity)
+        codes[digits[np.repeat(are_few, counts)]] = ord("0")
+        return Tokens(cut_bytes(codes.tobytes(), edges), words.offsets)
+
     def _find_removed(self, texts: DataFrame, store: Stage) -> DataFrame:
         """The numbers of the ``removed`` lines of each document that loses any."""
         occurrences = store(self._candidates(texts, store))

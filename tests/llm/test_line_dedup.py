@@ -94,6 +94,12 @@ def test_the_first_spelling_stays_and_so_do_lines_without_words(spark):
     assert [row.kept_text for row in result] == expected
 
 
+def test_a_changed_date_is_the_same_line_but_another_row_of_numbers_is_not(spark):
+    rows = [(1, "Copyright 2020 Lake Post\n12 34 56"), (2, "Copyright 2031 Lake Post\n98 76 54")]
+    result = LineDedup().apply(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [row.kept_text for row in result] == [rows[0][1], "98 76 54"]
+
+
 def test_crowded_blocks_chains_and_odd_rows(spark, as_if_large):
     dice = random.Random(0)
     common = prose(dice, 70)
