@@ -86,6 +86,7 @@ class _PageReader(HTMLParser):
         forest.roots.append(forest.add(len(forest.parents), 0))
         self._stack = [_Open("", forest.roots[-1], 0)]
         self._open_tags = Counter()
+        self._follows_break = False
         self._run, self._run_links, self._run_cues = [], 0, -1
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
@@ -98,8 +99,9 @@ class _PageReader(HTMLParser):
                 self._close_from(top.block_level)
                 top = self._stack[-1]
         self._forest.cues[top.node] |= cues & CUE["control"]
+        if tag == "br":
+            self._break_line()
         if tag in _VOID:
-            self._run += " " if tag == "br" else ""
             return
         if is_block:
             node = self._forest.add(top.node, cues | top.inline_cues)
@@ -131,6 +133,7 @@ class _PageReader(HTMLParser):
             return
         self._run.append(data)
         if not data.isspace():
+            self._follows_break = False
             self._run_links += len(data) * top.is_link
             self._run_cues &= top.inline_cues
 
@@ -141,6 +144,13 @@ class _PageReader(HTMLParser):
         super().close()
         self._close_from(0)
 
+    def _break_line(self) -> None:
+        """One line break is white space, and a second one in a row ends the block."""
+        self._run.append(" ")
+        if self._follows_break:
+            self._end_run()
+        self._follows_break = True
+
     def _close_from(self, level: int) -> None:
         if level <= self._stack[-1].block_level:
             self._end_run()

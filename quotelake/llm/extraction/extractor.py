@@ -29,7 +29,7 @@ class Extractor:
 
     @classmethod
     def fit(
-        cls, examples: Iterable[tuple[str, str]], trees: int = 80, depth: int = 6, seed: int = 0
+        cls, examples: Iterable[tuple[str, str]], trees: int = 100, depth: int = 6, seed: int = 0
     ) -> "Extractor":
         """Learn from pairs of a page's HTML and the text that should be extracted from it."""
         examples = list(examples)

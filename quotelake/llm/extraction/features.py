@@ -36,6 +36,10 @@ class _Nodes:
         self.runs = self.below(self.own_chars > 0)
         self.link_share = 1 - _ratio(self.below(self.own_plain), self.chars)
         self.run_length = _ratio(self.chars, self.runs)
+        self.has_landmark = self.below(self.has(CUE["article"] | CUE["main"] | CUE["title"])) > 0
+        # Some sites put a form, or a name like "has-sidebar", around the whole page.
+        wraps_page = self.has_landmark & (self.chars == self.chars[self.roots])
+        self.cues[wraps_page] &= ~(FURNITURE | CUE["control"])
 
     def has(self, cues: int) -> np.ndarray:
         return self.cues & cues != 0
@@ -101,8 +105,7 @@ class _Nodes:
 
         A wrapper named like furniture, such as ``with-sidebar``, is none if it holds a landmark.
         """
-        has_landmark = self.below(self.has(CUE["article"] | CUE["main"] | CUE["title"])) > 0
-        in_furniture = self.within(self.has(FURNITURE) & ~has_landmark)
+        in_furniture = self.within(self.has(FURNITURE) & ~self.has_landmark)
         in_plain_furniture = self.within(self.has(_PLAIN_FURNITURE))
         own_prose = self.own_plain * (in_furniture + in_plain_furniture == 0)
         prose = self.below(own_prose)
@@ -111,9 +114,15 @@ class _Nodes:
         core = self.first_best(self.of_children(prose * (self.runs == 1)))
         around_core = (self.numbers <= core) & (core < self.ends)
         shared_depth = self.within(around_core)
-        may_be_title = self.has(CUE["title"]) & (self.numbers < self.ends[core])
-        title = self.first_best(self.numbers * may_be_title)
+        in_landmark = self.within(self.has(CUE["article"] | CUE["main"] | CUE["content"])) > 0
+        in_masthead = (self.within(self.has(CUE["header"] | CUE["header_tag"])) > 0) & ~in_landmark
+        prominence = self.has(CUE["title"]) * (3 - 2 * in_masthead) + 2 * self.has(CUE["heading"])
+        prominence *= in_furniture + in_plain_furniture == 0
+        # The title is the last h1, as the site's name may be one too, or the first lesser heading.
+        title = self.first_best(prominence * len(core) + (prominence == 3) * self.numbers)
         around_title = (self.numbers <= title) & (title < self.ends)
+        story = self.first_best(self.numbers * (around_title & (prose > prose[title])))
+        in_story = (story <= self.numbers) & (self.numbers < self.ends[story])
         story_depth = self.within(around_core & around_title)
         articles = self.has(CUE["article"]) & (prose > 0)
         return [
@@ -130,6 +139,11 @@ class _Nodes:
             np.sign(self.numbers - core),
             np.sign(self.numbers - title),
             story_depth[core] - story_depth,
+            prominence[title],
+            np.where(prominence[title] > 0, in_story | around_title, 0.5),
+            in_story[core],
+            _ratio(prose[story], page_prose),
+            self.within(~around_title),
             np.where(self.below(articles)[self.roots] > 0, self.within(articles), -1),
             self.within(self.has(CUE["content"]) & around_core),
         ]

@@ -30,7 +30,8 @@ class _Page:
         styles = [(1, 0.9), (0.9, 0.6), (0, 1), (0, 0.9), (0.4, 0.7), (0, 0)]
         self.semantic, self.telling = dice.choice(styles)
         self.paragraph_words = dice.choice([6, 15, 40, 60, 120])
-        self.paragraph_tag = "div" if self.chance(0.15) else "p"
+        self.paragraph_tag = "div" if self.chance(0.2) else "p"
+        self.paragraph_wrappers = dice.choice([0] * 10 + [1, 2])
 
     def render(self) -> str:
         if self.chance(0.03):
@@ -58,8 +59,8 @@ class _Page:
         title = self.maybe(0.85, self.title)
         if self.telling and self.chance(0.25):
             title += self.named("extras", self.words(5), "p", always=True)
-        if self.chance(0.2):
-            title = self.named("header", title)
+        if self.chance(0.3):
+            title = self.named(self.dice.choice(["header", "header", None]), title)
         body = self.maybe(0.97, self.body)
         if self.chance(0.35):
             body = self.named("content", body)
@@ -73,7 +74,7 @@ class _Page:
 
     def title(self) -> str:
         tag = "h1" if self.chance(0.85) else "h2"
-        return f"<{tag}>{self.main_text(7)}</{tag}>"
+        return f"<{tag}>{self.main_text(7, is_link=self.chance(0.12))}</{tag}>"
 
     def body(self) -> str:
         if self.chance(0.15):
@@ -106,14 +107,16 @@ class _Page:
         return self.maybe(0.3, extra) + self.maybe(0.1, intruder) + self.maybe(0.9, self.paragraph)
 
     def paragraph(self) -> str:
-        text = self.main_text(self.paragraph_words)
-        return f"<{self.paragraph_tag}>{text}</{self.paragraph_tag}>"
+        text = self.main_text(self.paragraph_words, self.paragraph_tag == "p" and self.chance(0.03))
+        block = f"<{self.paragraph_tag}>{text}</{self.paragraph_tag}>"
+        return "<div>" * self.paragraph_wrappers + block + "</div>" * self.paragraph_wrappers
 
-    def main_text(self, typical: int) -> str:
-        """A block of the article, of which some words may be a link."""
+    def main_text(self, typical: int, is_link: bool = False) -> str:
+        """A block of the article, of which some or all words may be a link."""
         self.blocks.append(self.words(typical))
         words = self.blocks[-1].split()
         linked = self.dice.randint(0, min(len(words) * 2 // 3, 12)) if self.chance(0.25) else 0
+        linked = len(words) if is_link else linked
         return f"<a href=x>{' '.join(words[:linked])}</a> {' '.join(words[linked:])}"
 
     def header(self) -> str:

@@ -80,6 +80,7 @@ def test_layouts_that_were_not_trained_on():
         ("<script>x='<p>no</p>'</script><style>p{}</style>a<!-- <p>no -->b", ["ab"]),
         ("<![if x]>1 < 2<![bad[ y ]]><svg><text>no</text></svg><a href='cut", ["1 < 2"]),
         ("<div><button>no<div>no</div></div>yes<br/>yes<!-- cut", ["yes yes"]),
+        ("<td>one<br>line<br>\n<br>next", ["one line", "next"]),
     ],
 )
 def test_broken_markup_is_read_as_a_browser_would(page, expected):
