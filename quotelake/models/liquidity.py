@@ -27,7 +27,8 @@ def liquidity_tiers(quotes: DataFrame, tier_count: int = 5, seed: int = 0) -> Da
         return tickers.withColumn("tier", F.lit(1))
 
     points = tickers.withColumn("point", _standardized(tickers))
-    model = KMeans(k=tier_count, seed=seed, maxIter=100, tol=5e-3).fit(
+    # The block solver fails where there are fewer distinct points than tiers.
+    model = KMeans(k=tier_count, seed=seed, maxIter=100, tol=5e-3, solver="row").fit(
         points.select(array_to_vector("point").alias("features"))
     )
     learned = [center.tolist() for center in model.clusterCenters()]
