@@ -16,9 +16,12 @@ from quotelake.llm.vector_search import VectorIndex
 from quotelake.workspace import new_folder
 
 
-def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its secrets of each base kind, a digest of their spans, and all spans."""
-    ledger = Ledger(spark, new_folder(spark, "secret-ledger"))
+def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Per document: its secrets of each base kind, a digest of their spans, and all spans.
+
+    With a lasting `ledger_dir`, later calls scan only the texts that are new.
+    """
+    ledger = Ledger(spark, ledger_dir or new_folder(spark, "secret-ledger"))
     kinds = [rule.kind for rule in BASE_RULES]
 
     def of_kinds(*wanted: str) -> Column:

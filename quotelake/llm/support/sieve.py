@@ -30,6 +30,7 @@ from quotelake.llm.support.arrays import (
 from quotelake.llm.support.frames import LAST_ID, group_count
 from quotelake.llm.support.tasks import Columns, all_chunks, map_batches, map_groups
 from quotelake.llm.support.tokens import cut_bytes, raw_bytes
+from quotelake.session import with_setting
 from quotelake.workspace import Stage
 
 _HASHES_PER_BUFFER = 500_000
@@ -38,6 +39,10 @@ _POSITION_BITS = 36
 _TAG = np.dtype("<u4")
 _PARCEL_SCHEMA = "bucket int, tags binary, owners binary, positions binary"
 
+# Parcels depend on the order of the texts, which may differ when a lost task is run again. With
+# this, Spark notices that and repeats all their readers.
+_RETRY_WHOLE_STAGES = "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch", "true"
+
 
 class Hashes(NamedTuple):
     """Evenly spread 64-bit hashes, each with the text that owns it and a position in that text."""
@@ -76,7 +81,9 @@ def sift(
     parcels = map_batches(owned.select("owner", "text"), scatter, _PARCEL_SCHEMA)
     repeats = map_groups(parcels, "bucket", buckets, send_repeats_home, _PARCEL_SCHEMA)
     shared = map_groups(repeats, "bucket", buckets, _by_owner, "owner long, positions array<long>")
-    return owned.join(stage(shared), "owner").drop("owner")
+    with with_setting(texts.sparkSession, *_RETRY_WHOLE_STAGES):
+        shared = stage(shared)
+    return owned.join(shared, "owner").drop("owner")
 
 
 def sifted_positions(chunk: pa.RecordBatch, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
