@@ -24,6 +24,7 @@ from quotelake.schema import VALUE_TOTAL
 from quotelake.workspace import checkpoint, stage
 
 _FILTER_ARGUMENTS = (*SELECTORS, "specification", "expiry_min", "expiry_max")
+_TESTED_COLUMNS = ("data_pregao", "codneg", "codisi", "codbdi", "tpmerc", "especi", "datven")
 _CALL = ["filter_id", "first_day", "last_day"]
 
 # Days are counted from 1970. A quote without a date has a day before all others, which only a range
@@ -74,20 +75,7 @@ def answer_sizes(requests: DataFrame, quotes: DataFrame, master: DataFrame) -> D
         f"coalesce(unix_date(end_date), {_LAST_DAY}) AS last_day",
     )
     summaries = _summaries(_matches(quotes, _probes(checkpoint(_filters(requests)), master)))
-    salts = F.explode(F.sequence(F.lit(0), F.lit(_SUMMARY_SALTS - 1)))
-    # A ticker counts on its first day within the range: the one whose previous day lies before it.
-    is_first = "previous_day IS NULL OR previous_day < first_day"
-    sizes = (
-        summaries.withColumn("salt", F.expr(f"pmod(hash(day), {_SUMMARY_SALTS})"))
-        .join(requests.select(_CALL).distinct().withColumn("salt", salts), ["filter_id", "salt"])
-        .where("day IS NULL OR day BETWEEN first_day AND last_day")
-        .groupBy(_CALL)
-        .agg(
-            F.sum("n").alias("quote_count"),
-            F.expr(f"sum(IF({is_first}, tickers, 0)) AS ticker_count"),
-            F.sum("value").cast(VALUE_TOTAL).alias("total_voltot"),
-        )
-    )
+    sizes = _range_sizes(summaries, requests)
     return (
         requests.join(detached(sizes), _CALL, "left")
         .select("request_id", "quote_count", "ticker_count", "total_voltot")
@@ -127,21 +115,33 @@ def _probes(filters: DataFrame, master: DataFrame) -> DataFrame:
 
 
 def _matches(quotes: DataFrame, probes: DataFrame) -> DataFrame:
-    """Each quote with the filters that it meets. The date slot spreads a busy key over tasks."""
+    """Groups of ``n`` like quotes, with their ``value``, and the filters that they meet.
+
+    The date slot spreads a busy key over tasks.
+    """
+    amounts = quotes.selectExpr(*_TESTED_COLUMNS, "1L AS n", "voltot AS value")
 
     def keyed(keys: tuple[str, ...]) -> DataFrame:
-        key = F.expr(f"explode(array({', '.join(keys)}))")
-        return quotes.withColumn("slot", date_slot()).withColumn("key", key)
+        return amounts.withColumn("key", F.expr(f"explode(array({', '.join(keys)}))"))
 
-    # Market-wide filters are few, so on their own they seldom make the quotes shuffle. If the
-    # others do, only quotes that some filter names take part.
+    def meet(rows: DataFrame, filters: DataFrame) -> DataFrame:
+        return rows.withColumn("slot", date_slot()).join(filters, ["key", "slot"])
+
+    # Market-wide filters are few, so on their own they seldom make the quotes shuffle.
     probes = stage(probes)
     wide, narrow = stage(probes.where("NOT names_instruments")), probes.where("names_instruments")
+    # The others may ask for one instrument by the thousand. So the quotes that any of them names
+    # are first added up, as far as no filter can tell them apart.
     named = stage(narrow.select(F.xxhash64("key").alias("named")).distinct())
-    wanted = keyed(_INSTRUMENT_KEYS).join(named, F.expr("xxhash64(key) = named"), "left_semi")
+    wanted = (
+        keyed(_INSTRUMENT_KEYS)
+        .join(named, F.expr("xxhash64(key) = named"), "left_semi")
+        .groupBy("key", *_TESTED_COLUMNS)
+        .agg(*_totals())
+    )
     return (
-        wanted.join(narrow, ["key", "slot"])
-        .union(keyed(_MARKET_WIDE_KEYS).join(wide, ["key", "slot"]))
+        meet(wanted, narrow)
+        .unionByName(meet(keyed(_MARKET_WIDE_KEYS), wide))
         .where(_meets_other_arguments())
     )
 
@@ -154,10 +154,11 @@ def _summaries(matches: DataFrame) -> DataFrame:
     word, bit = f"day - pmod(day, {_DAYS_PER_WORD})", f"int(pmod(day, {_DAYS_PER_WORD}))"
     # Each match adds a bit to a word of its ticker, and its amounts to a day without a ticker.
     facts = f"""
-        stack(2, codneg, {word}, shiftleft(1L, coalesce({bit}, 0)), 0, NULL,
-                 NULL, day, 1L, 1, voltot) AS (codneg, day, bits, n, value)
+        stack(2, codneg, {word}, shiftleft(1L, coalesce({bit}, 0)), 0L, NULL,
+                 NULL, day, 1L, n, value) AS (codneg, day, bits, n, value)
     """
     day = F.when(F.col("needs_days"), F.coalesce(F.unix_date("data_pregao"), F.lit(_NO_DAY)))
+    previous_day = "lag(nvl2(codneg, day, NULL)) OVER (PARTITION BY filter_id, codneg ORDER BY day)"
     return (
         matches.withColumn("day", day)
         .selectExpr("filter_id", facts)
@@ -167,12 +168,38 @@ def _summaries(matches: DataFrame) -> DataFrame:
         .withColumn("bit", F.expr(f"explode(sequence(0, IF(bits = 1, 0, {_DAYS_PER_WORD - 1})))"))
         .where("IF(codneg IS NULL, bit = 0, getbit(bits, bit) = 1)")
         .withColumn("day", F.expr("day + bit"))
-        .selectExpr("*", "lag(day) OVER (PARTITION BY filter_id, codneg ORDER BY day) previous_day")
+        .withColumn("previous_day", F.expr(previous_day))
         .groupBy("filter_id", "day", "previous_day")
         .agg(F.count("codneg").alias("tickers"), *_totals())
     )
 
 
+def _range_sizes(summaries: DataFrame, requests: DataFrame) -> DataFrame:
+    """The answer to each distinct call. Ranges with one first day go through the summary together.
+
+    A ticker counts on its first day within a range: the one whose previous day lies before it.
+    That leaves at most one summary row per ticker and one per day to meet the last days.
+    """
+    starts = (
+        requests.groupBy("filter_id", "first_day")
+        .agg(F.collect_set("last_day").alias("last_days"))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SUMMARY_SALTS - 1))))
+    )
+    return (
+        summaries.withColumn("salt", F.expr(f"pmod(hash(day), {_SUMMARY_SALTS})"))
+        .join(starts, ["filter_id", "salt"])
+        .where("(day >= first_day AND previous_day < first_day) IS NOT FALSE")
+        .withColumn("last_day", F.explode("last_days"))
+        .where("day IS NULL OR day <= last_day")
+        .groupBy(_CALL)
+        .agg(
+            F.sum("n").alias("quote_count"),
+            F.sum("tickers").alias("ticker_count"),
+            F.sum("value").cast(VALUE_TOTAL).alias("total_voltot"),
+        )
+    )
+
+
 def _totals() -> list[Column]:
     return [F.sum("n").alias("n"), F.sum("value").alias("value")]
 
