@@ -23,7 +23,8 @@ class SparkPath:
 
     def __init__(self, spark: SparkSession, location: str):
         self._settings = spark._jsc.hadoopConfiguration()
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._new_path = self._jvm.org.apache.hadoop.fs.Path
         self.location, self._path = location, self._new_path(location)
         self._files = self._path.getFileSystem(self._settings)
 
@@ -55,7 +56,7 @@ class SparkPath:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+        return sorted(self._names(self._files.listStatus(self._path)))
 
     def first_match(self, pattern: str) -> str | None:
         """The name of a child that matches a glob pattern."""
@@ -63,7 +64,7 @@ class SparkPath:
 
     def names_below(self) -> set[str]:
         """The names of a folder's children, and of theirs."""
-        return {status.getPath().getName() for status in self._matches("{*,*/*}")}
+        return set(self._names(self._matches("{*,*/*}")))
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
@@ -96,6 +97,14 @@ class SparkPath:
         glob = self._new_path(f"{escape_glob(self.location)}/{pattern}")
         return self._files.globStatus(glob) or ()
 
+    def _names(self, statuses) -> list[str]:
+        """Fetch a listing as one text, since each call into the JVM is a round trip."""
+        if not statuses:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listed = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        return [path.rpartition("/")[2] for path in listed.mkString("\0").split("\0")]
+
 
 def escape_glob(location: str) -> str:
     """The location as a pattern that matches only itself; Spark's readers take patterns."""

@@ -136,7 +136,9 @@ class Table:
     def put(self, partition: int, rows: DataFrame) -> None:
         """Make `rows` the content of one partition. Doing so twice doubles nothing."""
         writer = self._writer(rows.selectExpr(*self.columns), self.sort_by)
-        writer.mode("overwrite").parquet(f"{self.path}/{self._partition_name(partition)}")
+        with self._journal(Scope.PARTITIONS) as journal:
+            writer.parquet((journal.new / self._partition_name(partition)).location)
+        journal.commit()
 
     def recover(self) -> None:
         """Finish the write of a run that stopped while moving its files."""
@@ -163,14 +165,20 @@ class Table:
 
     def _draft(self, rows: DataFrame, scope: Scope) -> Journal:
         """Write the rows beside the table, ready to be moved in."""
+        with self._journal(scope) as journal:
+            self._write(rows.selectExpr(*self.columns), journal.new.location)
+        return journal
+
+    @contextlib.contextmanager
+    def _journal(self, scope: Scope) -> Iterator[Journal]:
+        """A new journal, which is removed again if the block fails to fill it."""
         self.recover()
         journal = Journal.begin(self._folder, scope)
         try:
-            self._write(rows.selectExpr(*self.columns), journal.new.location)
+            yield journal
         except Exception:
             journal.folder.remove()
             raise
-        return journal
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         if self.partitioning is None:
