@@ -62,8 +62,11 @@ class Market:
             return answer
         # The other columns make the order repeatable and let the sort split a crowded key.
         order = ascending(*dict.fromkeys([*ANSWER_ORDER, *query.answer_columns]))
-        # A sort reads its input twice. After a shuffle that is the answer, not the whole history.
-        return answer.hint("rebalance", *ANSWER_ORDER).orderBy(order)
+        # A sort reads its input twice. For a few instruments it is cheaper to shuffle their quotes
+        # first than to scan the history again; for a whole market it is not.
+        if query.tickers or query.entity or query.isins or query.ticker_root:
+            answer = answer.hint("rebalance", *ANSWER_ORDER)
+        return answer.orderBy(order)
 
     def export_quotes(self, folder: str, **arguments) -> DataFrame:
         """Write an answer to a new Parquet folder, in order and with a ``sort_rank``; read it."""

@@ -48,11 +48,11 @@ def session_moves(quotes: DataFrame) -> DataFrame:
 
     The last two are null unless the ticker also closed on the session just before.
     """
-    closes = daily_closes(quotes)
+    closes, calendar = _closes_and_calendar(quotes)
     ticker = by_date("codneg")
     is_adjacent = F.lag("session_no").over(ticker) == F.expr("session_no - 1")
     return (
-        closes.join(session_calendar(closes), "data_pregao")
+        closes.join(calendar, "data_pregao")
         .withColumn("previous_close", F.when(is_adjacent, F.lag("close_price").over(ticker)))
         .withColumn("price_ratio", price_ratio("close_price", "previous_close"))
     )
@@ -79,8 +79,7 @@ def trading_gaps(quotes: DataFrame, min_sessions: int = 5) -> DataFrame:
 
 def filled_closes(quotes: DataFrame) -> DataFrame:
     """Every session from a ticker's first close to its last, with the latest close by then."""
-    closes = daily_closes(quotes)
-    calendar = session_calendar(closes)
+    closes, calendar = _closes_and_calendar(quotes)
     last_covered = F.coalesce(F.lead("session_no").over(by_date("codneg")) - 1, "session_no")
     return (
         closes.join(calendar, "data_pregao")
@@ -96,3 +95,10 @@ def filled_closes(quotes: DataFrame) -> DataFrame:
             "codneg", "data_pregao", "close_price", "close_date", "bigint(age) AS stale_sessions"
         )
     )
+
+
+def _closes_and_calendar(quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The daily closes and their sessions, from one scan of the quotes."""
+    # No close is null. Asking keeps the price in the calendar's plan, so both share one shuffle.
+    closes = daily_closes(quotes).where(present("close_price"))
+    return closes, session_calendar(closes)
