@@ -83,13 +83,15 @@ class LineDedup:
     def fingerprints(self, words: Tokens) -> np.ndarray:
         """A row of 64-bit numbers per line, two blocks in each."""
         words = self._without_stray_digits(words)
-        pairs = np.sort(words.rows << 32 | words.codes)
+        pairs = np.sort(words.rows.view(np.uint64) << 32 | words.hashes >> 32)
         pairs = pairs[run_offsets(pairs)[:-1]]
-        sizes = np.bincount(pairs >> 32, minlength=len(words.sizes))
-        codes, hashes, parts = pairs & 0xFFFFFFFF, hash_tokens(words.encoded.dictionary), []
+        line_starts = np.arange(len(words.offsets), dtype=np.uint64) << 32
+        sizes = np.diff(np.searchsorted(pairs, line_starts))
+        hashes, parts = mix(pairs & 0xFFFFFFFF), []
         for _ in range(self.blocks // 2):
-            hashes = mix(hashes + GOLDEN_GAMMA)
-            parts.append(majority_bits(hashes[codes], sizes))
+            hashes *= GOLDEN_GAMMA
+            hashes ^= hashes >> 29
+            parts.append(majority_bits(hashes, sizes))
         return np.stack(parts, axis=1)
 
     def _without_stray_digits(self, words: Tokens) -> Tokens:
