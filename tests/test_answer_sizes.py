@@ -21,7 +21,8 @@ FILTERS = [
 def crowded_quotes():
     dice = random.Random(0)
     quotes = [spot(dice.choice(TICKERS), dice.randrange(200), 1, voltot=n) for n in range(60)]
-    quotes += [spot("HOTT3", 64, 1, voltot=n % 7 or None, tpmerc=10 + n % 2 * 10) for n in range(40)]
+    for market in (10, 20):
+        quotes += [spot("HOTT3", 64, 1, voltot=n % 7 or None, tpmerc=market) for n in range(20)]
     quotes += [spot("COLD3", 65, 1) | {name: None} for name in ("codneg", "data_pregao", "voltot")]
     return quotes * 2
 
