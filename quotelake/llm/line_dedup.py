@@ -2,8 +2,10 @@
 
 Each normalised line gets a SimHash of its distinct words, made of 32-bit blocks. By the pigeonhole
 principle, fingerprints that differ in fewer bits than there are blocks agree in a whole block, and
-many that are further apart do as well. Lines are joined on their blocks, checked by edit distance,
-and linked; of each connected group, the first occurrence stays.
+many that are further apart do as well. Similar lines can still differ in far more bits than that, so
+each line also gets keys made from its characters. The lines with one key, of either kind, form a
+block. They are checked by edit distance and linked; of each connected group, the first occurrence
+stays.
 
 A block that many variants of one line share would give a number of pairs that grows with its
 square. So every line first meets only its block's most frequent line. Then only the lines outside
@@ -19,18 +21,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.edit_distance import is_within
-from quotelake.llm.support.arrays import GOLDEN_GAMMA, as_lists, majority_bits, mix, run_offsets
+from quotelake.llm.line_keys import allowed_edits, character_keys, least_edits
+from quotelake.llm.support.arrays import (
+    GOLDEN_GAMMA,
+    as_lists,
+    majority_bits,
+    mix,
+    offsets_of,
+    run_offsets,
+)
 from quotelake.llm.support.components import linked_groups
 from quotelake.llm.support.frames import attach, join_spread, keyed_texts, text_of, unused_name
 from quotelake.llm.support.sieve import Hashes, sift, sifted_positions
 from quotelake.llm.support.tasks import Columns, map_chunks, with_computed
-from quotelake.llm.support.tokens import BARE_WORDS, Tokens, cut_bytes, hash_tokens, raw_bytes
+from quotelake.llm.support.tokens import BARE_WORDS, Tokens, cut_bytes, raw_bytes
 from quotelake.workspace import Stage, scratch, stage
 
 _BLOCK_BITS = 32
-# Unrelated lines differ in about half of their bits, and none that differ in more than this share
-# are compared by their texts.
-_MAX_DIFFERING_SHARE = 0.25
+# A line has about so many character keys. This only sizes the buckets of the sieve.
+_CHARACTER_KEYS = 72
 # The lines of a block are joined to its leader under up to 64 keys: the bits of one number.
 _SALTS = 64
 # The hash settles ties, so that a task that is run again chooses the same leader.
@@ -41,11 +50,11 @@ _POPULARITY = "shiftleft(least(copies, 65535), 47) + shiftrightunsigned(xxhash64
 class LineDedup:
     """Lines are compared in lower case, with ASCII punctuation and white space as single spaces.
 
-    Two lines are linked if their fingerprints agree in one of `blocks` blocks and in three quarters
-    of all bits, and one minus their edit distance over the longer one's length is at least
-    `min_similarity`. Lines that are equal, or differ only in the digits of a date or counter, have
-    the same fingerprint; more blocks find more of the others. The lines of one block are dealt to
-    tasks in tiles of `tile_size`, which does not change the result.
+    Two lines are linked if they share one of their `keys`, and one minus their edit distance over
+    the longer one's length is at least `min_similarity`. Similar lines always share a key if they
+    have at most 14 characters or differ only in the digits of a date or counter. Others do with a
+    probability that is high unless many small edits are scattered all over them. The lines of one
+    block are dealt to tasks in tiles of `tile_size`, which does not change the result.
     """
 
     min_similarity: float = 0.8
@@ -94,6 +103,23 @@ class LineDedup:
             parts.append(majority_bits(hashes, sizes))
         return np.stack(parts, axis=1)
 
+    def keys(self, words: Tokens) -> Hashes:
+        """The fingerprint blocks and character keys of all lines with words, numbered by line."""
+        filled = np.flatnonzero(words.sizes)
+        numbers = np.arange(self.blocks, dtype=np.uint64) << _BLOCK_BITS
+        blocks = numbers | self.fingerprints(words)[filled].view(np.uint32)
+        lines = words.join(np.arange(len(words)), words.sizes)
+        parts = [(filled, blocks), *character_keys(lines, self.min_similarity)]
+        counts = np.zeros(len(lines), np.int64)
+        for rows, keys in parts:
+            counts[rows] += keys.shape[1]
+        offsets, owners = offsets_of(counts), np.repeat(np.arange(len(lines)), counts)
+        values, free = np.empty(len(owners), np.uint64), offsets.copy()
+        for rows, keys in parts:
+            values[free[rows, None] + np.arange(keys.shape[1])] = keys
+            free[rows] += keys.shape[1]
+        return Hashes(mix(values), owners, np.arange(len(owners)) - offsets[owners])
+
     def _without_stray_digits(self, words: Tokens) -> Tokens:
         """Zero the digits of lines that have too few of them to be told apart by them alone."""
         data, edges = raw_bytes(words.values)
@@ -121,63 +147,67 @@ class LineDedup:
         )
 
     def _candidates(self, texts: DataFrame, store: Stage) -> DataFrame:
-        """The normalised lines that may share a block, with a mask of the ``shared`` blocks."""
-        blocks = np.arange(self.blocks)
+        """The normalised lines that may share a key."""
 
         def hashes_of(chunk: pa.Array) -> Hashes:
             lines = Tokens.lines(chunk)
-            words = normalise(lines.values)
-            filled = np.flatnonzero(words.sizes)
-            keys = blocks << _BLOCK_BITS | self.fingerprints(words)[filled].view(np.uint32)
-            rows = lines.rows[filled]
-            positions = (filled - lines.offsets[rows])[:, None] * len(blocks) + blocks
-            hashes = mix(keys.ravel().view(np.uint64))
-            return Hashes(hashes, np.repeat(rows, len(blocks)), positions.ravel())
+            values, owners, _ = self.keys(normalise(lines.values))
+            rows = lines.rows[owners]
+            return Hashes(values, rows, owners - lines.offsets[rows])
 
         def pick(chunk: pa.RecordBatch) -> Columns:
             lines = Tokens.lines(chunk["text"])
-            rows, positions = sifted_positions(chunk, lines.sizes * len(blocks))
-            masks = np.zeros(len(lines), np.int64)
-            numbers, shared = np.divmod(positions, len(blocks))
-            np.add.at(masks, lines.offsets[rows] + numbers, 1 << shared)
-            picked = np.flatnonzero(masks)
-            rows, words = lines.rows[picked], normalise(lines.values.take(picked))
+            rows, numbers = sifted_positions(chunk, lines.sizes)
+            words = normalise(lines.values.take(lines.offsets[rows] + numbers))
             return (
                 chunk["rank"].take(rows),
                 chunk["digest"].take(rows),
-                picked - lines.offsets[rows],
-                masks[picked],
+                numbers,
                 words.join(np.arange(len(words)), words.sizes),
             )
 
         valid = texts.withColumn("text", F.make_valid_utf8("text"))
         feeds = F.expr(r"octet_length(text) - octet_length(replace(text, '\n'))")
         count = texts.agg(F.sum(feeds + 1)).first()[0] or 0
-        sifted = sift(valid, hashes_of, count * self.blocks, store)
+        sifted = sift(valid, hashes_of, count * (self.blocks + _CHARACTER_KEYS), store)
         return (
-            map_chunks(sifted, pick, "rank long, digest long, number int, shared long, text string")
+            map_chunks(sifted, pick, "rank long, digest long, number int, text string")
             .where("text != ''")
-            .select(F.struct("rank", "digest", "number").alias("place"), "shared", "text")
+            .select(F.struct("rank", "digest", "number").alias("place"), "text")
         )
 
     def _distinct(self, occurrences: DataFrame) -> DataFrame:
-        """Each normalised line once, with an ``id``, its first ``place`` and its fingerprint."""
-
-        def fingerprint(chunk: pa.RecordBatch) -> Columns:
-            prints = self.fingerprints(Tokens.split(chunk["text"])).view(np.int64)
-            return [as_lists(np.arange(len(prints) + 1) * prints.shape[1], prints.ravel())]
-
+        """Each normalised line once, with an ``id``, its first ``place`` and its ``copies``."""
         lines = occurrences.groupBy("text").agg(
-            F.min("place").alias("place"),
-            F.bit_or("shared").alias("shared"),
-            F.count("*").alias("copies"),
+            F.min("place").alias("place"), F.count("*").alias("copies")
         )
-        lines = with_computed(lines, fingerprint, "fingerprint array<long>", text=F.col("text"))
         return lines.withColumn("id", F.monotonically_increasing_id())
 
+    def _sharing(self, lines: DataFrame, store: Stage) -> DataFrame:
+        """The lines that may share keys with a different line, and those keys as ``blocks``."""
+
+        def hashes_of(chunk: pa.Array) -> Hashes:
+            return self.keys(Tokens.split(chunk))
+
+        def describe(chunk: pa.RecordBatch) -> Columns:
+            values, owners, _ = hashes_of(chunk["text"])
+            offsets, edges = run_offsets(owners), np.arange(len(chunk) + 1)
+            rows, numbers = sifted_positions(chunk, np.diff(offsets))
+            return (
+                chunk["rank"],
+                chunk["copies"],
+                pc.utf8_length(chunk["text"]),
+                as_lists(np.searchsorted(rows, edges), values[offsets[rows] + numbers].view("i8")),
+            )
+
+        keyed = lines.selectExpr("id AS rank", "id AS digest", "copies", "text")
+        sifted = sift(keyed, hashes_of, lines.count() * (self.blocks + _CHARACTER_KEYS), store)
+        schema = "id long, copies long, length int, blocks array<long>"
+        return map_chunks(sifted, describe, schema)
+
     def _connect(self, lines: DataFrame, store: Stage) -> DataFrame:
         """The ``group`` of each ``id``, but for the least id of each group, which is its name."""
-        members = store(self._members(lines))
+        members = store(self._members(store(self._sharing(lines, store))))
         alone = members.withColumn("group", F.col("id"))
         led = self._links(alone.where("id = leader"), alone, lines)
         groups = linked_groups(led, store)
@@ -199,13 +229,8 @@ class LineDedup:
 
     def _members(self, lines: DataFrame) -> DataFrame:
         """A row for each line and each block that it shares, with that block's size and leader."""
-        keys = (
-            f"if(getbit(shared, {block}) = 1, {block << _BLOCK_BITS}L | {2**_BLOCK_BITS - 1}L & "
-            f"shiftrightunsigned(fingerprint[{block // 2}], {block % 2 * _BLOCK_BITS}), NULL)"
-            for block in range(self.blocks)
-        )
-        entries = lines.selectExpr("id", "copies", f"explode(array({', '.join(keys)})) AS block")
-        entries = entries.dropna().withColumn("salt", F.expr(f"int(pmod(xxhash64(id), {_SALTS}))"))
+        entries = lines.select("id", "copies", "length", F.explode("blocks").alias("block"))
+        entries = entries.withColumn("salt", F.expr(f"int(pmod(xxhash64(id), {_SALTS}))"))
         shared = (
             entries.groupBy("block")
             .agg(
@@ -217,27 +242,24 @@ class LineDedup:
             .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
             .where("getbit(salts, salt) = 1")
         )
-        members = entries.join(shared, ["block", "salt"]).select("block", "size", "leader", "id")
-        return members.join(lines.select("id", "fingerprint"), "id")
+        members = entries.join(shared, ["block", "salt"])
+        return members.select("block", "size", "leader", "id", "length")
 
     def _links(self, seekers: DataFrame, members: DataFrame, lines: DataFrame) -> DataFrame:
         """The verified links ``a, b`` from `seekers` to members of their blocks in other groups."""
         tiles = F.ceil(F.col("size") / self.tile_size)
-        details = F.struct("id", "group", "fingerprint")
+        details = F.struct("id", "group", "length")
         every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
         left = seekers.select("block", every_tile.alias("tile"), details.alias("x"))
         own_tile = F.pmod(F.xxhash64("id"), tiles)
         right = members.select("block", own_tile.alias("tile"), details.alias("y"))
-        differing = " + ".join(
-            f"bit_count(x.fingerprint[{part}] ^ y.fingerprint[{part}])"
-            for part in range(self.blocks // 2)
-        )
-        allowed = int(self.blocks * _BLOCK_BITS * _MAX_DIFFERING_SHARE)
+        allowed = F.greatest("x.length", "y.length") * (1 - self.min_similarity) + 1e-9
         pairs = (
             left.join(right, ["block", "tile"])
-            .where(f"x.group != y.group AND {differing} <= {allowed}")
-            .selectExpr("x.id AS a", "y.id AS b")
-            .distinct()
+            .where(F.expr("x.group != y.group") & (F.expr("abs(x.length - y.length)") <= allowed))
+            .groupBy(F.least("x.id", "y.id"), F.greatest("x.id", "y.id"))
+            .agg(F.min("x.id").alias("a"), F.max("y.id").alias("b"))
+            .select("a", "b")
         )
         texts = pairs.join(lines.selectExpr("id AS b", "text AS other"), "b")
         texts = texts.join(lines.selectExpr("id AS a", "text"), "a")
@@ -246,9 +268,14 @@ class LineDedup:
         return judged.where("is_similar").select("a", "b")
 
     def _verify(self, chunk: pa.RecordBatch) -> Columns:
-        pairs = zip(chunk["text"].to_pylist(), chunk["other"].to_pylist())
-        share = 1 - self.min_similarity
-        return [[is_within(a, b, int(max(len(a), len(b)) * share + 1e-9)) for a, b in pairs]]
+        texts = chunk["text"], chunk["other"]
+        lengths = np.maximum(*(pc.utf8_length(side).to_numpy() for side in texts))
+        limits = allowed_edits(lengths, self.min_similarity)
+        is_similar = least_edits(*texts) <= limits
+        rows = np.flatnonzero(is_similar)
+        undecided = (side.take(rows).to_pylist() for side in texts)
+        is_similar[rows] = list(map(is_within, *undecided, limits[rows].tolist()))
+        return [is_similar]
 
 
 def normalise(lines: pa.Array) -> Tokens:

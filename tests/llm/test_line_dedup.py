@@ -41,24 +41,38 @@ def plain_distance(first, second):
     return row[-1]
 
 
+def similar_pairs(lines, min_similarity):
+    """All pairs by edit similarity alone. An edit spoils at most n of a line's n-grams."""
+    lines = sorted(lines, key=len)
+    lengths = np.array(list(map(len, lines)))
+    grams = {width: np.zeros((8192, len(lines)), np.int16) for width in (2, 3, 4)}
+    for (width, counts), (number, line) in itertools.product(grams.items(), enumerate(lines)):
+        cells = [hash(line[at : at + width]) % len(counts) for at in range(len(line) - width + 1)]
+        np.add.at(counts[:, number], cells, 1)
+    for number, line in enumerate(lines):
+        limit = int(len(line) * (1 - min_similarity) + 1e-9)
+        start, is_possible = np.searchsorted(lengths, len(line) - limit), True
+        for width, counts in grams.items():
+            own = counts[np.flatnonzero(counts[:, number]), start : number + 1]
+            is_possible &= np.maximum(own[:, -1:] - own[:, :-1], 0).sum(axis=0) <= width * limit
+        for other in itertools.compress(lines[start:number], is_possible):
+            # An edit spoils at most one piece, and the others can have moved only so far.
+            shifted = "\n" * ((limit + len(line) - len(other)) // 2) + other
+            pieces = range(0, len(line), 4)
+            spoilt = sum(line[at : at + 4] not in shifted[at : at + 4 + limit] for at in pieces)
+            if spoilt <= limit and edit_distance(line, other) <= limit:
+                assert plain_distance(line, other) <= limit
+                yield line, other
+
+
 def plain_dedup(rows, dedup):
     first = {}
     for doc_id, text in sorted(rows, key=lambda row: rank_of(row[0])):
         for number, line in enumerate((text or "").split("\n")):
             first.setdefault(normalised(line), (rank_of(doc_id), number, line))
-    lines = sorted(set(first) - {""})
-    blocks = dedup.fingerprints(Tokens.split(pa.array(lines, pa.string()))).view(np.uint32)
-
-    def links():
-        for a, line in enumerate(lines):
-            differing = np.bitwise_count(blocks[:a] ^ blocks[a])
-            is_near = (differing == 0).any(axis=1) & (differing.sum(axis=1) <= 8 * dedup.blocks)
-            for other in itertools.compress(lines, is_near):
-                similarity = 1 - plain_distance(line, other) / max(len(line), len(other))
-                if similarity >= dedup.min_similarity - 1e-9:
-                    yield first[line], first[other]
-
-    keepers = set(least_of_groups(first.values(), links()).values())
+    pairs = similar_pairs(set(first) - {""}, dedup.min_similarity)
+    links = ((first[line], first[other]) for line, other in pairs)
+    keepers = set(least_of_groups(first.values(), links).values())
     for doc_id, text in rows:
         own = (text or "").split("\n")
         kept = [
@@ -100,6 +114,27 @@ def test_a_changed_date_is_the_same_line_but_another_row_of_numbers_is_not(spark
     assert [row.kept_text for row in result] == [rows[0][1], "98 76 54"]
 
 
+def test_similar_lines_are_found_however_far_apart_their_fingerprints_are(spark):
+    dice = random.Random(0)
+    lines = [prose(dice, words) for words in (8, 15, 40, 100) for _ in range(25)]
+    lines += [edited(dice, line, len(line.split()) // 8) for line in lines]
+    # These typing slips are made up for the test.
+    lines += ["unsubscribe", "unsubscirbe", "größe", "grüße", "privacy policy", "privacypolicy"]
+    lines += ["terms and conditions apply", "term end condition aply"]
+    rows = list(enumerate(lines))
+    assert sum(removed for _, _, removed, _ in plain_dedup(rows, LineDedup())) > 95
+    assert_equals_plain(documents(spark, rows), rows, LineDedup())
+
+
+def test_short_similar_lines_always_share_a_key():
+    dice = random.Random(0)
+    lines = sorted({"".join(dice.choices("aö🙂", k=dice.randint(1, 14))) for _ in range(1000)})
+    values, owners, _ = LineDedup().keys(Tokens.split(pa.array(lines)))
+    keys = {line: set(values[owners == number]) for number, line in enumerate(lines)}
+    pairs = list(similar_pairs(lines, 0.8))
+    assert len(pairs) > 500 and all(keys[line] & keys[other] for line, other in pairs)
+
+
 def test_crowded_blocks_chains_and_odd_rows(spark, as_if_large):
     dice = random.Random(0)
     common = prose(dice, 70)
