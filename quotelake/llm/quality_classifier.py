@@ -18,6 +18,7 @@ from quotelake.llm.support.frames import text_of
 from quotelake.llm.support.tasks import Columns, count_into_table, map_chunks, with_computed
 from quotelake.llm.support.tokens import WORDS_AND_MARKS, Tokens
 
+_SLOTS = 1 << 16
 # The entries of an index vector that are not zero.
 _INDEX_SIGNS = (1, -1, 1, -1)
 # A long text is pooled so many tokens at a time.
@@ -32,7 +33,7 @@ class WordVectors:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, slots: int = 1 << 16, dimensions: int = 48, seed: int = 0
+        cls, docs: DataFrame, slots: int = _SLOTS, dimensions: int = 48, seed: int = 0
     ) -> "WordVectors":
         """Sum the contexts of all tokens in all documents. The table's size is fixed."""
         # A token has one index vector as a left neighbour and another as a right neighbour.
@@ -88,14 +89,18 @@ class QualityClassifier:
         max_examples: int = 20_000,
         hidden: int = 32,
         seed: int = 0,
+        slots: int = _SLOTS,
     ) -> "QualityClassifier":
         """Learn word vectors from all `docs`, and the network from `labels` (``doc_id, label``).
 
         The network sees a seeded sample of at most `max_examples` labelled documents; only their
         pooled vectors are collected. Labels other than 0 and 1, labels of absent documents and
         documents labelled both ways are ignored. Without both labels, all scores are equal.
+
+        Words are hashed into `slots` vectors, and those of one slot share theirs. More slots keep
+        more words apart; each takes 384 bytes in every task that counts contexts.
         """
-        words = WordVectors.fit(docs, seed=seed)
+        words = WordVectors.fit(docs, slots, seed=seed)
         shared = docs.sparkSession.sparkContext.broadcast(words)
 
         def pool(chunk: pa.RecordBatch) -> Columns:

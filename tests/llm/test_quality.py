@@ -73,6 +73,14 @@ def test_words_in_like_contexts_get_like_vectors(spark):
     assert cat @ dog == pytest.approx(1) and abs(cat @ plus) < 0.5
 
 
+def test_more_slots_keep_apart_words_that_shared_a_vector(spark):
+    docs = documents(spark, enumerate(["the cat sleeps", "ten plus two"]))
+    for slots, distinct in ((1, 1), (1 << 17, 2)):
+        words = QualityClassifier.fit(docs, labels(spark, [(0, 1), (1, 0)]), slots=slots).words
+        assert len(words.vectors) == slots
+        assert len(np.unique(words.pool(pa.array(["cat", "plus"])), axis=0)) == distinct
+
+
 def test_pooling_covers_the_whole_of_a_long_text():
     words = WordVectors(np.random.default_rng(0).normal(size=(512, 4)).astype(np.float32))
     a, b, long = words.pool(pa.array(["a", "b", "a " * 4096 + "b " * 904]))
