@@ -1,14 +1,107 @@
 """Whether two texts are within an edit distance, in about linear time if they are much alike."""
 
 from collections import defaultdict
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from quotelake.llm.support.arrays import offsets_of, ranges, run_offsets, segment_sums
+from quotelake.llm.support.tokens import raw_bytes
 
 _ANCHOR_LENGTH = 8
+_LONGEST_GAP = 64
+# A lane holds so many characters, a bit each, and its top bit takes the carry.
+_LANE_BITS = 63
+_FULL_LANE = np.uint64(2**_LANE_BITS - 1)
+_LANES_PER_BATCH = 6_000
+_LETTERS = 32
+# Longer texts are too rare to fill a batch, so that `is_within` decides them sooner.
+_LONGEST_BOUNDED = 4096
+
+
+class DistanceBound:
+    """A lower bound on the edit distances among some texts, for thousands of pairs at a time.
+
+    Of a text's first n characters, all that lie outside their longest common subsequence with the
+    other text's first n cost an edit. Taking different characters for equal only lowers that.
+    """
+
+    def __init__(self, texts: pa.Array) -> None:
+        data = np.frombuffer(raw_bytes(texts)[0], np.uint8)
+        last_bytes = data[np.roll(data & 0xC0 != 0x80, -1)]
+        self.letters = np.pad(last_bytes % _LETTERS, _LONGEST_BOUNDED)
+        self.lengths = pc.utf8_length(texts).to_numpy().astype(np.int64)
+        self.starts = offsets_of(self.lengths) + _LONGEST_BOUNDED
+
+    def least_edits(
+        self, first: np.ndarray, second: np.ndarray, read: np.ndarray | int = _LONGEST_BOUNDED
+    ) -> np.ndarray:
+        """The bound for each pair of text numbers, from the first `read` characters."""
+        sizes = np.minimum(self.lengths[first], read)
+        lanes = -(-sizes // _LANE_BITS)
+        steps = np.minimum(sizes, self.lengths[second]) + lanes - 1
+        due = np.flatnonzero(self.lengths[first] <= _LONGEST_BOUNDED)
+        due = due[np.argsort(-steps[due], kind="stable")]
+        edits = np.zeros(len(first), np.int64)
+        for start, end in pairwise(run_offsets(np.cumsum(lanes[due]) // _LANES_PER_BATCH)):
+            pairs = due[start:end]
+            edits[pairs] = self._missed(first[pairs], second[pairs], sizes[pairs], steps[pairs])
+        return edits
+
+    def _missed(
+        self, first: np.ndarray, second: np.ndarray, sizes: np.ndarray, steps: np.ndarray
+    ) -> np.ndarray:
+        """At least so many of the first `sizes` characters are unmatched, by Hyyrö's bit vectors.
+
+        Each lane runs a step behind the one below, whose carry it needs. `steps` must not rise.
+        """
+        lanes = -(-sizes // _LANE_BITS)
+        offsets, numbers = offsets_of(lanes), ranges(0, lanes)
+        masks, bases = self._masks(np.repeat(self.starts[first], lanes) + numbers * _LANE_BITS)
+        places = np.repeat(self.starts[second], lanes) - numbers
+        takes_carry = (numbers > 0).astype(np.uint64)
+        unmatched, carries = np.full(len(numbers), _FULL_LANE), np.zeros_like(takes_carry)
+        for step, end in enumerate(offsets[np.searchsorted(-steps, -np.arange(steps[0]))].tolist()):
+            bits = unmatched[:end]
+            letters = self.letters[step:].take(places[:end], mode="wrap")
+            hits = masks.take(bases[:end] + letters, mode="wrap")
+            hits &= bits
+            sums = bits + hits
+            sums += carries[:end]
+            np.bitwise_and(sums[:-1] >> _LANE_BITS, takes_carry[1:end], carries[1:end])
+            bits ^= hits
+            bits |= sums
+            bits &= _FULL_LANE
+        spare = np.maximum((numbers + 1) * _LANE_BITS - np.repeat(sizes, lanes), 0)
+        return segment_sums(np.bitwise_count(unmatched << spare.view(np.uint64) + 1), offsets)
+
+    def _masks(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bits of each letter in the lanes at `starts`, and where those of each lane are."""
+        starts, numbers = np.unique(starts, return_inverse=True)
+        bases = np.arange(len(starts)) * _LETTERS
+        masks = np.zeros(len(starts) * _LETTERS, np.uint64)
+        for bit in range(_LANE_BITS):
+            masks[bases + self.letters[bit:].take(starts)] |= np.uint64(1 << bit)
+        return masks, bases[numbers]
 
 
 def is_within(first: str, second: str, limit: int) -> bool:
     if abs(len(first) - len(second)) > limit:
         return False
-    return _anchored_distance(first, second) <= limit or edit_distance(first, second) <= limit
+    return is_plainly_within(first, second, limit) or edit_distance(first, second) <= limit
+
+
+def is_plainly_within(first: str, second: str, limit: int) -> bool:
+    """Whether editing only between the stretches that both texts have stays within the limit."""
+    gaps = _gaps(first, second)
+    excess = sum(max(len(x), len(y)) for x, y in gaps) - limit
+    while excess > 0 and gaps:
+        x, y = gaps.pop()
+        if 0 < min(len(x), len(y)) <= _LONGEST_GAP:
+            excess -= max(len(x), len(y)) - edit_distance(x, y)
+    return excess <= 0
 
 
 def edit_distance(first: str, second: str) -> int:
@@ -27,14 +120,16 @@ def edit_distance(first: str, second: str) -> int:
     return len(second) + rises.bit_count() - falls.bit_count()
 
 
-def _anchored_distance(first: str, second: str) -> int:
-    """An upper bound: match a stretch that both texts have, and go on with either side of it."""
+def _gaps(first: str, second: str) -> list[tuple[str, str]]:
+    """What is left after matching a stretch that both texts have, and so on to either side."""
     if first == second:
-        return 0
-    room, drift = len(first) - _ANCHOR_LENGTH, abs(len(first) - len(second)) + _ANCHOR_LENGTH
-    for start in (room // 2, room // 4, room - room // 4) if room >= 0 else ():
-        found = second.find(first[start : start + _ANCHOR_LENGTH], max(start - drift, 0))
+        return []
+    room, drift = len(first) - _ANCHOR_LENGTH, abs(len(first) - len(second)) + 2 * _ANCHOR_LENGTH
+    for eighths in (4, 2, 6, 3, 5, 0, 8) if room >= 0 else ():
+        start = room * eighths // 8
+        end = start + _ANCHOR_LENGTH
+        found = second.find(first[start:end], max(start - drift, 0), end + drift)
         if found >= 0:
-            after = first[start + _ANCHOR_LENGTH :], second[found + _ANCHOR_LENGTH :]
-            return _anchored_distance(first[:start], second[:found]) + _anchored_distance(*after)
-    return max(len(first), len(second))
+            after = first[end:], second[found + _ANCHOR_LENGTH :]
+            return _gaps(first[:start], second[:found]) + _gaps(*after)
+    return [(first, second)]

@@ -19,7 +19,6 @@ _SHORT = 14
 # Rows of (longest line, characters per n-gram, MinHashes per band, bands). The longer unrelated
 # lines are, the more short n-grams they have in common, so the n-grams grow with the lines.
 _TIERS = ((39, 3, 5, 128), (119, 4, 5, 64), (399, 6, 4, 48), (math.inf, 7, 4, 48))
-_TRIGRAM_CELLS = 2048
 _FACTOR = np.uint32(0x915F77F5)
 
 
@@ -49,20 +48,6 @@ def character_keys(
         shortest = longest + 1
 
 
-def least_edits(first: pa.Array, second: pa.Array) -> np.ndarray:
-    """A lower bound on each pair's edit distance: an edit takes or adds at most three trigrams."""
-    x, y = _trigram_bits(first), _trigram_bits(second)
-    lost, gained = (np.bitwise_count(bits).sum(axis=1) for bits in (x & ~y, y & ~x))
-    return (np.maximum(lost, gained) + 2) // 3
-
-
-def _trigram_bits(lines: pa.Array) -> np.ndarray:
-    hashes, offsets = _gram_hashes(lines, 3)
-    is_set = np.zeros((len(lines), _TRIGRAM_CELLS), bool)
-    is_set[np.repeat(np.arange(len(lines)), np.diff(offsets)), hashes % _TRIGRAM_CELLS] = True
-    return np.packbits(is_set, axis=1).view(np.uint64)
-
-
 def _code_points(lines: pa.Array, padding: int) -> tuple[np.ndarray, np.ndarray]:
     """All characters, with so many line feeds before each line and at the end, and the offsets."""
     text = ("\n" * padding).join(["", *lines.to_pylist(), ""])

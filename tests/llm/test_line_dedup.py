@@ -9,8 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quotelake.llm import queries
-from quotelake.llm.edit_distance import edit_distance, is_within
+from quotelake.llm import line_dedup, queries
+from quotelake.llm.edit_distance import DistanceBound, edit_distance, is_within
 from quotelake.llm.line_dedup import LineDedup
 from quotelake.llm.support.tokens import Tokens
 from tests.builders import read_rows
@@ -98,6 +98,42 @@ def test_edit_distances_equal_the_full_table():
         assert is_within(first, second, distance) and not is_within(first, second, distance - 1)
 
 
+def test_the_bound_never_exceeds_the_distance_and_rules_out_unrelated_lines():
+    dice = random.Random(0)
+    texts = [prose(dice, dice.randint(30, 90)) for _ in range(15)]
+    texts += [edited(dice, text, 3) for text in texts] + ["a" * 63, "a" * 64, "a" * 190]
+    texts += ["".join(dice.choices("aö🙂", k=dice.randint(1, 140))) for _ in range(25)]
+    first, second = np.divmod(np.arange(len(texts) ** 2), len(texts))
+    distances = [edit_distance(*pair) for pair in itertools.product(texts, repeat=2)]
+    bound = DistanceBound(pa.array(texts))
+    for read in (1, 63, 64, 100, 1000):
+        assert (bound.least_edits(first, second, read) <= distances).all()
+    unrelated = (first < 15) & (second < 15) & (first != second)
+    assert (bound.least_edits(first, second) > bound.lengths[first] // 5)[unrelated].mean() > 0.95
+
+
+def lines_with_one_ending(count):
+    """Lines that crowd the same blocks, of which only some are similar."""
+    dice = random.Random(0)
+    ending = prose(dice, 30)
+    lines = [f"{prose(dice, 20)} {ending}" for _ in range(count)]
+    return list(enumerate(lines + [edited(dice, line, 4) for line in lines[::10]]))
+
+
+def test_texts_travel_by_line_and_not_by_pair(spark, monkeypatch):
+    sent, map_groups = [], line_dedup.map_groups
+
+    def counting(texts, *arguments):
+        sent.append(texts.count())
+        return map_groups(texts, *arguments)
+
+    monkeypatch.setattr(line_dedup, "map_groups", counting)
+    for rows in map(lines_with_one_ending, (200, 1000)):
+        result = LineDedup().apply(documents(spark, rows))
+        assert result.where("n_removed = 1").count() == len(rows) // 11
+    assert len(sent) == 2 and sent[1] < 7 * sent[0]
+
+
 def test_the_first_spelling_stays_and_so_do_lines_without_words(spark):
     words = prose(random.Random(0), 120).split()
     line, slip, shuffled = (" ".join(w) for w in (words, [*words[:-1], "slip"], words[::-1]))
