@@ -9,8 +9,9 @@ from quotelake.operators.master import build_master
 from quotelake.operators.search import join_terms
 from quotelake.plans import assets
 from quotelake.sources.inputs import Inputs
+from quotelake.workspace import stage
 from tests.builders import dicts, frame, quote, read_rows
-from tests.comparison import bag
+from tests.comparison import bag, plan_of
 
 
 def ways_to_match(term, row):
@@ -53,6 +54,15 @@ def test_every_piece_of_odd_histories(spark, monkeypatch, chunk_units):
     )
 
 
+def test_the_pieces_of_a_small_master_are_not_broadcast(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    master = stage(build_master(frame(spark, [quote(codisi="I", codneg="LAKE3", nomres="LAKE")])))
+    found = join_terms(frame(spark, [{"term_upper": "AK"}], "term_upper string"), master)
+    assert bag(found.select("term_upper", "codisi")) == bag([("AK", "I")])
+    joins = re.findall(r"(\w+Join) \[(?:key|field),", plan_of(found, "simple"))
+    assert joins == ["SortMergeJoin"]
+
+
 def test_suggestions_are_the_nearest_names(spark, data_dir):
     master = dicts(build_master(Inputs(spark, data_dir).quotes()))
     names = {name for row in master for name in row["name_list"]}
