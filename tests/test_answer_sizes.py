@@ -2,12 +2,15 @@
 
 import itertools
 import random
+import re
 
 from quotelake.operators.answer_sizes import answer_sizes
 from quotelake.operators.master import build_master
 from quotelake.operators.requests import validated
 from quotelake.schema import REQUEST_SCHEMA
+from quotelake.workspace import stage
 from tests.builders import day, frame, spot
+from tests.comparison import plan_of
 
 TICKERS = ["HOTT3", "COLD3", "RARE4"]
 FILTERS = [
@@ -46,3 +49,21 @@ def test_every_range_of_every_filter(spark, as_if_large):
 
     history, log = frame(spark, quotes), validated(frame(spark, requests, REQUEST_SCHEMA))
     assert sorted(answer_sizes(log, history, build_master(history)).collect()) == expected
+
+
+def test_more_quotes_get_more_tasks_and_none_holds_all_filters(spark, monkeypatch):
+    plans = []
+
+    def watched(rows):
+        plans.append(plan_of(rows, "simple"))
+        return stage(rows)
+
+    monkeypatch.setattr("quotelake.operators.answer_sizes.stage", watched)
+    monkeypatch.setattr("quotelake.operators.answer_sizes._QUOTES_PER_TASK", 2)
+    history = frame(spark, [spot("HOTT3", n, 1, voltot=1) for n in range(46)])
+    log = validated(frame(spark, [{"request_id": 1, "tickers": ["HOTT3"]}], REQUEST_SCHEMA))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    assert answer_sizes(log, history, build_master(history)).collect() == [(1, 46, 1, 46)]
+    assert re.search(r"SortMergeJoin \[(key|slot),", plans[-1])
+    assert re.search(r"hashpartitioning\(((key|slot), ){2}23\)", plans[-1])
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
