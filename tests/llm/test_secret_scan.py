@@ -23,7 +23,7 @@ HEX, ACCESS = "0123456789abcdef", "AKIAMADEUP00000000"
 
 def plain_findings(text):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in PLAIN_RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -51,6 +51,17 @@ def test_findings_equal_plain_matching_on_awkward_rows(spark, ledger, as_if_larg
     assert not re.search("Python|Pandas|Arrow", plan_of(result))
 
 
+def test_an_assignment_spans_its_name_but_is_judged_by_its_value(spark, ledger):
+    rows = [(1, f"🙂 Token = '{HEX}'"), (2, "password = elevenchars"), (3, f"secret:{ACCESS}")]
+    assert findings_by_path(scan_secrets(documents(spark, rows), ledger)) == bag(
+        [
+            (1, (("assign", 2, 27), ("hex", 11, 27))),
+            (2, ()),
+            (3, (("assign", 0, 25), ("access", 7, 25))),
+        ]
+    )
+
+
 def test_credentials_with_a_published_shape(spark, ledger):
     secrets = {
         "private_key": "-----BEGIN EC PRIVATE KEY-----\nTWFkZSB1cA==\n-----END EC PRIVATE KEY-----",
