@@ -134,6 +134,12 @@ def test_texts_travel_by_line_and_not_by_pair(spark, monkeypatch):
     assert len(sent) == 2 and sent[1] < 7 * sent[0]
 
 
+def test_waves_and_tiles_lose_no_link(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_SMALLEST_WAVE", 400_000)
+    rows = lines_with_one_ending(100)
+    assert_equals_plain(documents(spark, rows), rows, LineDedup(tile_size=16))
+
+
 def test_the_first_spelling_stays_and_so_do_lines_without_words(spark):
     words = prose(random.Random(0), 120).split()
     line, slip, shuffled = (" ".join(w) for w in (words, [*words[:-1], "slip"], words[::-1]))
