@@ -1,96 +1,275 @@
 """Whether two texts are within an edit distance, in about linear time if they are much alike."""
 
 from collections import defaultdict
+from collections.abc import Iterable
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
-from quotelake.llm.support.arrays import offsets_of, ranges, run_offsets, segment_sums
+from quotelake.llm.support.arrays import GOLDEN_GAMMA, offsets_of, ranges, run_offsets
 from quotelake.llm.support.tokens import raw_bytes
 
 _ANCHOR_LENGTH = 8
 _LONGEST_GAP = 64
 # A lane holds so many characters, a bit each, and its top bit takes the carry.
 _LANE_BITS = 63
-_FULL_LANE = np.uint64(2**_LANE_BITS - 1)
-_LANES_PER_BATCH = 6_000
+_FULL_LANE, _CARRY_BIT = np.uint64(2**_LANE_BITS - 1), np.uint64(_LANE_BITS)
+_LANES_PER_BATCH = 16_000
 _LETTERS = 32
-# Longer texts are too rare to fill a batch, so that `is_within` decides them sooner.
-_LONGEST_BOUNDED = 4096
+# After every so many steps, the pairs that have passed their limits leave a batch.
+_PHASE = 16
+_MARGIN = _LANE_BITS + _PHASE
+_UNLIMITED = 1 << 40
+# Longer texts are too rare to fill a batch, so it pays to try `is_plainly_within` on each pair.
+_LONGEST_COMMON = 4096
+# A batch takes as many steps as its longest pair, so the longest few are decided one by one.
+_SINGLE_PAIRS = 16
+_COLUMNS_PER_BAND = 128
+# A walk along two texts compares so many bytes a step, and looks so far for the end of a gap.
+_STRIDE = 96
+_REACH = 24
 
 
 class DistanceBound:
     """A lower bound on the edit distances among some texts, for thousands of pairs at a time.
 
-    Of a text's first n characters, all that lie outside their longest common subsequence with the
-    other text's first n cost an edit. Taking different characters for equal only lowers that.
+    Cutting equally many characters off the ends of two texts never raises their distance. Nor does
+    taking different characters for equal, which saves time unless the bound is to be `exact`.
     """
 
-    def __init__(self, texts: pa.Array) -> None:
-        data = np.frombuffer(raw_bytes(texts)[0], np.uint8)
-        last_bytes = data[np.roll(data & 0xC0 != 0x80, -1)]
-        self.letters = np.pad(last_bytes % _LETTERS, _LONGEST_BOUNDED)
+    def __init__(self, texts: pa.Array, exact: bool = False) -> None:
+        # All texts get the same ending, so that a last phase can run past their own.
+        ending, nothing = pa.array([" " * _PHASE, ""], texts.type)
+        data = raw_bytes(pc.binary_join_element_wise(texts, ending, nothing))[0]
+        spelling = _spelled(data) if exact else [_blurred(data)]
+        self.spelling = [np.pad(letters, _MARGIN) for letters in spelling]
         self.lengths = pc.utf8_length(texts).to_numpy().astype(np.int64)
-        self.starts = offsets_of(self.lengths) + _LONGEST_BOUNDED
+        self.starts = offsets_of(self.lengths + _PHASE) + _MARGIN
 
     def least_edits(
-        self, first: np.ndarray, second: np.ndarray, read: np.ndarray | int = _LONGEST_BOUNDED
+        self,
+        first: np.ndarray,
+        second: np.ndarray,
+        read: np.ndarray | int = _UNLIMITED,
+        limits: np.ndarray | int = _UNLIMITED,
     ) -> np.ndarray:
-        """The bound for each pair of text numbers, from the first `read` characters."""
-        sizes = np.minimum(self.lengths[first], read)
-        lanes = -(-sizes // _LANE_BITS)
-        steps = np.minimum(sizes, self.lengths[second]) + lanes - 1
-        due = np.flatnonzero(self.lengths[first] <= _LONGEST_BOUNDED)
-        due = due[np.argsort(-steps[due], kind="stable")]
-        edits = np.zeros(len(first), np.int64)
-        for start, end in pairwise(run_offsets(np.cumsum(lanes[due]) // _LANES_PER_BATCH)):
+        """The bound for each pair of text numbers, from about `read` characters of the shorter.
+
+        Counting stops at one above a pair's limit.
+        """
+        is_ordered = self.lengths[first] >= self.lengths[second]
+        longer, shorter = np.where(is_ordered, [first, second], [second, first])
+        limits = np.broadcast_to(limits, len(first))
+        columns = np.minimum(self.lengths[shorter], read)
+        edits = self.lengths[longer] - self.lengths[shorter]
+        due = np.flatnonzero(edits <= limits)
+        due = due[np.argsort(columns[due], kind="stable")]
+        lanes = np.minimum(limits, columns + edits)[due] // _LANE_BITS + 2
+        for start, end in pairwise(run_offsets(np.cumsum(lanes) // _LANES_PER_BATCH)):
             pairs = due[start:end]
-            edits[pairs] = self._missed(first[pairs], second[pairs], sizes[pairs], steps[pairs])
+            edits[pairs] = self._sweep(longer[pairs], shorter[pairs], columns[pairs], limits[pairs])
+        return np.minimum(edits, limits + 1)
+
+    def _sweep(
+        self, longer: np.ndarray, shorter: np.ndarray, columns: np.ndarray, limits: np.ndarray
+    ) -> np.ndarray:
+        """Follow the diagonal that ends in each pair's distance for so many `columns`.
+
+        The longer text is cut into lanes, each a step behind the one whose carry it needs. Only the
+        lanes near enough to that diagonal for a path within the limit take part in a phase.
+        """
+        excess = self.lengths[longer] - self.lengths[shorter]
+        slack, counts = (limits - excess) // 2, (columns + excess + _PHASE) // _LANE_BITS + 1
+        offsets, spacing = offsets_of(counts), _LANE_BITS + 1
+        lanes = _Lanes(self.spelling, self.starts[longer], self.starts[shorter], counts)
+        edits, pairs, step = np.empty_like(excess), np.arange(len(excess)), 0
+        while len(pairs):
+            diagonal = step + _PHASE + excess[pairs]
+            lows = np.maximum(step - slack[pairs], 0) // spacing
+            highs = np.minimum((diagonal + slack[pairs]) // spacing + 1, counts[pairs])
+            lanes.advance(ranges(offsets[pairs] + lows, highs - lows), step)
+            step += _PHASE
+            numbers = diagonal // spacing
+            edits[pairs] = step + lanes.climb(offsets[pairs], numbers, diagonal - numbers * spacing)
+            pairs = pairs[(edits[pairs] <= limits[pairs]) & (step - numbers < columns[pairs])]
         return edits
 
-    def _missed(
-        self, first: np.ndarray, second: np.ndarray, sizes: np.ndarray, steps: np.ndarray
+
+class _Lanes:
+    """The bit vectors of `edit_distance` for many pairs, each cut into so many lanes."""
+
+    def __init__(
+        self, spelling: list[np.ndarray], first: np.ndarray, second: np.ndarray, counts: np.ndarray
+    ) -> None:
+        self.numbers = ranges(0, counts)
+        self.places = np.repeat(second, counts) - self.numbers
+        starts = np.repeat(first, counts) + self.numbers * _LANE_BITS
+        starts, kinds = np.unique(starts, return_inverse=True)
+        self.bases = kinds * _LETTERS
+        self.masks = [_masks(letters, starts) for letters in spelling]
+        self.windows = [sliding_window_view(letters, _PHASE) for letters in spelling]
+        self.rises = np.full(len(kinds), _FULL_LANE)
+        self.falls, self.heights = np.zeros_like(self.rises), np.zeros(len(kinds), np.int64)
+        self.takes_carry = np.append(self.numbers > 0, False)
+        # Whether the row before a lane fails to gain in its next column, and whether it loses.
+        self.carries = np.zeros((2, len(kinds) + 1), np.uint64)
+        self.carries[0] = self.takes_carry
+
+    def advance(self, active: np.ndarray, step: int) -> None:
+        """Take the `active` lanes through the phase that begins at `step`."""
+        rises, falls = self.rises[active], self.falls[active]
+        carries = self.carries.take(active, axis=1).ravel()
+        changes, level = np.empty_like(carries), np.empty_like(rises)
+        (holds, losses), lost = changes.reshape(2, -1), carries[len(active) :]
+        has_next = self.takes_carry[active + 1]
+        passes_on = np.tile(has_next & (np.diff(active, append=0) == 1), 2)[:-1].astype(np.uint64)
+        given, taken = changes[:-1], carries[1:]
+        for equal in self._matches(active, step):
+            equal |= lost
+            np.bitwise_and(equal, rises, level)
+            level += rises
+            level ^= rises
+            level |= equal
+            level |= falls
+            np.bitwise_or(level, rises, holds)
+            holds ^= falls
+            np.bitwise_and(level, rises, losses)
+            changes += changes
+            changes |= carries
+            np.right_shift(given, _CARRY_BIT, taken)
+            taken &= passes_on
+            carries[0] = 0
+            np.bitwise_and(holds, level, rises)
+            np.bitwise_xor(level, rises, falls)
+            rises ^= holds
+            rises |= losses
+        self.rises[active], self.falls[active] = rises, falls
+        self.heights[active] = _height(rises, falls, _FULL_LANE)
+        for stored, last in zip(self.carries, (holds, losses)):
+            stored[active] = 0
+            stored[active + 1] = last >> _CARRY_BIT & has_next
+
+    def _matches(self, active: np.ndarray, step: int) -> np.ndarray:
+        """For each step of a phase, the bits of each lane that equal the character it reads."""
+        places = (self.places[active] + step).clip(0, len(self.windows[0]) - 1)
+        bases, waits = self.bases[active], self.numbers[active] - step
+        matches, *more = (
+            masks.take(np.add(windows[places].T.copy(), bases))
+            for masks, windows in zip(self.masks, self.windows)
+        )
+        for others in more:
+            matches &= others
+        for turn in range(min(waits.max(), _PHASE)):
+            matches[turn] *= waits <= turn
+        return matches
+
+    def climb(self, firsts: np.ndarray, whole: np.ndarray, bits: np.ndarray) -> np.ndarray:
+        """How far the table rises over so many `whole` lanes from `firsts`, and `bits` more rows."""
+        # Each lane is a column behind the one before, so the change that it awaits is taken back.
+        holds, losses = self.carries[:, 1:].view(np.int64)
+        sums, lasts = offsets_of(self.heights + holds + losses - 1), firsts + whole
+        rows = (np.uint64(1) << bits.view(np.uint64)) - 1
+        return sums[lasts] - sums[firsts] + _height(self.rises[lasts], self.falls[lasts], rows)
+
+
+class DistanceCheck:
+    """Whether pairs among some texts are within their limits, for thousands of pairs at a time."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        data, self.edges = raw_bytes(texts)
+        self.texts, padded = texts, data + bytes(_STRIDE)
+        self.strides = sliding_window_view(np.frombuffer(padded, np.uint8), _STRIDE)
+        self.ahead = np.ndarray((len(data) + 1, _REACH), "<u8", padded, strides=(1, 1))
+
+    def begin_alike(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """A cheap hint at the pairs that `are_plainly_within` may pass."""
+        return self.ahead[self.edges[first], 0] == self.ahead[self.edges[second], 0]
+
+    def are_plainly_within(
+        self, first: np.ndarray, second: np.ndarray, limits: np.ndarray
     ) -> np.ndarray:
-        """At least so many of the first `sizes` characters are unmatched, by Hyyrö's bit vectors.
+        """Whether one walk along both texts, which rewrites every gap, stays within the limit.
 
-        Each lane runs a step behind the one below, whose carry it needs. `steps` must not rise.
+        It counts bytes. Editing the characters that they belong to never takes more edits.
         """
-        lanes = -(-sizes // _LANE_BITS)
-        offsets, numbers = offsets_of(lanes), ranges(0, lanes)
-        masks, bases = self._masks(np.repeat(self.starts[first], lanes) + numbers * _LANE_BITS)
-        places = np.repeat(self.starts[second], lanes) - numbers
-        takes_carry = (numbers > 0).astype(np.uint64)
-        unmatched, carries = np.full(len(numbers), _FULL_LANE), np.zeros_like(takes_carry)
-        for step, end in enumerate(offsets[np.searchsorted(-steps, -np.arange(steps[0]))].tolist()):
-            bits = unmatched[:end]
-            letters = self.letters[step:].take(places[:end], mode="wrap")
-            hits = masks.take(bases[:end] + letters, mode="wrap")
-            hits &= bits
-            sums = bits + hits
-            sums += carries[:end]
-            np.bitwise_and(sums[:-1] >> _LANE_BITS, takes_carry[1:end], carries[1:end])
-            bits ^= hits
-            bits |= sums
-            bits &= _FULL_LANE
-        spare = np.maximum((numbers + 1) * _LANE_BITS - np.repeat(sizes, lanes), 0)
-        return segment_sums(np.bitwise_count(unmatched << spare.view(np.uint64) + 1), offsets)
-
-    def _masks(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bits of each letter in the lanes at `starts`, and where those of each lane are."""
-        starts, numbers = np.unique(starts, return_inverse=True)
-        bases = np.arange(len(starts)) * _LETTERS
-        masks = np.zeros(len(starts) * _LETTERS, np.uint64)
-        for bit in range(_LANE_BITS):
-            masks[bases + self.letters[bit:].take(starts)] |= np.uint64(1 << bit)
-        return masks, bases[numbers]
+        places, ends = (self.edges[np.stack([first, second]) + side] for side in (0, 1))
+        passed, pairs, spare = np.zeros(len(first), bool), np.arange(len(first)), limits.copy()
+        while len(pairs):
+            differs = self.strides[places[0]] != self.strides[places[1]]
+            differs[:, -1] = True
+            equal, room = differs.argmax(axis=1), (ends - places).min(axis=0)
+            places += np.minimum(equal, room)
+            stuck = np.flatnonzero(equal < np.minimum(room, _STRIDE - 1))
+            gaps = self._gap_sizes(places[:, stuck], (ends - places)[:, stuck])
+            places[:, stuck] += gaps
+            spare[stuck] -= gaps.max(axis=0)
+            least, most = np.minimum(*(ends - places)), np.maximum(*(ends - places))
+            passed[pairs] = most <= spare
+            due = np.flatnonzero((most > spare) & (most - least <= spare))
+            pairs, spare, places, ends = (x.take(due, -1) for x in (pairs, spare, places, ends))
+        return passed
+
+    def are_within(self, first: np.ndarray, second: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """Whether the edit distance of each pair of text numbers is at most its limit."""
+        sizes = self.edges[first + 1] - self.edges[first]
+        passed, is_single = np.zeros((2, len(first)), bool)
+        is_single[np.argsort(sizes)[-_SINGLE_PAIRS:]] = True
+        for pair in np.flatnonzero(is_single | (sizes > _LONGEST_COMMON)):
+            texts = self.texts[first[pair]].as_py(), self.texts[second[pair]].as_py()
+            passes = is_within if is_single[pair] else is_plainly_within
+            passed[pair] = passes(*texts, int(limits[pair]))
+        due = np.flatnonzero(~passed & ~is_single)
+        numbers, pairs = np.unique([first[due], second[due]], return_inverse=True)
+        bound = DistanceBound(self.texts.take(numbers), exact=True)
+        passed[due] = bound.least_edits(*pairs.reshape(2, -1), limits=limits[due]) <= limits[due]
+        return passed
+
+    def _gap_sizes(self, places: np.ndarray, rests: np.ndarray) -> np.ndarray:
+        """The bytes that either text skips until six seem to agree, or else its excess length."""
+        anchors = ((self.ahead[places] << 16) * GOLDEN_GAMMA >> 32).astype(np.uint32)
+        agree = anchors[0][:, :, None] == anchors[1][:, None, :]
+        found = agree.reshape(-1, _REACH**2).argmax(axis=1)
+        excess = rests - rests.min(axis=0)
+        blind = np.where(excess.any(axis=0), excess, _REACH)
+        return np.minimum(np.where(found > 0, np.divmod(found, _REACH), blind), rests)
+
+
+def _masks(letters: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The bits of each letter in each of the lanes at `starts`."""
+    bases = np.arange(len(starts)) * _LETTERS
+    masks = np.zeros(len(starts) * _LETTERS, np.uint64)
+    for bit, row in enumerate(sliding_window_view(letters, _LANE_BITS)[starts].T):
+        np.add.at(masks, bases + row, np.uint64(1 << bit))
+    return masks
+
+
+def _height(rises: np.ndarray, falls: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(rises & rows).astype(np.int64) - np.bitwise_count(falls & rows)
+
+
+def _blurred(data: bytes) -> np.ndarray:
+    """One letter for each character of UTF-8 text, from its last byte."""
+    codes = np.frombuffer(data, np.uint8)
+    return codes[np.roll(codes & 0xC0 != 0x80, -1)] & _LETTERS - 1
+
+
+def _spelled(data: bytes) -> list[np.ndarray]:
+    """A few letters for each character, so that only equal characters agree in all of them."""
+    codes = np.frombuffer(data.decode().encode("utf-32-le"), "<u4")
+    ranks, spelling = np.cumsum(np.bincount(codes) > 0), []
+    while ranks.any():
+        ranks, letters = np.divmod(ranks, _LETTERS)
+        spelling.append(letters.astype(np.uint8)[codes])
+    return spelling
 
 
 def is_within(first: str, second: str, limit: int) -> bool:
     if abs(len(first) - len(second)) > limit:
         return False
-    return is_plainly_within(first, second, limit) or edit_distance(first, second) <= limit
+    return is_plainly_within(first, second, limit) or _is_within_band(first, second, limit)
 
 
 def is_plainly_within(first: str, second: str, limit: int) -> bool:
@@ -106,18 +285,51 @@ def is_plainly_within(first: str, second: str, limit: int) -> bool:
 
 def edit_distance(first: str, second: str) -> int:
     """The Levenshtein distance, by Myers's algorithm: a column of the table is two bit vectors."""
+    places, everything = _places(first), (1 << len(first)) - 1
+    rises, falls = _last_column((places[letter] for letter in second), everything, 0, everything)
+    return len(second) + rises.bit_count() - falls.bit_count()
+
+
+def _is_within_band(first: str, second: str, limit: int) -> bool:
+    """Like `edit_distance`, on only the rows that a path within the limit can reach."""
+    shorter, longer = sorted((first, second), key=len)
+    places, excess = _places(longer), len(longer) - len(shorter)
+    slack = (limit - excess) // 2
+    top = bottom = rises = falls = above = 0
+
+    def height(row: int) -> int:
+        rows = (1 << row - top) - 1
+        return above + (rises & rows).bit_count() - (falls & rows).bit_count()
+
+    for start, end in pairwise([*range(0, len(shorter), _COLUMNS_PER_BAND), len(shorter)]):
+        dropped, added = max(start - slack, 0) - top, end + excess + slack - bottom
+        rises |= (1 << added) - 1 << bottom - top
+        above, rises, falls = height(top + dropped), rises >> dropped, falls >> dropped
+        top, bottom, letters = top + dropped, bottom + added, shorter[start:end]
+        band = (1 << bottom - top) - 1
+        matches = {letter: places[letter] >> top & band for letter in set(letters)}
+        rises, falls = _last_column(map(matches.get, letters), rises, falls, band)
+        if end + height(end + excess) > limit:
+            return False
+    return True
+
+
+def _places(text: str) -> dict[str, int]:
+    """For each character, a bit for each place where the text has it."""
     places = defaultdict(int)
-    for place, letter in enumerate(first):
+    for place, letter in enumerate(text):
         places[letter] |= 1 << place
-    everything = (1 << len(first)) - 1
-    rises, falls = everything, 0
-    for letter in second:
-        equal = places[letter]
+    return places
+
+
+def _last_column(matches: Iterable[int], rises: int, falls: int, rows: int) -> tuple[int, int]:
+    """Go on from one column of the table, given the matching `rows` of each further column."""
+    for equal in matches:
         level = (((equal & rises) + rises) ^ rises) | equal | falls
-        gains = (falls | ~(level | rises)) << 1 | 1
+        gains = (falls | (level | rises) ^ rows) << 1 | 1
         losses = (rises & level) << 1
-        rises, falls = (losses | ~(level | gains)) & everything, gains & level & everything
-    return len(second) + rises.bit_count() - falls.bit_count()
+        rises, falls = (losses | (level | gains) ^ rows) & rows, gains & level & rows
+    return rises, falls
 
 
 def _gaps(first: str, second: str) -> list[tuple[str, str]]:

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from quotelake.llm.support.arrays import GOLDEN_GAMMA, offsets_of
+from quotelake.llm.support.tokens import raw_bytes
 
 _SHORT = 14
 # Rows of (longest line, characters per n-gram, MinHashes per band, bands). The longer unrelated
@@ -50,7 +51,9 @@ def character_keys(
 
 def _code_points(lines: pa.Array, padding: int) -> tuple[np.ndarray, np.ndarray]:
     """All characters, with so many line feeds before each line and at the end, and the offsets."""
-    text = ("\n" * padding).join(["", *lines.to_pylist(), ""])
+    feeds, nothing = pa.array(["\n" * padding, ""], lines.type)
+    data, _ = raw_bytes(pc.binary_join_element_wise(feeds, lines, nothing))
+    text = (data + b"\n" * padding).decode()
     offsets = offsets_of(pc.utf8_length(lines).to_numpy() + padding)
     return np.frombuffer(text.encode("utf-32-le"), "<u4"), offsets
 

@@ -5,12 +5,14 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from quotelake.llm.edit_distance import DistanceBound, is_plainly_within, is_within
+from quotelake.llm.edit_distance import DistanceBound, DistanceCheck
 from quotelake.llm.line_keys import allowed_edits
 from quotelake.llm.support.arrays import list_sizes, ranges, run_offsets
 from quotelake.llm.support.tasks import Columns
 
 _PAIRS_PER_BATCH = 400_000
+_PAIRS_PER_CHECK = 16_000
+_LONGEST_BEGINNING = 1024
 
 
 def spanning_links(lines: pa.RecordBatch, min_similarity: float) -> Columns:
@@ -50,9 +52,9 @@ class _Forest:
     def __init__(self, lines: pa.RecordBatch, min_similarity: float) -> None:
         _, firsts, groups = np.unique(lines["group"], return_index=True, return_inverse=True)
         self.parents, self.links = firsts[groups], []
-        self.texts, self.sides = lines["text"], lines["side"].to_numpy()
+        self.sides = lines["side"].to_numpy()
         self.limits = allowed_edits(lines["length"].to_numpy(), min_similarity)
-        self.bound = DistanceBound(self.texts)
+        self.bound, self.check = DistanceBound(lines["text"]), DistanceCheck(lines["text"])
 
     def roots(self) -> np.ndarray:
         while (self.parents != (higher := self.parents[self.parents])).any():
@@ -65,25 +67,35 @@ class _Forest:
         is_open = (roots[longer] != roots[shorter]) & (self.sides[longer] != self.sides[shorter])
         pairs = np.sort(longer[is_open] << 32 | shorter[is_open])
         longer, shorter = np.divmod(pairs[run_offsets(pairs)[:-1]], 1 << 32)
-        # Unrelated lines have about half of their characters in common, so a beginning mostly does.
-        limits = self.limits[longer]
-        edits = self.bound.least_edits(longer, shorter, limits * 9 // 4 + 12)
-        is_likely = 2 * edits <= limits
-        self._join(longer[is_likely], shorter[is_likely], is_plainly_within)
+        is_near = self.check.begin_alike(longer, shorter)
+        # Unrelated lines take three edits for every four characters, so a beginning mostly does.
+        others = np.flatnonzero(~is_near)
+        limits = self.limits[longer[others]]
+        read = np.minimum(limits * 3 // 2 + 16, _LONGEST_BEGINNING)
+        edits = self.bound.least_edits(longer[others], shorter[others], read, limits)
+        is_near[others] = edits <= limits
+        longer, shorter = longer[is_near], shorter[is_near]
+        self._join(longer, shorter, self.check.are_plainly_within)
+        self._join(*self._apart(longer, shorter), self.check.are_within)
+
+    def _apart(self, longer: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         roots = self.roots()
-        is_open = (edits <= limits) & (roots[longer] != roots[shorter])
-        longer, shorter = longer[is_open], shorter[is_open]
-        is_near = self.bound.least_edits(longer, shorter) <= limits[is_open]
-        self._join(longer[is_near], shorter[is_near], is_within)
+        is_open = roots[longer] != roots[shorter]
+        return longer[is_open], shorter[is_open]
 
     def _join(
-        self, longer: np.ndarray, shorter: np.ndarray, passes: Callable[[str, str, int], bool]
+        self, longer: np.ndarray, shorter: np.ndarray, passes: Callable[..., np.ndarray]
     ) -> None:
-        for a, b, limit in zip(longer.tolist(), shorter.tolist(), self.limits[longer].tolist()):
-            low, high = sorted((self._root(a), self._root(b)))
-            if low != high and passes(self.texts[a].as_py(), self.texts[b].as_py(), limit):
-                self.parents[high] = low
-                self.links.append((a, b))
+        """Check the pairs in interleaved parts, so that early links spare most later checks."""
+        parts = -(-len(longer) // _PAIRS_PER_CHECK)
+        for part in range(parts):
+            first, second = self._apart(longer[part::parts], shorter[part::parts])
+            passed = passes(first, second, self.limits[first])
+            for a, b in zip(first[passed].tolist(), second[passed].tolist()):
+                low, high = sorted((self._root(a), self._root(b)))
+                if low != high:
+                    self.parents[high] = low
+                    self.links.append((a, b))
 
     def _root(self, row: int) -> int:
         while (parent := self.parents[row]) != row:

@@ -50,10 +50,18 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
 
 def is_repeated(values: np.ndarray) -> np.ndarray:
     """Whether each value occurs more than once."""
-    order = np.argsort(values)
-    run_sizes = np.diff(run_offsets(values[order]))
-    repeated = np.empty(len(values), bool)
-    repeated[order] = np.repeat(run_sizes > 1, run_sizes)
+    if values.dtype == np.uint32:
+        # Sorting values together with their places is several times as fast as `argsort`.
+        halves = np.empty((len(values), 2), "<u4")
+        order, ordered = halves.T
+        order[:], ordered[:] = np.arange(len(values), dtype=np.uint32), values
+        halves.view("<u8").sort(axis=0)
+    else:
+        order = np.argsort(values)
+        ordered = values[order]
+    twins = np.flatnonzero(ordered[1:] == ordered[:-1])
+    repeated = np.zeros(len(values), bool)
+    repeated[order[twins]] = repeated[order[twins + 1]] = True
     return repeated
 
 
@@ -94,28 +102,40 @@ def pack_integers(values: np.ndarray) -> tuple[bytes, np.ndarray]:
     """64-bit integers as varints, and the offset of each. Small ones of either sign take a byte."""
     values = values.astype(np.int64, copy=False)
     rest = ((values << 1) ^ (values >> 63)).view(np.uint64)
-    sizes = np.ones(len(rest), np.uint8)
-    for bits in range(7, int(rest.max(initial=0)).bit_length(), 7):
-        sizes += rest >= 1 << bits
+    sizes, digits, longer = np.ones(len(rest), np.int64), rest.astype(np.uint8), []
+    rows = np.flatnonzero(rest > 0x7F)
+    rest = rest[rows]
+    while len(rows):
+        rest >>= 7
+        longer.append((rows, rest.astype(np.uint8)))
+        sizes[rows] = len(longer) + 1
+        goes_on = np.flatnonzero(rest > 0x7F)
+        rows, rest = rows[goes_on], rest[goes_on]
     offsets = offsets_of(sizes)
-    packed, places = np.empty(offsets[-1], np.uint8), offsets[:-1]
-    while len(rest):
-        goes_on = rest > 0x7F
-        packed[places] = rest.astype(np.uint8) | goes_on.view(np.uint8) << 7
-        longer = np.flatnonzero(goes_on)
-        rest, places = rest[longer] >> 7, places[longer] + 1
+    packed = np.empty(offsets[-1], np.uint8)
+    packed[offsets[:-1]] = digits
+    for step, (rows, digits) in enumerate(longer):
+        places = offsets[rows] + step
+        packed[places] |= 0x80
+        packed[places + 1] = digits
     return packed.tobytes(), offsets
 
 
 def unpack_integers(packed: bytes) -> np.ndarray:
     digits = np.frombuffer(packed, np.uint8)
-    lasts = np.flatnonzero(digits <= 0x7F)
-    folded, sizes = digits[lasts].astype(np.uint64), np.diff(lasts, prepend=-1)
-    longer = np.arange(len(lasts))
+    goes_on = digits > 0x7F
+    lasts, inner = digits[~goes_on].view(np.int8), np.flatnonzero(goes_on)
+    values = ((lasts >> 1) ^ -(lasts & 1)).astype(np.int64)
+    # That is right for the values of one byte. The inner bytes of each other value form a run.
+    rows = inner - np.arange(len(inner))
+    offsets = run_offsets(rows)
+    rows, ends, sizes = rows[offsets[:-1]], inner[offsets[1:] - 1], np.diff(offsets)
+    folded, longer = lasts[rows].astype(np.uint64) << 7 | digits[ends] & 0x7F, np.arange(len(rows))
     for back in range(1, sizes.max(initial=0)):
         longer = longer[sizes[longer] > back]
-        folded[longer] = folded[longer] << 7 | digits[lasts[longer] - back] & 0x7F
-    return (folded >> 1).view(np.int64) ^ -(folded & 1).view(np.int64)
+        folded[longer] = folded[longer] << 7 | digits[ends[longer] - back] & 0x7F
+    values[rows] = (folded >> 1).view(np.int64) ^ -(folded & 1).view(np.int64)
+    return values
 
 
 def list_sizes(lists: pa.Array) -> np.ndarray:

@@ -144,7 +144,11 @@ class Tokens:
             hashes += self.hashes[step : step + count]
         return mix(hashes[self.window_starts(width)])
 
+    def rejoin(self) -> pa.Array:
+        """The tokens of each text, with one space between them."""
+        lists = as_lists(self.offsets, self.values)
+        return pc.binary_join(lists, pa.scalar(b" ", pa.large_binary())).view(pa.large_string())
+
     def join(self, chosen: np.ndarray, sizes: np.ndarray) -> pa.Array:
         """Strings of the tokens at `chosen`, so many at a time, with one space between them."""
-        lists = as_lists(offsets_of(sizes), self.values.take(chosen))
-        return pc.binary_join(lists, pa.scalar(b" ", pa.large_binary())).view(pa.large_string())
+        return Tokens(self.values.take(chosen), offsets_of(sizes)).rejoin()

@@ -1,6 +1,8 @@
 """Line deduplication against comparing every pair of lines."""
 
+import cProfile
 import itertools
+import pstats
 import random
 import re
 from string import punctuation
@@ -10,8 +12,9 @@ import pyarrow as pa
 import pytest
 
 from quotelake.llm import line_dedup, queries
-from quotelake.llm.edit_distance import DistanceBound, edit_distance, is_within
+from quotelake.llm.edit_distance import DistanceBound, DistanceCheck, edit_distance, is_within
 from quotelake.llm.line_dedup import LineDedup
+from quotelake.llm.line_links import spanning_links
 from quotelake.llm.support.tokens import Tokens
 from tests.builders import read_rows
 from tests.comparison import bag
@@ -112,6 +115,66 @@ def test_the_bound_never_exceeds_the_distance_and_rules_out_unrelated_lines():
     assert (bound.least_edits(first, second) > bound.lengths[first] // 5)[unrelated].mean() > 0.95
 
 
+def spliced(dice, text, letters):
+    """The text with some short and long stretches replaced, also at its ends."""
+    for _ in range(dice.randint(0, 1 + len(text) // 12)):
+        at = dice.choice([0, len(text), *dice.choices(range(len(text) + 1), k=4)])
+        cut, added = dice.choices([0, 1, 9, 70], [9, 20, 2, 1], k=2)
+        text = text[:at] + "".join(dice.choices(letters, k=added)) + text[at + cut :]
+    return text
+
+
+@pytest.mark.parametrize(
+    "letters",
+    ["ab", "a ö🙂\n", "pqrstu 012345", "".join(map(chr, range(0x4E00, 0x5400)))],
+    ids=["two", "mixed widths", "equal low bits", "many"],
+)
+def test_pairs_in_a_batch_are_decided_exactly_at_their_limits(letters):
+    dice = random.Random(0)
+    texts = ["".join(dice.choices(letters, k=size)) for size in [*range(140), *range(140, 900, 19)]]
+    others = [spliced(dice, text, letters) for text in texts]
+    distances = np.array(list(map(plain_distance, texts, others)))
+    first, second = np.arange(2 * len(texts)).reshape(2, -1)
+    check, bound = (kind(pa.array(texts + others)) for kind in (DistanceCheck, DistanceBound))
+    for limits in (distances // 2, np.maximum(distances - 1, 0), distances, distances + 1):
+        expected = distances <= limits
+        assert (check.are_within(first, second, limits) == expected).all()
+        assert list(map(is_within, texts, others, limits.tolist())) == expected.tolist()
+        assert expected[check.are_plainly_within(first, second, limits)].all()
+        assert (bound.least_edits(first, second, 100, limits) <= distances).all()
+
+
+def test_linking_takes_few_python_calls_for_each_pair():
+    dice, pairs = random.Random(0), 2000
+    texts = [prose(dice, 60) for _ in range(pairs)]
+    texts += [edited(dice, text, 5) for text in texts]
+    ids = list(range(len(texts)))
+    columns = dict.fromkeys(["id", "side", "group"], ids) | {
+        "length": list(map(len, texts)),
+        "blocks": [[number % pairs] for number in ids],
+        "text": texts,
+    }
+    profile = cProfile.Profile()
+    first, second = profile.runcall(spanning_links, pa.record_batch(columns), 0.8)
+    assert len(first) == pairs and (abs(first - second) == pairs).all()
+    assert pstats.Stats(profile).total_calls < 20 * pairs
+
+
+def test_lines_that_share_many_keys_leave_the_sieve_in_few_rows(spark, monkeypatch):
+    sifted, map_repeats = [], line_dedup.map_repeats
+
+    def counting(*arguments):
+        sifted.append((result := map_repeats(*arguments)).count())
+        return result
+
+    monkeypatch.setattr(line_dedup, "map_repeats", counting)
+    dice = random.Random(0)
+    lines = [prose(dice, 60) for _ in range(200)]
+    rows = list(enumerate(lines + [edited(dice, line, 1) for line in lines]))
+    assert LineDedup().apply(documents(spark, rows)).where("n_removed = 1").count() == len(lines)
+    assert 0 < sum(sifted) < len(rows)
+
+
 def lines_with_one_ending(count):
     """Lines that crowd the same blocks, of which only some are similar."""
     dice = random.Random(0)
