deduplicate_quotes: shuffle the quotes once instead of three times

Symptom: Deduplicating 0.06 GB of quotes wrote and read 653 MB of shuffle, eleven times the input.
Evidence: Whole rows crossed three exchanges that merged under 1% of them: by all columns (208 MB), by key (231 MB) and by month for the write (214 MB).
Fix: Deal the quotes to tasks once, in session order, then choose versions and write in the same task. Only the row count per session is broadcast, tasks grow with the history, and keys too busy for one task are still aggregated first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 966 -> 764 s, shuffle 6.79 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 2.07 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 638 -> 604 MB; at 6 GB of input CPU 4739 -> 3377 s, shuffle 40.21 -> 11.08 GB, spill 9.51 -> 10.93 GB, read 11.47 -> 13.52 GB, longest task 33 -> 21 s, peak JVM execution memory of a task 1074 -> 906 MB; with hot keys, at 1 GB of input CPU 978 -> 757 s, shuffle 6.77 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 2.05 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 638 -> 604 MB.

@@ -195,5 +195,18 @@ class Table:
         return sorted_rows.write.options(**_WRITE_OPTIONS)
 
 
+class ClusteredTable(Table):
+    """A partitioned table for rows that come with few partitions per task, and need no shuffle."""
+
+    @classmethod
+    def of(cls, table: Table) -> "ClusteredTable":
+        return cls(table.spark, table.path, table.schema, table.partitioning, table.sort_by)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        column = self.partitioning.column
+        rows = rows.withColumn(column, F.expr(self.partitioning.sql))
+        self._writer(rows, (column, *self.sort_by)).partitionBy(column).parquet(folder)
+
+
 def _partitions_in(folder: SparkPath) -> list[int]:
     return sorted(int(name.partition("=")[2]) for name in folder.children() if "=" in name)
