@@ -7,9 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quotelake.llm import queries
+from quotelake.llm import queries, substring_dedup
 from quotelake.llm.substring_dedup import SubstringDedup
 from quotelake.llm.suffix_tree import PrefixPlan, Subtree, prefix_hashes
+from quotelake.llm.support.frames import attach
+from quotelake.llm.support.tasks import map_groups
 from quotelake.llm.support.tokens import Tokens
 from tests.comparison import assert_matches_sql, bag
 from tests.llm.corpora import (
@@ -74,6 +76,46 @@ def test_spans_are_merged_and_repeats_within_a_document_stay(spark):
     assert [row.kept_text for row in result] == [rows[0][1], "x y z"]
 
 
+def test_only_what_distinct_passages_share_is_unfolded(spark, as_if_large, monkeypatch):
+    dice = random.Random(2)
+    copied, quoted = prose(dice, 500), prose(dice, 100)
+    texts = [f"{copied} {quoted}"] * 3 + [f"x {quoted} y"]
+    # These are long enough to share an anchor with the copies, and too short to be repeats.
+    texts += [f"a{at} {' '.join(copied.split()[at : at + 12])} b{at}" for at in range(0, 400, 20)]
+    rows = [*enumerate(texts), (1, texts[0]), (None, texts[0]), (50, None), (51, "")]
+    leaves, spans = [], []
+
+    def count_leaves(sent, *arguments):
+        leaves.append(sent.count())
+        return map_groups(sent, *arguments)
+
+    def count_spans(docs, results, value):
+        spans.extend(len(row.spans) for row in results.collect())
+        return attach(docs, results, value)
+
+    monkeypatch.setattr(substring_dedup, "map_groups", count_leaves)
+    monkeypatch.setattr(substring_dedup, "attach", count_spans)
+    assert_equals_plain(documents(spark, rows), rows, SubstringDedup())
+    assert 0 < sum(leaves) < 3 * len(quoted.split())
+    assert set(spans) == {1}
+
+
+def test_equal_windows_have_equal_anchors_and_most_windows_need_none_of_their_own():
+    dice = random.Random(3)
+    common = prose(dice, 1000)
+    words = Tokens.split(pa.array([common, None, "too short", f"{prose(dice, 7)} {common}"]))
+    anchors, hashes = substring_dedup._anchors(words, 13, 4)
+    windows = words.window_counts(13)[0]
+    assert hashes[:windows].tolist() == hashes[-windows:].tolist()
+    assert len(set(anchors)) < len(anchors) / 2
+
+
+@pytest.mark.parametrize("width", [1, 2])
+def test_windows_with_few_words_to_choose_an_anchor_from(spark, width):
+    rows = [(1, "a b"), (2, "b"), (2, "c a b d"), (3, "b d c"), (None, "d c e"), (None, "e")]
+    assert_equals_plain(documents(spark, rows), rows, SubstringDedup(width))
+
+
 def test_internal_nodes_and_maximal_repeats_of_a_subtree():
     suffixes = ["a b c x", "a b c y", "a b z", "a q", "k l m", "k l n"]
     tree = Subtree(pa.array(suffixes))
