batch_request_counts: shuffle each quote once for all its keys

Symptom: Sizing the requests over 0.06 GB of input wrote and read 427 MB of shuffle, seven times the input.
Evidence: Quotes were copied under ticker, ISIN and root (2.0 to 3.2 million rows) and then shuffled twice: for a sum that merged 0.2% of them (163 MB), and for the join (168 MB).
Fix: Deal quotes once by root and date slot, send the filters to those tasks, and sum, unfold and join there. Tasks that would get too many rows keep two shuffles, so busy keys still collapse and split. The broadcast of named keys now has a fixed maximum size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1328 -> 1320 s, shuffle 5.10 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 0.70 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 5597 -> 5048 s, shuffle 33.20 -> 15.04 GB, spill 0.48 -> 0.46 GB, read 8.63 -> 5.70 GB, longest task 83 -> 91 s, peak JVM execution memory of a task 2048 -> 1915 MB; with hot keys, at 1 GB of input CPU 1388 -> 1210 s, shuffle 5.10 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 0.70 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -6,6 +6,9 @@ totals per day, and to one bit per ticker and day. Every date range is then answ
 whose size depends on the calendar alone.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +42,8 @@ _QUOTES_PER_TASK = 250_000
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _SMALL_SCANS = "spark.sql.files.maxPartitionBytes", "16m"
 _SMALL_MERGERS = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "16m"
+# The keys that filters name are hashed into this many cells, which bounds their broadcast.
+_KEY_CELLS = 1 << 18
 
 # The keys under which a filter looks for quotes.
 _FILTER_KEYS = f"""
@@ -53,11 +58,8 @@ _FILTER_KEYS = f"""
 _NAMES_INSTRUMENTS = f"coalesce(tickers, isins) IS NOT NULL OR length(ticker_root) >= {ROOT_LENGTH}"
 
 # The keys under which a quote is found by filters that name instruments, and by market-wide ones.
-_INSTRUMENT_KEYS = (
-    "'ticker ' || codneg",
-    "'isin ' || codisi",
-    f"'root ' || left(codneg, {ROOT_LENGTH})",
-)
+_ISIN_KEY = "'isin ' || codisi"
+_INSTRUMENT_KEYS = ("'ticker ' || codneg", _ISIN_KEY, f"'root ' || left(codneg, {ROOT_LENGTH})")
 _MARKET_WIDE_KEYS = (
     *(
         f"IF(length(codneg) >= {length}, 'root ' || left(codneg, {length}), NULL)"
@@ -133,33 +135,76 @@ def _matches(quotes: DataFrame, probes: DataFrame, store: Stage) -> DataFrame:
     The date slot spreads a busy key over tasks.
     """
     amounts = quotes.selectExpr(*_TESTED_COLUMNS, "1L AS n", "voltot AS value")
-
-    def keyed(keys: tuple[str, ...]) -> DataFrame:
-        return amounts.withColumn("key", F.expr(f"explode(array({', '.join(keys)}))"))
-
-    def meet(rows: DataFrame, filters: DataFrame) -> DataFrame:
-        return rows.withColumn("slot", date_slot()).join(filters, ["key", "slot"])
-
     # Market-wide filters are few, so on their own they seldom make the quotes shuffle.
     probes = store(probes)
     wide, narrow = store(probes.where("NOT names_instruments")), probes.where("names_instruments")
-    # The others may ask for one instrument by the thousand. So the quotes that any of them names
-    # are first added up, as far as no filter can tell them apart.
-    named = store(narrow.select(F.xxhash64("key").alias("named")).distinct())
-    wanted = store(
-        keyed(_INSTRUMENT_KEYS)
-        .join(named, F.expr("xxhash64(key) = named"), "left_semi")
-        .groupBy("key", *_TESTED_COLUMNS)
-        .agg(*_totals())
-    )
-    # Stored probes repeat so much that they look small enough to broadcast, even by the million.
     return (
-        meet(wanted, narrow.hint("merge"))
-        .unionByName(meet(keyed(_MARKET_WIDE_KEYS), wide))
+        _meet_by_root(_possibly_named(amounts, narrow, store), narrow, store)
+        .unionByName(_meet(_keyed(amounts, _MARKET_WIDE_KEYS), wide))
         .where(_meets_other_arguments())
     )
 
 
+def _possibly_named(amounts: DataFrame, probes: DataFrame, store: Stage) -> DataFrame:
+    """The quotes that some probe names, and those whose key shares a cell with a named one."""
+
+    def cell(key: str) -> Column:
+        return F.expr(f"pmod(xxhash64({key}), {_KEY_CELLS})")
+
+    named = F.broadcast(store(probes.select(cell("key").alias("cell")).distinct()))
+    return amounts.where(reduce(operator.or_, (cell(key).isin(named) for key in _INSTRUMENT_KEYS)))
+
+
+def _meet_by_root(amounts: DataFrame, probes: DataFrame, store: Stage) -> DataFrame:
+    """Join quotes to the probes that name instruments, shuffling a quote once for all its keys.
+
+    Its root and slot choose a quote's task, and a probe goes to the tasks that can have its key.
+    Filters may ask for one instrument by the thousand, so the quotes are first added up, as far as
+    no filter can tell them apart. Tasks that would get too many rows are left to `_meet_by_key`.
+    """
+    # Both halves of the sum run in one task, which therefore takes half the usual share.
+    tasks = 2 * int(amounts.sparkSession.conf.get(_PARTITIONS_SETTING))
+
+    def task_of(ticker: str) -> Column:
+        return F.expr(f"int(pmod(hash(left({ticker}, {ROOT_LENGTH})) + bigint(slot), {tasks}))")
+
+    dealt = amounts.withColumn("slot", date_slot()).withColumn("task", task_of("codneg"))
+    isins = store(dealt.groupBy(F.expr(_ISIN_KEY).alias("key"), "slot", "task").count())
+    names_isin, symbol = F.col("key").startswith("isin "), "substr(key, instr(key, ' ') + 1)"
+    sent = store(
+        probes.where(names_isin)
+        .join(isins.drop("count").hint("merge"), ["key", "slot"])
+        .unionByName(probes.where(~names_isin).withColumn("task", task_of(symbol)))
+    )
+    loads = isins.select("task", "count").union(sent.select("task", F.lit(1)))
+    loads = loads.groupBy("task").agg(F.sum("count").alias("load"))
+    crowded = [row.task for row in loads.where(F.col("load") > _QUOTES_PER_TASK).collect()]
+    is_crowded = F.col("task").isin(crowded)
+
+    def in_tasks(rows: DataFrame) -> DataFrame:
+        return rows.where(~is_crowded).repartitionById(tasks, "task")
+
+    added = in_tasks(dealt).groupBy("task", *_TESTED_COLUMNS).agg(*_totals())
+    filters = in_tasks(sent).hint("shuffle_hash")
+    met = _meet(_keyed(added, _INSTRUMENT_KEYS), filters, "task").drop("task")
+    return met.unionByName(_meet_by_key(dealt.where(is_crowded), probes, store)) if crowded else met
+
+
+def _meet_by_key(amounts: DataFrame, probes: DataFrame, store: Stage) -> DataFrame:
+    """The same join in two shuffles: like quotes collapse as they are read, and a key can split."""
+    added = store(amounts.groupBy(*_TESTED_COLUMNS).agg(*_totals()))
+    # Stored probes repeat so much that they look small enough to broadcast, even by the million.
+    return _meet(_keyed(added, _INSTRUMENT_KEYS), probes.hint("merge"))
+
+
+def _keyed(amounts: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    return amounts.withColumn("key", F.expr(f"explode(array({', '.join(keys)}))"))
+
+
+def _meet(keyed: DataFrame, probes: DataFrame, *also_on: str) -> DataFrame:
+    return keyed.withColumn("slot", date_slot()).join(probes, ["key", "slot", *also_on])
+
+
 def _summaries(matches: DataFrame) -> DataFrame:
     """Per filter and ``day``: its quotes, their value, and its tickers by their ``previous_day``.
 

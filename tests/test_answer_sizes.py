@@ -4,6 +4,8 @@ import itertools
 import random
 import re
 
+import pytest
+
 from quotelake.operators.answer_sizes import answer_sizes
 from quotelake.operators.master import build_master
 from quotelake.operators.requests import validated
@@ -67,3 +69,49 @@ def test_more_quotes_get_more_tasks_and_none_holds_all_filters(spark, monkeypatc
     assert re.search(r"SortMergeJoin \[(key|slot),", plans[-1])
     assert re.search(r"hashpartitioning\(((key|slot), ){2}23\)", plans[-1])
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+@pytest.mark.parametrize("per_task", [250_000, 40], ids=["even", "crowded task"])
+def test_a_quote_is_dealt_once_for_all_its_keys(spark, monkeypatch, per_task):
+    # One ISIN spans several roots, a short ticker, an empty one and none.
+    symbols = ["HOTT3", "HOTT4", "COLD3", "AB", "A B", "", None]
+    quotes = [spot(s, n, 1, voltot=n, codisi="SHARED") for s in symbols for n in range(0, 600, 50)]
+    quotes += [spot("HOTT3", 64, 1, voltot=2)] * 100
+    quotes += [spot("HOTT3", 1, 1) | {name: None} for name in ("codisi", "data_pregao", "voltot")]
+    unnamed = [spot("IDLE3", n, 1) for n in range(50)]
+    filters = [
+        ({"tickers": ["hott3", None, "HOTT3"]}, lambda row: row["codneg"] == "HOTT3"),
+        ({"tickers": ["AB", "A B", ""]}, lambda row: row["codneg"] in ("AB", "A B", "")),
+        ({"ticker_root": "HOTT"}, lambda row: row["codneg"] in ("HOTT3", "HOTT4")),
+        ({"ticker_root": "HOTT4"}, lambda row: row["codneg"] == "HOTT4"),
+        ({"isins": ["SHARED", None, "SHARED", "NONE"]}, lambda row: row["codisi"] == "SHARED"),
+        ({"isins": ["ISINHOTT3"]}, lambda row: row["codisi"] == "ISINHOTT3"),
+    ]
+    requests, expected = [], []
+    for number, (arguments, meets) in enumerate(filters):
+        rows = list(filter(meets, quotes))
+        tickers = {row["codneg"] for row in rows} - {None}
+        requests.append({"request_id": number, **arguments})
+        expected.append((number, len(rows), len(tickers), sum(row["voltot"] or 0 for row in rows)))
+
+    history, log = frame(spark, quotes + unnamed), validated(frame(spark, requests, REQUEST_SCHEMA))
+    deal, dealt, plans = type(history).repartitionById, [], []
+
+    def count_quotes(rows, *arguments):
+        if "codneg" in rows.columns:
+            dealt.append(rows.count())
+        return deal(rows, *arguments)
+
+    def watched(rows):
+        plans.append(plan_of(rows, "simple"))
+        return stage(rows)
+
+    monkeypatch.setattr(type(history), "repartitionById", count_quotes)
+    monkeypatch.setattr("quotelake.operators.answer_sizes.stage", watched)
+    monkeypatch.setattr("quotelake.operators.answer_sizes._QUOTES_PER_TASK", per_task)
+    assert sorted(answer_sizes(log, history, build_master(history)).collect()) == expected
+    is_shuffled_by_key = re.search(r"hashpartitioning\((key|slot|task),", plans[-1])
+    if per_task > len(quotes):
+        assert dealt == [len(quotes)] and not is_shuffled_by_key
+    else:
+        assert 0 < sum(dealt) <= len(quotes) - 100 and is_shuffled_by_key
